@@ -26,7 +26,7 @@ def class_counts(rows: DataFrame) -> dict[int, int]:
 def class_weight(counts: Mapping[int, int]) -> Column:
     """``N / (2 * n)`` for a row whose class has n of the N rows, so that both classes weigh the same."""
     own_class = F.when(F.col("label") == 1, counts[1]).otherwise(counts[0])
-    return F.lit(sum(counts.values()) / 2) / own_class
+    return F.try_divide(F.lit(sum(counts.values()) / 2), own_class)
 
 
 def balanced_weights(train: DataFrame) -> DataFrame:

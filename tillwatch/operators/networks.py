@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.overview import fraud_only
-from tillwatch.runtime import broadcast_if_small, checkpoint
+from tillwatch.runtime import broadcast_if_small, checkpoint, written
 from tillwatch.schemas import AMOUNT_SUM
 
 # The share of a node's risk that comes from its neighbours in each step; the rest is its start value.
@@ -36,14 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     both_ways = F.array(F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other")))
     merges = []
-    edges = checkpoint(edges)
+    edges = written(edges)
     for seed in count():
         node, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("node", "other"))
         lowest = F.min(F.least(node, other))["name"].alias("leader")
-        leaders = checkpoint(edges.select(F.inline(both_ways)).groupBy("node").agg(lowest))
+        leaders = written(edges.select(F.inline(both_ways)).groupBy("node").agg(lowest))
         merges.append(leaders)
         merged = _renamed(_renamed(edges, "a", leaders), "b", leaders).where(a != b)
-        edges = checkpoint(merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        edges = written(merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
         if edges.isEmpty():
             break
 

@@ -61,6 +61,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, through a Parquet table, whose true size Spark knows when it plans a join.
+
+    A checkpoint inherits the estimated size of its plan. In a loop of self-joins that estimate is multiplied
+    by itself in every pass, until computing it takes longer than the pass.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from their lineage."""
