@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.marts import MEASURES, fraud_rate, measure_sums, with_measures
-from tillwatch.operators.versions import latest_versions, superseded_versions
+from tillwatch.operators.versions import latest_versions, newest, superseded_versions
 from tillwatch.reporting import log
 from tillwatch.runtime import checkpoint
 from tillwatch.schemas import AMOUNT, TableSpec, fields
@@ -24,7 +24,7 @@ DAILY_CATEGORY_MART = TableSpec(
     "mart_daily_fraud_by_category",
     fields(tx_date="date", category="string", **MEASURES),
     key=("tx_date", "category"),
-    partition_by="tx_date",
+    partition_by=("tx_date",),
 )
 
 _FACTS = {"tx_date": "date", "category": "string", "country": "string", "amount": AMOUNT, "is_fraud": "boolean"}
@@ -42,10 +42,11 @@ class IncrementalMart:
     count, so one that stopped between the two writes is ignored and done again.
     """
 
-    def __init__(self, history: DataFrame, root: str, spec: TableSpec):
+    def __init__(self, history: DataFrame, root: str, spec: TableSpec, ledger_steps: int = 30):
         self.history = _facts(history)
+        self.ledger_steps = ledger_steps
         self.table = Table(history.sparkSession, root, spec)
-        ledger = TableSpec(f"{spec.name}_ledger", _LEDGER_FIELDS, key=("transaction_id",), partition_by="step")
+        ledger = TableSpec(f"{spec.name}_ledger", _LEDGER_FIELDS, key=("transaction_id",), partition_by=("step",))
         self.ledger = Table(history.sparkSession, root, ledger)
 
     def read(self) -> DataFrame:
@@ -65,8 +66,7 @@ class IncrementalMart:
         """
         self.build()
         step = self.table.progress()["steps"]
-        earlier = self.ledger.read([str(number) for number in range(step)]).drop("step")
-        known = earlier.unionByName(self.history, allowMissingColumns=True)
+        known = self._versions_before(step).unionByName(self.history, allowMissingColumns=True)
         changes = checkpoint(superseded_versions(known, _facts(latest_versions(messages), "message_id")))
 
         added = changes.select("transaction_id", "new.*")
@@ -79,6 +79,15 @@ class IncrementalMart:
         self.ledger.replace(added.withColumn("step", F.lit(step)), [str(step)])
         self.table.replace(updated, affected, {**(progress or {}), "steps": step + 1})
 
+    def _versions_before(self, step: int) -> DataFrame:
+        """The ledger's rows from earlier steps. Once these are many, they are folded into the last of them."""
+        counted = [name for name in self.ledger.partitions() if int(name) < step]
+        if len(counted) > self.ledger_steps:
+            folded = newest(self.ledger.read(counted), ["transaction_id"])
+            self.ledger.replace(folded.withColumn("step", F.lit(step - 1)))
+            counted = self.ledger.partitions()
+        return self.ledger.read(counted).drop("step")
+
     def _totals(self, measures: DataFrame) -> DataFrame:
         return measures.groupBy(*self.table.spec.key).agg(*measure_sums())
 

@@ -15,7 +15,7 @@ FEED_QUARANTINE = TableSpec(
     "feed_quarantine",
     FEED_FIELDS + fields(broken_rules="string"),
     key=("message_id",),
-    partition_by="to_date(received_at)",
+    partition_by=("to_date(received_at)",),
 )
 
 

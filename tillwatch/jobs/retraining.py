@@ -13,13 +13,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.models.classifiers import logistic_regression, score_transactions
+from tillwatch.models.classifiers import logistic_regression
 from tillwatch.models.features import model_input
 from tillwatch.models.sampling import class_counts
+from tillwatch.models.scoring import score_transactions
 from tillwatch.operators.drift import population_stability, value_counts
 from tillwatch.operators.metrics import roc_auc
 from tillwatch.operators.versions import latest_versions, newest, upsert, valid_messages
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, small_table
 from tillwatch.schemas import TRANSACTIONS, TableSpec, fields
 from tillwatch.sources.tables import Table
 
@@ -134,5 +135,5 @@ def retrain_on_drift(
             champion, challenger = challenger if action == "promote" else champion, None
 
     table = Table(history.sparkSession, root, DECISIONS)
-    table.replace(history.sparkSession.createDataFrame(decisions, DECISIONS.ddl), progress={"champion": champion.version})
+    table.replace(small_table(table.spark, decisions, DECISIONS.ddl), progress={"champion": champion.version})
     return table.read()

@@ -10,15 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.analysis import write_analyses
-from tillwatch.models.classifiers import (
-    FOREST_DEPTH,
-    logistic_regression,
-    random_forest,
-    score_transactions,
-    top_feature_importances,
-)
+from tillwatch.models.classifiers import FOREST_DEPTH, logistic_regression, random_forest, top_feature_importances
 from tillwatch.models.features import model_input
 from tillwatch.models.sampling import split_summary, stratified_split
+from tillwatch.models.scoring import score_transactions
 from tillwatch.models.validation import Comparison, Learner, compare_models
 from tillwatch.operators.metrics import classification_report, confusion_matrix, roc_curve
 from tillwatch.operators.versions import latest_versions

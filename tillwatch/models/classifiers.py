@@ -7,24 +7,25 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import INPUTS, FeatureEncoder, fit_encoder
-from tillwatch.models.sampling import SEED, class_counts, class_weight
-from tillwatch.operators.metrics import is_flagged
+from tillwatch.models.features import INPUTS, FeatureEncoder, fit_scaling, fit_vocabularies, seen_inputs
+from tillwatch.models.sampling import SEED, class_weight
 from tillwatch.operators.ordered import top_rows
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, small_table
 
+# The logistic regression stops after this many iterations, or when its loss changes by less than this share.
 MAX_ITERATIONS = 1000
+TOLERANCE = 1e-4
+
 FOREST_TREES = 200
 # Unlimited trees grow with the data; this depth bounds a forest at about 400,000 nodes.
 FOREST_DEPTH = 10
 
-# Trees see amounts in bands of this many standard deviations of ln(1 + amount).
-AMOUNT_BAND_WIDTH = 0.25
-_TREE_BINS = 48
+# There are more bins than any input has values, so MLlib merges none. Remembering the node that each example
+# has reached saves walking down all trees again for every level.
+_TREE_SETTINGS = {"maxBins": 48, "cacheNodeIds": True}
 _TREE_EXAMPLES_PER_TASK = 10_000
 
 
@@ -33,7 +34,7 @@ class TrainingSet:
     """Training rows as weighted examples, with the preprocessing that was fitted on them.
 
     Rows with equal inputs and label are merged into one example with their summed weight. The inputs take
-    few distinct values, so the many passes of a learner run over far less than the table.
+    few distinct values, so the many passes of a learner run over far less than a large table.
     """
 
     encoder: FeatureEncoder
@@ -42,28 +43,25 @@ class TrainingSet:
 
     @classmethod
     def of(cls, train: DataFrame, for_trees: bool = False) -> TrainingSet:
-        """Prepare rows from :func:`~tillwatch.models.features.model_input`. Both classes must occur.
+        """Prepare rows from :func:`~tillwatch.models.features.model_input`, in two scans. Both classes must occur.
 
         MLlib's trees only ever split between bins of a feature. With ``for_trees`` the amounts are binned
         before the merge, which bounds the number of examples whatever the size of the table.
         """
-        counts = class_counts(train)
+        scaling = fit_scaling(train)
+        merged = checkpoint(train.groupBy(*seen_inputs(scaling, for_trees).values(), "label").count())
+        classes = merged.groupBy("label").agg(F.sum("count").alias("rows"), F.count("*").alias("examples")).collect()
+        counts = {0: 0, 1: 0} | {found.label: found.rows for found in classes}
         if not all(counts.values()):
             raise ValueError(f"training needs both classes, but has {counts[1]} frauds and {counts[0]} other rows")
-        encoder = fit_encoder(train)
-        if for_trees:
-            width = encoder.scaling()["log_amount"][1] * AMOUNT_BAND_WIDTH
-            band = F.rint(F.col("log_amount") / width) * width
-            train = train.withColumns({"log_amount": band, "amount": F.expm1(band)})
-        columns = [*INPUTS, "label"]
-        merged = train.groupBy(*columns).agg((F.count("*") * class_weight(counts)).alias("weight"))
+        encoder = FeatureEncoder(fit_vocabularies(merged), scaling, for_trees)
         if for_trees:
             # The bootstrap is seeded per partition, so the layout is made to depend on the examples alone.
-            merged = checkpoint(merged)
-            tasks = math.ceil(merged.count() / _TREE_EXAMPLES_PER_TASK)
-            merged = merged.repartition(tasks, "country", "category", "hour", "day_of_week")
-            merged = merged.sortWithinPartitions(*columns)
-        return cls(encoder, encoder.transform(checkpoint(merged)), sum(counts.values()))
+            tasks = math.ceil(sum(found.examples for found in classes) / _TREE_EXAMPLES_PER_TASK)
+            merged = merged.repartition(tasks, *INPUTS).sortWithinPartitions(*INPUTS, "label")
+        weight = (F.col("count") * class_weight(counts)).alias("weight")
+        examples = checkpoint(encoder.transform(merged).select("features", "label", weight))
+        return cls(encoder, examples, sum(counts.values()))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit an MLlib classifier and put the preprocessing in front of it."""
@@ -75,14 +73,15 @@ def logistic_regression(train: DataFrame | TrainingSet, c: float = 1.0) -> Pipel
     prepared = train if isinstance(train, TrainingSet) else TrainingSet.of(train)
     # MLlib averages the loss over the total weight, which for balanced weights is the number of rows.
     penalty = 1 / (c * prepared.row_count)
-    return prepared.fit(LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS))
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    return prepared.fit(regression)
 
 
 def random_forest(
     train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> PipelineModel:
     """Fit a random forest. Each tree draws its bootstrap from the merged examples."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=_TREE_BINS, seed=seed)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **_TREE_SETTINGS)
     return TrainingSet.of(train, for_trees=True).fit(forest)
 
 
@@ -90,26 +89,20 @@ def gradient_boosting(
     train: DataFrame, trees: int = 20, depth: int = 4, learning_rate: float = 0.3, seed: int = SEED
 ) -> PipelineModel:
     """Fit gradient-boosted trees."""
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=_TREE_BINS, seed=seed)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=seed, **_TREE_SETTINGS)
     return TrainingSet.of(train, for_trees=True).fit(boosting)
 
 
-def score_transactions(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the fraud probability as ``score`` and the 0/1 ``prediction`` to rows with the model inputs."""
-    scored = model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-    return scored.withColumn("prediction", is_flagged().cast("int"))
-
-
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The coefficient of each feature of a logistic regression, and its ``intercept``."""
     encoder, regression = model.stages
-    terms = [*zip(encoder.feature_names(), regression.coefficients.toArray().tolist()), ("intercept", regression.intercept)]
-    return spark.createDataFrame(terms, "feature string, coefficient double")
+    slopes = zip(encoder.feature_names(), regression.coefficients.toArray().tolist())
+    return small_table(spark, [*slopes, ("intercept", regression.intercept)], "feature string, coefficient double")
 
 
 def top_feature_importances(spark: SparkSession, model: PipelineModel, n: int = 15) -> DataFrame:
     """The ``n`` features with the greatest mean decrease in impurity. Over all features it sums to 1."""
     encoder, trees = model.stages
     shares = list(zip(encoder.feature_names(), trees.featureImportances.toArray().tolist()))
-    importances = spark.createDataFrame(shares, "feature string, importance double")
+    importances = small_table(spark, shares, "feature string, importance double")
     return top_rows(importances, [F.desc("importance"), "feature"], n)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import is_night
+from tillwatch.functions.money import or_zero
 
 CATEGORICAL = ("country", "category")
 NUMERIC = ("amount", "log_amount", "hour", "day_of_week", "is_night")
@@ -20,8 +22,21 @@ INPUTS = CATEGORICAL + NUMERIC
 # Every value becomes one element of every vector, so a column with more is an id and not a category.
 MAX_VOCABULARY = 20_000
 
+# MLlib's trees cut a feature into this many bins by default. Here the amounts are cut before it sees them.
+AMOUNT_BANDS = 32
+
+
+class Spread(NamedTuple):
+    """A column in the training rows. ``scale`` is its population deviation, or 1 if it is constant."""
+
+    mean: float | None
+    scale: float
+    least: float | None
+    greatest: float | None
+
+
 Vocabularies = Mapping[str, Sequence[str]]
-Scaling = Mapping[str, Sequence[float | None]]
+Scaling = Mapping[str, Spread]
 
 
 def engineer_features(transactions: DataFrame) -> DataFrame:
@@ -53,37 +68,56 @@ def fit_vocabularies(train: DataFrame, columns: Sequence[str] = CATEGORICAL) ->
 
 
 def fit_scaling(train: DataFrame, columns: Sequence[str] = NUMERIC) -> Scaling:
-    """The training mean and population deviation of each column. A constant column is scaled by 1."""
+    """The spread of each column in the training rows."""
 
-    def mean_and_scale(column: str) -> Column:
-        varying = F.array(F.avg(column), F.stddev_pop(column))
-        return F.when(F.min(column) < F.max(column), varying).otherwise(F.array(F.min(column), F.lit(1.0)))
+    def spread(column: str) -> Column:
+        least, greatest = F.min(column), F.max(column)
+        varying = F.array(F.avg(column), F.stddev_pop(column), least, greatest)
+        return F.when(least < greatest, varying).otherwise(F.array(least, F.lit(1.0), least, greatest))
 
-    return train.agg(*[mean_and_scale(column).alias(column) for column in columns]).first().asDict()
+    return {column: Spread(*found) for column, found in zip(columns, train.agg(*map(spread, columns)).first())}
 
 
-def _indicators(column: str, vocabulary: Sequence[str]) -> Column:
+def _indicators(column: str, vocabulary: Sequence[str], sql_type: str) -> Column:
     size = len(vocabulary)
-    place = F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col(column)).cast("int")
-    zero = F.lit(0)
-    known = F.concat(F.array_repeat(zero, place - 1), F.array(F.lit(1)), F.array_repeat(zero, size - place))
-    return F.when(place > 0, known).otherwise(F.array_repeat(zero, size))
+    place = or_zero(F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col(column))).cast("int")
+    # Every indicator vector, and that of zeros, is a slice of one constant array with a single 1 in the middle.
+    zeros = F.array_repeat(F.lit(0), size)
+    template = F.concat(zeros, F.array(F.lit(1)), zeros).cast(f"array<{sql_type}>")
+    return F.slice(template, size + 2 - place, size)
 
 
-def z_scores(scaling: Scaling) -> dict[str, Column]:
-    """Each scaled column by its name."""
-    return {name: (F.col(name) - F.lit(mean).cast("double")) / scale for name, (mean, scale) in scaling.items()}
+def z_score(value: Column, spread: Spread) -> Column:
+    """A value less the training mean, in units of the training scale."""
+    return (value - F.lit(spread.mean).cast("double")) / spread.scale
 
 
 def one_hot(train: DataFrame, rows: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Add ``<column>_vector``, with one 0/1 element per training value. An unseen value gives all zeros."""
-    vocabularies = fit_vocabularies(train, columns)
-    return rows.withColumns({f"{name}_vector": _indicators(name, values) for name, values in vocabularies.items()})
+    vocabularies = fit_vocabularies(train, columns).items()
+    return rows.withColumns({f"{name}_vector": _indicators(name, values, "int") for name, values in vocabularies})
 
 
 def standardize(train: DataFrame, rows: DataFrame, columns: Sequence[str] = NUMERIC) -> DataFrame:
     """Add ``z_<column>``, scaled by the statistics of ``train``; null if that is empty."""
-    return rows.withColumns({f"z_{name}": z for name, z in z_scores(fit_scaling(train, columns)).items()})
+    scaling = fit_scaling(train, columns).items()
+    return rows.withColumns({f"z_{name}": z_score(F.col(name), spread) for name, spread in scaling})
+
+
+def seen_inputs(scaling: Scaling, banded: bool) -> dict[str, Column]:
+    """Each input as a model sees it, under its own name.
+
+    A ``banded`` model sees the nearest of :data:`AMOUNT_BANDS` amounts, which lie in equal logarithmic steps
+    from the least to the greatest training amount.
+    """
+    inputs = {name: F.col(name) for name in INPUTS}
+    if banded:
+        least, greatest = scaling["log_amount"].least or 0.0, scaling["log_amount"].greatest or 0.0
+        width = (greatest - least) / (AMOUNT_BANDS - 1) or 1.0
+        inside = F.least(F.greatest("log_amount", F.lit(least)), F.lit(greatest))
+        nearest = least + F.rint((inside - least) / width) * width
+        inputs |= {"amount": F.expm1(nearest).alias("amount"), "log_amount": nearest.alias("log_amount")}
+    return inputs
 
 
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -93,16 +127,22 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     and cannot encode empty text.
     """
 
-    def __init__(self, vocabularies: Vocabularies | None = None, scaling: Scaling | None = None):
+    def __init__(self, vocabularies: Vocabularies | None = None, scaling: Scaling | None = None, banded: bool = False):
         super().__init__()
-        self.fitted = Param(self, "fitted", "the vocabularies and the scaling learned from the training rows")
-        self._set(fitted={"vocabularies": vocabularies, "scaling": scaling})
+        self.fitted = Param(self, "fitted", "what was learned from the training rows")
+        self._set(fitted={"vocabularies": vocabularies, "scaling": scaling, "banded": banded})
 
     def vocabularies(self) -> Vocabularies:
+        """The known values of each categorical input."""
         return self.getOrDefault(self.fitted)["vocabularies"]
 
     def scaling(self) -> Scaling:
-        return self.getOrDefault(self.fitted)["scaling"]
+        """The spread of each numeric input."""
+        return {name: Spread(*spread) for name, spread in self.getOrDefault(self.fitted)["scaling"].items()}
+
+    def inputs(self) -> dict[str, Column]:
+        """See :func:`seen_inputs`. Rows that are equal in these get the same vector."""
+        return seen_inputs(self.scaling(), self.getOrDefault(self.fitted)["banded"])
 
     def feature_names(self) -> list[str]:
         """The names of the vector's elements, such as ``country_FR`` and ``log_amount``."""
@@ -111,13 +151,15 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def feature_array(self) -> Column:
         """The vector as an array of doubles."""
-        indicators = [_indicators(name, values).cast("array<double>") for name, values in self.vocabularies().items()]
-        return F.concat(*indicators, F.array(*z_scores(self.scaling()).values()))
+        inputs = self.inputs()
+        indicators = [_indicators(name, values, "double") for name, values in self.vocabularies().items()]
+        scaled = [z_score(inputs[name], spread) for name, spread in self.scaling().items()]
+        return F.concat(*indicators, F.array(*scaled))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("features", array_to_vector(self.feature_array()))
 
 
-def fit_encoder(train: DataFrame) -> FeatureEncoder:
+def feature_pipeline(train: DataFrame) -> FeatureEncoder:
     """Learn the whole preprocessing from the training rows alone."""
     return FeatureEncoder(fit_vocabularies(train), fit_scaling(train))

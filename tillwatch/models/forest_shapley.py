@@ -5,9 +5,8 @@ such as the amount and its logarithm, act together. The worth of a set of player
 when each split on another player sends a payment both ways, in the proportions of the weighted training
 rows (the path-dependent game of Lundberg and others, 2020).
 
-The forest cannot tell apart two amounts between the same two of its thresholds. Spark therefore reduces the
-payments to their distinct *cells*, explains each cell once, and joins the result back. The cells of one
-country and category are bounded by the model, not by the table.
+Spark reduces the payments to their distinct inputs, explains those of each country and category together, and
+joins the result back. Such a group is bounded by the model, not by the table.
 """
 
 from __future__ import annotations
@@ -24,8 +23,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import CATEGORICAL, NUMERIC, FeatureEncoder, z_scores
-from tillwatch.runtime import broadcast_if_small, scratch_folder
+from tillwatch.models.features import CATEGORICAL, FeatureEncoder
+from tillwatch.models.scoring import once_per_cell
+from tillwatch.runtime import scratch_folder
 
 PLAYERS = ("country", "category", "amount", "hour", "day_of_week")
 MAX_NODES = 2_000_000
@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class _Leaves(NamedTuple):
-    """All leaves of a forest. A vector reaches a leaf if ``lower < vector <= upper`` in every feature."""
+    """The leaves that add to a score. A vector reaches a leaf if ``lower < vector <= upper`` in every feature."""
 
     score: np.ndarray  # per leaf, already divided by the number of trees
     lower: np.ndarray  # per feature and leaf
@@ -86,8 +86,9 @@ def _find_leaves(nodes: pd.DataFrame, encoder: FeatureEncoder) -> _Leaves:
             cover[children, player[feature[parents]]] *= weight[children] / (weight[left] + weight[right])
         level = np.concatenate([left, right])
 
-    score = nodes["fraud_weight"].to_numpy()[is_leaf] / weight[is_leaf] / len(roots)
-    return _Leaves(score, *(np.ascontiguousarray(table[is_leaf].T) for table in (lower, upper, cover)), player)
+    score = nodes["fraud_weight"].to_numpy() / weight / len(roots)
+    kept = is_leaf & (score > 0)
+    return _Leaves(score[kept], *(np.ascontiguousarray(table[kept].T) for table in (lower, upper, cover)), player)
 
 
 def _reach(leaves: _Leaves, player: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +107,11 @@ def _contributions(leaves: _Leaves, vectors: np.ndarray) -> np.ndarray:
     tables, rows = zip(*[_reach(leaves, player, vectors) for player in range(len(PLAYERS))])
     countries, categories, amounts, hours, days = tables
     worth = np.empty([len(table) for table in tables])
-    for country, category, day in product(*[range(len(table)) for table in (countries, categories, days)]):
-        share = leaves.score * countries[country] * categories[category] * days[day]
-        worth[country, category, :, :, day] = amounts @ (hours * share).T
+    for country, category in product(range(len(countries)), range(len(categories))):
+        share = leaves.score * countries[country] * categories[category]
+        by_amount, by_hour, by_day = (table.compress(share > 0, axis=1) for table in (amounts, hours, days * share))
+        for day, day_share in enumerate(by_day):
+            worth[country, category, :, :, day] = by_amount @ (by_hour * day_share).T
 
     result = np.zeros((len(vectors), len(PLAYERS)))
     for present in product((0, 1), repeat=len(PLAYERS)):
@@ -119,16 +122,6 @@ def _contributions(leaves: _Leaves, vectors: np.ndarray) -> np.ndarray:
     return result
 
 
-def _with_amount_steps(rows: DataFrame, leaves: _Leaves, encoder: FeatureEncoder) -> DataFrame:
-    """Add ``amount_step``, the number of the forest's thresholds on either amount feature that a row exceeds."""
-    scaled, names = z_scores(encoder.scaling()), encoder.feature_names()
-    exceeded = []
-    for name in ("amount", "log_amount"):
-        thresholds = F.lit(np.unique(leaves.upper[names.index(name)]).tolist())
-        exceeded.append(F.array_position(F.sort_array(F.array_append(thresholds, scaled[name])), scaled[name]) - 1)
-    return rows.withColumn("amount_step", sum(exceeded))
-
-
 def explain_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Split each row's ``score`` into a ``base_value`` and one ``shap_<player>`` per player.
 
@@ -138,22 +131,17 @@ def explain_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
     leaves = _find_leaves(_read_nodes(spark, model), encoder)
     base_value = float(leaves.score @ leaves.cover.prod(axis=0))
     shared = spark.sparkContext.broadcast(tuple(leaves))
-    cell, outputs = [*CATEGORICAL, "amount_step", "hour", "day_of_week"], [f"shap_{name}" for name in PLAYERS]
+    outputs = [f"shap_{name}" for name in PLAYERS]
 
-    def explain_cells(cells: pd.DataFrame) -> pd.DataFrame:
+    def explain_group(cells: pd.DataFrame) -> pd.DataFrame:
         values = _contributions(_Leaves(*shared.value), np.stack(cells["vector"]))
-        return cells[cell].assign(**dict(zip(outputs, values.T)))
-
-    stepped = _with_amount_steps(rows, leaves, encoder)
-    cells = stepped.groupBy(*cell).agg(*[F.min(name).alias(name) for name in NUMERIC if name not in cell])
-    schema = cells.select(*cell, *[F.lit(0.0).alias(name) for name in outputs]).schema
-    explained = (
-        cells.select(*cell, encoder.feature_array().alias("vector"))
-        .repartition(spark.sparkContext.defaultParallelism, *CATEGORICAL)
-        .groupBy(*CATEGORICAL)
-        .applyInPandas(explain_cells, schema)
-    )
+        return cells.drop(columns="vector").assign(**dict(zip(outputs, values.T)))
+
+    def explain_cells(cells: DataFrame) -> DataFrame:
+        groups = cells.withColumn("vector", encoder.feature_array()).groupBy(*CATEGORICAL)
+        return groups.applyInPandas(explain_group, cells.withColumns(dict.fromkeys(outputs, F.lit(0.0))).schema)
+
     score = F.least(F.greatest(sum(map(F.col, outputs), base_value), F.lit(0.0)), F.lit(1.0))
-    return stepped.join(broadcast_if_small(explained), cell).select(
+    return once_per_cell(encoder, rows, explain_cells).select(
         "transaction_id", score.alias("score"), F.lit(base_value).alias("base_value"), *outputs
     )

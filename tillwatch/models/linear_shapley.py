@@ -2,26 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import islice
-
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero
-from tillwatch.models.classifiers import score_transactions
-from tillwatch.models.features import z_scores
-
-
-def _log_odds_terms(model: PipelineModel) -> dict[str, Column]:
-    """What each input adds to the log-odds. The indicators of a column count as one input."""
-    encoder, regression = model.stages
-    weights = iter(regression.coefficients.toArray().tolist())
-    terms = {}
-    for name, values in encoder.vocabularies().items():
-        by_value = F.map_from_arrays(F.lit(list(values)), F.lit(list(islice(weights, len(values)))))
-        terms[name] = or_zero(F.try_element_at(by_value, name))
-    return terms | {name: z * weight for (name, z), weight in zip(z_scores(encoder.scaling()).items(), weights)}
+from tillwatch.models.scoring import log_odds_terms, logistic_score
 
 
 def explain_logistic(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -30,11 +16,11 @@ def explain_logistic(model: PipelineModel, rows: DataFrame) -> DataFrame:
     For a linear model, the Shapley value of an input is its term less the mean of that term over ``rows``.
     The base value is the mean log-odds.
     """
-    terms = _log_odds_terms(model)
+    terms = log_odds_terms(model)
     means = rows.agg(*[or_zero(F.avg(term)).alias(name) for name, term in terms.items()]).first()
-    return score_transactions(model, rows).select(
+    return rows.select(
         "transaction_id",
-        "score",
+        logistic_score(model).alias("score"),
         F.lit(model.stages[-1].intercept + sum(means)).alias("base_value"),
         *[(term - means[name]).alias(f"shap_{name}") for name, term in terms.items()],
     )

@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import wall_clock
-from tillwatch.models.classifiers import TrainingSet, logistic_regression, score_transactions
+from tillwatch.models.classifiers import TrainingSet, logistic_regression
 from tillwatch.models.features import model_input
 from tillwatch.models.sampling import class_counts, stratified_folds
+from tillwatch.models.scoring import logistic_score, score_transactions
 from tillwatch.operators.metrics import ranking_summary, roc_auc
 from tillwatch.operators.overview import stack
-from tillwatch.runtime import checkpoint, concurrently
+from tillwatch.runtime import checkpoint, concurrently, small_table, written
 
 Learner = Callable[[DataFrame], PipelineModel]
 
 C_VALUES = (0.01, 0.1, 1.0, 10.0)
 
 _VERDICT = ["transaction_id", "label", "score", "prediction"]
+_FOLDED = ["transaction_id", "fold_no", "label"]
 
 
 class Comparison(NamedTuple):
@@ -62,7 +64,7 @@ def compare_models(train: DataFrame, test: DataFrame, learners: Mapping[str, Lea
     """Fit each named learner on ``train`` and measure all of them on the same ``test`` rows."""
     models = dict(zip(learners, concurrently(train.sparkSession, lambda learner: learner(train), learners.values())))
     verdicts = {name: score_transactions(model, test).select(*_VERDICT) for name, model in models.items()}
-    scored = checkpoint(stack(verdicts, "model"))
+    scored = written(stack(verdicts, "model"))
     metrics = checkpoint(ranking_summary(scored, ["model"]).select("model", "roc_auc", "average_precision"))
     return Comparison(models, scored, metrics)
 
@@ -71,21 +73,20 @@ def _held_out_scores(rows: DataFrame, folds: int, c_values: Sequence[float]) ->
     """Each row's score by the logistic regression that did not see its fold, once per ``c_value``."""
     spark = rows.sparkSession
     folded = stratified_folds(rows, folds)
-    numbers = range(1, folds + 1)
-    prepared = concurrently(spark, lambda fold: TrainingSet.of(folded.where(F.col("fold_no") != fold)), numbers)
 
-    def score_fold(trial: tuple[int, float]) -> DataFrame:
-        fold, c = trial
-        scored = score_transactions(logistic_regression(prepared[fold - 1], c), folded.where(F.col("fold_no") == fold))
-        return scored.select(F.lit(float(c)).alias("c_value"), "transaction_id", "fold_no", "label", "score")
+    def score_fold(fold: int) -> DataFrame:
+        held_out = F.col("fold_no") == fold
+        prepared = TrainingSet.of(folded.where(~held_out))
+        scores = concurrently(spark, lambda c: logistic_score(logistic_regression(prepared, c)), c_values)
+        by_c = F.map_from_arrays(F.lit([float(c) for c in c_values]), F.array(*scores))
+        return folded.where(held_out).select(*_FOLDED, F.explode(by_c).alias("c_value", "score"))
 
-    trials = [(fold, c) for c in c_values for fold in numbers]
-    return reduce(lambda upper, lower: upper.union(lower), concurrently(spark, score_fold, trials))
+    return reduce(lambda upper, lower: upper.union(lower), concurrently(spark, score_fold, range(1, folds + 1)))
 
 
 def cross_validate(rows: DataFrame, folds: int = 5) -> DataFrame:
     """Score every row with the logistic regression that did not see its fold, beside that fold's ROC AUC."""
-    scored = checkpoint(_held_out_scores(rows, folds, [1.0]).drop("c_value"))
+    scored = written(_held_out_scores(rows, folds, [1.0]).drop("c_value"))
     fold_aucs = roc_auc(scored, ["fold_no"]).select("fold_no", F.col("roc_auc").alias("fold_auc"))
     return scored.join(F.broadcast(fold_aucs), "fold_no").select(*scored.columns, "fold_auc")
 
@@ -102,4 +103,4 @@ def grid_search(rows: DataFrame, c_values: Sequence[float] = C_VALUES, folds: in
         for rank, c in enumerate(ranking, start=1)
     ]
     schema = "c_value double, fold_aucs array<double>, mean_auc double, rows_scored bigint, rank_no int"
-    return GridSearch(rows.sparkSession.createDataFrame(lines, schema), ranking[0], logistic_regression(rows, ranking[0]))
+    return GridSearch(small_table(rows.sparkSession, lines, schema), ranking[0], logistic_regression(rows, ranking[0]))

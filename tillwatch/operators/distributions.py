@@ -7,7 +7,7 @@ fences, which are multiples of an eighth of a cent, compare exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import epoch_micros
 from tillwatch.functions.money import cents, from_cents, or_zero
 from tillwatch.operators.ordered import group_sum, over_large_groups, running_sum
-from tillwatch.runtime import broadcast_if_small, checkpoint
+from tillwatch.runtime import broadcast_if_small, checkpoint, small_table
 from tillwatch.schemas import AMOUNT
 
 HISTOGRAM_BINS = 50
@@ -24,6 +24,7 @@ HISTOGRAM_BINS = 50
 FENCE_FACTOR = 1.5
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_SKETCH_ACCURACY = 10_000
 
 
 def _ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -46,43 +47,48 @@ def _boxes(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
 
 
+def _exact_quartiles(values: DataFrame, counts: Mapping[str, int]) -> dict[str, Sequence[float]]:
+    """The quartiles of whole-number columns with ``counts`` values each, ranking only a sliver of the rows.
+
+    A sketch with a guaranteed rank error brackets each quartile. Moving every other value to the edge of the
+    bracket below keeps the order of the rows, and so the quartiles, but leaves few distinct values.
+    """
+
+    def brackets(name: str) -> Column:
+        margin = 3 / _SKETCH_ACCURACY + 2 / counts[name]
+        ends = [min(max(share + side, 0.0), 1.0) for share in _QUARTILES.values() for side in (-margin, margin)]
+        return F.percentile_approx(name, ends, _SKETCH_ACCURACY)
+
+    def moved(name: str, ends: Sequence[int]) -> Column:
+        value = F.col(name)
+        edges = [F.when(value >= low, F.least(value, F.lit(high))) for low, high in zip(ends[::2], ends[1::2])]
+        return F.greatest(F.when(value < ends[0], ends[0]), *edges).alias(name)
+
+    if not counts:
+        return {}
+    narrowed = values.select(*map(moved, counts, values.agg(*map(brackets, counts)).first()))
+    ranked = _ranked_values(narrowed.unpivot([], list(counts), "measure", "raw"), ["measure"], F.col("raw"))
+    return {box.measure: [box[name] for name in _QUARTILES] for box in _boxes(ranked, ["measure"]).collect()}
+
+
 def describe_columns(transactions: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the amount and of the time.
 
     Times are in seconds since 1970 on the wall clock, and get no deviation.
     """
-    measures = {"amount": (cents("amount"), 100), "tx_seconds": (epoch_micros("tx_timestamp"), 1_000_000)}
-    values = transactions.select(*[value.alias(name) for name, (value, _) in measures.items()])
-    ranked = _ranked_values(values.unpivot([], list(measures), "measure", "raw"), ["measure"], F.col("raw"))
-
-    # The moments are taken around the median, where a difference of squares loses no precision.
-    n, offset = F.col("n"), F.col("value") - F.col("median")
-    spread = F.sum(n * offset * offset) - F.sum(n * offset) ** 2 / F.sum(n)
-    statistics = {
-        "count": F.sum(n),
-        "mean": F.max("median") + F.sum(n * offset) / F.sum(n),
-        "std": F.when(F.col("measure") == "amount", F.sqrt(F.try_divide(spread, F.sum(n) - 1))),
-        "min": F.min("value"),
-        "25%": F.max("q1"),
-        "50%": F.max("median"),
-        "75%": F.max("q3"),
-        "max": F.max("value"),
-    }
-    described = (
-        ranked.join(F.broadcast(_boxes(ranked, ["measure"])), "measure")
-        .groupBy("measure")
-        .agg(*[figure.alias(name) for name, figure in statistics.items()])
-    )
+    units = {"amount": 100, "tx_seconds": 1_000_000}
+    values = transactions.select(cents("amount").alias("amount"), epoch_micros("tx_timestamp").alias("tx_seconds"))
+    aggregates = (F.count, F.avg, F.stddev_samp, F.min, F.max)
+    moments = values.agg(*[F.struct(*[figure(name) for figure in aggregates]).alias(name) for name in units]).first()
+    quartiles = _exact_quartiles(values, {name: count for name in units if (count := moments[name][0])})
 
-    def cell(statistic: str, measure: str, unit: int) -> Column:
-        figure = F.max(F.when(F.col("measure") == measure, F.col(statistic)))
-        return (or_zero(figure) if statistic == "count" else figure / unit).cast("double").alias(measure)
+    def described(name: str) -> list[float | None]:
+        count, mean, deviation, least, greatest = moments[name]
+        figures = [mean, deviation if name == "amount" else None, least, *quartiles.get(name, [None] * 3), greatest]
+        return [count, *[None if figure is None else figure / units[name] for figure in figures]]
 
-    lines = [
-        F.struct(F.lit(name).alias("statistic"), *[cell(name, measure, unit) for measure, (_, unit) in measures.items()])
-        for name in statistics
-    ]
-    return described.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    lines = zip(["count", "mean", "std", "min", "25%", "50%", "75%", "max"], *map(described, units))
+    return small_table(transactions.sparkSession, lines, "statistic string, amount double, tx_seconds double")
 
 
 def amount_histogram(transactions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -100,7 +106,8 @@ def amount_histogram(transactions: DataFrame, bins: int = HISTOGRAM_BINS) -> Dat
 
     bins_below = F.call_function("div", (F.col("cents") - low) * bins, F.lit(high - low))
     counts = amounts.groupBy("is_fraud", F.least(bins_below + 1, F.lit(bins)).cast("int").alias("bin_no")).count()
-    by_label = counts.groupBy("is_fraud").agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("bins"))
+    filled_bins = F.map_from_entries(F.collect_list(F.struct("bin_no", "count")))
+    by_label = counts.groupBy("is_fraud").agg(filled_bins.alias("bins"))
     return by_label.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
         "is_fraud",
         "bin_no",
@@ -116,7 +123,7 @@ def amount_box_stats(transactions: DataFrame) -> DataFrame:
     A whisker reaches the furthest amount inside its fence, and never ends inside the box.
     """
     keys = ["category", "is_fraud"]
-    ranked = _ranked_values(transactions, keys, cents("amount"))
+    ranked = checkpoint(_ranked_values(transactions, keys, cents("amount")))
     inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     usual = F.when(inside, F.col("value"))
     return (
@@ -134,7 +141,7 @@ def amount_box_stats(transactions: DataFrame) -> DataFrame:
 
 def amount_outliers(transactions: DataFrame) -> DataFrame:
     """The transactions above the upper fence of their category, with the share of its rows at or below them."""
-    ranked = _ranked_values(transactions, ["category"], cents("amount"))
+    ranked = checkpoint(_ranked_values(transactions, ["category"], cents("amount")))
     extreme = (
         ranked.join(broadcast_if_small(_boxes(ranked, ["category"])), "category")
         .where(F.col("value") > F.col("upper_fence"))

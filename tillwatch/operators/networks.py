@@ -94,7 +94,8 @@ def _spread(edges: DataFrame, shares: DataFrame, source: str, target: str) -> Da
 
 def _shares(nodes: DataFrame, node: str) -> DataFrame:
     """What each node passes along each of its edges."""
-    return checkpoint(nodes.select(node, *[(F.col(name) / F.col("degree")).alias(name) for name in ("even", "odd")]))
+    shares = [(F.col(name) / F.col("degree")).alias(name) for name in ("even", "odd")]
+    return broadcast_if_small(nodes.select(node, *shares))
 
 
 def propagate_risk(transactions: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:

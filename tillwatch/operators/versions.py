@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.constraints import broken_rules, is_valid
-from tillwatch.runtime import broadcast_if_small, checkpoint
+from tillwatch.runtime import checkpoint, sized_for_join
 from tillwatch.schemas import AMOUNT, TRANSACTIONS
 
 
@@ -61,8 +61,8 @@ def _with_ids_of(stored: DataFrame, versions: DataFrame) -> DataFrame:
     They are few among many. The range of their ids lets the scan skip files, and the ids themselves drop the
     other rows before any shuffle.
     """
-    ids = broadcast_if_small(versions.select("transaction_id"))
-    lowest, highest = ids.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    ids = sized_for_join(versions.select("transaction_id"))
+    lowest, highest = versions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     return stored.where(F.col("transaction_id").between(lowest, highest)).join(ids, "transaction_id", "left_semi")
 
 
@@ -72,7 +72,7 @@ def superseded_versions(known: DataFrame, versions: DataFrame) -> DataFrame:
     The struct ``old`` is the newest known version, or null for a new transaction.
     """
     versions = checkpoint(versions)
-    version = F.struct("message_id", *[name for name in versions.columns if name not in ("transaction_id", "message_id")])
+    version = F.struct("message_id", *versions.drop("transaction_id", "message_id").columns)
     sides = (
         _with_ids_of(known, versions)
         .select("transaction_id", version.alias("old"))

@@ -47,7 +47,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's transactions as model-ready vectors, with the preprocessing fitted on the history."""
     history = engineer_features(spark, data_dir)
-    encoder = features.fit_encoder(history)
+    encoder = features.feature_pipeline(history)
     log.info("Features in vector order: %s", encoder.feature_names())
     arrivals = features.model_input(latest_versions(transaction_feed(spark, data_dir)))
     matrix = arrivals.select("transaction_id", encoder.feature_array().alias("features"), "label")

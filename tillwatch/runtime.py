@@ -7,17 +7,28 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_SETTING = "spark.tillwatch.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 48 * 2**20
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression takes longer than a small job does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
@@ -26,8 +37,7 @@ _folder_lock = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
-    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    builder = SparkSession.builder.appName("tillwatch").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tillwatch").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -62,16 +72,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """As :func:`checkpoint`, through a Parquet table, whose true size Spark knows when it plans a join.
+    """As :func:`checkpoint`, through a Parquet table: readers skip the columns that they do not need.
 
-    A checkpoint inherits the estimated size of its plan. In a loop of self-joins that estimate is multiplied
-    by itself in every pass, until computing it takes longer than the pass.
+    Spark also knows the true size of a table. A checkpoint inherits the estimate of its plan, which a loop of
+    self-joins multiplies by itself in every pass, until computing it takes longer than the pass.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Python rows, such as a model's coefficients, as a DataFrame. Sent as Arrow, they need no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from their lineage."""
@@ -84,14 +101,41 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Prepare a narrow, computed join side: broadcast up to ``limit`` rows, a shuffled join beyond.
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the memory that a row takes: a word per column, plus the text of each column of variable size."""
+    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    texts = F.concat_ws("", *[rows[name].cast("string") for name in variable])
+    return F.octet_length(texts) + 8 * (len(rows.columns) + 1)
+
+
+def sized_for_join(rows: DataFrame) -> DataFrame:
+    """Measure a stored join side: it is broadcast up to ``spark.tillwatch.broadcastBytes``, and sorted beyond.
+
+    In a join by sorting, adaptive execution splits the rows of a hot key over several tasks.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a join side once, and choose the join by its size as :func:`sized_for_join` does.
 
-    Spark learns the size of a computed side only after it has begun to shuffle the other one. Counting
-    first spares the large table that shuffle. Beyond the limit, adaptive execution splits hot keys.
+    Spark learns the size of a computed side only after it has begun to shuffle the other one. Measuring
+    first spares the large table that shuffle.
     """
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return sized_for_join(checkpoint(rows))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def concurrently(

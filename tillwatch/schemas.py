@@ -20,13 +20,18 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. ``partition_by`` is an SQL expression; ``sort_by`` orders the rows of a partition."""
+    """A stored table.
+
+    In the warehouse, the SQL expressions ``partition_by`` decide a row's folder, and ``sort_by`` orders the rows
+    of a file. In a database, the ``indexed`` columns each get an index instead.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -66,8 +71,9 @@ TRANSACTIONS = TableSpec(
         Field("is_fraud", "boolean", required=True, default=False),
     ),
     key=("transaction_id",),
-    partition_by="to_date(tx_timestamp)",
+    partition_by=("to_date(tx_timestamp)",),
     sort_by=("transaction_id",),
+    indexed=("tx_timestamp", "card_id", "category", "country", "is_fraud"),
 )
 
 # Nothing in the feed has been checked yet, so its amounts may be wider than stored ones.
@@ -103,7 +109,7 @@ ALERTS_BY_DAY = TableSpec(
     "alerts_by_day",
     _STORED_ALERT_FIELDS,
     key=("alert_date", "alert_timestamp", "transaction_id"),
-    partition_by="alert_date",
+    partition_by=("alert_date",),
     sort_by=("alert_timestamp", "transaction_id"),
 )
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tillwatch.functions import csv_dialect
 from tillwatch.operators.deliveries import parse_records
-from tillwatch.runtime import broadcast_if_small, checkpoint
+from tillwatch.runtime import broadcast_if_small, written
 from tillwatch.schemas import TRANSACTIONS
 
 HEADER = ",".join(TRANSACTIONS.columns)
@@ -39,13 +40,16 @@ def _file_name(path: Column) -> Column:
     return F.when(name.startswith("file_name="), _unescaped(F.substring_index(name, "=", -1))).otherwise(name)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Give raw lines their ``delivered_on``, ``file_name`` and ``line_no``, without shuffling them.
+def _placed(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("place", F.monotonically_increasing_id())
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Give placed lines their ``delivered_on``, ``file_name`` and ``line_no``, without shuffling them.
 
     A large file is read in splits by many tasks. The number of a line is its place in its split, plus the
     lines of the splits before.
     """
-    placed = checkpoint(raw.withColumn("place", F.monotonically_increasing_id()))
     splits = placed.groupBy("path", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
     offsets = splits.select(
         "path",
@@ -65,12 +69,20 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The numbered lines of all files under ``landing``."""
-    return number_lines(_located(spark.read.options(**_TEXT_OPTIONS).text(landing)))
+    """The numbered lines of all files under ``landing``.
+
+    The files are read once and staged, so every later step sees the same lines even if the folder changes.
+    """
+    return _numbered(written(_placed(_located(spark.read.options(**_TEXT_OPTIONS).text(landing)))))
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """The numbered lines of a micro-batch of :func:`stream_raw_lines`. Its splits are fixed, so it needs no staging."""
+    return _numbered(_placed(batch))
 
 
 def stream_raw_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of the files that arrive under ``landing``. Pass each micro-batch to :func:`number_lines`."""
+    """The lines of the files that arrive under ``landing``."""
     return _located(spark.readStream.schema("value string").options(**_TEXT_OPTIONS).text(landing))
 
 
@@ -81,9 +93,15 @@ def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(read_lines(spark, path)).where(readable).select(*TRANSACTIONS.columns)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read any headed CSV files with the names and types that Spark infers. Nothing is validated."""
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read any headed CSV files with the names and types that Spark infers. Nothing is validated.
+
+    Times stay on the wall clock. ``multi_line`` allows line breaks in quoted fields; one task then reads a file.
+    """
+    options = {"header": True, "escape": '"', "multiLine": multi_line}
+    inferred = spark.read.csv(path, inferSchema=True, **options).schema
+    types = [TimestampNTZType() if field.dataType == TimestampType() else field.dataType for field in inferred]
+    return spark.read.csv(path, StructType(list(map(StructField, inferred.names, types))), **options)
 
 
 def restore_deliveries(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:

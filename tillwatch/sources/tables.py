@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -19,27 +19,28 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.constraints import conform
 from tillwatch.operators.versions import upsert
-from tillwatch.runtime import cached
+from tillwatch.runtime import cached, small_table
 from tillwatch.schemas import TableSpec
 from tillwatch.sources.folders import Folder
 
 _PARTITION = "part"
+_UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
-    partition_by: str | None
+    partition_by: Sequence[str]
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
     def partition(self) -> Column:
-        value = F.expr(self.partition_by or "null").cast("string")
-        return F.coalesce(value, F.lit("all")).alias(_PARTITION)
+        name = F.concat_ws("_", *[F.expr(expression).cast("string") for expression in self.partition_by])
+        return F.when(name != "", name).otherwise(_UNPARTITIONED).alias(_PARTITION)
 
 
 class Table:
-    """The table ``spec.name`` in the folder ``root``. Partitions are named by their value as text."""
+    """The table ``spec.name`` in the folder ``root``. A partition is named by its values, joined with ``_``."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
@@ -74,13 +75,15 @@ class Table:
         names = folders if partitions is None else partitions
         paths = [f"{self.path}/{folder}" for name in sorted(names) for folder in folders.get(name, [])]
         if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.type).alias(f.name) for f in self.spec.fields])
+            return small_table(self.spark, [], self.spec.ddl)
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
     def lookup(self, column: str, value: Any) -> DataFrame:
-        """The rows with a value of the column that decides the partition. No other partition is read."""
+        """The rows with a value of the column behind the first partition expression. Other partitions stay unread."""
         probe = self.spark.range(1, numPartitions=1).select(F.lit(value).alias(column))
-        return self.read(self.partitions_of(probe)).where(F.col(column) == F.lit(value))
+        wanted = probe.select(F.expr(self._current().partition_by[0]).cast("string")).first()[0]
+        partitions = [name for name in self.partitions() if name.split("_")[0] == wanted]
+        return self.read(partitions).where(F.col(column) == F.lit(value))
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Mapping[str, Any] | None = None
@@ -110,6 +113,11 @@ class Table:
             if touched:
                 self.replace(upsert(self.read(touched), incoming, self.spec.key, version), touched)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        if scattered := [name for name, held in self._current().folders.items() if len(held) > 1]:
+            self.replace(self.read(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """Data folders of which the current version uses nothing. They may be expired while no job is running."""
         used = {folder.split("/")[0] for held in self._current().folders.values() for folder in held}
@@ -119,12 +127,12 @@ class Table:
     def _write(self, rows: DataFrame, current: _Version) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        if current.partition_by is None:
+        if not current.partition_by:
             rows.write.parquet(path)
-            return {"all": folder}
-        # Ranges spread a large partition over several tasks, and give files that a lookup can skip.
-        order = [_PARTITION, *(self.spec.sort_by or self.spec.key)]
-        laid_out = rows.select("*", current.partition()).repartitionByRange(*order).sortWithinPartitions(*order)
+            return {_UNPARTITIONED: folder}
+        # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
+        balanced = rows.select("*", current.partition()).hint("rebalance", _PARTITION)
+        laid_out = balanced.sortWithinPartitions(_PARTITION, *(self.spec.sort_by or self.spec.key))
         laid_out.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         written = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]

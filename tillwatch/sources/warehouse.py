@@ -10,20 +10,22 @@ from tillwatch.schemas import ALERTS_BY_CARD, ALERTS_BY_DAY, MARTS, TRANSACTIONS
 from tillwatch.sources.tables import Table
 
 ALERT_NAMESPACE = "alerts"
-CARD_BUCKETS = 16
+CARD_BUCKETS = 8
 
 
 class Warehouse:
     """The tables under ``root``.
 
     Alerts are stored twice: by date, and in ``card_buckets`` hash buckets of the card with sorted files. The
-    number of buckets is fixed when that table is created; an upsert rewrites the buckets that it touches.
+    number of buckets is fixed when that table is created. Each is divided by month, so that an upsert leaves
+    the old alerts of a store that is never cleared alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, card_buckets: int = CARD_BUCKETS):
         self.spark = spark
         self.root = root
-        by_card = replace(ALERTS_BY_CARD, partition_by=f"pmod(xxhash64(card_id), {card_buckets})")
+        bucket, month = f"pmod(xxhash64(card_id), {card_buckets})", "trunc(alert_date, 'month')"
+        by_card = replace(ALERTS_BY_CARD, partition_by=(bucket, month))
         self.transactions = self.table(TRANSACTIONS)
         self.alerts_by_card = Table(spark, f"{root}/{ALERT_NAMESPACE}", by_card)
         self.alerts_by_day = Table(spark, f"{root}/{ALERT_NAMESPACE}", ALERTS_BY_DAY)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import as_instant, interval
 from tillwatch.operators.versions import valid_messages
-from tillwatch.runtime import cached
+from tillwatch.runtime import cached, session_setting, small_table
 from tillwatch.schemas import TableSpec
 from tillwatch.sources.tables import Table
 
@@ -92,7 +92,10 @@ class StreamJob(ABC):
         """Run a micro-batch at an interval such as ``"1 minute"``; without one, stop when the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.root}/_checkpoints/{self.name}")
+        writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{self.name}")
+        # A batch without input could only release state, which the next batch with input does as well.
+        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.foreachBatch(self._on_batch).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Take in all input that has arrived, then return."""
@@ -102,4 +105,5 @@ class StreamJob(ABC):
         # Counting runs every partition once, which commits the query's state even if the batch is skipped.
         with cached(batch):
             if batch.count():
-                self.store(batch, batch_id)
+                # A stateful query's session has adaptive execution turned off; the union moves the rows to ours.
+                self.store(small_table(self.spark, [], batch.schema.toDDL()).union(batch), batch_id)

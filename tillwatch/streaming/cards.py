@@ -39,7 +39,7 @@ CARD_VELOCITY = TableSpec(
         last_time="timestamp_ntz",
     ),
     key=("card_id", "window_start"),
-    partition_by="to_date(window_start)",
+    partition_by=("to_date(window_start)",),
 )
 CARD_SESSIONS = TableSpec(
     "card_sessions",
@@ -52,13 +52,13 @@ CARD_SESSIONS = TableSpec(
         max_amount=AMOUNT,
     ),
     key=("card_id", "session_start"),
-    partition_by="to_date(session_end)",
+    partition_by=("to_date(session_end)",),
 )
 _LOCATED_PAYMENT = fields(card_id="string", tx_timestamp="timestamp_ntz", transaction_id="string", country="string")
 PAYMENT_COUNTRIES = TableSpec(
     "payment_countries",
     _LOCATED_PAYMENT + fields(message_id="bigint"),
-    partition_by="to_date(tx_timestamp)",
+    partition_by=("to_date(tx_timestamp)",),
     sort_by=PAYMENT_KEY,
 )
 COUNTRY_HOPS = TableSpec(
@@ -66,7 +66,7 @@ COUNTRY_HOPS = TableSpec(
     _LOCATED_PAYMENT
     + fields(previous_transaction_id="string", previous_timestamp="timestamp_ntz", previous_country="string"),
     key=PAYMENT_KEY,
-    partition_by="to_date(tx_timestamp)",
+    partition_by=("to_date(tx_timestamp)",),
 )
 
 

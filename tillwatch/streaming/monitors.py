@@ -25,7 +25,7 @@ HOURLY_FRAUD_RATE = TableSpec(
         fraud_rate_pct=PERCENTAGE,
     ),
     key=("window_start", "category"),
-    partition_by="to_date(window_start)",
+    partition_by=("to_date(window_start)",),
 )
 LIVE_COUNTRY_MART = TableSpec("mart_live_fraud_by_country", fields(country="string", **MEASURES), key=("country",))
 FEED_QUALITY = TableSpec(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import interval
 from tillwatch.jobs.alerting import read_alert_tables, upsert_feed_alerts
-from tillwatch.models.classifiers import score_transactions
 from tillwatch.models.features import engineer_features
+from tillwatch.models.scoring import score_transactions
 from tillwatch.operators.alerts import as_alerts, build_alerts
 from tillwatch.operators.metrics import is_flagged, is_usable
 from tillwatch.operators.versions import valid_messages
@@ -33,7 +33,7 @@ MESSAGE_SCORES = TableSpec(
         received_at="timestamp_ntz",
     ),
     key=("message_id",),
-    partition_by="to_date(received_at)",
+    partition_by=("to_date(received_at)",),
 )
 PAYMENT_SCORES = TableSpec(
     "payment_scores",
@@ -41,7 +41,7 @@ PAYMENT_SCORES = TableSpec(
         card_id="string", tx_timestamp="timestamp_ntz", transaction_id="string", scored_at="timestamp_ntz", score="double"
     ),
     key=PAYMENT_KEY,
-    partition_by="to_date(tx_timestamp)",
+    partition_by=("to_date(tx_timestamp)",),
 )
 
 
