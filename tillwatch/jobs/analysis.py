@@ -37,7 +37,9 @@ def write_analyses(
     return dict(zip(analyses, concurrently(spark, store, analyses)))
 
 
-def explore(spark: SparkSession, table: str, database: Database | None = None, split_by: str | None = None) -> DataFrame:
+def explore(
+    spark: SparkSession, table: str, database: Database | None = None, split_by: str | None = None
+) -> DataFrame:
     """Log the schema of a relational transaction table, and return its first rows beside its totals."""
     transactions = read_table(spark, table, database, split_by)
     log.info("Schema of %s\n%s", table, transactions.schema.treeString())
@@ -46,7 +48,8 @@ def explore(spark: SparkSession, table: str, database: Database | None = None, s
 
 def run_eda(transactions: DataFrame, output: str) -> DataFrame:
     """Write the tables of the exploratory analysis under ``output``; return the rates by label, country and hour."""
-    log.info("%d rows, %d columns\n%s", transactions.count(), len(transactions.columns), transactions.schema.treeString())
+    schema = transactions.schema
+    log.info("%d rows, %d columns\n%s", transactions.count(), len(schema), schema.treeString())
     tables = write_analyses(transactions, _ANALYSES, output)
     report("Summary statistics", tables["summary_statistics"])
     return rate_sections(tables["class_balance"], tables["country_rates"], tables["hourly_rates"])

@@ -39,7 +39,8 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     Raises :class:`ReconciliationError` unless the category, country and hour marts each add up to the
     transaction table.
     """
-    totals = checkpoint(stack({table.spec.name: _control_totals(table.read()) for table in warehouse.tables}, "table_name"))
+    per_table = {table.spec.name: _control_totals(table.read()) for table in warehouse.tables}
+    totals = checkpoint(stack(per_table, "table_name"))
     by_table = {row.table_name: row for row in totals.collect()}
     source = by_table[TRANSACTIONS.name]
     for mart in (by_table[spec.name] for spec in (CATEGORY_MART, COUNTRY_MART, HOUR_MART)):

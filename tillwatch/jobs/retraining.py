@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.classifiers import logistic_regression
@@ -101,13 +101,18 @@ def model_path(root: str, version: int) -> str:
     return f"{root}/models/v{version}"
 
 
+def champion_path(spark: SparkSession, root: str) -> str:
+    """Where the model that serves after the last decision is saved."""
+    return model_path(root, Table(spark, root, DECISIONS).progress()["champion"])
+
+
 def retrain_on_drift(
     history: DataFrame, feed: DataFrame, root: str, policy: RetrainingPolicy = RetrainingPolicy()
 ) -> DataFrame:
     """Go through the days of the feed, and store and return one decision for each.
 
     ``action`` is ``keep``, ``retrain``, ``wait`` (for a day with enough frauds), ``promote`` or ``reject``. The
-    champion of a row is the model that served that day. The table's progress names the final champion.
+    champion of a row is the model that served that day. :func:`champion_path` leads to the final one.
     """
     payments = checkpoint(_fresh_payments(feed))
     champion, challenger = _train(1, history, payments, root), None

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero
 from tillwatch.models.features import CATEGORICAL, INPUTS, FeatureEncoder, z_score
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.metrics import is_flagged
-from tillwatch.runtime import broadcast_if_small
 
 
 def log_odds_terms(model: PipelineModel) -> dict[str, Column]:
@@ -45,8 +45,8 @@ def once_per_cell(encoder: FeatureEncoder, rows: DataFrame, add_columns: Callabl
     inputs = encoder.inputs().values()
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     cells = add_columns(rows.select(*inputs).distinct().repartition(tasks, *CATEGORICAL))
-    by_cell = broadcast_if_small(cells.withColumn("cell", F.struct(*INPUTS)).drop(*INPUTS))
-    return rows.withColumn("cell", F.struct(*inputs)).join(by_cell, "cell").drop("cell")
+    by_cell = cells.withColumn("cell", F.struct(*INPUTS)).drop(*INPUTS)
+    return lookup_join(rows.withColumn("cell", F.struct(*inputs)), by_cell, ["cell"]).drop("cell")
 
 
 def _with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

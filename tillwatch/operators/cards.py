@@ -6,7 +6,7 @@ card, may hold a third of the table; its payments are spread over many tasks, an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import epoch_micros, interval, micros, slot_number
 from tillwatch.functions.money import cents, from_cents, or_zero
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.marts import measure_sums, with_measures
 from tillwatch.operators.ordered import (
     over_large_groups,
@@ -23,11 +24,11 @@ from tillwatch.operators.ordered import (
     running_max,
     running_sum,
 )
-from tillwatch.runtime import broadcast_if_small
 from tillwatch.schemas import AMOUNT
 
 BUSY_CARD_PAYMENTS = 1_000
 HOP_WINDOW = timedelta(minutes=60)
+DOUBLE_CHARGE_WINDOW = timedelta(minutes=2)
 
 _DAY = timedelta(hours=24)
 _SPANS = {"1h": timedelta(hours=1), "24h": _DAY, "7d": timedelta(days=7)}
@@ -66,8 +67,9 @@ def _quiet_and_busy(transactions: DataFrame, busy_above: int, *columns: str) ->
         "transaction_id", "card_id", epoch_micros("tx_timestamp").alias("at"), cents("amount").alias("cents"), *columns
     )
     sizes = transactions.groupBy("card_id").count()
-    busy = broadcast_if_small(sizes.where(F.col("count") > busy_above).select("card_id"))
-    return payments.join(busy, "card_id", "left_anti"), payments.join(busy, "card_id", "left_semi")
+    marked = lookup_join(payments, sizes.where(F.col("count") > busy_above), ["card_id"], "left")
+    is_busy = F.col("count").isNotNull()
+    return marked.where(~is_busy).drop("count"), marked.where(is_busy).drop("count")
 
 
 def _history(payments: DataFrame, over_groups: Callable[..., DataFrame]) -> DataFrame:
@@ -190,21 +192,27 @@ def card_rolling_features(transactions: DataFrame, busy_above: int = BUSY_CARD_P
     )
 
 
+def _soon_after_previous(payments: DataFrame, keys: Sequence[str], within: timedelta, *details: str) -> DataFrame:
+    """The payments at most ``within`` after the one before in their group, which ``previous_*`` columns describe."""
+    names = {"transaction_id": "transaction_id", "tx_timestamp": "timestamp"} | {name: name for name in details}
+    described = F.struct(*[F.col(column).alias(f"previous_{name}") for column, name in names.items()])
+    paired = over_large_groups(payments, keys, ["tx_timestamp", "transaction_id"], before=previous(described))
+    soon = F.col("tx_timestamp") <= F.col("before.previous_timestamp") + interval(within)
+    return paired.where(soon).select(*payments.columns, "before.*")
+
+
 def country_hops(payments: DataFrame, within: timedelta = HOP_WINDOW) -> DataFrame:
     """The payments made in another country than the card's previous one, at most ``within`` after it."""
-    details = ["tx_timestamp", "transaction_id", "country"]
-    paired = over_large_groups(
-        payments.select("card_id", *details),
-        ["card_id"],
-        ["tx_timestamp", "transaction_id"],
-        before=previous(F.struct(*details)),
-    )
-    moved = F.col("country") != F.col("before.country")
-    soon = F.col("tx_timestamp") <= F.col("before.tx_timestamp") + interval(within)
-    return paired.where(moved & soon).select(
-        "card_id",
-        *details,
-        F.col("before.transaction_id").alias("previous_transaction_id"),
-        F.col("before.tx_timestamp").alias("previous_timestamp"),
-        F.col("before.country").alias("previous_country"),
-    )
+    located = payments.select("card_id", "tx_timestamp", "transaction_id", "country")
+    paired = _soon_after_previous(located, ["card_id"], within, "country")
+    return paired.where(F.col("country") != F.col("previous_country"))
+
+
+def double_charges(transactions: DataFrame, within: timedelta = DOUBLE_CHARGE_WINDOW) -> DataFrame:
+    """The payments that charge a card the same amount at the same merchant again, at most ``within`` later.
+
+    They have ids of their own, so no key check finds them. Zero amounts only verify a card and are left out.
+    """
+    charge = ["card_id", "merchant", "amount"]
+    charges = transactions.where(F.col("amount") > 0).select("transaction_id", "tx_timestamp", *charge, "is_fraud")
+    return _soon_after_previous(charges, charge, within)

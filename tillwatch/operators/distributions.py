@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import epoch_micros
 from tillwatch.functions.money import cents, from_cents, or_zero
+from tillwatch.operators.joins import broadcast_if_small, lookup_join
 from tillwatch.operators.ordered import group_sum, over_large_groups, running_sum
-from tillwatch.runtime import broadcast_if_small, checkpoint, small_table
+from tillwatch.runtime import checkpoint, small_table
 from tillwatch.schemas import AMOUNT
 
 HISTOGRAM_BINS = 50
@@ -127,7 +128,7 @@ def amount_box_stats(transactions: DataFrame) -> DataFrame:
     inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     usual = F.when(inside, F.col("value"))
     return (
-        ranked.join(broadcast_if_small(_boxes(ranked, keys)), keys)
+        lookup_join(ranked, _boxes(ranked, keys), keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("tx_count"),
@@ -143,7 +144,7 @@ def amount_outliers(transactions: DataFrame) -> DataFrame:
     """The transactions above the upper fence of their category, with the share of its rows at or below them."""
     ranked = checkpoint(_ranked_values(transactions, ["category"], cents("amount")))
     extreme = (
-        ranked.join(broadcast_if_small(_boxes(ranked, ["category"])), "category")
+        lookup_join(ranked, _boxes(ranked, ["category"]), ["category"])
         .where(F.col("value") > F.col("upper_fence"))
         .select(
             "category",
@@ -152,7 +153,7 @@ def amount_outliers(transactions: DataFrame) -> DataFrame:
             (F.col("at_or_below") / F.col("total")).alias("share_at_or_below"),
         )
     )
-    return transactions.join(broadcast_if_small(extreme), ["category", "amount"]).select(
+    return lookup_join(transactions, extreme, ["category", "amount"]).select(
         "transaction_id", "card_id", "category", "amount", "is_fraud", "upper_fence", "share_at_or_below"
     )
 

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.overview import fraud_only
-from tillwatch.runtime import broadcast_if_small
 
 QUANTILE_PERCENTAGES = (1, 25, 50, 75, 95, 99)
 
@@ -100,7 +100,7 @@ def ranking_estimates(scored: DataFrame, by: Sequence[str], resolution: int = 10
     shares = F.expr(f"array({', '.join(f'{step / resolution}D' for step in range(resolution + 1))})")
     quantiles = F.array_distinct(F.percentile_approx("score", shares, 10 * resolution))
     marks = scored.where(F.col("label") == 1).groupBy(*by).agg(quantiles.alias("marks"))
-    marked = scored.join(broadcast_if_small(marks), by, "left")
+    marked = lookup_join(scored, marks, by, "left")
     cells = (
         _with_cell(marked, resolution + 1)
         .groupBy(*by, "cell")

@@ -2,8 +2,8 @@
 
 *Scored rows* have a ``label`` (1 for a fraud, else 0) and a ``score`` from 0 to 1. Every metric is computed
 per group of the ``by`` columns, such as a scorer, a model or a fold. Each distinct score of a group is a
-*threshold* that flags the rows with at least that score. Scores are never binned, and no group has to fit
-into one task.
+*threshold* that flags the rows with at least that score. The curves and their areas never bin scores, and
+no group has to fit into one task.
 """
 
 from __future__ import annotations
@@ -91,6 +91,21 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
     return _outcome_counts(scored, by).select(*by, F.inline(F.array(*rows)))
 
 
+def score_calibration(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """The mean score beside the share of frauds, in equal bands of the score; the last band includes 1.
+
+    The two agree if a score can be read as a probability. After training with class weights they do not.
+    """
+    band_no = F.least(F.floor(F.col("score") * bands) + 1, F.lit(bands)).cast("int").alias("band_no")
+    return scored.groupBy(*by, band_no).agg(
+        F.count("*").alias("scored_count"),
+        F.sum("label").alias("fraud_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("fraud_share"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier_score"),
+    )
+
+
 def _thresholds(scored: DataFrame, by: Sequence[str], *aggregates: Column, **functions: BlockFunction) -> DataFrame:
     """One row per threshold: the classes at exactly that score, at or above it, and in the whole group."""
     steps = scored.groupBy(*by, F.col("score").alias("threshold")).agg(

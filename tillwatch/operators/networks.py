@@ -1,24 +1,30 @@
-"""The network of cards and merchants: rings of defrauded cards, and risk that spreads along payments.
+"""The network of cards and merchants: rings of defrauded cards, leaking merchants, and risk that spreads.
 
-Neither job ever pairs the cards of a merchant. Neighbourhoods are only aggregated, or joined to a table
-with one row per node, where adaptive execution splits the edges of a hub over several tasks.
+No job here ever pairs the cards of a merchant. Neighbourhoods are only aggregated, or joined to a table
+with one row per node. The next step groups by the other end, so adaptive execution can split a hub's edges.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import interval
+from tillwatch.operators.joins import broadcast_if_small, lookup_join
 from tillwatch.operators.overview import fraud_only
-from tillwatch.runtime import broadcast_if_small, checkpoint, written
+from tillwatch.runtime import checkpoint, written
 from tillwatch.schemas import AMOUNT_SUM
 
 # The share of a node's risk that comes from its neighbours in each step; the rest is its start value.
 DAMPING = 0.85
 PROPAGATION_STEPS = 10
 
+# Stolen card details are taken to be used within this time.
+EXPOSURE_WINDOW = timedelta(days=7)
+
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
@@ -66,7 +72,7 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     )
     # Linking every card of a scene to one of them connects the same cards as linking all pairs.
     anchors = visits.groupBy(*scene).agg(F.min("card_id").alias("b"))
-    links = visits.join(anchors, scene).select(F.col("card_id").alias("a"), "b").distinct()
+    links = lookup_join(visits, anchors, scene).select(F.col("card_id").alias("a"), "b").distinct()
     cards = visits.groupBy("card_id").agg(F.sum("frauds").alias("frauds"), F.sum("amount").alias("amount"))
     members = checkpoint(cards.join(connected_components(links).withColumnRenamed("node", "card_id"), "card_id"))
     rings = members.groupBy("leader").agg(
@@ -75,7 +81,28 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
         F.sum("frauds").alias("ring_frauds"),
         F.sum("amount").cast(AMOUNT_SUM).alias("ring_amount"),
     )
-    return members.join(broadcast_if_small(rings), "leader").drop("leader", "frauds", "amount")
+    return lookup_join(members, rings, ["leader"]).drop("leader", "frauds", "amount")
+
+
+def common_points_of_purchase(transactions: DataFrame, window: timedelta = EXPOSURE_WINDOW) -> DataFrame:
+    """For each merchant, how many of its customers' cards were first defrauded within ``window`` of a visit.
+
+    A merchant that leaks card details has more such ``exposed_cards`` than its size explains. ``expected_cards``
+    applies the share over all merchants, and ``z_score`` is the excess in binomial standard deviations.
+    """
+    first_frauds = fraud_only(transactions).groupBy("card_id").agg(F.min("tx_timestamp").alias("first_fraud"))
+    visit, fraud = F.col("tx_timestamp"), F.col("first_fraud")
+    merchants = checkpoint(
+        lookup_join(transactions.where(~F.col("is_fraud")), first_frauds, ["card_id"], "left")
+        .groupBy("merchant", "card_id")
+        .agg(F.bool_or((fraud > visit) & (fraud <= visit + interval(window))).alias("exposed"))
+        .groupBy("merchant")
+        .agg(F.count("*").alias("card_count"), F.count_if("exposed").alias("exposed_cards"))
+    )
+    share = merchants.agg(F.try_divide(F.sum("exposed_cards"), F.sum("card_count"))).scalar()
+    expected = F.col("card_count") * share
+    excess = F.try_divide(F.col("exposed_cards") - expected, F.sqrt(expected * (1 - share)))
+    return merchants.withColumns({"expected_cards": expected, "z_score": excess})
 
 
 def _spread(edges: DataFrame, shares: DataFrame, source: str, target: str) -> DataFrame:

@@ -121,10 +121,6 @@ def over_large_groups(
 ) -> DataFrame:
     """Add one column per function, evaluated in ``order`` within each group of ``keys``."""
     blocks = _sorted_blocks(rows, [*keys, *order])
-    block_count = blocks.rdd.getNumPartitions()
-    if block_count <= 1:
-        return over_small_groups(blocks.coalesce(1), keys, [_POSITION], **functions).drop(_BLOCK, _POSITION)
-
     piece = [_BLOCK, *keys]
     summaries = blocks.groupBy(*piece).agg(*[function.summary.alias(name) for name, function in functions.items()])
     carries = (
@@ -146,7 +142,7 @@ def over_large_groups(
     }
     # Left to hash the blocks, the window would put several into one task and leave other tasks idle.
     return (
-        blocks.repartitionById(block_count, _BLOCK)
+        blocks.repartitionById(blocks.rdd.getNumPartitions() or 1, _BLOCK)
         .join(F.broadcast(carries), same_piece, "left")
         .withColumns(finished)
         .drop(_BLOCK, _POSITION, *carries.columns)

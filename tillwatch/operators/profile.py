@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import is_night, wall_clock
 from tillwatch.functions.money import amount_band, or_zero, percentage
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.overview import stack
-from tillwatch.runtime import broadcast_if_small
 
 
 def table_profile(table: DataFrame) -> DataFrame:
@@ -142,8 +142,7 @@ def pattern_backtest(
     )
     is_high = F.col("amount") * F.col("usual_count") > F.col("usual_sum") * amount_factor
     counts = (
-        transactions.where(is_test)
-        .join(broadcast_if_small(usual), "category", "left")
+        lookup_join(transactions.where(is_test), usual, ["category"], "left")
         .groupBy(
             is_night("tx_timestamp").alias("is_night"),
             F.col("country").isin(risky).alias("risky_country"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.constraints import broken_rules, is_valid
-from tillwatch.runtime import checkpoint, sized_for_join
+from tillwatch.operators.joins import sized_for_join
+from tillwatch.runtime import checkpoint
 from tillwatch.schemas import AMOUNT, TRANSACTIONS
 
 

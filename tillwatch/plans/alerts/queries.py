@@ -33,8 +33,8 @@ def upsert_scored_alerts(spark: SparkSession, data_dir: str, scorer: str = "chal
     """The by-card alert table after a scorer's alerts have been upserted, with what happened to each row."""
     table = empty_warehouse(spark).alerts_by_card
     alerting.upsert_alerts(stored_alerts(spark, data_dir), [table])
-    before = table.read()
-    raised = alerting.load_scored_alerts(card_transactions(spark, data_dir), risk_scores(spark, data_dir), scorer, [table])
+    before, scores = table.read(), risk_scores(spark, data_dir)
+    raised = alerting.load_scored_alerts(card_transactions(spark, data_dir), scores, scorer, [table])
     return alerts.upsert_outcomes(before, raised, table.read())
 
 

@@ -17,7 +17,8 @@ _FOLDER = Path(__file__).parent
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules, by name."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_FOLDER.glob("*/queries.py"))]
+    families = sorted(path.parent.name for path in _FOLDER.glob("*/queries.py"))
+    modules = [import_module(f"{__package__}.{family}.queries") for family in families]
     return {
         name: member
         for module in modules

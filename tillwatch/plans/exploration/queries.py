@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.analysis import explore, run_eda
-from tillwatch.operators import distributions, estimates, overview, profile
+from tillwatch.operators import cards, distributions, estimates, overview, profile
 from tillwatch.plans.periods import TEST_FROM
 from tillwatch.runtime import scratch_folder
 from tillwatch.sources.inputs import card_transactions, transaction_feed
@@ -29,6 +29,21 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_eda(card_transactions(spark, data_dir), scratch_folder(spark, "eda"))
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest transactions, with all their columns."""
+    return overview.preview(card_transactions(spark, data_dir), ["tx_timestamp", "transaction_id"])
+
+
+def fraud_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled fraud, with all its columns."""
+    return overview.fraud_only(card_transactions(spark, data_dir))
+
+
+def fraud_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five examples of fraud: those with the lowest ids."""
+    return overview.fraud_sample(card_transactions(spark, data_dir))
+
+
 def fraud_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of transactions and of frauds, and the fraud percentage."""
     return overview.fraud_overview(card_transactions(spark, data_dir))
@@ -94,6 +109,11 @@ def fraud_pattern_backtest(spark: SparkSession, data_dir: str, test_from: date =
     return profile.pattern_backtest(card_transactions(spark, data_dir), test_from)
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that repeat one of the same card, merchant and amount within two minutes, under another id."""
+    return cards.double_charges(card_transactions(spark, data_dir))
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated amount quantiles per category and label."""
     return estimates.amount_quantiles(card_transactions(spark, data_dir))

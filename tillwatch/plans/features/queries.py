@@ -27,6 +27,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and frauds that the 80/20 split puts into the training set and into the test set."""
+    return sampling.split_summary(sampling.stratified_split(engineer_features(spark, data_dir)))
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Country and category as indicators, with the vocabulary taken from the training rows only."""
     train, _ = split_by_time(card_transactions(spark, data_dir), test_from)

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs import loading
 from tillwatch.jobs.full_run import run_batch
-from tillwatch.jobs.loading import load_deliveries, load_with_quarantine
 from tillwatch.jobs.merging import merge_feed
-from tillwatch.operators import constraints, deliveries, versions
+from tillwatch.operators import constraints, deliveries, overview, versions
+from tillwatch.operators.joins import broadcast_if_small, sized_for_join
 from tillwatch.plans.staging import empty_warehouse, landed_deliveries, warehouse_with_alerts
-from tillwatch.runtime import broadcast_if_small, scratch_folder
+from tillwatch.runtime import scratch_folder
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources import csv_files
-from tillwatch.sources.inputs import card_transactions, csv_lines, transaction_feed
+from tillwatch.sources.inputs import SCHEMAS, card_transactions, csv_lines, read_input, transaction_feed
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after every CSV delivery has been tried as an all-or-nothing full refresh."""
     table = empty_warehouse(spark).transactions
-    load_deliveries(landed_deliveries(spark, data_dir), table)
+    loading.load_deliveries(landed_deliveries(spark, data_dir), table)
+    return table.read()
+
+
+def reload_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table after a full refresh from the history, with every constraint and the key checked."""
+    table = empty_warehouse(spark).transactions
+    loading.reload_transactions(card_transactions(spark, data_dir), table)
     return table.read()
 
 
@@ -32,9 +40,24 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_types(csv_files.read_lines(spark, landed_deliveries(spark, data_dir)))
 
 
+def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records, valid or not, of all deliveries that the strict reader can read to the end."""
+    lines, landing = csv_lines(spark, data_dir), scratch_folder(spark, "landing")
+    readable = deliveries.delivery_report(lines).where("malformed_count = 0").select("delivered_on")
+    csv_files.restore_deliveries(lines.join(broadcast_if_small(readable), "delivered_on"), landing)
+    return csv_files.read_csv_typed(spark, landing)
+
+
+def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A CSV export of the history as a reader without its schema sees it: amounts as doubles, empty text as null."""
+    export = scratch_folder(spark, "export")
+    csv_files.write_csv(card_transactions(spark, data_dir), export)
+    return csv_files.read_csv_inferred(spark, export, multi_line=True)
+
+
 def load_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record with its fate in a load that takes what is usable and sets the rest aside."""
-    records = load_with_quarantine(csv_lines(spark, data_dir), empty_warehouse(spark))
+    records = loading.load_with_quarantine(csv_lines(spark, data_dir), empty_warehouse(spark))
     return records.select("line_id", "status", *TRANSACTIONS.columns)
 
 
@@ -64,5 +87,10 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the feed has been merged into it, with what happened to each row."""
     warehouse = empty_warehouse(spark)
     warehouse.transactions.replace(card_transactions(spark, data_dir))
-    outcomes = broadcast_if_small(merge_feed(transaction_feed(spark, data_dir), warehouse))
+    outcomes = sized_for_join(merge_feed(transaction_feed(spark, data_dir), warehouse))
     return warehouse.transactions.read().join(outcomes, "transaction_id", "left").fillna({"outcome": "unchanged"})
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows of each input table, as the control totals of a load."""
+    return overview.table_row_counts({name: read_input(spark, data_dir, name) for name in SCHEMAS})

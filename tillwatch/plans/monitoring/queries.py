@@ -51,6 +51,11 @@ def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_for_recall(_scored(spark, data_dir), ["scorer"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scorer's scores can be read as probabilities: mean score against fraud share, in ten bands."""
+    return metrics.score_calibration(_scored(spark, data_dir), ["scorer"])
+
+
 def weekly_scorer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each scorer week by week, to show it decay."""
     key = ["scorer", "week_start"]

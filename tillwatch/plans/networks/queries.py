@@ -13,6 +13,11 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.fraud_rings(card_transactions(spark, data_dir))
 
 
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusually often each merchant was visited in the week before a card's first fraud."""
+    return networks.common_points_of_purchase(card_transactions(spark, data_dir))
+
+
 def card_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that spreads from defrauded cards to their merchants and on to other cards."""
     return networks.propagate_risk(card_transactions(spark, data_dir))

@@ -14,14 +14,11 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_SETTING = "spark.tillwatch.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 48 * 2**20
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -33,6 +30,7 @@ _SESSION_DEFAULTS = {
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 _folder_lock = threading.Lock()
+_setting_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -101,41 +99,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About the memory that a row takes: a word per column, plus the text of each column of variable size."""
-    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
-    texts = F.concat_ws("", *[rows[name].cast("string") for name in variable])
-    return F.octet_length(texts) + 8 * (len(rows.columns) + 1)
-
-
-def sized_for_join(rows: DataFrame) -> DataFrame:
-    """Measure a stored join side: it is broadcast up to ``spark.tillwatch.broadcastBytes``, and sorted beyond.
-
-    In a join by sorting, adaptive execution splits the rows of a hot key over several tasks.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows.hint("merge")
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side once, and choose the join by its size as :func:`sized_for_join` does.
-
-    Spark learns the size of a computed side only after it has begun to shuffle the other one. Measuring
-    first spares the large table that shuffle.
-    """
-    return sized_for_join(checkpoint(rows))
-
-
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    with _setting_lock:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def concurrently(

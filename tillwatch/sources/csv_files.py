@@ -12,7 +12,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 
 from tillwatch.functions import csv_dialect
 from tillwatch.operators.deliveries import parse_records
-from tillwatch.runtime import broadcast_if_small, written
+from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.runtime import written
 from tillwatch.schemas import TRANSACTIONS
 
 HEADER = ",".join(TRANSACTIONS.columns)

@@ -16,35 +16,36 @@ SCHEMAS = {
 }
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables, by name."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated history, one row per payment."""
-    return _read(spark, data_dir, "card_transactions")
+    return read_input(spark, data_dir, "card_transactions")
 
 
 def transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchecked messages from the terminals: new payments, retries and corrections."""
-    return _read(spark, data_dir, "transaction_feed")
+    return read_input(spark, data_dir, "transaction_feed")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of CSV deliveries, one row per raw line."""
-    return _read(spark, data_dir, "csv_lines")
+    return read_input(spark, data_dir, "csv_lines")
 
 
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of earlier loads."""
-    return _read(spark, data_dir, "stored_alerts")
+    return read_input(spark, data_dir, "stored_alerts")
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the outside scoring services."""
-    return _read(spark, data_dir, "risk_scores")
+    return read_input(spark, data_dir, "risk_scores")
 
 
 def alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that analysts sent to the alert store."""
-    return _read(spark, data_dir, "alert_requests")
+    return read_input(spark, data_dir, "alert_requests")

@@ -56,7 +56,7 @@ def synthetic_transactions(
     fraud_cents = draw("amount", *[greatest * factor for factor in FRAUD_AMOUNT_FACTORS])
     ordinary_hour = choose_by_weight("hour", dict(enumerate(ORDINARY_HOUR_WEIGHTS)))
     hour = F.when(fraud, draw("hour", *NIGHT_HOURS)).otherwise(ordinary_hour)
-    day = F.date_sub(F.lit(end_date), draw("day", 0, DAYS_BACK).cast("int"))
+    midnight = F.date_sub(F.lit(end_date), draw("day", 0, DAYS_BACK).cast("int")).cast("timestamp_ntz")
     ordinary_country = choose_by_weight("country", ORDINARY_COUNTRY_WEIGHTS)
     return (
         spark.range(1, n + 1)
@@ -65,7 +65,7 @@ def synthetic_transactions(
         .withColumns(
             {
                 "transaction_id": F.format_string("TXN-%08d", "id"),
-                "tx_timestamp": F.timestamp_add("SECOND", hour * 3600 + draw("second", 0, 3599), day.cast("timestamp_ntz")),
+                "tx_timestamp": F.timestamp_add("SECOND", hour * 3600 + draw("second", 0, 3599), midnight),
                 "card_id": F.format_string("CARD-%06d", draw("card", 1, cards)),
                 "amount": from_cents(F.when(fraud, fraud_cents).otherwise(draw("amount", least, greatest)), AMOUNT),
                 "currency": F.lit("EUR"),

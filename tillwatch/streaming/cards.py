@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import as_wall_clock, epoch_micros, slot_number
 from tillwatch.operators.bursts import number_bursts, spans_by_slot
 from tillwatch.operators.cards import HOP_WINDOW, country_hops
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.versions import newest
-from tillwatch.runtime import broadcast_if_small
 from tillwatch.schemas import AMOUNT, TableSpec, fields
 from tillwatch.streaming.base import (
     PAYMENT_KEY,

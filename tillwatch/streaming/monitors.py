@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import as_wall_clock
 from tillwatch.jobs.incremental import IncrementalMart
 from tillwatch.operators.constraints import is_valid
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.marts import MEASURES, fraud_rate
-from tillwatch.runtime import broadcast_if_small
 from tillwatch.schemas import PERCENTAGE, TableSpec, fields
 from tillwatch.streaming.base import MAX_DELAY, StreamJob, is_late, timely_messages, with_event_time
 
@@ -62,7 +62,10 @@ class HourlyFraudRate(StreamJob):
             with_event_time(sightings, "window_start", MAX_DELAY + timedelta(hours=1))
             .dropDuplicates()
             .groupBy("event_time", "window_start", "category")
-            .agg(F.count_if(~F.col("as_fraud")).alias("total_transactions"), F.count_if("as_fraud").alias("fraud_count"))
+            .agg(
+                F.count_if(~F.col("as_fraud")).alias("total_transactions"),
+                F.count_if("as_fraud").alias("fraud_count"),
+            )
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -38,7 +38,11 @@ MESSAGE_SCORES = TableSpec(
 PAYMENT_SCORES = TableSpec(
     "payment_scores",
     fields(
-        card_id="string", tx_timestamp="timestamp_ntz", transaction_id="string", scored_at="timestamp_ntz", score="double"
+        card_id="string",
+        tx_timestamp="timestamp_ntz",
+        transaction_id="string",
+        scored_at="timestamp_ntz",
+        score="double",
     ),
     key=PAYMENT_KEY,
     partition_by=("to_date(tx_timestamp)",),
