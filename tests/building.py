@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -10,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillwatch.sources.csv_files import HEADER
 from tillwatch.sources.inputs import SCHEMAS
 
 _ARROW_TYPES = {
@@ -26,7 +28,7 @@ _ARROW_TYPES = {
 }
 
 
-def transaction(number: int, at: str | datetime = "2025-03-03 12:00:00", amount: str | None = "10.00", **changes) -> dict:
+def transaction(number: int, at: str | datetime = "2025-03-03 12:00", amount: str | None = "10.00", **changes) -> dict:
     """A valid transaction that is no fraud, unless ``changes`` say otherwise."""
     return {
         "transaction_id": f"TX-{number:05d}",
@@ -42,6 +44,17 @@ def transaction(number: int, at: str | datetime = "2025-03-03 12:00:00", amount:
     } | changes
 
 
+# Six payments with the borders of the night, a zero amount, quoting, equal times and a mean of half a cent.
+SIX_PAYMENTS = [
+    transaction(1, "2024-01-01 00:59:59", "0.00", merchant="L'Épicerie"),
+    transaction(2, "2024-01-01 01:00", "9000.00", category="tech", country="XA", city=None, is_fraud=True),
+    transaction(3, "2024-01-01 01:00", "8000.01", category="tech", country="XB", merchant="Volt, Inc", is_fraud=True),
+    transaction(4, "2024-01-07 05:59:59", "300.00", category="taxi", country="XA", merchant='A "B"', is_fraud=True),
+    transaction(5, "2024-01-07 06:00", "2.01", card_id="CARD-2"),
+    transaction(6, "2024-01-07 23:59:59", "100.00", card_id="CARD-2", category="tech", country="QN"),
+]
+
+
 def message(message_id: int, payment: Mapping, delay: timedelta = timedelta(seconds=5), **changes) -> dict:
     """A feed message that carries ``payment`` and is received ``delay`` after it."""
     return {"message_id": message_id, "received_at": payment["tx_timestamp"] + delay, **payment} | changes
@@ -63,3 +76,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_delivery(landing: Path, day: str, payments: Iterable[Mapping], *extra_lines: str, name: str = "a.csv") -> str:
+    """Add a CSV file, as Python's own writer spells it, to the delivery of ``day``."""
+    folder = landing / f"delivered_on={day}"
+    folder.mkdir(parents=True, exist_ok=True)
+    with (folder / name).open("w", newline="", encoding="utf-8") as file:
+        file.write(f"{HEADER}\r\n")
+        csv.writer(file).writerows(payment.values() for payment in payments)
+        file.writelines(f"{line}\r\n" for line in extra_lines)
+    return str(landing)

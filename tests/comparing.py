@@ -1,4 +1,4 @@
-"""Comparing a query's result with its definition in SQL."""
+"""Comparing results with each other, with their definitions in SQL, and with brute-force figures."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillwatch.sources.inputs import SCHEMAS
@@ -42,6 +44,36 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The result has the columns and the rows of the statement."""
     columns, rows = run_sql(statement, data_dir)
     assert result.columns == columns, f"{result.columns} != {columns}"
     assert_same_rows(result.collect(), rows)
+
+
+def records(result: DataFrame, *order: str) -> list[dict]:
+    """The rows as dictionaries, sorted by the given columns or else by the first."""
+    return [row.asDict() for row in result.orderBy(*order or result.columns[:1]).collect()]
+
+
+def values(result: DataFrame, column: str, *order: str) -> list:
+    """One column of :func:`records`."""
+    return [row[column] for row in records(result, *order)]
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
+    """ROC AUC by comparing every fraud with every other row."""
+    is_fraud, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    if is_fraud.all() or not is_fraud.any():
+        return None
+    return float((np.sign(scores[is_fraud][:, None] - scores[~is_fraud]).mean() + 1) / 2)
+
+
+def mean_precision_at_frauds(labels: Sequence[int], scores: Sequence[float]) -> float | None:
+    """Average precision as the mean, over the frauds, of the precision at the fraud's own score."""
+    is_fraud, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    return float(np.mean([is_fraud[scores >= score].mean() for score in scores[is_fraud]])) if is_fraud.any() else None
+
+
+def local(result: DataFrame) -> pd.DataFrame:
+    """All rows as a pandas table."""
+    return result.toArrow().to_pandas()

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
 from tests.building import arrow_table, write_tables
 from tests.odd_tables import odd_tables
+from tillwatch.operators.joins import BROADCAST_SETTING
 from tillwatch.runtime import build_session
+from tillwatch.sources.inputs import SCHEMAS
+from tillwatch.sources.relational import Database
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -14,7 +18,7 @@ from tillwatch.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -23,12 +27,22 @@ def spark(tmp_path_factory):
         # Even tiny tables stay spread over several tasks, so that groups cross partition boundaries.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session that joins as it would if no table were small."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -52,9 +66,16 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def frame(spark):
     """Make a DataFrame in the schema of an input table."""
-    return lambda rows, name="card_transactions": spark.createDataFrame(arrow_table(name, rows))
+    return lambda rows, name="card_transactions": spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), card_buckets=4)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty database in the memory of Spark's own process. It opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

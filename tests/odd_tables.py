@@ -11,6 +11,7 @@ import io
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 from tests.building import alert, message, transaction
 from tillwatch.sources.csv_files import HEADER
@@ -58,8 +59,10 @@ CORRUPT_LINES = [
     _GOOD.rsplit(",", 1)[0],
     ",,,,,,,,,",
     '"","","","","","","","","",""',
-    *[_GOOD.replace(",m,", f",{name},") for name in ('"open', 'a"b', '"a"b', ' "a"', '"a\\"', '"' + 'a""' * 9000 + '"')],
-    *[_GOOD.replace("1.00", text) for text in ("1e3", "+1", ".5", "1.", " 1", "-0.005", "-3", "9999999999.995", "", "٣")],
+    *[_GOOD.replace(",m,", f",{name},") for name in ('"open', 'a"b', '"a"b', ' "a"', '"a\\"')],
+    _GOOD.replace(",m,", ',"' + 'a""' * 9000 + '",'),
+    *[_GOOD.replace("1.00", text) for text in ("1e3", "+1", ".5", "1.", " 1")],
+    *[_GOOD.replace("1.00", text) for text in ("-0.005", "-3", "9999999999.995", "", "٣")],
     *[_GOOD.replace("03-03T10:00:00", text) for text in ("02-29T10:00:00", "03-03T24:00:00", "03-03", "3-3T1:0:0")],
     *[_GOOD.replace("10:00:00", text) for text in ("10:00:60", "10:00:00Z", "10:00:00.5")],
     *[_GOOD.replace("True", text) for text in ("on", "True ", "", "YES", "n")],
@@ -100,11 +103,13 @@ def _correction(rng: random.Random, payment: dict) -> dict:
 
 def _feed(rng: random.Random, history: list[dict], fresh: list[dict]) -> list[dict]:
     sent = [message(0, payment, rng.choice(DELAYS)) for payment in fresh]
-    sent += [message(0, payment, rng.choice(DELAYS), **_correction(rng, payment)) for payment in rng.choices(fresh, k=200)]
+    corrected = rng.choices(fresh, k=200)
+    sent += [message(0, payment, rng.choice(DELAYS), **_correction(rng, payment)) for payment in corrected]
     sent += [message(0, rng.choice(fresh), timedelta(hours=6), **breakage) for breakage in BREAKAGES * 2]
     arrival = {"received_at": datetime(2025, 4, 15, 9)}
     sent += [message(0, payment, **arrival, **_correction(rng, payment)) for payment in rng.choices(history, k=80)]
-    sent += [message(0, transaction(9000 + year, datetime(year, 1, 1), is_fraud=True), **arrival) for year in (1969, 2026)]
+    wrong_clocks = [transaction(9000 + year, datetime(year, 1, 1), is_fraud=True) for year in (1969, 2026)]
+    sent += [message(0, payment, **arrival) for payment in wrong_clocks]
     # Message numbers are shuffled, so a newer version often arrives before an older one.
     rng.shuffle(sent)
     numbered = [row | {"message_id": number} for number, row in enumerate(sent)]
@@ -120,7 +125,8 @@ def _record(rng: random.Random, payment: dict) -> str:
         "is_fraud": rng.choice(["True", "t", "YES", "1"] if payment["is_fraud"] else ["False", "F", "no", "0"]),
         **{name: payment[name] or "?" for name in ("card_id", "merchant", "category", "country")},
     }
-    csv.writer(text, lineterminator="", quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(written.values())
+    quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    csv.writer(text, lineterminator="", quoting=quoting).writerow(written.values())
     return text.getvalue()
 
 
@@ -184,12 +190,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     history = [_payment(rng, number, HISTORY_STARTS) for number in range(600)]
     history.append(transaction(600, "2025-04-09 03:00:00", "99999999.99", category="late", country="ZZ"))
     fresh = [_payment(rng, number, FEED_STARTS) for number in range(1000, 1400)]
-    asked = [(card, day) for card in [None, "nobody", *CARDS[4:9]] for day in [None, date(2025, 3, 18), date(2020, 1, 1)]]
+    asked = enumerate(product([None, "nobody", *CARDS[4:9]], [None, date(2025, 3, 18), date(2020, 1, 1)]))
     return {
         "card_transactions": history,
         "transaction_feed": _feed(rng, history, fresh),
         "csv_lines": _csv_lines(rng, history),
         "stored_alerts": _alerts(rng, history[::2] + fresh[::8]),
         "risk_scores": _scores(rng, history + fresh),
-        "alert_requests": [{"request_id": n, "card_id": card, "alert_date": day} for n, (card, day) in enumerate(asked)],
+        "alert_requests": [{"request_id": n, "card_id": card, "alert_date": day} for n, (card, day) in asked],
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -9,9 +11,28 @@ from tillwatch.plans.catalog import named_queries, sql_definition
 
 STATED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 
+# The session that runs the queries on each set of tables.
+SESSIONS = {"small_dir": "spark", "odd_dir": "spark_without_broadcasts", "empty_dir": "spark"}
+
+
+def _compare(name, session, data_dir):
+    assert_matches_sql(STATED[name](session, data_dir), sql_definition(STATED[name]), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, run side by side: on tables this small, one query keeps only one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    fixture = request.getfixturevalue
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables): pool.submit(_compare, name, fixture(SESSIONS[tables]), fixture(tables))
+        for name, tables in [(case["name"], case["tables"]) for case in cases]
+    }
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", SESSIONS)
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(STATED[name](spark, data_dir), sql_definition(STATED[name]), data_dir)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
