@@ -50,6 +50,13 @@ def test_an_export_replaces_the_one_before_and_reads_back_unchanged(spark, frame
     assert records(csv_files.read_csv_typed(spark, export)) == SIX_PAYMENTS
 
 
+def test_an_export_refuses_a_folder_that_holds_other_files(frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_files.write_csv(frame(SIX_PAYMENTS), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_inferred_times_stay_on_the_wall_clock(spark, tmp_path):
     skipped_hour = transaction(1, "2025-03-30 02:30:00", merchant='Taxi "Bleu", Nord')
     landing = write_delivery(tmp_path, "2025-04-01", [skipped_hour])

@@ -35,4 +35,4 @@ def test_a_challenger_takes_over_only_if_it_wins_on_an_unseen_day(
     assert values(decisions, "action") == ["keep", "retrain", "wait", verdict, "keep"]
     assert values(decisions, "champion_version") == [1, 1, 1, 1, champion]
     assert values(decisions, "most_drifted_feature")[1] == "country"
-    assert Path(champion_path(spark, str(tmp_path))) == tmp_path / "models" / f"v{champion}"
+    assert [Path(champion_path(spark, str(tmp_path)))] == list(tmp_path.glob(f"models/v{champion}-*"))

@@ -115,6 +115,27 @@ def test_state_is_released_once_no_timely_message_can_need_it(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 100
 
 
+def test_the_join_releases_its_state_too(spark, tmp_path):
+    job = scoring.ScoreJoin(spark, str(tmp_path / "root"), "incumbent")
+    for day in (1, 10, 20):
+        payment = transaction(day, f"2025-04-{day:02d} 10:30")
+        answer = payment | {"scorer": "incumbent", "scored_at": payment["tx_timestamp"], "score": 0.5}
+        feed = _deliver(tmp_path / "feed", [message(day, payment)])
+        scores = _deliver(tmp_path / "scores", [answer], "risk_scores")
+        query = job.start(feed_stream(spark, feed), score_stream(spark, scores))
+        query.awaitTermination()
+    assert values(job.result(), "score") == [0.5] * 3
+    assert all(operator["numRowsRemoved"] > 0 for operator in query.lastProgress["stateOperators"])
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    job = ingest.FeedDeduplication(spark, str(tmp_path / "root"))
+    query = job.start(feed_stream(spark, _deliver(tmp_path / "inbox", [message(1, transaction(1))] * 50_000)))
+    query.awaitTermination()
+    assert job.result().count() == 1
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 def test_csv_files_are_landed_once_despite_a_stop_between_the_two_tables(spark, tmp_path):
     job, landing = ingest.CsvIngest(spark, str(tmp_path / "root")), tmp_path / "landing"
     # The extra line is corrupted on purpose, and made up for the test.

@@ -26,12 +26,12 @@ _ANALYSES = {
 def write_analyses(
     rows: DataFrame, analyses: Mapping[str, Callable[[DataFrame], DataFrame]], output: str
 ) -> dict[str, DataFrame]:
-    """Write each named analysis of ``rows`` as a Parquet folder under ``output``, and return the stored tables."""
+    """Write each named analysis of ``rows`` as a new Parquet folder under ``output``; return the stored tables."""
     spark = rows.sparkSession
 
     def store(name: str) -> DataFrame:
         result = analyses[name](rows)
-        result.write.mode("overwrite").parquet(f"{output}/{name}")
+        result.write.parquet(f"{output}/{name}")
         return spark.read.schema(result.schema).parquet(f"{output}/{name}")
 
     return dict(zip(analyses, concurrently(spark, store, analyses)))

@@ -35,6 +35,11 @@ def _facts(transactions: DataFrame, *carried: str) -> DataFrame:
     return transactions.withColumn("tx_date", F.to_date("tx_timestamp")).select("transaction_id", *carried, *_FACTS)
 
 
+def ledger_of(mart: TableSpec) -> TableSpec:
+    """The table of the versions that a mart has taken in, by step."""
+    return TableSpec(f"{mart.name}_ledger", _LEDGER_FIELDS, key=("transaction_id",), partition_by=("step",))
+
+
 class IncrementalMart:
     """The measures per key of ``spec`` over ``history``, as corrected by all messages applied so far.
 
@@ -46,8 +51,7 @@ class IncrementalMart:
         self.history = _facts(history)
         self.ledger_steps = ledger_steps
         self.table = Table(history.sparkSession, root, spec)
-        ledger = TableSpec(f"{spec.name}_ledger", _LEDGER_FIELDS, key=("transaction_id",), partition_by=("step",))
-        self.ledger = Table(history.sparkSession, root, ledger)
+        self.ledger = Table(history.sparkSession, root, ledger_of(spec))
 
     def read(self) -> DataFrame:
         """The stored mart with its fraud rate."""
@@ -76,7 +80,7 @@ class IncrementalMart:
         affected = self.table.partitions_of(delta)
         updated = self._totals(self.table.read(affected).unionByName(delta)).where(F.col("total_transactions") > 0)
 
-        self.ledger.replace(added.withColumn("step", F.lit(step)), [str(step)])
+        self.ledger.put(str(step), added.withColumn("step", F.lit(step)))
         self.table.replace(updated, affected, {**(progress or {}), "steps": step + 1})
 
     def _versions_before(self, step: int) -> DataFrame:

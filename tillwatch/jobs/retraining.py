@@ -7,6 +7,7 @@ day that has enough frauds, which neither model has seen, and takes over if it r
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -62,9 +63,10 @@ class RetrainingPolicy:
 
 @dataclass(frozen=True)
 class _TrackRecord:
-    """A saved model's version with its quality, and its most drifted input, on each day."""
+    """A saved model with its quality, and its most drifted input, on each day."""
 
     version: int
+    path: str
     quality: dict[date, Row]
     drift: dict[date, Row]
 
@@ -84,8 +86,8 @@ def _recent_transactions(history: DataFrame, feed: DataFrame, day: date, window:
 
 def _train(version: int, transactions: DataFrame, payments: DataFrame, root: str) -> _TrackRecord:
     """Train and save a model, and measure it on all days in one pass."""
-    model = logistic_regression(model_input(transactions))
-    model.write().overwrite().save(model_path(root, version))
+    model, path = logistic_regression(model_input(transactions)), f"{root}/models/v{version}-{uuid.uuid4().hex[:8]}"
+    model.save(path)
     quality = roc_auc(score_transactions(model, model_input(payments, "day")), ["day"])
 
     baseline = value_counts(transactions, F.lit("training"), DAILY_FEATURES)
@@ -93,17 +95,12 @@ def _train(version: int, transactions: DataFrame, payments: DataFrame, root: str
     noise = (F.col("bin_count") - 1) * (1 / F.col("period_rows") + 1 / F.col("baseline_rows"))
     worst = F.max(F.struct((F.col("psi") - noise).alias("excess"), "feature", "psi"))
     drift = stability.groupBy("period").agg(worst)
-    return _TrackRecord(version, {row.day: row for row in quality.collect()}, dict(drift.collect()))
-
-
-def model_path(root: str, version: int) -> str:
-    """Where a version of the model is saved."""
-    return f"{root}/models/v{version}"
+    return _TrackRecord(version, path, {row.day: row for row in quality.collect()}, dict(drift.collect()))
 
 
 def champion_path(spark: SparkSession, root: str) -> str:
     """Where the model that serves after the last decision is saved."""
-    return model_path(root, Table(spark, root, DECISIONS).progress()["champion"])
+    return Table(spark, root, DECISIONS).progress()["champion"]
 
 
 def retrain_on_drift(
@@ -140,5 +137,5 @@ def retrain_on_drift(
             champion, challenger = challenger if action == "promote" else champion, None
 
     table = Table(history.sparkSession, root, DECISIONS)
-    table.replace(small_table(table.spark, decisions, DECISIONS.ddl), progress={"champion": champion.version})
+    table.replace(small_table(table.spark, decisions, DECISIONS.ddl), progress={"champion": champion.path})
     return table.read()

@@ -14,7 +14,7 @@ from tillwatch.models.classifiers import FOREST_DEPTH, logistic_regression, rand
 from tillwatch.models.features import model_input
 from tillwatch.models.sampling import split_summary, stratified_split
 from tillwatch.models.scoring import score_transactions
-from tillwatch.models.validation import Comparison, Learner, compare_models
+from tillwatch.models.validation import Comparison, Learner, compare_models, grid_search
 from tillwatch.operators.metrics import classification_report, confusion_matrix, roc_curve
 from tillwatch.operators.versions import latest_versions
 from tillwatch.reporting import report
@@ -60,7 +60,14 @@ def train_and_compare(transactions: DataFrame, output: str, forest_depth: int =
 
 def train_and_save(transactions: DataFrame, model_path: str, learner: Learner = logistic_regression) -> None:
     """Fit a model on all transactions and save it, with its preprocessing, under a path that is still free."""
-    learner(model_input(transactions)).write().save(model_path)
+    learner(model_input(transactions)).save(model_path)
+
+
+def tune_and_save(transactions: DataFrame, model_path: str) -> DataFrame:
+    """Save the logistic regression whose regularisation does best in cross-validation; return all that were tried."""
+    search = grid_search(model_input(transactions))
+    search.model.save(model_path)
+    return search.results
 
 
 def score_feed(feed: DataFrame, model_path: str, root: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -78,13 +79,24 @@ def fit_scaling(train: DataFrame, columns: Sequence[str] = NUMERIC) -> Scaling:
     return {column: Spread(*found) for column, found in zip(columns, train.agg(*map(spread, columns)).first())}
 
 
+def _place(column: str, vocabulary: Sequence[str]) -> Column:
+    """The place of a value in the vocabulary, from 1; it is 0 for an unseen value."""
+    return or_zero(F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col(column))).cast("int")
+
+
+def _index(column: str, vocabulary: Sequence[str]) -> Column:
+    """A value as MLlib's category index. Unseen values get the last one, which the one-hot encoding drops."""
+    categories = len(vocabulary) + 1
+    index = F.pmod(_place(column, vocabulary) - 1, F.lit(categories))
+    return index.alias(f"_{column}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": categories}})
+
+
 def _indicators(column: str, vocabulary: Sequence[str], sql_type: str) -> Column:
     size = len(vocabulary)
-    place = or_zero(F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col(column))).cast("int")
     # Every indicator vector, and that of zeros, is a slice of one constant array with a single 1 in the middle.
     zeros = F.array_repeat(F.lit(0), size)
     template = F.concat(zeros, F.array(F.lit(1)), zeros).cast(f"array<{sql_type}>")
-    return F.slice(template, size + 2 - place, size)
+    return F.slice(template, size + 2 - _place(column, vocabulary), size)
 
 
 def z_score(value: Column, spread: Spread) -> Column:
@@ -123,8 +135,8 @@ def seen_inputs(scaling: Scaling, banded: bool) -> dict[str, Column]:
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """The fitted preprocessing as a pipeline stage. It adds ``features``: indicators, then z-scores.
 
-    MLlib's own stages differ in small ways: they scale by the sample deviation, zero a constant column,
-    and cannot encode empty text.
+    It stands in for MLlib's indexer and scaler, which differ in small ways: they scale by the sample deviation,
+    zero a constant column, and cannot encode empty text.
     """
 
     def __init__(self, vocabularies: Vocabularies | None = None, scaling: Scaling | None = None, banded: bool = False):
@@ -150,14 +162,24 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return indicators + list(self.scaling())
 
     def feature_array(self) -> Column:
-        """The vector as an array of doubles."""
-        inputs = self.inputs()
+        """The vector as a plain array of doubles, for use outside MLlib."""
         indicators = [_indicators(name, values, "double") for name, values in self.vocabularies().items()]
-        scaled = [z_score(inputs[name], spread) for name, spread in self.scaling().items()]
-        return F.concat(*indicators, F.array(*scaled))
+        return F.concat(*indicators, F.array(*self.z_scores().values()))
+
+    def z_scores(self) -> dict[str, Column]:
+        """Each numeric input as it enters the vector."""
+        inputs = self.inputs()
+        return {name: z_score(inputs[name], spread) for name, spread in self.scaling().items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.feature_array()))
+        scaled = {f"_{name}_scaled": value for name, value in self.z_scores().items()}
+        indexed = dataset.withColumns(scaled).select("*", *starmap(_index, self.vocabularies().items()))
+        indexes, indicators = ([f"_{name}_{part}" for name in self.vocabularies()] for part in ("index", "indicators"))
+        # The indexes declare their number of categories, so this fit reads no rows.
+        encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(indexed).transform(indexed)
+        assembled = VectorAssembler(inputCols=[*indicators, *scaled], outputCol="features").transform(encoded)
+        # Without the assembler's notes on the indicators, trees split every feature by a threshold.
+        return assembled.select(*dataset.columns, "features").withMetadata("features", {})
 
 
 def feature_pipeline(train: DataFrame) -> FeatureEncoder:

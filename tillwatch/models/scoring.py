@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero
-from tillwatch.models.features import CATEGORICAL, INPUTS, FeatureEncoder, z_score
+from tillwatch.models.features import CATEGORICAL, INPUTS, FeatureEncoder
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.metrics import is_flagged
 
@@ -22,13 +22,11 @@ def log_odds_terms(model: PipelineModel) -> dict[str, Column]:
     """What each input adds to the log-odds of a logistic regression. The indicators of a column count as one."""
     encoder, regression = model.stages
     weights = iter(regression.coefficients.toArray().tolist())
-    inputs, terms = encoder.inputs(), {}
+    terms = {}
     for name, values in encoder.vocabularies().items():
         by_value = F.map_from_arrays(F.lit(list(values)), F.lit(list(islice(weights, len(values)))))
-        terms[name] = or_zero(F.try_element_at(by_value, inputs[name]))
-    for (name, spread), weight in zip(encoder.scaling().items(), weights):
-        terms[name] = z_score(inputs[name], spread) * weight
-    return terms
+        terms[name] = or_zero(F.try_element_at(by_value, name))
+    return terms | {name: z * weight for (name, z), weight in zip(encoder.z_scores().items(), weights)}
 
 
 def logistic_score(model: PipelineModel) -> Column:

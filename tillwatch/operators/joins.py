@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.runtime import checkpoint
 
 BROADCAST_SETTING = "spark.tillwatch.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 48 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _SALT = "_salt"
 _MOST_HOT_KEYS = 1_000

@@ -74,12 +74,8 @@ def superseded_versions(known: DataFrame, versions: DataFrame) -> DataFrame:
     """
     versions = checkpoint(versions)
     version = F.struct("message_id", *versions.drop("transaction_id", "message_id").columns)
-    sides = (
-        _with_ids_of(known, versions)
-        .select("transaction_id", version.alias("old"))
-        .unionByName(versions.select("transaction_id", version.alias("new")), allowMissingColumns=True)
-    )
-    pairs = sides.groupBy("transaction_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    newest_known = _with_ids_of(known, versions).groupBy("transaction_id").agg(F.max(version).alias("old"))
+    pairs = versions.select("transaction_id", version.alias("new")).join(newest_known, "transaction_id", "left")
     return pairs.where(F.col("old.message_id").isNull() | (F.col("new.message_id") > F.col("old.message_id")))
 
 

@@ -60,8 +60,8 @@ def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strengths of regularisation, ranked by their cross-validated ROC AUC."""
-    return validation.grid_search(_history(spark, data_dir)).results
+    """The strengths of regularisation, ranked by their cross-validated ROC AUC. The best is refitted and saved."""
+    return training.tune_and_save(card_transactions(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def logistic_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillwatch.operators.deliveries import parse_records
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.runtime import written
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.sources.folders import overwriting
 
 HEADER = ",".join(TRANSACTIONS.columns)
 LINES_PER_PART = 100_000
@@ -22,6 +23,16 @@ LINES_PER_PART = 100_000
 # Only a line feed ends a line, so that a stray carriage return inside a field stays where it is.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_EXPORT_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # The writer quotes a record that starts with its comment mark, so the mark is one that is quoted anyway.
+    "comment": '"',
+}
+
 
 def _located(text: DataFrame) -> DataFrame:
     return text.select(
@@ -119,16 +130,7 @@ def restore_deliveries(lines: DataFrame, landing: str, lines_per_part: int = LIN
 def write_csv(transactions: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed UTF-8 files in the dialect that the loaders read."""
     texts = transactions.select(*[csv_dialect.format_value(field).alias(field.name) for field in TRANSACTIONS.fields])
-    # The writer quotes a record that starts with its comment mark, so the mark is one that is quoted anyway.
-    texts.write.option("comment", '"').csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    overwriting(texts, path).format("csv").options(**_EXPORT_OPTIONS).save()
 
 
 def csv_records(transactions: DataFrame) -> DataFrame:

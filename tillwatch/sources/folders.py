@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the files and folders that Spark leaves in an output folder begin.
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 
 
 class Folder:
@@ -39,3 +42,10 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another job has already written {target.toString()}")
+
+
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``. A path that holds anything else is refused."""
+    if foreign := [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_SPARK_OUTPUT)]:
+        raise FileExistsError(f"{path} is not an earlier output, since it holds {foreign[0]}")
+    return rows.write.mode("overwrite").option("path", path)

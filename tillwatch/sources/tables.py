@@ -39,6 +39,10 @@ class _Version:
         return F.when(name != "", name).otherwise(_UNPARTITIONED).alias(_PARTITION)
 
 
+def _new_folder() -> str:
+    return f"data-{uuid.uuid4().hex}"
+
+
 class Table:
     """The table ``spec.name`` in the folder ``root``. A partition is named by its values, joined with ``_``."""
 
@@ -96,6 +100,11 @@ class Table:
             folders.setdefault(name, []).append(folder)
         self._commit(current, folders, progress)
 
+    def put(self, partition: str, rows: DataFrame) -> None:
+        """Make ``rows`` the named partition. As they all go to one folder, they need no shuffle."""
+        current = self._current()
+        self._commit(current, current.folders | {partition: [self._write_flat(conform(rows, self.spec))]}, None)
+
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without reading or rewriting the stored ones."""
         self.replace(rows, partitions=(), progress=progress)
@@ -124,12 +133,16 @@ class Table:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
+    def _write_flat(self, rows: DataFrame) -> str:
+        folder = _new_folder()
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
+
     def _write(self, rows: DataFrame, current: _Version) -> dict[str, str]:
-        folder = f"data-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
         if not current.partition_by:
-            rows.write.parquet(path)
-            return {_UNPARTITIONED: folder}
+            return {_UNPARTITIONED: self._write_flat(rows)}
+        folder = _new_folder()
+        path = f"{self.path}/{folder}"
         # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
         balanced = rows.select("*", current.partition()).hint("rebalance", _PARTITION)
         laid_out = balanced.sortWithinPartitions(_PARTITION, *(self.spec.sort_by or self.spec.key))

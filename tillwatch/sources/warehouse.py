@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.schemas import ALERTS_BY_CARD, ALERTS_BY_DAY, MARTS, TRANSACTIONS, TableSpec
+from tillwatch.sources.folders import overwriting
 from tillwatch.sources.tables import Table
 
 ALERT_NAMESPACE = "alerts"
@@ -49,7 +50,7 @@ class Warehouse:
 
     def write_aggregate(self, name: str, rows: DataFrame) -> None:
         """Overwrite a named aggregate. Aggregates are plain Parquet folders that any tool can read."""
-        rows.write.mode("overwrite").parquet(f"{self.root}/aggregates/{name}")
+        overwriting(rows, f"{self.root}/aggregates/{name}").format("parquet").save()
 
     def read_aggregate(self, name: str) -> DataFrame:
         """Read a named aggregate."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,19 +38,29 @@ def timely_messages(feed: DataFrame) -> DataFrame:
     return valid_messages(feed).where((F.col("received_at") >= F.col("tx_timestamp")) & ~is_late())
 
 
-def with_event_time(stream: DataFrame, time: str, delay: timedelta = MAX_DELAY) -> DataFrame:
-    """Add the watermarked ``event_time``, so that state older than ``delay`` is released.
+def first_sightings(
+    stream: DataFrame, time: str, delay: timedelta = MAX_DELAY, key: Sequence[str] | None = None
+) -> DataFrame:
+    """Each distinct row once, with a watermarked ``event_time`` that releases state older than ``delay``.
 
-    Spark drops rows *at* the watermark too, so it trails by a further minute.
+    Rows that are equal in ``key`` and ``time`` must be copies; only those columns are then remembered.
     """
-    seconds = int((delay + timedelta(minutes=1)).total_seconds())
-    return stream.withColumn("event_time", as_instant(time)).withWatermark("event_time", f"{seconds} seconds")
+
+    # Spark's streaming deduplication has no step before its shuffle, so one task would get all copies of a row.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
+    # Spark drops rows *at* the watermark too, so it trails by a further minute.
+    trail = f"{(delay + timedelta(minutes=1)).total_seconds():.0f} seconds"
+    watermarked = thinned.withColumn("event_time", as_instant(time)).withWatermark("event_time", trail)
+    return watermarked.dropDuplicates([*(key or stream.columns), "event_time"])
 
 
 def distinct_payments(feed: DataFrame) -> DataFrame:
     """The key and ``event_time`` of each timely payment, once."""
-    payments = with_event_time(timely_messages(feed).select(*PAYMENT_KEY), "tx_timestamp")
-    return payments.dropDuplicates()
+    return first_sightings(timely_messages(feed).select(*PAYMENT_KEY), "tx_timestamp")
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

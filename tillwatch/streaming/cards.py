@@ -21,8 +21,8 @@ from tillwatch.streaming.base import (
     StreamJob,
     append_once,
     distinct_payments,
+    first_sightings,
     timely_messages,
-    with_event_time,
 )
 
 VELOCITY_WINDOW, VELOCITY_SLIDE = "10 minutes", "5 minutes"
@@ -103,7 +103,7 @@ class CardSessions(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         messages = timely_messages(feed).select("message_id", "card_id", "tx_timestamp", "is_fraud", "amount")
-        return with_event_time(messages, "tx_timestamp").dropDuplicates(["message_id", "event_time"])
+        return first_sightings(messages, "tx_timestamp", key=["message_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table(CARD_SESSIONS)
@@ -164,7 +164,7 @@ class CountryHops(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         payments, hops = self.table(PAYMENT_COUNTRIES), self.table(COUNTRY_HOPS)
-        append_once(payments, newest(batch, PAYMENT_KEY), batch_id)
+        append_once(payments, batch, batch_id)
 
         place = ["card_id", "slot"]
         dates, affected = payments.partitions_of(batch), _slots_around(batch, 0, 1)

@@ -9,7 +9,7 @@ from tillwatch.operators.deliveries import QUARANTINE_FIELDS, parse_records, qua
 from tillwatch.runtime import cached
 from tillwatch.schemas import TRANSACTIONS, TableSpec, fields
 from tillwatch.sources.csv_files import number_lines
-from tillwatch.streaming.base import StreamJob, append_once, timely_messages, with_event_time
+from tillwatch.streaming.base import StreamJob, append_once, first_sightings, timely_messages
 
 LANDED_TRANSACTIONS = TableSpec("landed_transactions", fields(file_name="string") + TRANSACTIONS.fields)
 LANDING_QUARANTINE = TableSpec("landing_quarantine", QUARANTINE_FIELDS)
@@ -39,7 +39,7 @@ class FeedDeduplication(StreamJob):
     name = "deduplicate_feed"
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return with_event_time(timely_messages(feed).select(*TRANSACTIONS.columns), "tx_timestamp").dropDuplicates()
+        return first_sightings(timely_messages(feed).select(*TRANSACTIONS.columns), "tx_timestamp")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.table(DISTINCT_TRANSACTIONS), batch, batch_id)

@@ -13,7 +13,7 @@ from tillwatch.operators.constraints import is_valid
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.marts import MEASURES, fraud_rate
 from tillwatch.schemas import PERCENTAGE, TableSpec, fields
-from tillwatch.streaming.base import MAX_DELAY, StreamJob, is_late, timely_messages, with_event_time
+from tillwatch.streaming.base import MAX_DELAY, StreamJob, first_sightings, is_late, timely_messages
 
 HOURLY_FRAUD_RATE = TableSpec(
     "hourly_fraud_rate",
@@ -59,8 +59,7 @@ class HourlyFraudRate(StreamJob):
             hour.alias("window_start"), "category", "transaction_id", F.explode(roles).alias("as_fraud")
         )
         return (
-            with_event_time(sightings, "window_start", MAX_DELAY + timedelta(hours=1))
-            .dropDuplicates()
+            first_sightings(sightings, "window_start", MAX_DELAY + timedelta(hours=1))
             .groupBy("event_time", "window_start", "category")
             .agg(
                 F.count_if(~F.col("as_fraud")).alias("total_transactions"),
@@ -115,22 +114,22 @@ class DriftMonitor(StreamJob):
         }
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # Copies of a message share its time of receipt, so its id is remembered only while that is recent.
-        messages = with_event_time(feed, "received_at").dropDuplicates(["message_id", "event_time"])
         for name, values in self.known_values.items():
-            messages = messages.join(values, name, "left")
+            feed = feed.join(values, name, "left")
         valid = F.col("valid")
-        unseen = F.col("known_country").isNull() | F.col("known_category").isNull()
-        return (
-            messages.withColumn("valid", is_valid())
-            .groupBy(F.window("event_time", "1 day"))
-            .agg(
-                F.count("*").alias("message_count"),
-                F.count_if(~valid).alias("invalid_count"),
-                F.count_if(valid & is_late()).alias("late_count"),
-                F.count_if(valid & unseen).alias("unseen_count"),
-                F.avg(F.when(valid, F.log1p("amount"))).alias("mean"),
-            )
+        findings = {
+            "invalid": ~valid,
+            "late": valid & is_late(),
+            "unseen": valid & (F.col("known_country").isNull() | F.col("known_category").isNull()),
+            "size": F.when(valid, F.log1p("amount")),
+        }
+        judged = feed.withColumn("valid", is_valid()).withColumns(findings)
+        # Copies of a message share its time of receipt, so its id is remembered only while that is recent.
+        messages = first_sightings(judged.select("message_id", "received_at", *findings), "received_at")
+        return messages.groupBy(F.window("event_time", "1 day")).agg(
+            F.count("*").alias("message_count"),
+            *[F.count_if(name).alias(f"{name}_count") for name in ("invalid", "late", "unseen")],
+            F.avg("size").alias("mean"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import interval
+from tillwatch.functions.clock import epoch_micros, interval, micros, slot_number
 from tillwatch.jobs.alerting import read_alert_tables, upsert_feed_alerts
 from tillwatch.models.features import engineer_features
 from tillwatch.models.scoring import score_transactions
@@ -17,11 +17,13 @@ from tillwatch.operators.metrics import is_flagged, is_usable
 from tillwatch.operators.versions import valid_messages
 from tillwatch.schemas import TableSpec, fields
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.base import PAYMENT_KEY, StreamJob, distinct_payments, with_event_time
+from tillwatch.streaming.base import PAYMENT_KEY, StreamJob, distinct_payments, first_sightings
 
 # A risk score is in time if it comes at most this long after the payment.
 SCORE_DEADLINE = timedelta(minutes=10)
 
+_JOIN_SLOT = timedelta(hours=1)
+
 MESSAGE_SCORES = TableSpec(
     "message_scores",
     fields(
@@ -103,11 +105,15 @@ class ScoreJoin(StreamJob):
         self.scorer = scorer
 
     def transform(self, feed: DataFrame, risk_scores: DataFrame) -> DataFrame:
-        payments = distinct_payments(feed)
-        usable = risk_scores.where((F.col("scorer") == self.scorer) & is_usable())
-        answers = with_event_time(usable, "scored_at").dropDuplicates(["transaction_id", "event_time"])
+        # The hour of the payment is part of the key, which spreads an id that a faulty terminal sends all day.
+        payments = distinct_payments(feed).withColumn("slot", slot_number(epoch_micros("tx_timestamp"), _JOIN_SLOT))
+        usable = risk_scores.where((F.col("scorer") == self.scorer) & is_usable()).drop("scorer")
+        answered = epoch_micros("scored_at")
+        slots = F.sequence(*[slot_number(time, _JOIN_SLOT) for time in (answered - micros(SCORE_DEADLINE), answered)])
+        answers = first_sightings(usable, "scored_at", key=["transaction_id"]).withColumn("slot", F.explode(slots))
         in_time = answers.event_time.between(payments.event_time, payments.event_time + interval(SCORE_DEADLINE))
-        matched = payments.join(answers, (answers.transaction_id == payments.transaction_id) & in_time)
+        same_key = [answers[name] == payments[name] for name in ("transaction_id", "slot")]
+        matched = payments.join(answers, [*same_key, in_time])
         scored = matched.select(*[payments[name] for name in PAYMENT_KEY], "scored_at", "score")
         return scored.unionByName(payments.select(*PAYMENT_KEY), allowMissingColumns=True)
 
