@@ -137,8 +137,8 @@ def _csv_lines(rng: random.Random, history: list[dict]) -> list[dict]:
         (8, "b+c 100%.csv"): records[20:120] + [""],
         (8, "_a=1.csv"): [""] + records[120:220],
         (8, "header only.csv"): [],
-        (15, "one.csv"): records[200:230],
-        (15, "twice.csv"): records[229:240],
+        (15, ""): records[200:230],
+        (15, "zweimal/größer *?.csv"): records[229:240],
         (22, "corrupt.csv"): records[240:260] + CORRUPT_LINES,
     }
     lines = [

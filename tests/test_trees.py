@@ -84,6 +84,11 @@ def test_importances_sum_to_one_and_name_the_deciding_feature(spark, frame):
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
+def test_the_forest_relies_on_the_time_of_day_and_on_the_amount(spark, medium_dir):
+    ranked = values(queries.top_feature_importances(spark, medium_dir), "feature")
+    assert len(ranked) == 15 and {"hour", "is_night"} & set(ranked[:6]) and {"amount", "log_amount"} & set(ranked[:6])
+
+
 def test_contributions_are_shapley_values_that_add_up_to_the_score(spark, forest, rows, tmp_path):
     encoder, classifier = forest.stages
     classifier.save(str(tmp_path / "forest"))

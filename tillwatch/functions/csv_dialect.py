@@ -7,6 +7,8 @@ repairs broken quoting and accepts loose dates, so it cannot tell which deliveri
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def unquote(field: Column) -> Column:
 def quote(text: Column) -> Column:
     """Text as a field: quoted only if it holds a comma, a double quote or a line break."""
     enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), enclosed).otherwise(F.coalesce(text, F.lit("")))
+    return F.when(text.rlike(r'[,"\r\n]'), enclosed).otherwise(text)
 
 
 def parse_value(text: Column, sql_type: str) -> Column:
@@ -66,3 +68,9 @@ def format_value(field: Field) -> Column:
     if field.type == "boolean":
         return F.when(value, "True").when(~value, "False")
     return value.cast("string")
+
+
+def format_record(fields: Sequence[Field]) -> Column:
+    """The columns as one record, without its line ending. Only text can need quotes."""
+    texts = [quote(F.col(field.name)) if field.type == "string" else format_value(field) for field in fields]
+    return F.concat_ws(",", *[F.coalesce(text, F.lit("")) for text in texts])

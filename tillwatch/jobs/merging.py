@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.versions import invalid_messages, latest_versions, transaction_changes, upsert
+from tillwatch.operators.joins import sized_for_join
+from tillwatch.operators.versions import invalid_messages, latest_versions, transaction_changes
 from tillwatch.reporting import report
 from tillwatch.runtime import checkpoint
 from tillwatch.schemas import FEED_FIELDS, TRANSACTIONS, TableSpec, fields
@@ -22,7 +23,7 @@ FEED_QUARANTINE = TableSpec(
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the newest valid version of each transaction in ``feed``, and quarantine the invalid messages.
 
-    Only the dates that gain, lose or change a row are rewritten, and all of them take effect at once, so an
+    Only the dates on which a stored row changes are rewritten. Everything takes effect at once, so an
     interrupted merge leaves the table as it was. The table does not remember message numbers: merge parts of
     a feed in the order in which they arrived. Returns the ids that were ``inserted`` or ``updated``.
     """
@@ -30,8 +31,9 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.table(FEED_QUARANTINE).upsert(invalid_messages(feed))
 
     changes = checkpoint(transaction_changes(table.read(), latest_versions(feed)))
-    times = changes.select(F.explode(F.array("tx_timestamp", "stored_timestamp")).alias("tx_timestamp")).dropna()
-    if dates := table.partitions_of(times):
-        table.replace(upsert(table.read(dates), changes.select(*TRANSACTIONS.columns), TRANSACTIONS.key), dates)
+    outdated = changes.where(F.col("outcome") == "updated")
+    dates = table.partitions_of(outdated.select(F.col("stored_timestamp").alias("tx_timestamp")))
+    kept = table.read(dates).join(sized_for_join(outdated.select("transaction_id")), "transaction_id", "left_anti")
+    table.replace(kept.unionByName(changes.select(*TRANSACTIONS.columns)), dates)
     report("Transactions merged", changes.groupBy("outcome").count().orderBy("outcome"))
     return changes.select("transaction_id", "outcome")

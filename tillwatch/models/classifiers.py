@@ -23,9 +23,8 @@ FOREST_TREES = 200
 # Unlimited trees grow with the data; this depth bounds a forest at about 400,000 nodes.
 FOREST_DEPTH = 10
 
-# There are more bins than any input has values, so MLlib merges none. Remembering the node that each example
-# has reached saves walking down all trees again for every level.
-_TREE_SETTINGS = {"maxBins": 48, "cacheNodeIds": True}
+# There are more bins than any input has values, so MLlib merges none.
+_TREE_BINS = 48
 _TREE_EXAMPLES_PER_TASK = 10_000
 
 
@@ -81,7 +80,8 @@ def random_forest(
     train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> PipelineModel:
     """Fit a random forest. Each tree draws its bootstrap from the merged examples."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **_TREE_SETTINGS)
+    # Remembering the node that each example has reached saves walking down all trees again for every level.
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=_TREE_BINS, seed=seed, cacheNodeIds=True)
     return TrainingSet.of(train, for_trees=True).fit(forest)
 
 
@@ -89,7 +89,7 @@ def gradient_boosting(
     train: DataFrame, trees: int = 20, depth: int = 4, learning_rate: float = 0.3, seed: int = SEED
 ) -> PipelineModel:
     """Fit gradient-boosted trees."""
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=seed, **_TREE_SETTINGS)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=_TREE_BINS, seed=seed)
     return TrainingSet.of(train, for_trees=True).fit(boosting)
 
 

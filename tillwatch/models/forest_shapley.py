@@ -28,7 +28,9 @@ from tillwatch.models.scoring import once_per_cell
 from tillwatch.runtime import scratch_folder
 
 PLAYERS = ("country", "category", "amount", "hour", "day_of_week")
-MAX_NODES = 2_000_000
+
+# Every task gets the box of every leaf. This many nodes times features keep that below 300 MB.
+MAX_FOREST_SIZE = 2**25
 
 _DERIVED_FROM = {"log_amount": "amount", "is_night": "hour"}
 
@@ -49,8 +51,8 @@ class _Leaves(NamedTuple):
 def _read_nodes(spark: SparkSession, model: PipelineModel) -> pd.DataFrame:
     """The nodes of all trees, in order. MLlib shows them to Python only in a saved model."""
     forest = model.stages[-1]
-    if forest.totalNumNodes > MAX_NODES:
-        raise ValueError(f"a forest of more than {MAX_NODES} nodes is too large to send to every task")
+    if forest.totalNumNodes * (forest.numFeatures + len(PLAYERS)) > MAX_FOREST_SIZE:
+        raise ValueError(f"a forest of {forest.totalNumNodes} nodes is too large to send to every task")
     folder = scratch_folder(spark, "forest")
     forest.write().save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")

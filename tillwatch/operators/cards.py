@@ -32,6 +32,7 @@ DOUBLE_CHARGE_WINDOW = timedelta(minutes=2)
 
 _DAY = timedelta(hours=24)
 _SPANS = {"1h": timedelta(hours=1), "24h": _DAY, "7d": timedelta(days=7)}
+_ABOVE_ALL_CENTS = 10**12
 
 
 def card_fraud_summary(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def _rolling_by_sweep(payments: DataFrame) -> DataFrame:
         return F.when(step == "enter", 1).when(step == span, -1).otherwise(0)
 
     def dated_cents(kind: str, rank: Column) -> Column:
-        return F.when(step == kind, F.struct(rank.alias("rank"), "cents"))
+        return F.when(step == kind, rank * _ABOVE_ALL_CENTS + F.col("cents"))
 
     totals = {
         **{f"count_{span}": running_sum(sign(span)) for span in _SPANS},
@@ -168,11 +169,10 @@ def _rolling_by_sweep(payments: DataFrame) -> DataFrame:
         leaving=remaining_max(dated_cents("24h", -day)),
         **totals,
     )
-    greatest = F.greatest(
-        F.when(F.col("entered.rank") == day, F.col("entered.cents")),
-        F.when(F.col("leaving.rank") == -day, F.col("leaving.cents")),
-    )
-    return swept.where(step == "read").select("transaction_id", "card_id", *totals, greatest.alias("max_cents_24h"))
+    # Taking today's rank off again leaves the cents of today, and a negative number for any other day.
+    greatest = F.greatest(F.col("entered") - day * _ABOVE_ALL_CENTS, F.col("leaving") + day * _ABOVE_ALL_CENTS)
+    of_today = F.when(greatest >= 0, greatest).alias("max_cents_24h")
+    return swept.where(step == "read").select("transaction_id", "card_id", *totals, of_today)
 
 
 def card_rolling_features(transactions: DataFrame, busy_above: int = BUSY_CARD_PAYMENTS) -> DataFrame:
@@ -215,4 +215,7 @@ def double_charges(transactions: DataFrame, within: timedelta = DOUBLE_CHARGE_WI
     """
     charge = ["card_id", "merchant", "amount"]
     charges = transactions.where(F.col("amount") > 0).select("transaction_id", "tx_timestamp", *charge, "is_fraud")
-    return _soon_after_previous(charges, charge, within)
+    # Few charges ever recur. Counting their hashes finds those, so that only they have to be sorted.
+    hashed = charges.withColumn("charge", F.xxhash64(*charge))
+    recurring = hashed.groupBy("charge").count().where(F.col("count") > 1).select("charge")
+    return _soon_after_previous(lookup_join(hashed, recurring, ["charge"], "left_semi").drop("charge"), charge, within)

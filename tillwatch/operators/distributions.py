@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import epoch_micros
 from tillwatch.functions.money import cents, from_cents, or_zero
-from tillwatch.operators.joins import broadcast_if_small, lookup_join
+from tillwatch.operators.joins import join_strategy, lookup_join
 from tillwatch.operators.ordered import group_sum, over_large_groups, running_sum
 from tillwatch.runtime import checkpoint, small_table
 from tillwatch.schemas import AMOUNT
@@ -205,7 +205,7 @@ def usual_amount_ranges(transactions: DataFrame, deviations: float = 3.0) -> Dat
         .agg(F.count("*").alias("n"), F.count_if("is_fraud").alias("frauds"))
         .withColumn("x", F.log1p("amount"))
     )
-    ranges = broadcast_if_small(
+    ranges = checkpoint(
         amounts.groupBy("category").agg(
             F.min("x").alias("low"),
             F.max("x").alias("high"),
@@ -213,8 +213,9 @@ def usual_amount_ranges(transactions: DataFrame, deviations: float = 3.0) -> Dat
             F.lit(0).alias("trims"),
         )
     )
+    strategy = join_strategy(ranges)
     while True:
-        ranges = broadcast_if_small(_remaining_amounts(amounts, ranges, deviations))
+        ranges = checkpoint(_remaining_amounts(amounts, ranges.hint(strategy), deviations))
         if ranges.where("trimming").isEmpty():
             break
     counts = ["kept_count", "removed_count", "removed_frauds"]

@@ -20,21 +20,25 @@ _SALT = "_salt"
 _MOST_HOT_KEYS = 1_000
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows stay within the limit, at a word per column plus the text of those of variable size."""
+def join_strategy(rows: DataFrame) -> str:
+    """The hint for a stored join side: ``broadcast`` up to ``spark.tillwatch.broadcastBytes``, ``merge`` beyond.
+
+    A row counts as a word per column, plus the text of the columns of variable size.
+    """
     variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
     texts = F.concat_ws("", *[rows[name].cast("string") for name in variable])
     size = rows.agg(F.sum(F.octet_length(texts) + 8 * (len(rows.columns) + 1))).first()[0] or 0
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return "broadcast" if size <= limit else "merge"
 
 
 def sized_for_join(rows: DataFrame) -> DataFrame:
-    """Mark a stored join side: it is broadcast up to ``spark.tillwatch.broadcastBytes``, and sorted beyond."""
-    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
+    """A stored join side, marked with its :func:`join_strategy`."""
+    return rows.hint(join_strategy(rows))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side once, and mark it as :func:`sized_for_join` does."""
+    """Compute a join side once, and mark it with its :func:`join_strategy`."""
     return sized_for_join(checkpoint(rows))
 
 
@@ -53,7 +57,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     whole when the next step groups by it. ``how`` is an inner, left, semi or anti join.
     """
     lookup = checkpoint(lookup)
-    if _fits_broadcast(lookup):
+    if join_strategy(lookup) == "broadcast":
         return rows.join(F.broadcast(lookup), list(on), how)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

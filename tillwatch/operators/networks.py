@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import interval
-from tillwatch.operators.joins import broadcast_if_small, lookup_join
+from tillwatch.operators.joins import join_strategy, lookup_join
 from tillwatch.operators.overview import fraud_only
 from tillwatch.runtime import checkpoint, written
 from tillwatch.schemas import AMOUNT_SUM
@@ -105,10 +105,17 @@ def common_points_of_purchase(transactions: DataFrame, window: timedelta = EXPOS
     return merchants.withColumns({"expected_cards": expected, "z_score": excess})
 
 
-def _spread(edges: DataFrame, shares: DataFrame, source: str, target: str) -> DataFrame:
-    """What each ``target`` node receives from its neighbours, in both sequences, and its ``degree``."""
+def _spread(edges: DataFrame, nodes: DataFrame, source: str, target: str, strategies: dict[str, str]) -> DataFrame:
+    """What each ``target`` node receives from its neighbours in ``nodes``, in both sequences, and its ``degree``.
+
+    The nodes of a side are the same in every step, so their join strategy is noted in ``strategies`` once.
+    """
+    per_edge = [(F.col(name) / F.col("degree")).alias(name) for name in ("even", "odd")]
+    shares = checkpoint(nodes.select(source, *per_edge))
+    if source not in strategies:
+        strategies[source] = join_strategy(shares)
     return (
-        edges.join(shares, source)
+        edges.join(shares.hint(strategies[source]), source)
         .groupBy(target)
         .agg(
             F.count("*").alias("degree"),
@@ -119,12 +126,6 @@ def _spread(edges: DataFrame, shares: DataFrame, source: str, target: str) -> Da
     )
 
 
-def _shares(nodes: DataFrame, node: str) -> DataFrame:
-    """What each node passes along each of its edges."""
-    shares = [(F.col(name) / F.col("degree")).alias(name) for name in ("even", "odd")]
-    return broadcast_if_small(nodes.select(node, *shares))
-
-
 def propagate_risk(transactions: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
     """Personalised PageRank over cards and merchants, starting from each card's share of all frauds.
 
@@ -141,9 +142,10 @@ def propagate_risk(transactions: DataFrame, steps: int = PROPAGATION_STEPS) -> D
     restart = F.col("start") * (1 - DAMPING)
     cards = edges.groupBy("card_id").agg(F.count("*").alias("degree"), F.sum("start").alias("start"))
     cards = cards.withColumns({"even": F.col("start"), "odd": restart})
+    strategies: dict[str, str] = {}
     for _ in range(steps // 2):
-        merchants = _spread(edges, _shares(cards, "card_id"), "card_id", "merchant")
-        cards = _spread(edges, _shares(merchants, "merchant"), "merchant", "card_id")
+        merchants = _spread(edges, cards, "card_id", "merchant", strategies)
+        cards = _spread(edges, merchants, "merchant", "card_id", strategies)
         cards = cards.withColumns({name: F.col(name) + restart for name in ("even", "odd")})
 
     def nodes(table: DataFrame, node_type: str, node: str, risk: str) -> DataFrame:

@@ -107,6 +107,15 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(blocks.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
 
 
+def _groups_at_boundaries(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the groups with which some block begins. No other group can reach beyond its block."""
+    if not keys:
+        return blocks
+    # A position holds the number of its block above 33 bits that count the rows within it.
+    first_rows = blocks.where(F.col(_POSITION) % 2**33 == 0).select(F.xxhash64(*keys).alias("_opening_group"))
+    return blocks.join(F.broadcast(first_rows), F.xxhash64(*keys) == F.col("_opening_group"), "left_semi")
+
+
 def over_small_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: BlockFunction
 ) -> DataFrame:
@@ -122,7 +131,8 @@ def over_large_groups(
     """Add one column per function, evaluated in ``order`` within each group of ``keys``."""
     blocks = _sorted_blocks(rows, [*keys, *order])
     piece = [_BLOCK, *keys]
-    summaries = blocks.groupBy(*piece).agg(*[function.summary.alias(name) for name, function in functions.items()])
+    pieces = _groups_at_boundaries(blocks, keys).groupBy(*piece)
+    summaries = pieces.agg(*[function.summary.alias(name) for name, function in functions.items()])
     carries = (
         summaries.select(
             *[F.col(name).alias(f"_carry_{name}") for name in piece],

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.constraints import broken_rules, is_valid
-from tillwatch.operators.joins import sized_for_join
+from tillwatch.operators.constraints import broken_rules, duplicate_keys, is_valid
+from tillwatch.operators.joins import lookup_join, sized_for_join
 from tillwatch.runtime import checkpoint
 from tillwatch.schemas import AMOUNT, TRANSACTIONS
 
@@ -100,7 +100,9 @@ def conflicting_keys(feed: DataFrame) -> DataFrame:
 
     A ``version_count`` of 1 means plain redeliveries and retries; more means conflicting versions.
     """
-    versions = feed.where(F.col("transaction_id").isNotNull()).groupBy(*TRANSACTIONS.columns)
+    # Both keys hold the id, and few ids repeat. Only their rows are shuffled with all columns.
+    repeated_ids = duplicate_keys(feed, ["transaction_id"]).select("transaction_id")
+    versions = lookup_join(feed, repeated_ids, ["transaction_id"], "left_semi").groupBy(*TRANSACTIONS.columns)
     counted = versions.agg(F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages"))
     alert_key = ["transaction_id", "card_id", "tx_timestamp"]
     keys = counted.groupingSets([["transaction_id"], alert_key], *alert_key).agg(

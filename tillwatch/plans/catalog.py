@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module
@@ -17,7 +18,7 @@ _FOLDER = Path(__file__).parent
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules, by name."""
-    families = sorted(path.parent.name for path in _FOLDER.glob("*/queries.py"))
+    families = [module.name for module in pkgutil.iter_modules([str(_FOLDER)]) if module.ispkg]
     modules = [import_module(f"{__package__}.{family}.queries") for family in families]
     return {
         name: member

@@ -25,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression takes longer than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _Item = TypeVar("_Item")

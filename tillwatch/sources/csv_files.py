@@ -20,6 +20,9 @@ from tillwatch.sources.folders import overwriting
 HEADER = ",".join(TRANSACTIONS.columns)
 LINES_PER_PART = 100_000
 
+# A restored file is the folder ``file=restored-<name>``, with the name URL-encoded so that any text will do.
+_RESTORED = "restored-"
+
 # Only a line feed ends a line, so that a stray carriage return inside a field stays where it is.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -49,7 +52,8 @@ def _unescaped(name: Column) -> Column:
 def _file_name(path: Column) -> Column:
     in_delivery = F.nullif(F.regexp_extract(path, r"/delivered_on=[^/]+/([^/]+)", 1), F.lit(""))
     name = _unescaped(F.coalesce(in_delivery, F.substring_index(path, "/", -1)))
-    return F.when(name.startswith("file_name="), _unescaped(F.substring_index(name, "=", -1))).otherwise(name)
+    restored = F.url_decode(_unescaped(F.regexp_extract(name, f"^file={_RESTORED}(.*)", 1)))
+    return F.when(name.startswith(f"file={_RESTORED}"), restored).otherwise(name)
 
 
 def _placed(raw: DataFrame) -> DataFrame:
@@ -118,9 +122,13 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False)
 
 def restore_deliveries(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add archived lines to ``landing`` as the files they came from, in parts that are written in parallel."""
-    part = ["delivered_on", "file_name", "part"]
+    part = {
+        "delivered_on": F.col("delivered_on"),
+        "file": F.concat(F.lit(_RESTORED), F.url_encode("file_name")),
+        "part": F.floor(F.col("line_no") / lines_per_part),
+    }
     opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
-    ordered = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part)).withColumn("opens", opens_part)
+    ordered = lines.withColumns(part).withColumn("opens", opens_part)
     is_body = F.col("line_no") > 1
     text = F.concat_ws("\r\n", F.when(F.col("opens"), HEADER), F.when(is_body, F.col("line_text")))
     files = ordered.where(is_body | F.col("opens")).sortWithinPartitions(*part, "line_no").select(*part, text)
@@ -135,5 +143,4 @@ def write_csv(transactions: DataFrame, path: str) -> None:
 
 def csv_records(transactions: DataFrame) -> DataFrame:
     """Each transaction's id with the ``record_text`` that :func:`write_csv` puts into the files."""
-    fields = [csv_dialect.quote(csv_dialect.format_value(field)) for field in TRANSACTIONS.fields]
-    return transactions.select("transaction_id", F.concat_ws(",", *fields).alias("record_text"))
+    return transactions.select("transaction_id", csv_dialect.format_record(TRANSACTIONS.fields).alias("record_text"))

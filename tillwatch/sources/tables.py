@@ -92,7 +92,10 @@ class Table:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Mapping[str, Any] | None = None
     ) -> None:
-        """Swap the stored rows, or only those of some partitions, for ``rows``, and record ``progress``."""
+        """Swap the stored rows, or only those of some partitions, for ``rows``, and record ``progress``.
+
+        Rows that belong in other partitions are added to these.
+        """
         current = self._current()
         dropped = current.folders if partitions is None else partitions
         folders = {name: list(held) for name, held in current.folders.items() if name not in dropped}
