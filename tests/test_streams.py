@@ -15,6 +15,7 @@ from tests.odd_tables import odd_tables
 from tests.stopping import stopping_at
 from tillwatch.jobs.alerting import upsert_alerts
 from tillwatch.jobs.training import train_and_save
+from tillwatch.models.classifiers import logistic_regression, random_forest
 from tillwatch.plans.catalog import named_queries, sql_definition
 from tillwatch.sources.csv_files import stream_raw_lines
 from tillwatch.sources.inputs import card_transactions, stored_alerts
@@ -150,8 +151,9 @@ def test_csv_files_are_landed_once_despite_a_stop_between_the_two_tables(spark,
     assert sorted(quarantine.collect()) == [("a.csv", 9, "quoting"), ("b.csv", 3, "currency_length")]
 
 
-def test_predicted_frauds_become_alerts_with_their_scores(spark, warehouse, frame, tmp_path):
-    train_and_save(frame(SIX_PAYMENTS), str(tmp_path / "model"))
+@pytest.mark.parametrize("learner", [logistic_regression, random_forest])
+def test_predicted_frauds_become_alerts_with_their_scores(spark, warehouse, frame, tmp_path, learner):
+    train_and_save(frame(SIX_PAYMENTS), str(tmp_path / "model"), learner)
     job = scoring.ModelScoring(warehouse, str(tmp_path / "model"))
     unlabelled = [message(number, payment, is_fraud=False) for number, payment in enumerate(SIX_PAYMENTS)]
     job.catch_up(feed_stream(spark, _deliver(tmp_path / "inbox", unlabelled * 2)))

@@ -84,14 +84,14 @@ def _recent_transactions(history: DataFrame, feed: DataFrame, day: date, window:
     return checkpoint(known.where(F.to_date("tx_timestamp").between(day - window + timedelta(days=1), day)))
 
 
-def _train(version: int, transactions: DataFrame, payments: DataFrame, root: str) -> _TrackRecord:
-    """Train and save a model, and measure it on all days in one pass."""
+def _train(version: int, transactions: DataFrame, payments: DataFrame, by_day: DataFrame, root: str) -> _TrackRecord:
+    """Train and save a model, and measure it on all days at once. ``by_day`` has the payments' value counts."""
     model, path = logistic_regression(model_input(transactions)), f"{root}/models/v{version}-{uuid.uuid4().hex[:8]}"
     model.save(path)
     quality = roc_auc(score_transactions(model, model_input(payments, "day")), ["day"])
 
     baseline = value_counts(transactions, F.lit("training"), DAILY_FEATURES)
-    stability = population_stability(baseline, checkpoint(value_counts(payments, F.col("day"), DAILY_FEATURES)))
+    stability = population_stability(baseline, by_day)
     noise = (F.col("bin_count") - 1) * (1 / F.col("period_rows") + 1 / F.col("baseline_rows"))
     worst = F.max(F.struct((F.col("psi") - noise).alias("excess"), "feature", "psi"))
     drift = stability.groupBy("period").agg(worst)
@@ -112,7 +112,8 @@ def retrain_on_drift(
     champion of a row is the model that served that day. :func:`champion_path` leads to the final one.
     """
     payments = checkpoint(_fresh_payments(feed))
-    champion, challenger = _train(1, history, payments, root), None
+    by_day = checkpoint(value_counts(payments, F.col("day"), DAILY_FEATURES))
+    champion, challenger = _train(1, history, payments, by_day, root), None
     versions, paused_until = 1, date.min
     decisions = []
     for day in sorted(champion.quality):
@@ -128,13 +129,15 @@ def retrain_on_drift(
             recent = _recent_transactions(history, feed, day, policy.training_window)
             if all(class_counts(model_input(recent)).values()):
                 versions, paused_until = versions + 1, day + policy.pause
-                action, challenger = "retrain", _train(versions, recent, payments, root)
+                action, challenger = "retrain", _train(versions, recent, payments, by_day, root)
 
         served = (day, quality.scored_count, quality.fraud_count, champion.version, quality.roc_auc)
         tried = (challenger.version if challenger else None, trial_auc)
         decisions.append((*served, drift.feature, drift.psi, drifted, *tried, action))
-        if action in ("promote", "reject"):
-            champion, challenger = challenger if action == "promote" else champion, None
+        if action == "promote":
+            champion, challenger = challenger, None
+        elif action == "reject":
+            challenger = None
 
     table = Table(history.sparkSession, root, DECISIONS)
     table.replace(small_table(table.spark, decisions, DECISIONS.ddl), progress={"champion": champion.path})

@@ -128,7 +128,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
         if scattered := [name for name, held in self._current().folders.items() if len(held) > 1]:
-            self.replace(self.read(scattered), scattered)
+            self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def unused_folders(self) -> list[str]:
         """Data folders of which the current version uses nothing. They may be expired while no job is running."""
