@@ -125,6 +125,14 @@ class TestAlerts:
 
 
 class TestPublishing:
+    def test_aggregating_counts_repeats_and_reports_what_it_skipped(self, warehouse, tmp_path, caplog):
+        undated = transaction(7, tx_timestamp=None)
+        payments = [*SIX_PAYMENTS, SIX_PAYMENTS[0], undated]
+        landing = write_delivery(tmp_path / "landing", "2024-01-08", payments, CUT_OFF_LINE, "", CUT_OFF_LINE)
+        with caplog.at_level(logging.INFO, "tillwatch"):
+            publishing.aggregate_deliveries(landing, warehouse)
+        assert caplog.messages[-1].split()[-4:] == ["8", "3", "37.50", "2"]
+
     def test_a_mart_that_breaks_a_rule_keeps_its_rows_while_the_others_change(self, warehouse, frame):
         publishing.write_aggregates(frame(SIX_PAYMENTS), warehouse)
         publishing.publish_marts(warehouse)

@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import rounded_percentage
+from tillwatch.functions.money import or_zero, rounded_percentage
 from tillwatch.operators.constraints import enforce
-from tillwatch.operators.deliveries import parse_records
+from tillwatch.operators.deliveries import is_record, parse_records, readable_transactions
 from tillwatch.operators.marts import fraud_aggregates, in_report_order, top_risk_countries
 from tillwatch.operators.overview import table_row_counts
 from tillwatch.reporting import report
-from tillwatch.runtime import cached, concurrently
+from tillwatch.runtime import concurrently
 from tillwatch.sources.csv_files import read_lines
 from tillwatch.sources.relational import DatabaseTable
 from tillwatch.sources.tables import Table
@@ -33,17 +33,18 @@ def write_aggregates(transactions: DataFrame, warehouse: Warehouse) -> None:
 
 def aggregate_deliveries(landing: str, warehouse: Warehouse) -> None:
     """Aggregate every readable record under ``landing``, without validating it or dropping repeats."""
-    parsed = parse_records(read_lines(warehouse.spark, landing))
-    readable = F.col("status") != "malformed"
-    needed = parsed.select("status", "tx_timestamp", "amount", "merchant", "category", "country", "is_fraud")
-    with cached(needed) as records:
-        counts = records.agg(
-            F.count_if(readable).alias("rows"),
-            F.count_if("is_fraud").alias("frauds"),
-            F.count_if(~readable).alias("skipped_malformed"),
-        )
-        report("Records read", counts.withColumn("fraud_pct", rounded_percentage("frauds", "rows")))
-        write_aggregates(records.where(readable), warehouse)
+    lines = read_lines(warehouse.spark, landing)
+    write_aggregates(readable_transactions(parse_records(lines)), warehouse)
+
+    # Every readable record is in exactly one hour's count, so the report needs no second parse.
+    totals = warehouse.read_aggregate("fraud_by_hour").agg(
+        or_zero(F.sum("total_transactions")).alias("rows"), or_zero(F.sum("fraud_count")).alias("frauds")
+    )
+    figures = {
+        "fraud_pct": rounded_percentage("frauds", "rows"),
+        "skipped_malformed": lines.where(is_record()).count() - F.col("rows"),
+    }
+    report("Records read", totals.withColumns(figures))
 
 
 def publish_marts(warehouse: Warehouse, targets: Mapping[str, Table | DatabaseTable] | None = None) -> DataFrame:

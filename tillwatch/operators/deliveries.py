@@ -20,7 +20,8 @@ QUARANTINE_FIELDS = fields(
 )
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
+    """Whether a line is neither the header nor empty."""
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
@@ -36,7 +37,7 @@ def _computed_once(*columns: Column | str) -> Column:
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """As :func:`parse_records`, but headers and empty lines stay, with a null status."""
-    split = lines.withColumn("fields", F.when(_is_record(), csv_dialect.split_fields(F.col("line_text"))))
+    split = lines.withColumn("fields", F.when(is_record(), csv_dialect.split_fields(F.col("line_text"))))
     texts = split.withColumns(
         {f"{name}_text": csv_dialect.unquote(F.get("fields", i)) for i, name in enumerate(TRANSACTIONS.columns)}
     )
@@ -57,7 +58,7 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     return judged.select(
         *lines.columns,
         _computed_once(
-            F.when(_is_record(), status).alias("status"),
+            F.when(is_record(), status).alias("status"),
             F.coalesce("defect", F.nullif(F.col("broken"), F.lit(""))).alias("reason"),
             *[F.when(readable, F.col(name)).alias(name) for name in TRANSACTIONS.columns],
         ),
@@ -69,7 +70,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     The status is ``valid``, ``invalid`` or ``malformed``. A malformed record has only null values.
     """
-    return _parse_lines(lines.where(_is_record()))
+    return _parse_lines(lines.where(is_record()))
 
 
 def readable_transactions(records: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "boolean": csv_dialect.has_form(text, "(?i)true|false"),
     }
     values = (
-        lines.where(_is_record())
+        lines.where(is_record())
         .select("delivered_on", _computed_once(csv_dialect.split_fields(F.col("line_text")).alias("fields")))
         .where(_has_all_fields(F.col("fields")))
         .select("delivered_on", F.posexplode("fields").alias("position", "field"))
