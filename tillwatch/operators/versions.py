@@ -70,7 +70,7 @@ def _with_ids_of(stored: DataFrame, versions: DataFrame) -> DataFrame:
 def superseded_versions(known: DataFrame, versions: DataFrame) -> DataFrame:
     """Each of the ``versions`` that is newer than all ``known`` ones of its transaction, as the struct ``new``.
 
-    The struct ``old`` is the newest known version, or null for a new transaction.
+    ``versions`` has one row per transaction. The struct ``old`` is the newest known version, or null if there is none.
     """
     versions = checkpoint(versions)
     version = F.struct("message_id", *versions.drop("transaction_id", "message_id").columns)
