@@ -59,11 +59,6 @@ class LanguageModel(NamedTuple):
     vocabulary: int
     statistics: list[list[int]]
 
-    @staticmethod
-    def load(spark: SparkSession, folder: str) -> LanguageModel:
-        """The model that :func:`train_language_model` wrote to ``folder``."""
-        return LanguageModel(full_uri(spark, folder), **json.loads(Folder(spark, folder).read(_DESCRIPTION)))
-
     def file(self, table: int, shard: int) -> str:
         """The name of a shard's file. Table 0 is the vocabulary, and table ``n`` holds the n-grams."""
         return f"{self.name}-{table}-{shard:06d}.arrow"
@@ -79,6 +74,11 @@ class LanguageModel(NamedTuple):
         return np.array([0, *FALLBACK_DISCOUNTS])
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that :func:`train_language_model` wrote to ``folder``."""
+    return LanguageModel(full_uri(spark, folder), **json.loads(Folder(spark, folder).read(_DESCRIPTION)))
+
+
 def _mounted(model: LanguageModel) -> bool:
     return model.uri.startswith("file:")
 
