@@ -56,15 +56,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 def merged_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per text, the spans ``[start, stop)`` joined where they overlap or touch, as sorted ``starts`` and ``stops``."""
-    starts, stops = F.col("starts"), F.col("stops")
-    ends = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "stop")]
-    return (
-        spans.groupBy(*keys)
-        .agg(*ends, *aggregates)
-        .withColumns(
-            {
-                "starts": F.filter(starts, lambda start, i: F.coalesce(start > F.get(stops, i - 1), F.lit(True))),
-                "stops": F.filter(stops, lambda stop, i: F.coalesce(stop < F.get(starts, i + 1), F.lit(True))),
-            }
-        )
-    )
+    # With starts and stops sorted apart, a gap lies wherever a stop comes before the start of the next rank.
+    starts = F.filter("all_starts", lambda start, i: F.coalesce(start > F.get("all_stops", i - 1), F.lit(True)))
+    stops = F.filter("all_stops", lambda stop, i: F.coalesce(stop < F.get("all_starts", i + 1), F.lit(True)))
+    ends = [F.sort_array(F.collect_list(name)).alias(f"all_{name}s") for name in ("start", "stop")]
+    gathered = spans.groupBy(*keys).agg(*ends, *aggregates)
+    return gathered.withColumns({"starts": starts, "stops": stops}).drop("all_starts", "all_stops")
