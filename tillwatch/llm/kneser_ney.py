@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -83,11 +83,11 @@ def _mounted(model: LanguageModel) -> bool:
     return model.uri.startswith("file:")
 
 
-def _distribute(spark: SparkSession, model: LanguageModel) -> None:
+def _distribute(spark: SparkSession, model: LanguageModel, tables: Iterable[int]) -> None:
     """Files in a remote store cannot be mapped, so Spark fetches them to each executor once."""
     if not _mounted(model):
-        for table, shards in enumerate(model.shards):
-            for shard in range(shards):
+        for table in tables:
+            for shard in range(model.shards[table]):
                 spark.sparkContext.addFile(f"{model.uri}/{model.file(table, shard)}")
 
 
@@ -222,6 +222,7 @@ def train_language_model(
         by_gram = Exchange(math.ceil(tokens / shard_tokens), np.dtype(np.uint64 if wide_numbers else np.uint32), fan_out)
         model = model._replace(shards=[by_word.shards, *[by_gram.shards] * order], tokens=tokens, vocabulary=vocabulary)
 
+        _distribute(spark, model, [0])
         blocks = texts.mapInArrow(partial(_send_highest_order, model, by_gram), BLOCKS)
         for n in range(order, 0, -1):
             blocks = by_gram.deliver(blocks, n).mapInArrow(partial(_count_order, model, by_gram, n), BLOCKS)
@@ -263,7 +264,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` is the log10 probability under single-word counts with one added, as a yardstick. A null or
     empty text is just an end token. All unknown words count as one further word of the vocabulary.
     """
-    _distribute(documents.sparkSession, model)
+    _distribute(documents.sparkSession, model, range(len(model.shards)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, *tables = [_table(model, table) for table in range(len(model.shards))]
