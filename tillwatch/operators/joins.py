@@ -49,20 +49,24 @@ def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
     return [item for item, count in frequent if count * tasks > total]
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to a computed ``lookup`` with few rows per key.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle and join ``rows``, of which one key may hold any share, and a ``lookup`` with few rows per key.
 
-    A lookup that is too large to broadcast is shuffled. The rows of each hot key are then salted over all
-    tasks, and its lookup rows are copied to each. Adaptive execution is not enough here: it leaves a hot key
-    whole when the next step groups by it. ``how`` is an inner, left, semi or anti join.
+    The rows of each hot key are salted over all tasks, and its lookup rows are copied to each. Adaptive execution
+    is not enough here: it leaves a hot key whole when the next step groups by it. ``how`` is an inner, left, semi
+    or anti join.
     """
-    lookup = checkpoint(lookup)
-    if join_strategy(lookup) == "broadcast":
-        return rows.join(F.broadcast(lookup), list(on), how)
-
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*on)
     salts = F.when(key.isin(_hot_values(rows, key, tasks)), tasks).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Compute and measure ``lookup``. Broadcast it if it is small, and else use :func:`salted_join`."""
+    lookup = checkpoint(lookup)
+    if join_strategy(lookup) == "broadcast":
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
