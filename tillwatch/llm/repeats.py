@@ -35,7 +35,7 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.corpus import KEY, keyed_texts, merged_spans, stored, with_decisions
 from tillwatch.llm.suffix_array import repeated_starts
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, salted_join
 
 REPEAT_BYTES = 200
 CROWDED_SEGMENTS = 1000
@@ -196,7 +196,7 @@ def _spans_in(segments: DataFrame, length: int, longer_k: Sequence[int], crowded
         spans = _sort_suffixes(distinct, length)
 
     uses = segments.select(*KEY, F.col("start").alias("offset"), "anchor", F.xxhash64("text").alias("variant"))
-    found = lookup_join(uses, stored(spans).toDF("anchor", "variant", "start", "stop"), ["anchor", "variant"])
+    found = salted_join(uses, stored(spans).toDF("anchor", "variant", "start", "stop"), ["anchor", "variant"])
     return found.select(*KEY, *[(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")])
 
 
@@ -212,7 +212,7 @@ def repeated_spans(
         raise ValueError("a window must have at least two bytes")
     texts = keyed_texts(documents).drop("doc_id")
     k, *longer_k = sorted({-(-length // 3), length - length // 16, length})
-    suspect = lookup_join(texts, stored(_suspects(texts, length, k)), KEY).withColumn("copies", F.lit(1).cast("long"))
+    suspect = salted_join(texts, stored(_suspects(texts, length, k)), KEY).withColumn("copies", F.lit(1).cast("long"))
     segments = stored(suspect.mapInArrow(_cut_at_places, _SEGMENTS))
     return stored(merged_spans(_spans_in(segments, length, longer_k, crowded_segments), KEY))
 
