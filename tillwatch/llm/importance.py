@@ -35,8 +35,10 @@ _COUNTS = "section int, counts binary"
 
 # The target model starts from the raw one with the weight of this many occurrences per bucket.
 _PRIOR_COUNT = 20.0
-# The prior odds that the target never uses a bucket, and the least log ratio that such a bucket gets.
+# A word is *foreign* to the target if nearly all labelled documents that have it are rejected. These are the prior
+# odds of that, the share of exceptions that it allows, as from other words in its bucket, and its least log ratio.
 _FOREIGN_ODDS = 1e-4
+_EXCEPTIONS = 0.01
 _LEAST_LOG_RATIO = -60.0
 
 
@@ -84,15 +86,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _log_ratios(raw: np.ndarray, target: np.ndarray, rejected: np.ndarray, rejected_share: float) -> np.ndarray:
     """Per bucket, the log of the target model's probability over the raw model's.
 
-    The target model is a posterior mean, under a prior by which a bucket is either used about as in the raw text
-    or not at all. A bucket that many labelled documents have, all of them rejected, is so all but ruled out.
+    The target model is a posterior mean, under a prior by which a word is either used about as in the raw text or
+    is foreign. Plain smoothing would let a long clean text outweigh a few words of abuse.
     """
     if not target.any():
         return np.zeros(_BUCKETS, np.float32)
     ratios = np.log((target + _PRIOR_COUNT) / (raw * (target.sum() / raw.sum()) + _PRIOR_COUNT))
     if rejected_share:
-        foreign = np.flatnonzero((target == 0) & (rejected > 0))
-        ratios[foreign] -= np.logaddexp(0, math.log(_FOREIGN_ODDS) - rejected[foreign] * math.log(rejected_share))
+        words = slice(1 << _BUCKET_BITS)
+        evidence = rejected[words] * math.log((1 - _EXCEPTIONS) / rejected_share)
+        evidence += target[words] * math.log(min(_EXCEPTIONS / (1 - rejected_share), 1))
+        ratios[words] -= np.logaddexp(0, math.log(_FOREIGN_ODDS) + evidence)
     return np.maximum(ratios, _LEAST_LOG_RATIO).astype(np.float32)
 
 
@@ -143,7 +147,8 @@ def gumbel_top_k(weights: DataFrame, k: int | None = None, seed: int = 0) -> Dat
     drawn = stored(weights.withColumn("priority", F.col("log_weight") - F.log(-F.log(uniform))))
     if k is None:
         k = drawn.where(F.col("log_weight") >= PLAUSIBLE_LOG_WEIGHT).count()
-    ranked = number_rows(drawn.select("priority", F.spark_partition_id().alias("origin")), [F.desc("priority"), "origin"])
+    priorities = drawn.select("priority", F.spark_partition_id().alias("origin"))
+    ranked = number_rows(priorities, [F.desc("priority"), "origin"])
     cutoff = ranked.where(F.col("row_no") <= k).agg(F.min("priority")).first()[0]
     return drawn.withColumn("selected", F.col("priority") >= (math.inf if cutoff is None else cutoff))
 
