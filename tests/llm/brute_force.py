@@ -57,7 +57,8 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[bytes, i
         for at in range(len(data) - length + 1):
             if counts[data[at : at + length]] > 1:
                 removed[at : at + length] = b"\x01" * length
-        results.append((bytes(byte for byte, gone in zip(data, removed) if not gone), len(re.findall(b"\x01+", removed))))
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        results.append((kept, len(re.findall(b"\x01+", removed))))
     return results
 
 
@@ -95,7 +96,8 @@ class KneserNey:
         lower, count = self.probability(gram[1:]), self.counts[len(gram)][gram]
         if gram[:-1] not in self.totals:
             return lower
-        return (count - self.discounts[len(gram)][min(count, 3)] + self.spare[gram[:-1]] * lower) / self.totals[gram[:-1]]
+        discounted = count - self.discounts[len(gram)][min(count, 3)]
+        return (discounted + self.spare[gram[:-1]] * lower) / self.totals[gram[:-1]]
 
     def scores(self, text: str | None) -> tuple[int, int, float, float]:
         """The number of tokens and of known ones, and the log10 probability by added ones and by the model."""

@@ -14,8 +14,12 @@ from tillwatch.llm.chat import ChatSyntaxError, ChatTemplate, Turn, format_conve
 from tillwatch.llm.queries import chat_round_trip
 from tillwatch.runtime import small_table
 
-_TEMPLATES = [ChatTemplate(reserved=["<eos>"]), ChatTemplate("### ", ": ", "\n\n"), ChatTemplate("<|start|>", "\n", "<|end|>\n")]
-_FRAGMENTS = ["<turn>", "</turn>", "<text>", "<eos>", "<", "\\", "u{3c}", "u{", "}", "#", "### ", ":", " ", "\n", "<|end|>", "a🙂"]
+_TEMPLATES = [
+    ChatTemplate(reserved=["<eos>"]),
+    ChatTemplate("### ", ": ", "\n\n"),
+    ChatTemplate("<|start|>", "\n", "<|end|>\n"),
+]
+_FRAGMENTS = ["<turn>", "</turn>", "<text>", "<eos>", "<|end|>", "### ", "u{3c}", "u{", *"<\\}#: \na🙂"]
 _FIELDS = st.lists(st.sampled_from(_FRAGMENTS), max_size=6).map("".join)
 
 
@@ -36,7 +40,8 @@ def _audit(conv_id, turns):
 def test_any_turns_survive_the_round_trip(template, turns):
     text, spans = template.render(turns)
     assert template.parse(text) == turns
-    assert [unescape(text[start:stop]) for start, stop in spans] == [turn.text for turn in turns if turn.role == "assistant"]
+    learned = [turn.text for turn in turns if turn.role == "assistant"]
+    assert [unescape(text[start:stop]) for start, stop in spans] == learned
     assert text.count(template.opening) == len(turns)
 
 
@@ -55,7 +60,7 @@ def test_broken_text_is_refused(text):
 def test_odd_rows_are_read_back_in_their_order(spark):
     conflict = "\\### Assistant: </turn> ok"
     rows = [(-7, 1, "assistant", conflict), (-7, 0, "user", conflict), (None, 0, "assistant", "🙂")]
-    rows += [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows += [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     expected = [
         _audit(-7, [("user", conflict), ("assistant", conflict)]),
         _audit(None, [("assistant", "🙂")]),

@@ -19,7 +19,8 @@ def _benchmark(session, items):
 
 def _assert_as_brute_force(table, rows, items):
     found = find_contamination(table, _benchmark(table.sparkSession, items)).collect()
-    assert Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found) == Counter(
+    results = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in found]
+    assert Counter(results) == Counter(
         (doc_id, *contamination(text, items)) for doc_id, text in rows
     )
 
@@ -29,17 +30,19 @@ def test_every_span_of_a_text_has_one_of_the_text_s_fingerprints(span):
     words = prose(1, 300).split()
     kept = set(zip(*winnow(split_words(pa.array([" ".join(words)]), WITHOUT_PUNCTUATION), span)))
     for start in range(len(words) - span + 1):
-        positions, prints = winnow(split_words(pa.array([" ".join(words[start : start + span])]), WITHOUT_PUNCTUATION), span)
+        excerpt = pa.array([" ".join(words[start : start + span])])
+        positions, prints = winnow(split_words(excerpt, WITHOUT_PUNCTUATION), span)
         assert len(positions) and set(zip(positions + start, prints)) <= kept
     assert span < 13 or len(kept) < 0.4 * len(words)
 
 
 def test_planted_passages_and_odd_rows(documents):
     long = prose(1, 60).split()
-    items = [(2, " ".join(long)), (10, " ".join(long[20:40])), (10, "ONE"), (None, "without an id"), (4, None), (5, "...")]
+    items = [(2, " ".join(long)), (10, " ".join(long[20:40])), (10, "ONE")]
+    items += [(None, "without an id"), (4, None), (5, "...")]
     items += [(100 + size, prose(size, size)) for size in range(2, 14)] + [(6, "École İstanbul"), (7, "la " * 40)]
     rows = [(size, f"{prose(size + 50, 30)} {', '.join(long[size : 2 * size])}! more") for size in range(10, 30)]
-    rows += [(100 + size, f"{prose(size, size).replace('a', 'A')}-{prose(70, 20 * size - 30)}") for size in range(2, 14)]
+    rows += [(100 + n, f"{prose(n, n).replace('a', 'A')}-{prose(70, 20 * n - 30)}") for n in range(2, 14)]
     rows += [(200, "la " * 12), (201, "la " * 500), (202, " ".join(long[:7])), (203, " ".join(long[7:19]))]
     rows += [(204 + extra, " ".join(long[:13]) + " z" * (247 + extra)) for extra in (0, 1)] + odd_documents()
     _assert_as_brute_force(documents(rows), rows, items)
@@ -47,13 +50,15 @@ def test_planted_passages_and_odd_rows(documents):
 
 def test_texts_of_two_words_without_broadcasts(documents, spark_without_broadcasts):
     draw = random.Random(3)
-    rows, items = ([(n, " ".join(draw.choices("ab", k=draw.randint(5, 60)))) for n in range(size)] for size in (150, 30))
+    texts = list(enumerate(" ".join(draw.choices("ab", k=draw.randint(5, 60))) for _ in range(180)))
+    rows, items = texts[:150], texts[150:]
     _assert_as_brute_force(documents(rows, spark_without_broadcasts), rows, items)
 
 
 def test_only_contaminated_documents_go_and_all_columns_stay(spark, documents):
     item = prose(1, 20)
-    table = with_clashing_columns(documents([(1, item), (1, "clean"), (None, item), (None, None), (2, item + " z" * 999)]))
+    rows = [(1, item), (1, "clean"), (None, item), (None, None), (2, item + " z" * 999)]
+    table = with_clashing_columns(documents(rows))
     kept = decontaminate(table, _benchmark(spark, [(1, item)]))
     assert kept.columns == table.columns
     assert bag(kept) == Counter((*row, *CLASHING_NAMES) for row in [(1, "clean"), (None, None), (2, item + " z" * 999)])

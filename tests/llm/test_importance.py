@@ -32,7 +32,8 @@ def test_junk_and_words_that_the_target_never_uses_go_and_odd_rows_stay(spark, d
         return " ".join(kinds.get(doc_id % 10, words))
 
     rows, odd = [(doc_id, text(doc_id)) for doc_id in range(600)], odd_documents()
-    labels = [(doc_id, doc_id % 10 > 2) for doc_id in range(300)] + [(None, True), (5, None), (0, True), (7, True), (-1, True)]
+    labels = [(doc_id, doc_id % 10 > 2) for doc_id in range(300)]
+    labels += [(None, True), (5, None), (0, True), (7, True), (-1, True)]
     table = with_clashing_columns(documents(rows + odd))
     kept = select_documents(table, _labels(spark, labels))
     assert kept.columns == table.columns

@@ -39,7 +39,8 @@ def test_scores_are_those_of_the_plain_model(spark, documents, tmp_path, monkeyp
     model = load_language_model(spark, str(tmp_path))
     assert min(model.shards) > 3
     rows = training + [(500 + doc_id, f"{text} unseen W1") for doc_id, text in _sentences(2, 50)]
-    _assert_scores(score_documents(documents(rows), model).collect(), rows, KneserNey([text for _, text in training], order))
+    expected = KneserNey([text for _, text in training], order)
+    _assert_scores(score_documents(documents(rows), model).collect(), rows, expected)
 
 
 def test_a_model_in_a_remote_store_is_fetched_to_the_executors(documents, tmp_path, monkeypatch):

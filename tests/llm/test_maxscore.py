@@ -22,12 +22,14 @@ def _best(queries, candidates, k):
     found = Counter()
     for query_id, query in queries:
         others = [(vec_id, vector) for vec_id, vector in candidates if vec_id != query_id]
-        scores = [(-sum(weight * vector.get(term, 0) for term, weight in query.items()), vec_id) for vec_id, vector in others]
+        scores = [(-sum(query[term] * vector.get(term, 0) for term in query), vec_id) for vec_id, vector in others]
         found.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
     return found
 
 
-@pytest.mark.parametrize(("terms", "per_vector", "weights"), [(16, 16, range(-500, 500)), (900, 4, range(-2, 4)), (3, 3, [0, 1])])
+@pytest.mark.parametrize(
+    ("terms", "per_vector", "weights"), [(16, 16, range(-500, 500)), (900, 4, range(-2, 4)), (3, 3, [0, 1])]
+)
 def test_the_best_are_those_of_all_scores(spark, terms, per_vector, weights):
     draw = random.Random(terms)
     rows = [(n, {term: draw.choice(weights) for term in draw.sample(range(terms), per_vector)}) for n in range(3000)]

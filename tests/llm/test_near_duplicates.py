@@ -49,7 +49,9 @@ def test_dissimilar_pairs_are_pruned_and_more_so_at_a_higher_miss_probability():
 
 
 @pytest.mark.parametrize(("words", "block_shingles", "broadcasts"), [(2, 2**18, True), (5, 5000, False)])
-def test_components_are_those_of_all_pairs(documents, spark, spark_without_broadcasts, words, block_shingles, broadcasts):
+def test_components_are_those_of_all_pairs(
+    documents, spark, spark_without_broadcasts, words, block_shingles, broadcasts
+):
     rows = _corpus()
     table = documents(rows, spark if broadcasts else spark_without_broadcasts)
     groups = near_duplicate_groups(table, Similarity(shingle_words=words), block_shingles)
@@ -60,7 +62,12 @@ def test_components_are_those_of_all_pairs(documents, spark, spark_without_broad
 
 def test_large_groups_and_shared_templates_cause_no_quadratic_work(documents, monkeypatch):
     seats, compare = [], operator._linked_components
-    monkeypatch.setattr(operator, "_linked_components", lambda tiles, *rest: seats.append(tiles.count()) or compare(tiles, *rest))
+
+    def counting(tiles, *others):
+        seats.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(operator, "_linked_components", counting)
     rows = [(n, edited(prose(1, 200), n, 1)) for n in range(1000)]
     rows += [(n, f"{prose(2, 100)} {prose(n, 30)}") for n in range(1000, 2000)]
     assert near_duplicate_groups(documents(rows), block_shingles=2**14).where("kept").count() == 1001

@@ -29,7 +29,7 @@ def test_items_that_leave_wide_gaps_are_cut_to_fill_them():
     bins = fill_gaps(first_fit_decreasing([51] * 200, 100), 100, max_padding=0.01)
     assert len(bins) == 103
     assert max(sum(piece.length for piece in pieces) for pieces in bins) == 100
-    covered = Counter((item, at) for pieces in bins for item, start, length in pieces for at in range(start, start + length))
+    covered = Counter((item, start + at) for pieces in bins for item, start, length in pieces for at in range(length))
     assert covered == Counter((item, at) for item in range(200) for at in range(51))
 
 

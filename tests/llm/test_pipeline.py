@@ -25,13 +25,15 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_unchanged(spark, co
     # Made-up junk, then copies, a shared passage and a leaked test item.
     rows = [*clean.items(), *[(100 + n, prose(100 + n, 80).replace(" ", "!! ")) for n in range(10)]]
     rows += [(200, clean[1]), (201, edited(clean[2], 1, 1)), (3, clean[3])]
-    rows += [(300, f"{prose(300, 150)}<{passage}>"), (301, f"[{passage}]{prose(301, 150)}"), (400, f"{prose(400, 99)} {item}")]
+    rows += [(300, f"{prose(300, 150)}<{passage}>"), (301, f"[{passage}]{prose(301, 150)}")]
+    rows += [(400, f"{prose(400, 99)} {item}")]
     labels = [(doc_id, 1, 0) for doc_id in range(30)] + [(100, 0, 0), (31, None, None)]
 
     pieces = {}
     for row in corpus_pipeline.run(spark, corpus_dir(rows, labels, [(1, item)])).collect():
         for doc_id, start, at, length in zip(row.doc_ids, row.starts, row.offsets, row.lengths):
-            pieces.setdefault(doc_id, []).append((start, np.frombuffer(row.input_ids, "<u4")[at : at + length].tolist()))
+            ids = np.frombuffer(row.input_ids, "<u4")[at : at + length].tolist()
+            pieces.setdefault(doc_id, []).append((start, ids))
     expected = clean | {300: f"{prose(300, 150)}<>", 301: f"[]{prose(301, 150)}"}
     found = {doc_id: [token for _, ids in sorted(parts) for token in ids] for doc_id, parts in pieces.items()}
     assert found == dict(zip(expected, whole_text_ids(list(expected.values()))))

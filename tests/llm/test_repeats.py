@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from string import ascii_lowercase, digits
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,8 @@ from tillwatch.llm.queries import repeated_passages
 from tillwatch.llm.repeats import cut_repeats, remove_repeats, repeated_spans
 from tillwatch.llm.suffix_array import suffix_array
 
-_REPETITIVE = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"a" * 19, b"abaab" * 5]), max_size=40).map(b"".join)
+_PIECES = st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"a" * 19, b"abaab" * 5])
+_REPETITIVE = st.lists(_PIECES, max_size=40).map(b"".join)
 
 
 def _assert_as_brute_force(table, rows, length, crowded_segments):
@@ -45,7 +47,7 @@ def test_planted_repeats_and_odd_rows(documents):
     _assert_as_brute_force(documents(rows), rows, 200, crowded_segments=4)
 
 
-@pytest.mark.parametrize(("length", "letters"), [(2, "abcdefghijklmnopqrstuvwxyz0123456789" * 2), (17, "aab"), (40, "a" * 12 + "b")])
+@pytest.mark.parametrize(("length", "letters"), [(2, ascii_lowercase + digits), (17, "aab"), (40, "a" * 12 + "b")])
 def test_texts_of_few_letters_without_broadcasts(documents, spark_without_broadcasts, length, letters):
     draw = random.Random(length)
     rows = [(n, "".join(draw.choices(letters, k=draw.randrange(10 * length)))) for n in range(80)]
@@ -54,7 +56,8 @@ def test_texts_of_few_letters_without_broadcasts(documents, spark_without_broadc
 
 def test_texts_lose_their_repeats_at_whole_characters_and_keep_their_columns(documents):
     passage = prose(1, 60)
-    rows = [(1, f"first {passage}é one"), (2, f"second:{passage}è two"), (3, passage), (4, None), (5, ""), (None, "clean")]
+    rows = [(1, f"first {passage}é one"), (2, f"second:{passage}è two"), (3, passage)]
+    rows += [(4, None), (5, ""), (None, "clean")]
     table = with_clashing_columns(documents(rows).withColumn("n_chars", F.lit(-1)))
     cut = remove_repeats(table)
     assert cut.dtypes == table.dtypes

@@ -8,7 +8,16 @@ from itertools import accumulate, chain
 import pyarrow as pa
 import pytest
 
-from tests.llm.texts import bag, checksum, odd_documents, prose, table_rows, tokenizer_path, whole_text_ids, with_clashing_columns
+from tests.llm.texts import (
+    bag,
+    checksum,
+    odd_documents,
+    prose,
+    table_rows,
+    tokenizer_path,
+    whole_text_ids,
+    with_clashing_columns,
+)
 from tillwatch.llm import tokenizing
 from tillwatch.llm.queries import END_ID, token_file_index, word_encoder
 from tillwatch.llm.token_files import TokenFile, index_token_files, write_token_files
@@ -38,7 +47,7 @@ def test_a_full_word_cache_starts_anew(spark, monkeypatch):
 
 
 def test_odd_documents_come_back_whole_and_in_order(spark, documents, encoder, tmp_path):
-    rows = odd_documents() + [(doc_id, prose(doc_id, 7 * doc_id)) for doc_id in range(40)] + [(41, prose(41, 1000) * 250)]
+    rows = odd_documents() + [(n, prose(n, 7 * n)) for n in range(40)] + [(41, prose(41, 1000) * 250)]
     folder = str(tmp_path / "with space")
     manifest = write_token_files(with_clashing_columns(documents(rows)), folder, encoder, sequence_length=64)
     files = manifest.orderBy("first_token").collect()

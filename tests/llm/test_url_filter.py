@@ -59,7 +59,7 @@ def test_scores_solve_the_pagerank_equations(spark):
     seeds[[1, 2, 3], 0], seeds[[0, 4], 1] = 1, 0.5
     scores = propagate(
         small_table(spark, [tuple(map(str, edge)) for edge in edges], "source string, target string"),
-        small_table(spark, [(str(n), *seed) for n, seed in enumerate(seeds)], "host string, trust double, distrust double"),
+        small_table(spark, zip(map(str, range(30)), *seeds.T), "host string, trust double, distrust double"),
         damping=0.4,
     )
     found = np.zeros((30, 2))
@@ -73,7 +73,8 @@ def test_scores_solve_the_pagerank_equations(spark):
 def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_they_are_trusted(spark):
     links = {"good": ["press"], "press": ["bad"], "farm": ["worse"], "feeder": ["farm"], "bad": ["victim"]}
     hosts = [*links, "worse", "victim", "island"]
-    rows = [(1, f"http://{host}.test/", "".join(f'<a href="//{to}.test">' for to in links.get(host, []))) for host in hosts]
+    html = {host: "".join(f'<a href="//{to}.test">' for to in targets) for host, targets in links.items()}
+    rows = [(1, f"http://{host}.test/", html.get(host)) for host in hosts]
     rules = [("allow", "good.test", "/"), ("block", "bad.test", "/"), ("block", "worse.test", None)]
     blocked = judge_urls(_pages(spark, rows), _rules(spark, rules)).where("verdict = 'block'")
     assert {row.host for row in blocked.collect()} == {"bad.test", "worse.test", "farm.test", "feeder.test"}

@@ -47,9 +47,7 @@ def winnow(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     return positions, hashes[positions].view(np.int64)
 
 
-def _with_context(
-    words: Words, positions: np.ndarray, fingerprints: np.ndarray, window: int
-) -> pa.Array:
+def _with_context(words: Words, positions: np.ndarray, fingerprints: np.ndarray, window: int) -> pa.Array:
     """Per text, its fingerprints with all the words that can be in one window with them, the nearest first."""
     in_order = np.argsort(positions)
     positions, fingerprints = positions[in_order], fingerprints[in_order]
@@ -90,7 +88,8 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
                 )
 
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string").cast("binary"))
-    found = items.mapInArrow(fingerprint, f"item_id string, needed long, span long, found array<struct<{_FINGERPRINT}>>")
+    schema = f"item_id string, needed long, span long, found array<struct<{_FINGERPRINT}>>"
+    found = items.mapInArrow(fingerprint, schema)
     return stored(found.select("item_id", "needed", "span", F.inline("found")).drop("position").distinct())
 
 
@@ -120,7 +119,8 @@ def _document_fingerprints(documents: DataFrame, items: DataFrame, window: int)
             positions, fingerprints = map(np.concatenate, zip(*[winnow(words, span) for span in spans or [window]]))
             wanted = _may_hold(cells.value, fingerprints)
             found = _with_context(words, positions[wanted], fingerprints[wanted], window)
-            yield piece.drop_columns("text").append_column("n_words", pa.array(words.counts)).append_column("found", found)
+            counted = piece.drop_columns("text").append_column("n_words", pa.array(words.counts))
+            yield counted.append_column("found", found)
 
     schema = f"doc_id long, key_id long, key_hash long, n_words long, found array<struct<{_FINGERPRINT}>>"
     found = keyed_texts(documents).mapInArrow(fingerprint, schema)

@@ -148,7 +148,8 @@ def _by_key(tally: Tally) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _summed(reports: DataFrame, size: int) -> list[int]:
-    return [total or 0 for total in stored(reports).agg(*[F.sum(F.get("statistics", at)) for at in range(size)]).first()]
+    totals = stored(reports).agg(*[F.sum(F.get("statistics", at)) for at in range(size)]).first()
+    return [total or 0 for total in totals]
 
 
 def _count_words(texts: DataFrame, model: LanguageModel, exchange: Exchange) -> list[int]:
@@ -179,7 +180,8 @@ def _write_order(model: LanguageModel, n: int, shard: int, tally: Tally) -> tupl
     """
     keys, order, first = _by_key(tally)
     tag, times = tally.tag.take(order), tally.times.take(order)
-    factors = [tag == 0] if n == len(model.shards) - 1 else [tag == 0, tag.astype(np.int64), tag == 1, tag == 2, tag > 2]
+    as_context = [] if n == len(model.statistics) else [tag.astype(np.int64), tag == 1, tag == 2, tag > 2]
+    factors = [tag == 0, *as_context]
     values = [np.add.reduceat(times.astype(np.int64) * factor, first) for factor in factors]
     write_shard(f"{model.uri}/{model.file(n, shard)}", keys, values)
     counted = np.flatnonzero(values[0])
@@ -219,7 +221,8 @@ def train_language_model(
         # A task sends a word only once for many occurrences, so rows are far fewer than one per eight bytes.
         by_word = Exchange(math.ceil(size / 8 / shard_tokens), np.dtype(np.uint64), fan_out)
         tokens, vocabulary, wide_numbers = _count_words(texts, model, by_word)
-        by_gram = Exchange(math.ceil(tokens / shard_tokens), np.dtype(np.uint64 if wide_numbers else np.uint32), fan_out)
+        number_type = np.dtype(np.uint64 if wide_numbers else np.uint32)
+        by_gram = Exchange(math.ceil(tokens / shard_tokens), number_type, fan_out)
         model = model._replace(shards=[by_word.shards, *[by_gram.shards] * order], tokens=tokens, vocabulary=vocabulary)
 
         _distribute(spark, model, [0])
@@ -270,10 +273,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         vocabulary, *tables = [_table(model, table) for table in range(len(model.shards))]
         for doc_ids, tokens in _tokens(batches):
             numbers, counts = _numbered(tokens, vocabulary, len(tables))
+            stretches = _stretches(numbers, len(tables))
             per_token = {
                 "n_known": (counts > 0).astype(np.int64),
                 "base_score": np.log10((counts + 1) / (model.tokens + model.vocabulary + 1)),
-                "score": np.concatenate([_log_probabilities(model, tables, part) for part in _stretches(numbers, len(tables))]),
+                "score": np.concatenate([_log_probabilities(model, tables, part) for part in stretches]),
             }
             sums = {name: reduce_lists(np.add, values, tokens.bounds) for name, values in per_token.items()}
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens.counts, **sums})

@@ -101,7 +101,8 @@ def _search_shard(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         terms, weights = np.array(query["terms"], np.int64), np.array(query["weights"], np.int64)
         best_ids = best_scores = np.empty(0, np.int64)
         for segment in segments:
-            ids, scores = segment.reaching(terms, weights, int(best_scores[-1]) if len(best_ids) == k else -_SCORE_LIMIT)
+            threshold = int(best_scores[-1]) if len(best_ids) == k else -_SCORE_LIMIT
+            ids, scores = segment.reaching(terms, weights, threshold)
             others = ids != query["vec_id"]
             ids, scores = np.append(best_ids, ids[others]), np.append(best_scores, scores[others])
             best = np.lexsort((ids, -scores))[:k]

@@ -142,13 +142,15 @@ def _cut_out(
     data, first = flat.tobytes(), bounds[text] + start
     strings = pa.array([data[at:stop] for at, stop in zip(first.tolist(), (first + size).tolist())], pa.binary())
     keys = {name: piece[name].take(text) for name in KEY}
-    return pa.record_batch({**keys, "start": start, "anchor": anchor, "copies": piece["copies"].take(text), "text": strings})
+    copies = piece["copies"].take(text)
+    return pa.record_batch({**keys, "start": start, "anchor": anchor, "copies": copies, "text": strings})
 
 
 def _cut_at_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in slices(batches):
         places = pa.RecordBatch.from_struct_array(piece["places"].flatten())
-        yield _cut_out(piece, piece["places"].value_parent_indices().to_numpy(), *numbers(places, "start", "size", "anchor"))
+        text = piece["places"].value_parent_indices().to_numpy()
+        yield _cut_out(piece, text, *numbers(places, "start", "size", "anchor"))
 
 
 def _cut_again(texts: DataFrame, length: int, k: int) -> DataFrame:
@@ -257,4 +259,5 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
         shortened = shortened.withField("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
     cut = cut_repeats(documents, repeated_spans(documents, length), whole_characters=True)
     whole = (F.get("starts", 0) == 0) & (F.get("stops", 0) == F.octet_length("row.text"))
-    return cut.where(untouched | ~whole).select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    row = F.when(untouched, F.col("row")).otherwise(shortened).alias("row")
+    return cut.where(untouched | ~whole).select(row).select("row.*")

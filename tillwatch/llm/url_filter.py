@@ -87,7 +87,8 @@ def propagate(
         return dict(wave.groupBy("kind").agg(F.sum("mass")).collect())
 
     node = ["kind", "host"]
-    arcs = stored(links).select(F.inline(F.array(arc("trust", "source", "target"), arc("distrust", "target", "source"))))
+    both_ways = F.array(arc("trust", "source", "target"), arc("distrust", "target", "source"))
+    arcs = stored(links).select(F.inline(both_ways))
     degrees = stored(arcs.groupBy(*node).agg(F.count("*").alias("degree")))
     waves = [stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where(F.col("mass") > 0))]
     moving = seeded = totals(waves[0])
@@ -96,7 +97,8 @@ def propagate(
         arrived = lookup_join(arcs, shares, node).groupBy("kind", F.col("next").alias("host"))
         waves.append(stored(arrived.agg(F.sum("mass").alias("mass"))))
         moving = totals(waves[-1])
-    return reduce(DataFrame.unionByName, waves).groupBy("host").pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0)
+    by_host = reduce(lambda earlier, later: earlier.unionByName(later), waves).groupBy("host")
+    return by_host.pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0)
 
 
 def judge_urls(
