@@ -184,8 +184,22 @@ def _alerts(rng: random.Random, payments: list[dict]) -> list[dict]:
     return alerts
 
 
+def _reports(rng: random.Random, payments: list[dict]) -> list[dict]:
+    lags = [timedelta(0), timedelta(minutes=5), timedelta(minutes=60), timedelta(hours=-2), timedelta(days=9), TICK]
+    reports = [
+        {
+            "report_id": number,
+            "reported_at": payment["tx_timestamp"] + rng.choice(lags),
+            "card_id": rng.choice([None, payment["card_id"]]),
+            "transaction_id": rng.choice([None, "unknown", *[payment["transaction_id"]] * 6]),
+        }
+        for number, payment in enumerate(rng.choices(payments, k=250))
+    ]
+    return reports + rng.choices(reports, k=20)
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all input tables."""
     rng = random.Random(seed)
     history = [_payment(rng, number, HISTORY_STARTS) for number in range(600)]
     history.append(transaction(600, "2025-04-09 03:00:00", "99999999.99", category="late", country="ZZ"))
@@ -198,4 +212,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "stored_alerts": _alerts(rng, history[::2] + fresh[::8]),
         "risk_scores": _scores(rng, history + fresh),
         "alert_requests": [{"request_id": n, "card_id": card, "alert_date": day} for n, (card, day) in asked],
+        "fraud_reports": _reports(rng, history),
     }

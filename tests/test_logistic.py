@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 
@@ -17,7 +18,7 @@ from tillwatch.models.scoring import logistic_score
 from tillwatch.operators.versions import latest_versions, valid_messages
 from tillwatch.plans.models import queries
 from tillwatch.plans.streams.queries import stream_model_scoring
-from tillwatch.sources.inputs import card_transactions, transaction_feed
+from tillwatch.sources.inputs import card_transactions, fraud_reports, transaction_feed
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +112,15 @@ def test_training_is_refused_without_enough_rows_of_each_class(frame):
 def test_a_column_of_ids_is_refused_as_a_category(spark):
     with pytest.raises(ValueError, match="values to encode"):
         fit_vocabularies(spark.range(MAX_VOCABULARY + 1), ["id"])
+
+
+def test_each_week_is_scored_by_the_optimum_on_the_frauds_reported_before_it(spark, odd_dir, history):
+    payments, reports = local(history), local(fraud_reports(spark, odd_dir))
+    scored = local(queries.walk_forward_backtest(spark, odd_dir)).merge(payments, on="transaction_id")
+    assert len(scored) == (payments.tx_timestamp >= "2025-03-17").sum() and (scored.label == scored.is_fraud).all()
+    for cutoff, week in scored.groupby(pd.to_datetime(scored.cutoff_date)):
+        known = payments.transaction_id.isin(reports[reports.reported_at < cutoff].transaction_id)
+        train = payments.assign(is_fraud=known)[payments.tx_timestamp < cutoff]
+        assert (week.tx_timestamp - cutoff).dt.days.between(0, 6).all()
+        assert {*zip(week.training_rows, week.known_frauds)} == {(len(train), train.is_fraud.sum())}
+        assert np.abs(week.score - ExactLogistic(train).scores(week)).mean() < 0.001

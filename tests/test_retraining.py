@@ -36,3 +36,13 @@ def test_a_challenger_takes_over_only_if_it_wins_on_an_unseen_day(
     assert values(decisions, "champion_version") == [1, 1, 1, 1, champion]
     assert values(decisions, "most_drifted_feature")[1] == "country"
     assert [Path(champion_path(spark, str(tmp_path)))] == list(tmp_path.glob(f"models/v{champion}-*"))
+
+
+def test_late_payments_and_corrections_are_monitored_on_the_day_they_are_received(frame, tmp_path):
+    before_midnight, noon = transaction(1, "2025-04-02 23:59"), transaction(2, "2025-04-02 12:00")
+    messages = [message(1, noon), message(2, before_midnight, timedelta(minutes=2))]
+    messages.append(message(3, noon, timedelta(days=3), is_fraud=True))
+    history = frame(_day(1, ["QM", "XA"], "XA"))
+    decisions = retrain_on_drift(history, frame(messages, "transaction_feed"), str(tmp_path))
+    assert [day.day for day in values(decisions, "day")] == [2, 3, 5]
+    assert (values(decisions, "tx_count"), values(decisions, "fraud_count")) == ([1, 1, 1], [0, 0, 1])

@@ -8,14 +8,16 @@ from functools import partial
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from tests.building import transaction
 from tests.comparing import assert_same_rows, local, mean_precision_at_frauds, pairwise_auc, records, values
 from tests.exact_models import shapley_by_orderings
-from tillwatch.models import classifiers, validation
+from tillwatch.models import classifiers, forest_shapley, validation
 from tillwatch.models.features import model_input
 from tillwatch.models.forest_shapley import PLAYERS, explain_forest
+from tillwatch.models.sampling import balanced_weights
 from tillwatch.models.scoring import score_transactions
 from tillwatch.plans.models import queries
 from tillwatch.sources.inputs import card_transactions
@@ -63,11 +65,31 @@ def test_later_rows_do_not_influence_a_backtest(spark, odd_dir, frame):
     assert extended.count() == plain.count() + 1
 
 
-def test_scoring_once_per_cell_equals_scoring_every_row(forest, rows):
+def test_scores_are_the_forest_s_probabilities(forest, rows):
     one_by_one = forest.transform(rows).select("transaction_id", vector_to_array("probability")[1])
     assert_same_rows(_scores(forest, rows), one_by_one.collect())
 
 
+@pytest.mark.parametrize("learner", [partial(classifiers.random_forest, trees=30), classifiers.gradient_boosting])
+def test_trees_tell_107_from_108_beside_an_outlier(frame, learner):
+    amounts = [85 + n % 25 for n in range(4000)] + [0, 12_500]
+    payments = [transaction(n, amount=str(size), is_fraud=size >= 108) for n, size in enumerate(amounts)]
+    rows = model_input(frame(payments))
+    scored = local(score_transactions(learner(rows), rows))
+    assert pairwise_auc(scored.label, scored.score) == 1 and (scored.prediction == scored.label).all()
+
+
+def test_a_forest_on_heavily_repeated_rows_scores_like_a_plain_one(frame):
+    payments = [transaction(n, country="XA", is_fraud=n % 4 == 0) for n in range(1000)]
+    payments += [transaction(n, is_fraud=n % 20 == 0) for n in range(1000, 4000)]
+    rows = model_input(frame(payments))
+    model = classifiers.random_forest(rows)
+    examples = model.stages[0].transform(balanced_weights(rows))
+    plain = RandomForestClassifier(numTrees=200, maxDepth=30, weightCol="weight", seed=42).fit(examples)
+    expected = dict(_scores(PipelineModel([model.stages[0], plain]), rows))
+    assert dict(_scores(model, rows)) == pytest.approx(expected, abs=0.02)
+
+
 def test_a_forest_does_not_depend_on_the_layout_and_survives_saving(forest, rows, tmp_path):
     small_forest(rows.repartition(7)).save(str(tmp_path / "model"))
     assert_same_rows(_scores(PipelineModel.load(str(tmp_path / "model")), rows), _scores(forest, rows))
@@ -98,9 +120,29 @@ def test_contributions_are_shapley_values_that_add_up_to_the_score(spark, forest
     names = [name.replace("log_", "").replace("is_night", "hour") for name in encoder.feature_names()]
     player_of = [next(player for player in PLAYERS if name.startswith(player)) for name in names]
 
-    explained = explain_forest(forest, rows)
+    explained = explain_forest(forest, rows, block_cells=100, chunk_leaves=30)
     assert_same_rows(explained.select("transaction_id", "score").collect(), _scores(forest, rows))
     vectors = dict(rows.select("transaction_id", encoder.feature_array()).collect())
     for row in records(explained)[::25]:
         exact = shapley_by_orderings(list(trees.values()), vectors[row["transaction_id"]], player_of)
         assert {player: row[f"shap_{player}"] for player in PLAYERS} == pytest.approx(exact, abs=1e-12)
+
+
+def test_a_dominant_country_among_200_is_explained_in_even_blocks(spark, frame, monkeypatch):
+    payments = [
+        transaction(n, f"2025-03-0{n % 7 + 1} {n % 23:02d}:00", str(n % 97), country="QM" if n % 3 else f"{n % 200:x}")
+        | {"is_fraud": n % 97 > 80 or n % 11 == 0}
+        for n in range(3000)
+    ]
+    rows = model_input(frame(payments))
+    model = classifiers.random_forest(rows, trees=10, depth=12)
+    oversized, contributions = spark.sparkContext.accumulator(0), forest_shapley._contributions
+
+    def measured(cells, leaves):
+        oversized.add(len(cells) > 300 or len(leaves) > 200)
+        return contributions(cells, leaves)
+
+    monkeypatch.setattr(forest_shapley, "_contributions", measured)
+    explained = explain_forest(model, rows, block_cells=300, chunk_leaves=100)
+    assert_same_rows(explained.select("transaction_id", "score").collect(), _scores(model, rows))
+    assert len(model.stages[0].feature_names()) > 200 and oversized.value == 0

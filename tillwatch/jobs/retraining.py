@@ -1,8 +1,8 @@
 """Champion and challenger: retrain when the inputs drift, and promote only a model that proves better.
 
-Each day's fresh payments are compared with the rows that the champion was trained on. If they have drifted,
-a challenger is trained that night on recent transactions, as they were known then. It is tried on the next
-day that has enough frauds, which neither model has seen, and takes over if it ranks them better.
+The payments received each day, late and corrected ones included, are compared with the rows that the champion
+was trained on. If they have drifted, a challenger is trained that night on recent transactions, as they were
+known then. It is tried on the next day that has enough frauds, and takes over if it ranks them better.
 """
 
 from __future__ import annotations
@@ -71,11 +71,9 @@ class _TrackRecord:
     drift: dict[date, Row]
 
 
-def _fresh_payments(feed: DataFrame) -> DataFrame:
-    """The payments that were received on the ``day`` they were made, as known at the end of it."""
-    day = F.to_date("received_at")
-    same_day = valid_messages(feed).where(F.to_date("tx_timestamp") == day).withColumn("day", day)
-    return newest(same_day, ["day", "transaction_id"])
+def _received_payments(feed: DataFrame) -> DataFrame:
+    """Each payment on every ``day`` on which a valid message about it was received, in that day's newest version."""
+    return newest(valid_messages(feed).withColumn("day", F.to_date("received_at")), ["day", "transaction_id"])
 
 
 def _recent_transactions(history: DataFrame, feed: DataFrame, day: date, window: timedelta) -> DataFrame:
@@ -111,7 +109,7 @@ def retrain_on_drift(
     ``action`` is ``keep``, ``retrain``, ``wait`` (for a day with enough frauds), ``promote`` or ``reject``. The
     champion of a row is the model that served that day. :func:`champion_path` leads to the final one.
     """
-    payments = checkpoint(_fresh_payments(feed))
+    payments = checkpoint(_received_payments(feed))
     by_day = checkpoint(value_counts(payments, F.col("day"), DAILY_FEATURES))
     champion, challenger = _train(1, history, payments, by_day, root), None
     versions, paused_until = 1, date.min

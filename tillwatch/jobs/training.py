@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -14,10 +15,11 @@ from tillwatch.models.classifiers import FOREST_DEPTH, logistic_regression, rand
 from tillwatch.models.features import model_input
 from tillwatch.models.sampling import split_summary, stratified_split
 from tillwatch.models.scoring import score_transactions
-from tillwatch.models.validation import Comparison, Learner, compare_models, grid_search
-from tillwatch.operators.metrics import classification_report, confusion_matrix, roc_curve
+from tillwatch.models.validation import Comparison, Learner, compare_models, grid_search, walk_forward
+from tillwatch.operators.metrics import classification_report, confusion_matrix, ranking_summary, roc_curve
 from tillwatch.operators.versions import latest_versions
 from tillwatch.reporting import report
+from tillwatch.runtime import written
 from tillwatch.schemas import TableSpec, fields
 from tillwatch.sources.tables import Table
 
@@ -34,7 +36,7 @@ def train_and_compare(transactions: DataFrame, output: str, forest_depth: int =
     The classification report, confusion matrix and ROC curve of each model, and the forest's most important
     features, are written as Parquet folders under ``output``.
     """
-    split = stratified_split(model_input(transactions))
+    split = written(stratified_split(model_input(transactions)))
     report("Training and test sets", split_summary(split))
     is_test = F.col("split_name") == "test"
     learners: Mapping[str, Learner] = {
@@ -58,6 +60,14 @@ def train_and_compare(transactions: DataFrame, output: str, forest_depth: int =
     return comparison
 
 
+def replay_retraining(transactions: DataFrame, reports: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Run :func:`~tillwatch.models.validation.walk_forward`, and report how well each model ranked its period."""
+    scored = walk_forward(transactions, reports, cutoffs)
+    quality = ranking_summary(scored.dropna(subset="score"), ["cutoff_date"]).orderBy("cutoff_date")
+    report("Quality after each cutoff", quality.select("cutoff_date", "roc_auc", "average_precision"))
+    return scored
+
+
 def train_and_save(transactions: DataFrame, model_path: str, learner: Learner = logistic_regression) -> None:
     """Fit a model on all transactions and save it, with its preprocessing, under a path that is still free."""
     learner(model_input(transactions)).save(model_path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -10,87 +9,88 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import INPUTS, FeatureEncoder, fit_scaling, fit_vocabularies, seen_inputs
-from tillwatch.models.sampling import SEED, class_weight
+from tillwatch.models.features import INPUTS, MAX_VOCABULARY, FeatureEncoder, feature_pipeline
+from tillwatch.models.sampling import SEED, class_counts, class_weight
 from tillwatch.operators.ordered import top_rows
 from tillwatch.runtime import checkpoint, small_table
 
 # The logistic regression stops after this many iterations, or when its loss changes by less than this share.
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 
 FOREST_TREES = 200
-# Unlimited trees grow with the data; this depth bounds a forest at about 400,000 nodes.
-FOREST_DEPTH = 10
+# The greatest depth that MLlib allows.
+FOREST_DEPTH = 30
 
-# There are more bins than any input has values, so MLlib merges none.
-_TREE_BINS = 48
-_TREE_EXAMPLES_PER_TASK = 10_000
+# MLlib splits a feature at no more than this many of its quantiles.
+TREE_BINS = 64
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as weighted examples, with the preprocessing that was fitted on them.
-
-    Rows with equal inputs and label are merged into one example with their summed weight. The inputs take
-    few distinct values, so the many passes of a learner run over far less than a large table.
-    """
+    """Training rows with their class ``weight``, and the preprocessing that was fitted on them."""
 
     encoder: FeatureEncoder
-    examples: DataFrame
+    rows: DataFrame
     row_count: int
 
     @classmethod
-    def of(cls, train: DataFrame, for_trees: bool = False) -> TrainingSet:
-        """Prepare rows from :func:`~tillwatch.models.features.model_input`, in two scans. Both classes must occur.
+    def of(cls, train: DataFrame | TrainingSet, max_values: int = MAX_VOCABULARY) -> TrainingSet:
+        """Store rows from :func:`~tillwatch.models.features.model_input` once. Both classes must occur.
 
-        MLlib's trees only ever split between bins of a feature. With ``for_trees`` the amounts are binned
-        before the merge, which bounds the number of examples whatever the size of the table.
+        MLlib seeds a bootstrap per partition. The rows are dealt and sorted by id, so that a model does not
+        depend on how they happened to be laid out.
         """
-        scaling = fit_scaling(train)
-        merged = checkpoint(train.groupBy(*seen_inputs(scaling, for_trees).values(), "label").count())
-        classes = merged.groupBy("label").agg(F.sum("count").alias("rows"), F.count("*").alias("examples")).collect()
-        counts = {0: 0, 1: 0} | {found.label: found.rows for found in classes}
+        if isinstance(train, TrainingSet):
+            return train
+        tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = train.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
+        rows = checkpoint(dealt.select(*INPUTS, "label"))
+        counts = class_counts(rows)
         if not all(counts.values()):
             raise ValueError(f"training needs both classes, but has {counts[1]} frauds and {counts[0]} other rows")
-        encoder = FeatureEncoder(fit_vocabularies(merged), scaling, for_trees)
-        if for_trees:
-            # The bootstrap is seeded per partition, so the layout is made to depend on the examples alone.
-            tasks = math.ceil(sum(found.examples for found in classes) / _TREE_EXAMPLES_PER_TASK)
-            merged = merged.repartition(tasks, *INPUTS).sortWithinPartitions(*INPUTS, "label")
-        weight = (F.col("count") * class_weight(counts)).alias("weight")
-        examples = checkpoint(encoder.transform(merged).select("features", "label", weight))
-        return cls(encoder, examples, sum(counts.values()))
+        weighted = rows.withColumn("weight", class_weight(counts))
+        return cls(feature_pipeline(rows, max_values), weighted, sum(counts.values()))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
-        """Fit an MLlib classifier and put the preprocessing in front of it."""
-        return PipelineModel([self.encoder, classifier.setWeightCol("weight").fit(self.examples)])
+        """Fit an MLlib classifier on one example per row, and put the preprocessing in front of it."""
+        examples = self.encoder.transform(self.rows).select("features", "label", "weight")
+        return PipelineModel([self.encoder, classifier.setWeightCol("weight").fit(examples)])
 
 
-def logistic_regression(train: DataFrame | TrainingSet, c: float = 1.0) -> PipelineModel:
+def logistic_regression(train: DataFrame | TrainingSet, c: float = 1.0, tolerance: float = TOLERANCE) -> PipelineModel:
     """Minimise ``c`` times the weighted log loss plus half the squared coefficients; the intercept is free."""
-    prepared = train if isinstance(train, TrainingSet) else TrainingSet.of(train)
+    prepared = TrainingSet.of(train)
     # MLlib averages the loss over the total weight, which for balanced weights is the number of rows.
     penalty = 1 / (c * prepared.row_count)
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance)
     return prepared.fit(regression)
 
 
 def random_forest(
-    train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
+    train: DataFrame | TrainingSet,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
+    bins: int = TREE_BINS,
+    seed: int = SEED,
 ) -> PipelineModel:
-    """Fit a random forest. Each tree draws its bootstrap from the merged examples."""
+    """Fit a random forest. Each tree draws its bootstrap from the rows."""
     # Remembering the node that each example has reached saves walking down all trees again for every level.
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=_TREE_BINS, seed=seed, cacheNodeIds=True)
-    return TrainingSet.of(train, for_trees=True).fit(forest)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, cacheNodeIds=True)
+    return TrainingSet.of(train).fit(forest)
 
 
 def gradient_boosting(
-    train: DataFrame, trees: int = 20, depth: int = 4, learning_rate: float = 0.3, seed: int = SEED
+    train: DataFrame | TrainingSet,
+    trees: int = 20,
+    depth: int = 4,
+    learning_rate: float = 0.3,
+    bins: int = TREE_BINS,
+    seed: int = SEED,
 ) -> PipelineModel:
     """Fit gradient-boosted trees."""
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=_TREE_BINS, seed=seed)
-    return TrainingSet.of(train, for_trees=True).fit(boosting)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=bins, seed=seed)
+    return TrainingSet.of(train).fit(boosting)
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:

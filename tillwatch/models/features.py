@@ -23,17 +23,12 @@ INPUTS = CATEGORICAL + NUMERIC
 # Every value becomes one element of every vector, so a column with more is an id and not a category.
 MAX_VOCABULARY = 20_000
 
-# MLlib's trees cut a feature into this many bins by default. Here the amounts are cut before it sees them.
-AMOUNT_BANDS = 32
-
 
 class Spread(NamedTuple):
     """A column in the training rows. ``scale`` is its population deviation, or 1 if it is constant."""
 
     mean: float | None
     scale: float
-    least: float | None
-    greatest: float | None
 
 
 Vocabularies = Mapping[str, Sequence[str]]
@@ -59,12 +54,14 @@ def model_input(transactions: DataFrame, *carried: str) -> DataFrame:
     return engineer_features(transactions).select("transaction_id", *INPUTS, "label", *carried)
 
 
-def fit_vocabularies(train: DataFrame, columns: Sequence[str] = CATEGORICAL) -> Vocabularies:
-    """The distinct training values of each column in code point order. Too many of them fail the job."""
+def fit_vocabularies(
+    train: DataFrame, columns: Sequence[str] = CATEGORICAL, max_values: int = MAX_VOCABULARY
+) -> Vocabularies:
+    """The distinct training values of each column in code point order. More than ``max_values`` fail the job."""
     pairs = train.unpivot([], list(columns), "column", "value").dropna().distinct()
-    found = pairs.orderBy("value").limit(MAX_VOCABULARY + 1).collect()
-    if len(found) > MAX_VOCABULARY:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_VOCABULARY} values to encode")
+    found = pairs.orderBy("value").limit(max_values + 1).collect()
+    if len(found) > max_values:
+        raise ValueError(f"{', '.join(columns)} have more than {max_values} values to encode")
     return {column: [pair.value for pair in found if pair.column == column] for column in columns}
 
 
@@ -72,9 +69,8 @@ def fit_scaling(train: DataFrame, columns: Sequence[str] = NUMERIC) -> Scaling:
     """The spread of each column in the training rows."""
 
     def spread(column: str) -> Column:
-        least, greatest = F.min(column), F.max(column)
-        varying = F.array(F.avg(column), F.stddev_pop(column), least, greatest)
-        return F.when(least < greatest, varying).otherwise(F.array(least, F.lit(1.0), least, greatest))
+        varying = F.array(F.avg(column), F.stddev_pop(column))
+        return F.when(F.min(column) < F.max(column), varying).otherwise(F.array(F.min(column), F.lit(1.0)))
 
     return {column: Spread(*found) for column, found in zip(columns, train.agg(*map(spread, columns)).first())}
 
@@ -116,22 +112,6 @@ def standardize(train: DataFrame, rows: DataFrame, columns: Sequence[str] = NUME
     return rows.withColumns({f"z_{name}": z_score(F.col(name), spread) for name, spread in scaling})
 
 
-def seen_inputs(scaling: Scaling, banded: bool) -> dict[str, Column]:
-    """Each input as a model sees it, under its own name.
-
-    A ``banded`` model sees the nearest of :data:`AMOUNT_BANDS` amounts, which lie in equal logarithmic steps
-    from the least to the greatest training amount.
-    """
-    inputs = {name: F.col(name) for name in INPUTS}
-    if banded:
-        least, greatest = scaling["log_amount"].least or 0.0, scaling["log_amount"].greatest or 0.0
-        width = (greatest - least) / (AMOUNT_BANDS - 1) or 1.0
-        inside = F.least(F.greatest("log_amount", F.lit(least)), F.lit(greatest))
-        nearest = least + F.rint((inside - least) / width) * width
-        inputs |= {"amount": F.expm1(nearest).alias("amount"), "log_amount": nearest.alias("log_amount")}
-    return inputs
-
-
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """The fitted preprocessing as a pipeline stage. It adds ``features``: indicators, then z-scores.
 
@@ -139,10 +119,10 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     zero a constant column, and cannot encode empty text.
     """
 
-    def __init__(self, vocabularies: Vocabularies | None = None, scaling: Scaling | None = None, banded: bool = False):
+    def __init__(self, vocabularies: Vocabularies | None = None, scaling: Scaling | None = None):
         super().__init__()
         self.fitted = Param(self, "fitted", "what was learned from the training rows")
-        self._set(fitted={"vocabularies": vocabularies, "scaling": scaling, "banded": banded})
+        self._set(fitted={"vocabularies": vocabularies, "scaling": scaling})
 
     def vocabularies(self) -> Vocabularies:
         """The known values of each categorical input."""
@@ -152,9 +132,9 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         """The spread of each numeric input."""
         return {name: Spread(*spread) for name, spread in self.getOrDefault(self.fitted)["scaling"].items()}
 
-    def inputs(self) -> dict[str, Column]:
-        """See :func:`seen_inputs`. Rows that are equal in these get the same vector."""
-        return seen_inputs(self.scaling(), self.getOrDefault(self.fitted)["banded"])
+    def places(self) -> dict[str, Column]:
+        """The place of each categorical input in its vocabulary, from 1; it is 0 for an unseen value."""
+        return {name: _place(name, values) for name, values in self.vocabularies().items()}
 
     def feature_names(self) -> list[str]:
         """The names of the vector's elements, such as ``country_FR`` and ``log_amount``."""
@@ -168,8 +148,7 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def z_scores(self) -> dict[str, Column]:
         """Each numeric input as it enters the vector."""
-        inputs = self.inputs()
-        return {name: z_score(inputs[name], spread) for name, spread in self.scaling().items()}
+        return {name: z_score(F.col(name), spread) for name, spread in self.scaling().items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scaled = {f"_{name}_scaled": value for name, value in self.z_scores().items()}
@@ -182,6 +161,6 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return assembled.select(*dataset.columns, "features").withMetadata("features", {})
 
 
-def feature_pipeline(train: DataFrame) -> FeatureEncoder:
+def feature_pipeline(train: DataFrame, max_values: int = MAX_VOCABULARY) -> FeatureEncoder:
     """Learn the whole preprocessing from the training rows alone."""
-    return FeatureEncoder(fit_vocabularies(train), fit_scaling(train))
+    return FeatureEncoder(fit_vocabularies(train, max_values=max_values), fit_scaling(train))

@@ -5,58 +5,57 @@ such as the amount and its logarithm, act together. The worth of a set of player
 when each split on another player sends a payment both ways, in the proportions of the weighted training
 rows (the path-dependent game of Lundberg and others, 2020).
 
-Spark reduces the payments to their distinct inputs, explains those of each country and category together, and
-joins the result back. Such a group is bounded by the model, not by the table.
+Payments that no split of the forest tells apart are one *cell*. Contributions add up over trees, so Spark deals
+the cells into blocks and the leaves into chunks, both of even and bounded size, explains each block by each
+chunk, and sums the results. Neither the table nor the forest has to fit into a task.
 """
 
 from __future__ import annotations
 
 import sys
-from itertools import product
-from math import comb
-from typing import NamedTuple
+from itertools import product, starmap
+from math import ceil, comb
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import CATEGORICAL, FeatureEncoder
-from tillwatch.models.scoring import once_per_cell
-from tillwatch.runtime import scratch_folder
+from tillwatch.models.features import CATEGORICAL, INPUTS, NUMERIC, FeatureEncoder
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.ordered import number_rows
+from tillwatch.runtime import scratch_folder, written
 
 PLAYERS = ("country", "category", "amount", "hour", "day_of_week")
 
-# Every task gets the box of every leaf. This many nodes times features keep that below 300 MB.
-MAX_FOREST_SIZE = 2**25
+BLOCK_CELLS = 2**14
+CHUNK_LEAVES = 2**15
 
-_DERIVED_FROM = {"log_amount": "amount", "is_night": "hour"}
+_FEATURES_OF = {"amount": ["amount", "log_amount"], "hour": ["hour", "is_night"], "day_of_week": ["day_of_week"]}
+_PLAYER_OF = {feature: player for player, features in _FEATURES_OF.items() for feature in features}
+_OUTPUTS = [f"shap_{player}" for player in PLAYERS]
+
+# A leaf has its share of a score, and per player the share of the training weight that passes that player's
+# splits. It admits the ranks in ``(above, up_to]``, and either ``only`` one category or all but the ``excluded``.
+_ROOT = {
+    **{f"cover_{player}": 1.0 for player in PLAYERS},
+    **{f"{side}_{name}": bound for name in NUMERIC for side, bound in (("above", -np.inf), ("up_to", np.inf))},
+    **{f"{rule}_{name}": none for name in CATEGORICAL for rule, none in (("only", -1), ("excluded", []))},
+}
+_SQL_TYPES = {float: "double", int: "int", list: "array<int>"}
 
 # Tasks receive the functions of this module by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Leaves(NamedTuple):
-    """The leaves that add to a score. A vector reaches a leaf if ``lower < vector <= upper`` in every feature."""
-
-    score: np.ndarray  # per leaf, already divided by the number of trees
-    lower: np.ndarray  # per feature and leaf
-    upper: np.ndarray  # per feature and leaf
-    cover: np.ndarray  # per player and leaf: the share of the training weight that passes the player's splits
-    player: np.ndarray  # per feature
-
-
-def _read_nodes(spark: SparkSession, model: PipelineModel) -> pd.DataFrame:
-    """The nodes of all trees, in order. MLlib shows them to Python only in a saved model."""
-    forest = model.stages[-1]
-    if forest.totalNumNodes * (forest.numFeatures + len(PLAYERS)) > MAX_FOREST_SIZE:
-        raise ValueError(f"a forest of {forest.totalNumNodes} nodes is too large to send to every task")
+def _read_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The nodes of all trees. MLlib shows them to Python only in a saved model."""
     folder = scratch_folder(spark, "forest")
-    forest.write().save(folder)
+    model.stages[-1].write().save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    flat = nodes.select(
+    return nodes.select(
         "treeID",
         "id",
         "leftChild",
@@ -66,84 +65,141 @@ def _read_nodes(spark: SparkSession, model: PipelineModel) -> pd.DataFrame:
         F.col("split.featureIndex").alias("feature"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
     )
-    return flat.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
 
 
-def _find_leaves(nodes: pd.DataFrame, encoder: FeatureEncoder) -> _Leaves:
-    """Walk down all trees at once, level by level, narrowing the box and the cover of each node."""
-    sources = [name for name, values in encoder.vocabularies().items() for _ in values] + list(encoder.scaling())
-    player = np.array([PLAYERS.index(_DERIVED_FROM.get(name, name)) for name in sources])
-    feature, threshold, weight = (nodes[name].to_numpy() for name in ("feature", "threshold", "weight"))
-    tree_start = np.arange(len(nodes)) - nodes["id"].to_numpy()
-    is_leaf = nodes["leftChild"].to_numpy() < 0
-    lower, upper = (np.full((len(nodes), len(player)), bound) for bound in (-np.inf, np.inf))
-    cover = np.ones((len(nodes), len(PLAYERS)))
+def _thresholds(nodes: DataFrame, encoder: FeatureEncoder) -> dict[str, list[float]]:
+    """The sorted values at which the forest splits each numeric input. The number of bins bounds them."""
+    first = sum(map(len, encoder.vocabularies().values()))
+    found = dict(nodes.where(F.col("feature") >= first).groupBy("feature").agg(F.collect_set("threshold")).collect())
+    return {name: sorted(found.get(feature, [])) for feature, name in enumerate(NUMERIC, first)}
+
+
+def _leaves(nodes: DataFrame, encoder: FeatureEncoder, thresholds: dict[str, list[float]], trees: int) -> DataFrame:
+    """The leaves that add to a score, found tree by tree."""
+    features = [(name, place + 1) for name, values in encoder.vocabularies().items() for place in range(len(values))]
+    features += [(name, None) for name in NUMERIC]
+
+    def walk(tree: pd.DataFrame) -> pd.DataFrame:
+        by_id = {node.id: node for node in tree.itertuples()}
+        leaves, pending = [], [(by_id[0], _ROOT)]
+        while pending:
+            node, box = pending.pop()
+            if node.leftChild < 0:
+                leaves.append({"score": node.fraud_weight and node.fraud_weight / node.weight / trees, **box})
+                continue
+            name, place = features[node.feature]
+            if place is None:
+                rank = float(thresholds[name].index(node.threshold))
+                limits = {f"up_to_{name}": rank}, {f"above_{name}": rank}
+            else:
+                limits = {f"excluded_{name}": [*box[f"excluded_{name}"], place]}, {f"only_{name}": place}
+            children, cover = (by_id[node.leftChild], by_id[node.rightChild]), f"cover_{_PLAYER_OF.get(name, name)}"
+            for child, limit in zip(children, limits):
+                share = child.weight / (children[0].weight + children[1].weight)
+                pending.append((child, {**box, **limit, cover: box[cover] * share}))
+        return pd.DataFrame(leaves)
+
+    schema = ", ".join(["score double", *(f"{name} {_SQL_TYPES[type(value)]}" for name, value in _ROOT.items())])
+    leaves = nodes.groupBy("treeID").applyInPandas(walk, schema).where(F.col("score") > 0)
+    return written(leaves.withColumn("leaf_no", F.monotonically_increasing_id()))
+
+
+def _cell(encoder: FeatureEncoder, thresholds: dict[str, list[float]]) -> Column:
+    """A row's categories, and the *rank* of each number: how many of the thresholds on it lie below."""
+
+    def rank(name: str, value: Column) -> Column:
+        return F.size(F.filter(F.lit(thresholds[name]).cast("array<double>"), lambda limit: limit < value))
+
+    return F.array(*encoder.places().values(), *starmap(rank, encoder.z_scores().items()))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    level = roots = np.unique(tree_start)
-    while (parents := level[~is_leaf[level]]).size:
-        left, right = (tree_start[parents] + nodes[side].to_numpy()[parents] for side in ("leftChild", "rightChild"))
-        for children, narrowed in ((left, upper), (right, lower)):
-            lower[children], upper[children], cover[children] = lower[parents], upper[parents], cover[parents]
-            narrowed[children, feature[parents]] = threshold[parents]
-            cover[children, player[feature[parents]]] *= weight[children] / (weight[left] + weight[right])
-        level = np.concatenate([left, right])
 
-    score = nodes["fraud_weight"].to_numpy() / weight / len(roots)
-    kept = is_leaf & (score > 0)
-    return _Leaves(score[kept], *(np.ascontiguousarray(table[kept].T) for table in (lower, upper, cover)), player)
+def _admits(leaves: pd.DataFrame, name: str, places: np.ndarray) -> dict[int, np.ndarray]:
+    """For each of these values of a categorical input, the leaves that admit it."""
+    only, excluded = leaves[f"only_{name}"].to_numpy(), leaves[f"excluded_{name}"].explode().dropna().astype(int)
+    admitted = {place: (only == place) | (only < 0) for place in places}
+    for place, flags in admitted.items():
+        flags[excluded.index[excluded == place]] = False
+    return admitted
 
 
-def _reach(leaves: _Leaves, player: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far a player lets a payment through to each leaf, and which row of that table each vector uses.
+def _reach(leaves: pd.DataFrame, player: str, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How far a numeric player lets a payment through to each leaf, and which column of that table each cell uses.
 
-    Row 0 is for the absent player; the others are for its distinct values among ``vectors``.
+    Column 0 is for the absent player; the others are for its distinct values among ``cells``.
     """
-    features = np.flatnonzero(leaves.player == player)
-    values, value_of_vector = np.unique(vectors[:, features], axis=0, return_inverse=True)
-    inside = (leaves.lower[features] < values[:, :, None]) & (values[:, :, None] <= leaves.upper[features])
-    return np.vstack([leaves.cover[player], inside.all(axis=1)]), value_of_vector.ravel() + 1
-
-
-def _contributions(leaves: _Leaves, vectors: np.ndarray) -> np.ndarray:
-    """The Shapley value of each player for vectors that share their country and category."""
-    tables, rows = zip(*[_reach(leaves, player, vectors) for player in range(len(PLAYERS))])
-    countries, categories, amounts, hours, days = tables
-    worth = np.empty([len(table) for table in tables])
-    for country, category in product(range(len(countries)), range(len(categories))):
-        share = leaves.score * countries[country] * categories[category]
-        by_amount, by_hour, by_day = (table.compress(share > 0, axis=1) for table in (amounts, hours, days * share))
-        for day, day_share in enumerate(by_day):
-            worth[country, category, :, :, day] = by_amount @ (by_hour * day_share).T
-
-    result = np.zeros((len(vectors), len(PLAYERS)))
-    for present in product((0, 1), repeat=len(PLAYERS)):
-        value = worth[tuple(row * is_present for row, is_present in zip(rows, present))]
+    values, column_of_cell = np.unique(cells[_FEATURES_OF[player]].to_numpy(), axis=0, return_inverse=True)
+    inside = np.ones((len(leaves), len(values)), bool)
+    for name, value in zip(_FEATURES_OF[player], values.T):
+        inside &= (leaves[[f"above_{name}"]].to_numpy() < value) & (value <= leaves[[f"up_to_{name}"]].to_numpy())
+    return np.column_stack([leaves[f"cover_{player}"], inside]), column_of_cell.ravel() + 1
+
+
+def _worth(cells: pd.DataFrame, leaves: pd.DataFrame) -> dict[tuple[int, ...], np.ndarray]:
+    """For each set of players, given as one flag per player, its worth in each cell."""
+    tables, columns = zip(*[_reach(leaves, player, cells) for player in _FEATURES_OF])
+    admitted = {name: _admits(leaves, name, cells[name].unique()) for name in CATEGORICAL}
+    worth = {present: np.empty(len(cells)) for present in product((0, 1), repeat=len(PLAYERS))}
+    for known in product((0, 1), repeat=len(CATEGORICAL)):
+        for places, rows in (cells[list(CATEGORICAL)] * known).groupby(list(CATEGORICAL)).indices.items():
+            share = leaves["score"].to_numpy()
+            for name, is_known, place in zip(CATEGORICAL, known, places):
+                share = share * (admitted[name][place] if is_known else leaves[f"cover_{name}"].to_numpy())
+            reached = np.flatnonzero(share)
+            used = [np.union1d(0, column[rows]) for column in columns]
+            amounts, hours, days = (table[reached][:, some] for table, some in zip(tables, used))
+            grid = np.stack([amounts.T @ (hours * (share[reached] * day)[:, None]) for day in days.T], axis=-1)
+            at = [np.searchsorted(some, column[rows]) for some, column in zip(used, columns)]
+            for present in product((0, 1), repeat=len(at)):
+                worth[known + present][rows] = grid[tuple(index * flag for index, flag in zip(at, present))]
+    return worth
+
+
+def _contributions(cells: pd.DataFrame, leaves: pd.DataFrame) -> pd.DataFrame:
+    """What some leaves add to the Shapley value of each player, in each of some cells."""
+    result = np.zeros((len(PLAYERS), len(cells)))
+    for present, value in _worth(cells, leaves).items() if len(cells) and len(leaves) else ():
         for player, is_present in enumerate(present):
             orderings = len(PLAYERS) * comb(len(PLAYERS) - 1, sum(present) - is_present)
-            result[:, player] += (value if is_present else -value) / orderings
-    return result
+            result[player] += (value if is_present else -value) / orderings
+    return cells[["cell"]].assign(**dict(zip(_OUTPUTS, result)))
 
 
-def explain_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def explain_forest(
+    model: PipelineModel, rows: DataFrame, block_cells: int = BLOCK_CELLS, chunk_leaves: int = CHUNK_LEAVES
+) -> DataFrame:
     """Split each row's ``score`` into a ``base_value`` and one ``shap_<player>`` per player.
 
     All are probabilities. The base value is the mean score of the class-weighted training rows.
     """
-    spark, encoder = rows.sparkSession, model.stages[0]
-    leaves = _find_leaves(_read_nodes(spark, model), encoder)
-    base_value = float(leaves.score @ leaves.cover.prod(axis=0))
-    shared = spark.sparkContext.broadcast(tuple(leaves))
-    outputs = [f"shap_{name}" for name in PLAYERS]
-
-    def explain_group(cells: pd.DataFrame) -> pd.DataFrame:
-        values = _contributions(_Leaves(*shared.value), np.stack(cells["vector"]))
-        return cells.drop(columns="vector").assign(**dict(zip(outputs, values.T)))
-
-    def explain_cells(cells: DataFrame) -> DataFrame:
-        groups = cells.withColumn("vector", encoder.feature_array()).groupBy(*CATEGORICAL)
-        return groups.applyInPandas(explain_group, cells.withColumns(dict.fromkeys(outputs, F.lit(0.0))).schema)
-
-    score = F.least(F.greatest(sum(map(F.col, outputs), base_value), F.lit(0.0)), F.lit(1.0))
-    return once_per_cell(encoder, rows, explain_cells).select(
-        "transaction_id", score.alias("score"), F.lit(base_value).alias("base_value"), *outputs
+    encoder, forest = model.stages
+    nodes = _read_nodes(rows.sparkSession, model)
+    thresholds = _thresholds(nodes, encoder)
+    leaves = _leaves(nodes, encoder, thresholds, forest.getNumTrees)
+    expected = F.expr(" * ".join(["score", *(f"cover_{player}" for player in PLAYERS)]))
+    leaf_count, base_value = leaves.agg(F.count("*"), F.coalesce(F.sum(expected), F.lit(0.0))).first()
+
+    located = rows.withColumn("cell", _cell(encoder, thresholds))
+    # In the order of their categories, the cells of a block share most of their work.
+    cells = written(number_rows(located.select("cell").distinct(), ["cell"]))
+    cells = cells.withColumns({name: F.col("cell")[place] for place, name in enumerate(INPUTS)})
+    blocks, chunks = max(ceil(cells.count() / block_cells), 1), max(ceil(leaf_count / chunk_leaves), 1)
+
+    def tasks(block: Column, chunk: Column, table: DataFrame) -> DataFrame:
+        dealt = table.withColumn("block", block).withColumn("chunk", chunk)
+        return dealt.withColumn("task", (F.col("block") * chunks + F.col("chunk")).cast("int"))
+
+    by_block = tasks(F.floor((F.col("row_no") - 1) / block_cells), _each_of(chunks), cells)
+    by_chunk = tasks(_each_of(blocks), F.pmod(F.xxhash64("leaf_no"), F.lit(chunks)), leaves)
+    first, second = (side.repartition(blocks * chunks, "task").groupBy("task") for side in (by_block, by_chunk))
+    schema = ", ".join(["cell array<int>", *(f"{name} double" for name in _OUTPUTS)])
+    parts = first.cogroup(second).applyInPandas(_contributions, schema)
+    explained = parts.groupBy("cell").agg(*[F.sum(name).alias(name) for name in _OUTPUTS])
+
+    score = F.least(F.greatest(sum(map(F.col, _OUTPUTS), base_value), F.lit(0.0)), F.lit(1.0))
+    return lookup_join(located, explained, ["cell"]).select(
+        "transaction_id", score.alias("score"), F.lit(base_value).alias("base_value"), *_OUTPUTS
     )

@@ -1,9 +1,7 @@
-"""Fraud probabilities from a fitted model, at close to the cost of scanning the rows."""
+"""Fraud probabilities from a fitted model, in one pass over the rows and without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
 from itertools import islice
 
 from pyspark.ml import PipelineModel
@@ -13,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero
-from tillwatch.models.features import CATEGORICAL, INPUTS, FeatureEncoder
-from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.metrics import is_flagged
 
 
@@ -34,30 +30,10 @@ def logistic_score(model: PipelineModel) -> Column:
     return 1 / (1 + F.exp(-sum(log_odds_terms(model).values(), model.stages[-1].intercept)))
 
 
-def once_per_cell(encoder: FeatureEncoder, rows: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add costly columns that depend on the model inputs alone, computing them once per *cell*.
-
-    A cell is a combination of inputs as the model sees them. With banded amounts, a country and category have
-    a few thousand cells at most, however many rows they have.
-    """
-    inputs = encoder.inputs().values()
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    cells = add_columns(rows.select(*inputs).distinct().repartition(tasks, *CATEGORICAL))
-    by_cell = cells.withColumn("cell", F.struct(*INPUTS)).drop(*INPUTS)
-    return lookup_join(rows.withColumn("cell", F.struct(*inputs)), by_cell, ["cell"]).drop("cell")
-
-
-def _with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-
-
 def score_transactions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the fraud probability as ``score`` and the 0/1 ``prediction`` to rows with the model inputs."""
-    encoder, classifier = model.stages
-    if isinstance(classifier, LogisticRegressionModel):
+    if isinstance(model.stages[-1], LogisticRegressionModel):
         scored = rows.withColumn("score", logistic_score(model))
-    elif rows.isStreaming:
-        scored = _with_probability(model, rows)
     else:
-        scored = once_per_cell(encoder, rows, partial(_with_probability, model))
+        scored = model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
     return scored.withColumn("prediction", is_flagged().cast("int"))

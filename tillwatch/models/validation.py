@@ -22,9 +22,10 @@ from tillwatch.models.sampling import class_counts, stratified_folds
 from tillwatch.models.scoring import logistic_score, score_transactions
 from tillwatch.operators.metrics import ranking_summary, roc_auc
 from tillwatch.operators.overview import stack
+from tillwatch.operators.reports import with_known_at
 from tillwatch.runtime import checkpoint, concurrently, small_table, written
 
-Learner = Callable[[DataFrame], PipelineModel]
+Learner = Callable[[DataFrame | TrainingSet], PipelineModel]
 
 C_VALUES = (0.01, 0.1, 1.0, 10.0)
 
@@ -60,9 +61,39 @@ def backtest(transactions: DataFrame, test_from: date, learner: Learner) -> Data
     return score_transactions(learner(train), test).select(*_VERDICT)
 
 
+def walk_forward(transactions: DataFrame, reports: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Retrain a logistic regression at each cutoff, and score the transactions from there to the next.
+
+    A model learns from all earlier transactions, of which only those reported by its cutoff count as frauds. The
+    returned ``label`` is the final one, which no model sees. ``score`` is null if training lacked a class.
+    """
+    rows = written(model_input(with_known_at(transactions, reports), "tx_timestamp", "known_at"))
+    starts = sorted(set(cutoffs))
+
+    def score_period(period: tuple[date, date | None]) -> DataFrame:
+        start, end = period
+        earlier = F.col("tx_timestamp") < wall_clock(start)
+        known = (F.col("known_at") < wall_clock(start)).eqNullSafe(True)
+        train = rows.where(earlier).withColumn("label", known.cast("int"))
+        counts = class_counts(train)
+        score = logistic_score(logistic_regression(train)) if all(counts.values()) else F.lit(None).cast("double")
+        return rows.where(~earlier & (F.col("tx_timestamp") < wall_clock(end)) if end else ~earlier).select(
+            "transaction_id",
+            F.lit(start).alias("cutoff_date"),
+            F.lit(sum(counts.values())).cast("bigint").alias("training_rows"),
+            F.lit(counts[1]).cast("bigint").alias("known_frauds"),
+            "label",
+            score.alias("score"),
+        )
+
+    periods = concurrently(rows.sparkSession, score_period, zip(starts, [*starts[1:], None]))
+    return reduce(lambda upper, lower: upper.union(lower), periods)
+
+
 def compare_models(train: DataFrame, test: DataFrame, learners: Mapping[str, Learner]) -> Comparison:
     """Fit each named learner on ``train`` and measure all of them on the same ``test`` rows."""
-    models = dict(zip(learners, concurrently(train.sparkSession, lambda learner: learner(train), learners.values())))
+    prepared = TrainingSet.of(train)
+    models = dict(zip(learners, concurrently(train.sparkSession, lambda learn: learn(prepared), learners.values())))
     verdicts = {name: score_transactions(model, test).select(*_VERDICT) for name, model in models.items()}
     scored = written(stack(verdicts, "model"))
     metrics = checkpoint(ranking_summary(scored, ["model"]).select("model", "roc_auc", "average_precision"))

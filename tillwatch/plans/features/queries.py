@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.models import features, sampling
+from tillwatch.models import features, oversampling, sampling
 from tillwatch.models.validation import split_by_time
-from tillwatch.operators import cards
+from tillwatch.operators import cards, reports
 from tillwatch.operators.versions import latest_versions
 from tillwatch.plans.periods import TEST_FROM
 from tillwatch.reporting import log, report
-from tillwatch.sources.inputs import card_transactions, transaction_feed
+from tillwatch.sources.inputs import card_transactions, fraud_reports, transaction_feed
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,13 @@ def card_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction against its card's past: time gap, country change, new merchant and usual amount."""
     return cards.card_history_features(card_transactions(spark, data_dir))
+
+
+def reported_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transaction, the frauds that had been reported for its merchant and its card at that moment."""
+    return reports.reported_fraud_features(card_transactions(spark, data_dir), fraud_reports(spark, data_dir))
+
+
+def smote_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synthetic frauds that balance the classes, each between a real fraud and one of its five nearest."""
+    return oversampling.smote(engineer_features(spark, data_dir))

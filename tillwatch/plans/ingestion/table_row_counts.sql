@@ -4,3 +4,4 @@ UNION ALL SELECT 'csv_lines', count(*) FROM csv_lines
 UNION ALL SELECT 'stored_alerts', count(*) FROM stored_alerts
 UNION ALL SELECT 'risk_scores', count(*) FROM risk_scores
 UNION ALL SELECT 'alert_requests', count(*) FROM alert_requests
+UNION ALL SELECT 'fraud_reports', count(*) FROM fraud_reports

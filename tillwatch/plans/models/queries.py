@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from tillwatch.models import classifiers, validation
 from tillwatch.models.features import model_input
 from tillwatch.models.forest_shapley import explain_forest
 from tillwatch.models.linear_shapley import explain_logistic
-from tillwatch.plans.periods import TEST_FROM
+from tillwatch.plans.periods import TEST_FROM, WEEKLY_CUTOFFS
 from tillwatch.runtime import scratch_folder
-from tillwatch.sources.inputs import card_transactions, transaction_feed
+from tillwatch.sources.inputs import card_transactions, fraud_reports, transaction_feed
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def gradient_boosting_backtest(spark: SparkSession, data_dir: str, test_from: da
     return validation.backtest(card_transactions(spark, data_dir), test_from, classifiers.gradient_boosting)
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = WEEKLY_CUTOFFS) -> DataFrame:
+    """Each week, scored by a logistic regression that knew only the frauds reported before that week."""
+    return training.replay_retraining(card_transactions(spark, data_dir), fraud_reports(spark, data_dir), cutoffs)
+
+
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that the random forest relies on most."""
     return classifiers.top_feature_importances(spark, classifiers.random_forest(_history(spark, data_dir)))

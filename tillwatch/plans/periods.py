@@ -7,3 +7,6 @@ TEST_FROM = date(2025, 4, 7)
 
 # Drift is measured against the transactions before this date.
 BASELINE_UNTIL = date(2025, 3, 31)
+
+# The walk-forward backtest retrains at the start of each of these Mondays.
+WEEKLY_CUTOFFS = (date(2025, 3, 17), date(2025, 3, 24), date(2025, 3, 31), date(2025, 4, 7))

@@ -13,6 +13,9 @@ SCHEMAS = {
     "stored_alerts": ddl(ALERT_FIELDS),
     "risk_scores": "transaction_id string, scorer string, scored_at timestamp_ntz, score double",
     "alert_requests": "request_id bigint, card_id string, alert_date date",
+    "fraud_reports": (
+        "report_id bigint, reported_at timestamp_ntz, card_id string, misused_at timestamp_ntz, transaction_id string"
+    ),
 }
 
 
@@ -49,3 +52,8 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that analysts sent to the alert store."""
     return read_input(spark, data_dir, "alert_requests")
+
+
+def fraud_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of card misuse, with the time at which the bank learned of each."""
+    return read_input(spark, data_dir, "fraud_reports")
