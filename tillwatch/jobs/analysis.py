@@ -5,22 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators.distributions import amount_box_stats, amount_histogram, describe_columns
 from tillwatch.operators.overview import first_look
-from tillwatch.operators.profile import class_balance, country_rates, hourly_rates, rate_sections
+from tillwatch.operators.profile import class_balance, country_rates, hourly_rates, rate_cells, rate_sections
 from tillwatch.reporting import log, report
-from tillwatch.runtime import concurrently
+from tillwatch.runtime import checkpoint, concurrently
 from tillwatch.sources.relational import Database, read_table
 
-_ANALYSES = {
+_DISTRIBUTIONS = {
     "summary_statistics": describe_columns,
     "amount_box_stats": amount_box_stats,
     "amount_histogram": amount_histogram,
-    "class_balance": class_balance,
-    "country_rates": country_rates,
-    "hourly_rates": hourly_rates,
 }
+_RATES = {"class_balance": class_balance, "country_rates": country_rates, "hourly_rates": hourly_rates}
 
 
 def write_analyses(
@@ -48,8 +47,10 @@ def explore(
 
 def run_eda(transactions: DataFrame, output: str) -> DataFrame:
     """Write the tables of the exploratory analysis under ``output``; return the rates by label, country and hour."""
-    schema = transactions.schema
-    log.info("%d rows, %d columns\n%s", transactions.count(), len(schema), schema.treeString())
-    tables = write_analyses(transactions, _ANALYSES, output)
+    schema, cells = transactions.schema, checkpoint(rate_cells(transactions).coalesce(1))
+    rows = cells.agg(F.sum("row_count")).first()[0] or 0
+    log.info("%d rows, %d columns\n%s", rows, len(schema), schema.treeString())
+    from_cells = {name: lambda _, rates=rates: rates(cells, cells.row_count) for name, rates in _RATES.items()}
+    tables = write_analyses(transactions, _DISTRIBUTIONS | from_cells, output)
     report("Summary statistics", tables["summary_statistics"])
     return rate_sections(tables["class_balance"], tables["country_rates"], tables["hourly_rates"])

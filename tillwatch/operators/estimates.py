@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
+from tillwatch.runtime import written
 from tillwatch.operators.overview import fraud_only
 
 QUANTILE_PERCENTAGES = (1, 25, 50, 75, 95, 99)
@@ -97,6 +98,7 @@ def ranking_estimates(scored: DataFrame, by: Sequence[str], resolution: int = 10
     the average precision by about ``ln(resolution)`` times it. Groups with few frauds come out exact.
     """
     by = list(by)
+    scored = written(scored.select(*by, "label", "score"))
     shares = F.expr(f"array({', '.join(f'{step / resolution}D' for step in range(resolution + 1))})")
     quantiles = F.array_distinct(F.percentile_approx("score", shares, 10 * resolution))
     marks = scored.where(F.col("label") == 1).groupBy(*by).agg(quantiles.alias("marks"))

@@ -43,8 +43,17 @@ def table_profile(table: DataFrame) -> DataFrame:
     return columns.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def _rates(transactions: DataFrame, group: Column | str) -> DataFrame:
-    counts = transactions.groupBy(group).agg(F.count("*").alias("total"), F.count_if("is_fraud").alias("frauds"))
+def rate_cells(transactions: DataFrame) -> DataFrame:
+    """The ``row_count`` per label, country and hour of the day, which can stand in for the rows in their rates."""
+    hour = F.hour("tx_timestamp").alias("hour")
+    cells = transactions.groupBy("is_fraud", "country", hour)
+    return cells.agg(F.count("*").alias("row_count"), F.min("tx_timestamp").alias("tx_timestamp")).drop("hour")
+
+
+def _rates(transactions: DataFrame, group: Column | str, weight: Column | None) -> DataFrame:
+    weight = F.lit(1) if weight is None else weight
+    frauds = F.sum(F.when(F.col("is_fraud"), weight).otherwise(0))
+    counts = transactions.groupBy(group).agg(F.sum(weight).alias("total"), frauds.alias("frauds"))
     share = F.col("total") * 100 / F.sum("total").over(Window.partitionBy())
     return counts.withColumns({"share_pct": share, "rate_pct": percentage("frauds", "total")})
 
@@ -54,19 +63,19 @@ def _numbered(groups: DataFrame, *order: Column | str) -> DataFrame:
     return groups.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def class_balance(transactions: DataFrame) -> DataFrame:
+def class_balance(transactions: DataFrame, weight: Column | None = None) -> DataFrame:
     """Rows and their share per label, most frequent first."""
-    return _numbered(_rates(transactions, "is_fraud"), F.desc("total"), "is_fraud")
+    return _numbered(_rates(transactions, "is_fraud", weight), F.desc("total"), "is_fraud")
 
 
-def country_rates(transactions: DataFrame) -> DataFrame:
+def country_rates(transactions: DataFrame, weight: Column | None = None) -> DataFrame:
     """Rows, frauds and the unrounded fraud rate per country, highest rate first."""
-    return _numbered(_rates(transactions, "country"), F.desc("rate_pct"), "country")
+    return _numbered(_rates(transactions, "country", weight), F.desc("rate_pct"), "country")
 
 
-def hourly_rates(transactions: DataFrame) -> DataFrame:
+def hourly_rates(transactions: DataFrame, weight: Column | None = None) -> DataFrame:
     """Rows, frauds and the unrounded fraud rate per hour of the day, in hour order."""
-    return _numbered(_rates(transactions, F.hour("tx_timestamp").alias("hour")), "hour")
+    return _numbered(_rates(transactions, F.hour("tx_timestamp").alias("hour"), weight), "hour")
 
 
 def rate_sections(by_label: DataFrame, by_country: DataFrame, by_hour: DataFrame) -> DataFrame:
