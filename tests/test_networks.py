@@ -32,10 +32,12 @@ def test_rings_equal_those_of_merging_sets(spark, request, tables):
     assert_same_rows(networks.fraud_rings(transactions).collect(), expected)
 
 
-def test_a_long_chain_and_a_hub_are_one_component_each(spark):
+@pytest.mark.parametrize("task_edges", [networks.TASK_EDGES, 400])
+def test_a_long_chain_and_a_hub_are_one_component_each(spark, task_edges):
     chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     hub = spark.range(2000, 5000).select(F.lit(-1).alias("a"), F.col("id").alias("b"))
-    sizes = networks.connected_components(chain.union(hub)).groupBy("leader").count()
+    scattered = chain.union(hub).select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    sizes = networks.connected_components(scattered, task_edges).groupBy("leader").count()
     assert values(sizes, "count", "count") == [1001, 3001]
 
 

@@ -6,9 +6,13 @@ with one row per node. The next step groups by the other end, so adaptive execut
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import timedelta
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ from tillwatch.operators.overview import fraud_only
 from tillwatch.runtime import checkpoint, written
 from tillwatch.schemas import AMOUNT_SUM
 
+# A task contracts about this many edges at once.
+TASK_EDGES = 250_000
+
 # The share of a node's risk that comes from its neighbours in each step; the rest is its start value.
 DAMPING = 0.85
 PROPAGATION_STEPS = 10
@@ -32,25 +39,54 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return rows.join(names, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _local_leaders(arcs: DataFrame, seed: int) -> DataFrame:
+    """For each node that a task sees, the node of the lowest ``draw`` that the task's own arcs connect it to."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        starts, ends, *draws = pa.concat_batches(held).columns
+        nodes = pa.concat_arrays([starts, ends]).dictionary_encode()
+        draw = np.empty(len(nodes.dictionary), np.int64)
+        draw[nodes.indices] = np.concatenate(draws)
+        by_draw = np.argsort(draw)
+        one, other = np.argsort(by_draw)[nodes.indices].reshape(2, -1)
+        root = np.arange(len(draw))
+        while (apart := root[one] != root[other]).any():
+            one, other = root[one[apart]], root[other[apart]]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while (root != root[root]).any():
+                root = root[root]
+        ranked = nodes.dictionary.take(by_draw)
+        yield pa.record_batch({"node": ranked, "leader": ranked.take(root), "draw": draw[by_draw][root]})
+
+    drawn = arcs.select("node", "other", *[F.xxhash64(F.lit(seed), end) for end in ("node", "other")])
+    node_type = dict(arcs.dtypes)["node"]
+    return drawn.mapInArrow(contract, f"node {node_type}, leader {node_type}, draw bigint")
+
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, a ``leader`` that its whole component shares.
 
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. That shrinks the graph
-    by a constant factor whatever its shape, so a chain of any length takes a logarithmic number of passes
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Each pass deals the neighbourhoods evenly to tasks, cutting those of hubs, and merges every node into the one
+    with the lowest hash that a task connects it to. That shrinks the graph by at least a constant factor whatever
+    its shape (randomised contraction; Bögeholz, Brand and Todor, 2020), and a star to one edge per task.
     """
     a, b = F.col("a"), F.col("b")
     both_ways = F.array(F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other")))
     merges = []
     edges = written(edges)
+    remaining = edges.count()
     for seed in count():
-        node, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("node", "other"))
-        lowest = F.min(F.least(node, other))["name"].alias("leader")
-        leaders = written(edges.select(F.inline(both_ways)).groupBy("node").agg(lowest))
+        tasks = max(math.ceil(remaining / task_edges), 1)
+        arcs = edges.select(F.inline(both_ways)).repartitionByRange(tasks, "node", "other")
+        leaders = written(_local_leaders(arcs, seed).groupBy("node").agg(F.min_by("leader", "draw").alias("leader")))
         merges.append(leaders)
+        if tasks == 1:
+            break
         merged = _renamed(_renamed(edges, "a", leaders), "b", leaders).where(a != b)
         edges = written(merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
 
     components = merges.pop()
