@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 import pytest
 
@@ -10,7 +9,7 @@ from tests.odd_tables import odd_tables
 from tillwatch.operators.joins import BROADCAST_SETTING
 from tillwatch.runtime import build_session
 from tillwatch.sources.inputs import SCHEMAS
-from tillwatch.sources.relational import Database
+from tillwatch.sources.relational import embedded_database
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -75,7 +74,5 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    """An empty database in the memory of Spark's own process. It opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+def database(spark):
+    return embedded_database(spark)

@@ -24,6 +24,6 @@ def stopping_at(table_name: str, after_write: bool = False) -> Iterator[None]:
         return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "replace", stopping(Table.replace))
-        patch.setattr(Table, "put", stopping(Table.put))
+        for write in (Table.replace, Table.put, Table.upsert):
+            patch.setattr(Table, write.__name__, stopping(write))
         yield

@@ -8,7 +8,11 @@ from datetime import date
 import pytest
 
 from tests.building import SIX_PAYMENTS, transaction, write_delivery
-from tests.comparing import records
+from tests.comparing import records, run_sql
+from tillwatch.jobs.loading import load_deliveries
+from tillwatch.operators.deliveries import is_record
+from tillwatch.plans.catalog import sql_definition
+from tillwatch.plans.ingestion.queries import export_transactions_csv
 from tillwatch.runtime import session_setting
 from tillwatch.sources import csv_files
 from tillwatch.sources.inputs import card_transactions, csv_lines
@@ -30,7 +34,8 @@ def test_an_export_holds_the_header_and_each_record_once(spark, request, tmp_pat
     csv_files.write_csv(transactions, str(tmp_path / "export"))
     files = [_raw_records(path) for path in tmp_path.glob("export/*.csv")]
     assert files and all(file[0] == csv_files.HEADER for file in files)
-    expected = sorted(row.record_text for row in csv_files.csv_records(transactions).collect())
+    _, stated = run_sql(sql_definition(export_transactions_csv), request.getfixturevalue(tables))
+    expected = sorted(record for _, record in stated)
     assert sorted(record for file in files for record in file[1:]) == expected
 
 
@@ -39,7 +44,10 @@ def test_awkward_first_fields_are_quoted_only_where_needed(frame, tmp_path):
     transactions = frame([transaction(0, transaction_id=text) for text in ids])
     csv_files.write_csv(transactions, str(tmp_path / "export"))
     written = [record for path in tmp_path.glob("export/*.csv") for record in _raw_records(path)[1:]]
-    assert sorted(written) == sorted(row.record_text for row in csv_files.csv_records(transactions).collect())
+    first_fields = ['"""4"' if text == '"4' else text for text in ids]
+    assert sorted(record.split(",")[0] for record in written) == sorted(first_fields)
+    read_back = csv_files.exported_records(transactions.sparkSession, str(tmp_path / "export"))
+    assert sorted(read_back.collect()) == sorted(zip([fields[0] for fields in csv.reader(written)], written))
     assert sorted(fields[0] for fields in csv.reader(written)) == sorted(ids)
 
 
@@ -89,3 +97,30 @@ def test_a_file_that_is_restored_in_parts_keeps_every_line(spark, odd_dir, tmp_p
     archive = csv_lines(spark, odd_dir)
     csv_files.restore_deliveries(archive, str(tmp_path), lines_per_part=25)
     assert bodies(csv_files.read_lines(spark, str(tmp_path))) == bodies(archive)
+
+
+def test_a_scan_in_place_drops_just_the_headers_however_files_are_split(spark, tmp_path):
+    for name in ("a.csv", "b.csv", "c.csv"):
+        write_delivery(tmp_path, "2025-04-01", [], *map(str, range(2, 25_001)), csv_files.HEADER, name=name)
+    for split_bytes in ("20000", "1g"):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            lines = csv_files.scan_lines(spark, str(tmp_path)).where(is_record())
+            assert lines.count() == 75_000
+            assert lines.where("line_no != try_cast(line_text AS int)").isEmpty()
+
+
+def test_a_load_opens_no_delivery_older_than_the_one_that_it_takes(warehouse, tmp_path):
+    landing = write_delivery(tmp_path / "landing", "2025-04-01", [transaction(9)])
+    write_delivery(tmp_path / "landing", "2025-04-08", SIX_PAYMENTS)
+    # Made up for the test: a file that fails whoever opens it.
+    (tmp_path / "landing" / "delivered_on=2025-04-01" / "broken.csv.gz").write_text("no gzip")
+    assert load_deliveries(landing, warehouse.transactions)
+    assert records(warehouse.transactions.read()) == SIX_PAYMENTS
+
+
+def test_an_export_with_line_breaks_loads_back(warehouse, frame, tmp_path):
+    payments = [transaction(n, city=city) for n, city in enumerate(["two\nlines", 'a"\r\n"b\r', "\n", "plain"])]
+    csv_files.write_csv(frame(payments), str(tmp_path / "export"))
+    assert csv_files.has_line_breaks(frame(payments)) and not csv_files.has_line_breaks(frame(SIX_PAYMENTS))
+    assert load_deliveries(str(tmp_path / "export"), warehouse.transactions, multi_line=True)
+    assert records(warehouse.transactions.read()) == payments

@@ -75,15 +75,38 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(spark, wareho
     _assert_result_is_as_defined(resume_with(MESSAGES[470:]), odd_dir)
 
 
-@pytest.mark.parametrize("table_name", ["alerts_by_card", "mart_live_fraud_by_country", "payment_countries"])
+@pytest.mark.parametrize(
+    "table_name", ["alerts_by_card", "mart_live_fraud_by_country", "payment_countries", "feed_quality"]
+)
 def test_jobs_without_a_watermark_take_messages_in_any_order(spark, warehouse, odd_dir, tmp_path, table_name):
     job = JOBS[table_name](warehouse, odd_dir)
     newest_first = sorted(MESSAGES, key=lambda row: -row["message_id"])
-    for rows in (newest_first[:400], newest_first[350:]):
+    for rows in (newest_first[:300], newest_first[250:550], newest_first[500:]):
         job.catch_up(feed_stream(spark, _deliver(tmp_path / "inbox", rows)))
     _assert_result_is_as_defined(job, odd_dir)
 
 
+def test_the_drift_monitor_counts_a_shuffled_backlog_whole_despite_a_stop(spark, warehouse, medium_dir, tmp_path):
+    job, feed = JOBS["feed_quality"](warehouse, medium_dir), pq.read_table(f"{medium_dir}/transaction_feed.parquet")
+    for part in range(4):
+        inbox = _deliver(tmp_path / "inbox", feed.to_pylist()[part::4])
+    with stopping_at("feed_quality_messages"):
+        job.catch_up(feed_stream(spark, inbox, batch_bytes=1))
+    job.catch_up(feed_stream(spark, inbox, batch_bytes=1))
+    assert job.table(monitors.FEED_QUALITY).progress() == {"batch_id": 3}
+    _assert_result_is_as_defined(job, medium_dir)
+
+
+def test_a_micro_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
+    job = cards.CardSessions(spark, str(tmp_path / "root"))
+    many = [message(n, transaction(n, "2025-04-14 10:00", card_id=f"CARD-{n}")) for n in range(100)]
+    job.catch_up(feed_stream(spark, _deliver(tmp_path / "inbox", many)))
+    before = set(job.result().inputFiles())
+    job.catch_up(feed_stream(spark, _deliver(tmp_path / "inbox", [message(100, transaction(100, "2025-04-14 10:05"))])))
+    assert job.result().count() == 100
+    assert spark.read.parquet(*set(job.result().inputFiles()) - before).count() == 2
+
+
 @pytest.mark.parametrize("scores_first", [True, False])
 def test_payments_meet_their_scores_whichever_arrive_first(spark, odd_dir, tmp_path, scores_first):
     job = scoring.ScoreJoin(spark, str(tmp_path / "root"), "incumbent")

@@ -51,14 +51,47 @@ def test_a_reader_keeps_the_version_that_it_started_with(table, frame):
     assert len(table.unused_folders()) == 2
 
 
-def test_an_upsert_rewrites_only_the_partitions_of_its_rows(table, frame):
+def test_compacting_after_an_upsert_rewrites_only_the_partitions_of_its_rows(table, frame):
     first_day, last_day = (table.read([day]).inputFiles() for day in ("2024-01-01", "2024-01-07"))
     changes = [SIX_PAYMENTS[5] | {"city": None}, transaction(7, "2024-01-08")]
-    table.upsert(frame(changes))
-    assert records(table.read()) == SIX_PAYMENTS[:5] + changes
+    table.upsert(frame(changes), removed=frame(SIX_PAYMENTS[4:5]))
+    assert records(table.read()) == SIX_PAYMENTS[:4] + changes
+    table.compact()
+    assert records(table.read()) == SIX_PAYMENTS[:4] + changes
     assert set(first_day) <= set(table.read().inputFiles()) and not set(last_day) & set(table.read().inputFiles())
 
 
+def test_fifty_incoming_alerts_write_fifty_rows(spark, warehouse, frame):
+    alerts = [alert(transaction(n, f"2025-03-{n % 28 + 1:02d}", card_id=f"CARD-{n % 90}")) for n in range(2025)]
+    upsert_alerts(frame(alerts[:2000], "stored_alerts"), warehouse.alert_tables)
+    before = [set(table.read().inputFiles()) for table in warehouse.alert_tables]
+    upsert_alerts(frame([row | {"fraud_score": 1.0} for row in alerts[-50:]], "stored_alerts"), warehouse.alert_tables)
+    for table, old_files in zip(warehouse.alert_tables, before):
+        assert spark.read.parquet(*set(table.read().inputFiles()) - old_files).count() == 50
+        assert (table.read().count(), table.read().where("fraud_score = 1").count()) == (2025, 50)
+        assert table.unused_folders() == []
+
+
+def test_an_older_version_is_held_back_unless_a_load_came_between(warehouse, frame):
+    table, winners = warehouse.alerts_by_day, []
+    for step, message_id in enumerate([5, 3, 7, 6, None, 2, 1, 2]):
+        row = frame([alert(transaction(1), fraud_score=float(step))], "stored_alerts")
+        upsert_alerts(row.withColumn("message_id", F.lit(message_id).cast("bigint")), [table])
+        winners += values(table.read(), "fraud_score")
+    assert winners == [0, 0, 2, 2, 4, 5, 5, 7]
+
+
+def test_another_session_finds_the_current_rows_by_name(spark, tmp_path, frame):
+    warehouse, other = Warehouse(spark, str(tmp_path), namespace="by_name"), spark.newSession()
+    warehouse.ensure_tables()
+    assert other.table("by_name.transactions").dtypes == frame([]).dtypes
+    for rows in (SIX_PAYMENTS, SIX_PAYMENTS[:2]):
+        warehouse.transactions.replace(frame(rows))
+        assert records(other.sql("SELECT * FROM by_name.transactions")) == rows
+    warehouse.transactions.upsert(frame(SIX_PAYMENTS[1:4]))
+    assert records(other.sql("SELECT * FROM by_name.transactions")) == SIX_PAYMENTS[:4]
+
+
 def test_compaction_merges_appended_files_and_keeps_rows_and_progress(table, frame):
     table.append(frame([transaction(7, "2024-01-07")]), progress={"batch_id": 3})
     rows = records(table.read())

@@ -7,8 +7,6 @@ repairs broken quoting and accepts loose dates, so it cannot tell which deliveri
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +29,11 @@ def has_form(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def split_records(text: Column) -> Column:
+    """The text of a file cut at each line feed outside double quotes. A quote that is never closed hides none."""
+    return F.regexp_extract_all(text, F.lit(r'(?!\z)((?:[^"\n]++|"[^"]*+"|")*+)\n?'))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted; null if its quoting is broken."""
     closed = F.concat(line, F.lit(","))
@@ -44,12 +47,6 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def quote(text: Column) -> Column:
-    """Text as a field: quoted only if it holds a comma, a double quote or a line break."""
-    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), enclosed).otherwise(text)
-
-
 def parse_value(text: Column, sql_type: str) -> Column:
     """Text as a value of ``sql_type``; null if it breaks the written form or does not fit the type."""
     if sql_type == "string":
@@ -68,9 +65,3 @@ def format_value(field: Field) -> Column:
     if field.type == "boolean":
         return F.when(value, "True").when(~value, "False")
     return value.cast("string")
-
-
-def format_record(fields: Sequence[Field]) -> Column:
-    """The columns as one record, without its line ending. Only text can need quotes."""
-    texts = [quote(F.col(field.name)) if field.type == "string" else format_value(field) for field in fields]
-    return F.concat_ws(",", *[F.coalesce(text, F.lit("")) for text in texts])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero
 from tillwatch.jobs.alerting import load_fraud_alerts
-from tillwatch.jobs.loading import load_deliveries
+from tillwatch.jobs.loading import load_deliveries, reload_transactions
 from tillwatch.jobs.publishing import publish_marts, write_aggregates
 from tillwatch.operators.overview import stack
 from tillwatch.runtime import checkpoint
@@ -50,16 +50,27 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return totals.drop("summarised_rows")
 
 
-def run_batch(landing: str, warehouse: Warehouse) -> DataFrame:
+def _derive_tables(warehouse: Warehouse) -> None:
+    transactions = warehouse.transactions.read()
+    load_fraud_alerts(transactions, warehouse)
+    write_aggregates(transactions, warehouse)
+    publish_marts(warehouse)
+
+
+def run_batch(landing: str, warehouse: Warehouse, multi_line: bool = False) -> DataFrame:
     """Run load, alerts, aggregates and marts in order, and return the reconciled totals of all tables.
 
     Every stage can be repeated without effect, so after a stop at any point the same call ends with the
     same tables as an undisturbed run.
     """
     warehouse.ensure_tables()
-    load_deliveries(landing, warehouse.transactions)
-    transactions = warehouse.transactions.read()
-    load_fraud_alerts(transactions, warehouse)
-    write_aggregates(transactions, warehouse)
-    publish_marts(warehouse)
+    load_deliveries(landing, warehouse.transactions, multi_line)
+    _derive_tables(warehouse)
     return reconcile(warehouse)
+
+
+def publish_tables(transactions: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the transaction table and the marts from typed rows, and upsert their frauds as alerts."""
+    warehouse.ensure_tables()
+    reload_transactions(transactions, warehouse.transactions)
+    _derive_tables(warehouse)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.constraints import enforce
@@ -16,9 +21,9 @@ from tillwatch.operators.deliveries import (
 )
 from tillwatch.operators.overview import category_counts, fraud_overview
 from tillwatch.reporting import log, report
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, concurrently, small_table, written
 from tillwatch.schemas import TRANSACTIONS, TableSpec
-from tillwatch.sources.csv_files import read_lines
+from tillwatch.sources.csv_files import MALFORMED, delivery_dates, read_csv_typed, scan_lines
 from tillwatch.sources.relational import DatabaseTable
 from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
@@ -43,33 +48,60 @@ def reload_transactions(transactions: DataFrame, target: Table | DatabaseTable)
     _report_load(target)
 
 
-def load_deliveries(landing: str, target: Table | DatabaseTable) -> bool:
-    """Apply the CSV deliveries under ``landing`` in date order, each as an all-or-nothing full refresh.
-
-    A delivery is refused if it has a malformed or invalid record, or a repeated id. All deliveries are judged
-    in one pass, and since each accepted one replaces those before it, only the last is written. Returns
-    whether there was one; if not, the table keeps its rows.
-    """
-    target.create()
-    lines = read_lines(target.spark, landing)
-    accepted = []
-    for verdict in delivery_report(lines).orderBy("delivered_on").collect():
+def _accepts(lines: DataFrame, name: date | str) -> bool:
+    verdict = delivery_report(lines).first()
+    if verdict:
         log.info(
             "Delivery %s is %s: %d records, %d malformed, %d invalid, %d repeated ids",
-            verdict.delivered_on or landing,
+            name,
             "accepted" if verdict.accepted else "rejected",
             verdict.record_count,
             verdict.malformed_count,
             verdict.invalid_count,
             verdict.duplicate_ids,
         )
-        if verdict.accepted:
-            accepted.append(verdict.delivered_on)
-    if accepted:
-        delivery = lines.where(F.col("delivered_on").eqNullSafe(accepted[-1]))
-        target.replace(readable_transactions(parse_records(delivery)))
-        _report_load(target)
-    return bool(accepted)
+    return bool(verdict and verdict.accepted)
+
+
+def load_deliveries(landing: str, target: Table | DatabaseTable, multi_line: bool = False) -> bool:
+    """Apply the CSV deliveries under ``landing`` in date order, each as an all-or-nothing full refresh.
+
+    A delivery is refused if it has a malformed or invalid record, or a repeated id. Since each accepted one
+    replaces those before it, they are judged from the newest, and none older than the first accepted one is read.
+    Returns whether there was one; if not, the table keeps its rows. Landed files must not be changed.
+    """
+    target.create()
+    for day in delivery_dates(target.spark, landing):
+        lines = scan_lines(target.spark, landing, [day], multi_line)
+        if _accepts(lines, day or landing):
+            target.replace(readable_transactions(parse_records(lines)))
+            _report_load(target)
+            return True
+    return False
+
+
+def read_each_delivery(spark: SparkSession, landing: str) -> DataFrame:
+    """Give every delivery to the strict reader, and return the records with ``delivered_on`` and an ``outcome``.
+
+    The outcome is ``read`` or ``refused``. A delivery that is refused, or has no records, gives one row of nulls.
+    """
+    nulls = small_table(spark, [[None] * len(TRANSACTIONS.fields)], TRANSACTIONS.ddl)
+
+    def labelled(records: DataFrame, day: date | None, outcome: str) -> DataFrame:
+        return records.select(F.lit(day).cast("date").alias("delivered_on"), F.lit(outcome).alias("outcome"), "*")
+
+    def read(day: date | None) -> DataFrame:
+        try:
+            records = written(read_csv_typed(spark, landing, [day]))
+        except (Py4JJavaError, PySparkException) as error:
+            if MALFORMED not in str(error):
+                raise
+            log.info("Delivery %s is refused: %s", day, str(error).partition(MALFORMED)[2].splitlines()[0])
+            return labelled(nulls, day, "refused")
+        return labelled(nulls if records.isEmpty() else records, day, "read")
+
+    deliveries = concurrently(spark, read, delivery_dates(spark, landing))
+    return reduce(lambda upper, lower: upper.union(lower), deliveries, labelled(nulls.limit(0), None, ""))
 
 
 def load_with_quarantine(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

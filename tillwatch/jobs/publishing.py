@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero, rounded_percentage
-from tillwatch.operators.constraints import enforce
+from tillwatch.operators.constraints import conform, enforce
 from tillwatch.operators.deliveries import is_record, parse_records, readable_transactions
 from tillwatch.operators.marts import fraud_aggregates, in_report_order, top_risk_countries
 from tillwatch.operators.overview import table_row_counts
 from tillwatch.reporting import report
 from tillwatch.runtime import concurrently
-from tillwatch.sources.csv_files import read_lines
+from tillwatch.schemas import TRANSACTIONS
+from tillwatch.sources.csv_files import read_csv_inferred, scan_lines
 from tillwatch.sources.relational import DatabaseTable
 from tillwatch.sources.tables import Table
 from tillwatch.sources.warehouse import Warehouse
@@ -31,20 +32,29 @@ def write_aggregates(transactions: DataFrame, warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, store, aggregates)
 
 
-def aggregate_deliveries(landing: str, warehouse: Warehouse) -> None:
-    """Aggregate every readable record under ``landing``, without validating it or dropping repeats."""
-    lines = read_lines(warehouse.spark, landing)
-    write_aggregates(readable_transactions(parse_records(lines)), warehouse)
-
-    # Every readable record is in exactly one hour's count, so the report needs no second parse.
+def _aggregated_totals(warehouse: Warehouse) -> DataFrame:
+    # Every record is in exactly one hour's count, so a report needs no second parse.
     totals = warehouse.read_aggregate("fraud_by_hour").agg(
         or_zero(F.sum("total_transactions")).alias("rows"), or_zero(F.sum("fraud_count")).alias("frauds")
     )
-    figures = {
-        "fraud_pct": rounded_percentage("frauds", "rows"),
-        "skipped_malformed": lines.where(is_record()).count() - F.col("rows"),
-    }
-    report("Records read", totals.withColumns(figures))
+    return totals.withColumn("fraud_pct", rounded_percentage("frauds", "rows"))
+
+
+def aggregate_deliveries(landing: str, warehouse: Warehouse, multi_line: bool = False) -> None:
+    """Aggregate every readable record under ``landing``, without validating it or dropping repeats."""
+    lines = scan_lines(warehouse.spark, landing, multi_line=multi_line)
+    write_aggregates(readable_transactions(parse_records(lines)), warehouse)
+    skipped = lines.where(is_record()).count() - F.col("rows")
+    report("Records read", _aggregated_totals(warehouse).withColumn("skipped_malformed", skipped))
+
+
+def aggregate_inferred(path: str, warehouse: Warehouse, multi_line: bool = False) -> None:
+    """Aggregate CSV files whose columns are named by their header and typed by their values.
+
+    Amounts are inferred as doubles, and are taken to the nearest cent before they are added up.
+    """
+    write_aggregates(conform(read_csv_inferred(warehouse.spark, path, multi_line), TRANSACTIONS), warehouse)
+    report("Records read", _aggregated_totals(warehouse))
 
 
 def publish_marts(warehouse: Warehouse, targets: Mapping[str, Table | DatabaseTable] | None = None) -> DataFrame:

@@ -21,8 +21,8 @@ QUARANTINE_FIELDS = fields(
 
 
 def is_record() -> Column:
-    """Whether a line is neither the header nor empty."""
-    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+    """Whether a line is neither the header nor empty. One without a number lies deep in its file."""
+    return F.coalesce(F.col("line_no") > 1, F.lit(True)) & (F.col("line_text") != "")
 
 
 def _has_all_fields(field_list: Column) -> Column:

@@ -42,18 +42,9 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return newest(valid_messages(feed), ["transaction_id"])
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
-    """Let each incoming row replace the stored row with its key, or be added. Other stored rows stay.
-
-    ``incoming`` must be unique by key. With a ``version`` column, a row does not replace a stored one of a
-    higher version; a null on either side does not hold it back.
-    """
-    key = list(key)
-    if version is not None:
-        held = stored.where(F.col(version).isNotNull()).select(*key, F.col(version).alias("_stored_version"))
-        outdated = (F.col(version) < F.col("_stored_version")).eqNullSafe(True)
-        incoming = incoming.join(held, key, "left").where(~outdated).drop("_stored_version")
-    return stored.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each incoming row, which must be unique by key, replace the stored row with its key or be added."""
+    return stored.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)
 
 
 def _with_ids_of(stored: DataFrame, versions: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import alerting
 from tillwatch.operators import alerts
+from tillwatch.operators.versions import valid_messages
 from tillwatch.plans.staging import empty_warehouse, warehouse_with_alerts
-from tillwatch.sources.inputs import alert_requests, card_transactions, risk_scores, stored_alerts
+from tillwatch.sources.inputs import alert_requests, card_transactions, risk_scores, stored_alerts, transaction_feed
+from tillwatch.sources.relational import Database, embedded_database
 
 
 def fraud_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,16 @@ def load_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both alert tables after every labelled fraud has been upserted into them."""
     warehouse = warehouse_with_alerts(spark, data_dir)
     alerting.load_fraud_alerts(card_transactions(spark, data_dir), warehouse)
-    return alerting.read_alert_tables(warehouse)
+    return alerting.read_alert_tables(warehouse.alert_tables)
+
+
+def serve_alerts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Both alert tables of a serving database, after the frauds of the history and then of the feed were sent."""
+    database = database or embedded_database(spark)
+    alerting.serve_alerts(stored_alerts(spark, data_dir), database)
+    for payments in (card_transactions(spark, data_dir), valid_messages(transaction_feed(spark, data_dir))):
+        alerting.serve_alerts(alerts.build_alerts(payments), database)
+    return alerting.read_alert_tables(alerting.serving_tables(spark, database))
 
 
 def upsert_scored_alerts(spark: SparkSession, data_dir: str, scorer: str = "challenger") -> DataFrame:

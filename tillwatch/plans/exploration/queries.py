@@ -11,11 +11,15 @@ from tillwatch.jobs.analysis import explore, run_eda
 from tillwatch.operators import cards, distributions, estimates, overview, profile
 from tillwatch.plans.periods import TEST_FROM
 from tillwatch.runtime import scratch_folder
+from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.inputs import card_transactions, transaction_feed
+from tillwatch.sources.relational import Database
 
 
-def explore_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, fraud share and first rows of the history, read as a table of the session's catalog."""
+def explore_transactions(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The size, fraud share and first rows of a database's transactions, or else of the history in the catalog."""
+    if database:
+        return explore(spark, TRANSACTIONS.name, database)
     table = f"transactions_{uuid.uuid4().hex}"
     card_transactions(spark, data_dir).createTempView(table)
     try:

@@ -8,7 +8,7 @@ from tillwatch.jobs import loading
 from tillwatch.jobs.full_run import run_batch
 from tillwatch.jobs.merging import merge_feed
 from tillwatch.operators import constraints, deliveries, overview, versions
-from tillwatch.operators.joins import broadcast_if_small, sized_for_join
+from tillwatch.operators.joins import sized_for_join
 from tillwatch.plans.staging import empty_warehouse, landed_deliveries, warehouse_with_alerts
 from tillwatch.runtime import scratch_folder
 from tillwatch.schemas import TRANSACTIONS
@@ -37,22 +37,19 @@ def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the values of each delivery suggest, to show where one would change the schema."""
-    return deliveries.infer_types(csv_files.read_lines(spark, landed_deliveries(spark, data_dir)))
+    return deliveries.infer_types(csv_files.scan_lines(spark, landed_deliveries(spark, data_dir)))
 
 
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records, valid or not, of all deliveries that the strict reader can read to the end."""
-    lines, landing = csv_lines(spark, data_dir), scratch_folder(spark, "landing")
-    readable = deliveries.delivery_report(lines).where("malformed_count = 0").select("delivered_on")
-    csv_files.restore_deliveries(lines.join(broadcast_if_small(readable), "delivered_on"), landing)
-    return csv_files.read_csv_typed(spark, landing)
+    """Every delivery as the strict reader takes it: its typed records, valid or not, or its refusal."""
+    return loading.read_each_delivery(spark, landed_deliveries(spark, data_dir))
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """A CSV export of the history as a reader without its schema sees it: amounts as doubles, empty text as null."""
-    export = scratch_folder(spark, "export")
-    csv_files.write_csv(card_transactions(spark, data_dir), export)
-    return csv_files.read_csv_inferred(spark, export, multi_line=True)
+    transactions, export = card_transactions(spark, data_dir), scratch_folder(spark, "export")
+    csv_files.write_csv(transactions, export)
+    return csv_files.read_csv_inferred(spark, export, csv_files.has_line_breaks(transactions))
 
 
 def load_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +65,9 @@ def delivery_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each transaction in a CSV export of the history."""
-    transactions = card_transactions(spark, data_dir)
-    csv_files.write_csv(transactions, scratch_folder(spark, "export"))
-    return csv_files.csv_records(transactions)
+    export = scratch_folder(spark, "export")
+    csv_files.write_csv(card_transactions(spark, data_dir), export)
+    return csv_files.exported_records(spark, export)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

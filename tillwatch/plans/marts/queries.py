@@ -2,18 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.clock import wall_clock
+from tillwatch.jobs.alerting import upsert_alerts
+from tillwatch.jobs.full_run import publish_tables
 from tillwatch.jobs.incremental import receipt_dates, refresh_daily_mart
-from tillwatch.jobs.publishing import aggregate_deliveries, publish_marts, write_aggregates
+from tillwatch.jobs.publishing import aggregate_deliveries, aggregate_inferred, publish_marts, write_aggregates
 from tillwatch.operators import cards, marts, trends
 from tillwatch.operators.constraints import conform
 from tillwatch.operators.overview import stack
+from tillwatch.plans.periods import TEST_FROM
 from tillwatch.plans.staging import empty_warehouse, landed_deliveries
+from tillwatch.runtime import scratch_folder
 from tillwatch.schemas import CATEGORY_MART, COUNTRY_MART, HOUR_MART, MARTS, MERCHANT_MART
+from tillwatch.sources.csv_files import has_line_breaks, write_csv
 from tillwatch.sources.inputs import card_transactions, stored_alerts, transaction_feed
+from tillwatch.sources.warehouse import Warehouse
+
+_ROWS_BY_COUNTRY = """
+SELECT country, sum(total_transactions) AS total_transactions, sum(fraud_count) AS fraud_count,
+    count_if(origin = 'transactions') AS stored_transactions,
+    count_if(origin = 'by card') AS card_alerts, count_if(origin = 'by day') AS day_alerts
+FROM (
+    SELECT country, total_transactions, fraud_count, 'mart' AS origin FROM mart_fraud_by_country
+    UNION ALL SELECT country, 0, 0, 'transactions' FROM transactions
+    UNION ALL SELECT country, 0, 0, 'by card' FROM alerts_by_card
+    UNION ALL SELECT country, 0, 0, 'by day' FROM alerts_by_day
+)
+GROUP BY country
+"""
+
+
+def _stored_aggregates(warehouse: Warehouse) -> DataFrame:
+    dimensions = ["category", "country", "hour_of_day", "merchant"]
+    ratios = ["avg_amount", "avg_fraud_amount", "fraud_rate_pct"]
+    stored = stack({name: warehouse.read_aggregate(name) for name in MARTS}, "dataset")
+    return stored.select("dataset", *dimensions, *marts.MEASURES, *ratios)
 
 
 def mart_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +68,28 @@ def aggregate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stored aggregates of all readable CSV records, one below the other."""
     warehouse = empty_warehouse(spark)
     aggregate_deliveries(landed_deliveries(spark, data_dir), warehouse)
-    dimensions = ["category", "country", "hour_of_day", "merchant"]
-    ratios = ["avg_amount", "avg_fraud_amount", "fraud_rate_pct"]
-    stored = stack({name: warehouse.read_aggregate(name) for name in MARTS}, "dataset")
-    return stored.select("dataset", *dimensions, *marts.MEASURES, *ratios)
+    return _stored_aggregates(warehouse)
+
+
+def aggregate_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four stored aggregates of the history, read without a schema from CSV files that say ``timestamp``."""
+    transactions, export = card_transactions(spark, data_dir), scratch_folder(spark, "export")
+    write_csv(transactions, export, time_name="timestamp")
+    warehouse = empty_warehouse(spark)
+    aggregate_inferred(export, warehouse, has_line_breaks(transactions))
+    return _stored_aggregates(warehouse)
+
+
+def query_tables_by_name(spark: SparkSession, data_dir: str, first_until: date = TEST_FROM) -> DataFrame:
+    """Per country, the rows that a new session finds in the published tables by name, after two loads."""
+    transactions, namespace = card_transactions(spark, data_dir), f"tillwatch_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), namespace=namespace)
+    upsert_alerts(stored_alerts(spark, data_dir), warehouse.alert_tables)
+    for load in (transactions.where(transactions.tx_timestamp < wall_clock(first_until)), transactions):
+        publish_tables(load, warehouse)
+    analyst = spark.newSession()
+    analyst.catalog.setCurrentDatabase(namespace)
+    return analyst.sql(_ROWS_BY_COUNTRY)
 
 
 def publish_data_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ class TableSpec:
     """A stored table.
 
     In the warehouse, the SQL expressions ``partition_by`` decide a row's folder, and ``sort_by`` orders the rows
-    of a file. In a database, the ``indexed`` columns each get an index instead.
+    of a file. In a database, the ``indexed`` columns each get an index instead. The column ``version`` tells which
+    of two rows with one key is the newer.
     """
 
     name: str
@@ -32,6 +33,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     indexed: tuple[str, ...] = ()
+    version: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -104,6 +106,7 @@ ALERTS_BY_CARD = TableSpec(
     _STORED_ALERT_FIELDS,
     key=("card_id", "alert_timestamp", "transaction_id"),
     sort_by=("card_id", "alert_timestamp", "transaction_id"),
+    version="message_id",
 )
 ALERTS_BY_DAY = TableSpec(
     "alerts_by_day",
@@ -111,6 +114,7 @@ ALERTS_BY_DAY = TableSpec(
     key=("alert_date", "alert_timestamp", "transaction_id"),
     partition_by=("alert_date",),
     sort_by=("alert_timestamp", "transaction_id"),
+    version="message_id",
 )
 
 _CATEGORY = Field("category", "string", required=True, max_length=50)

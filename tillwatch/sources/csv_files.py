@@ -6,20 +6,28 @@ delivery without a date. A large file may come as a folder of parts, each with t
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tillwatch.functions import csv_dialect
-from tillwatch.operators.deliveries import parse_records
+from tillwatch.operators.deliveries import is_record, parse_records
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.runtime import written
 from tillwatch.schemas import TRANSACTIONS
-from tillwatch.sources.folders import overwriting
+from tillwatch.sources.folders import arriving_files, overwriting
 
 HEADER = ",".join(TRANSACTIONS.columns)
 LINES_PER_PART = 100_000
 
+# How the error of the strict reader begins.
+MALFORMED = "malformed record in "
+
 # A restored file is the folder ``file=restored-<name>``, with the name URL-encoded so that any text will do.
 _RESTORED = "restored-"
 
@@ -56,6 +64,30 @@ def _file_name(path: Column) -> Column:
     return F.when(name.startswith(f"file={_RESTORED}"), restored).otherwise(name)
 
 
+def _delivery(path: Column) -> Column:
+    return F.regexp_extract(path, r"/delivered_on=([^/]+)/", 1).try_cast("date").alias("delivered_on")
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text")
+
+
+def _place_in_split(split: Column) -> Column:
+    """Count a task's lines from 1, anew whenever the key ``split`` changes. Only that key passes through Python."""
+
+    @F.arrow_udf("bigint")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_place = None, 0
+        for keys in map(np.asarray, batches):
+            rows = np.arange(len(keys))
+            opens = np.append(keys[0] != last_key, keys[1:] != keys[:-1])
+            counted = rows + 1 - np.maximum.accumulate(np.where(opens, rows, -last_place))
+            last_key, last_place = keys[-1], counted[-1]
+            yield pa.array(counted)
+
+    return places.asNondeterministic()(split)
+
+
 def _placed(raw: DataFrame) -> DataFrame:
     return raw.withColumn("place", F.monotonically_increasing_id())
 
@@ -70,25 +102,51 @@ def _numbered(placed: DataFrame) -> DataFrame:
     offsets = splits.select(
         "path",
         "split",
-        F.regexp_extract("path", r"/delivered_on=([^/]+)/", 1).try_cast("date").alias("delivered_on"),
+        _delivery(F.col("path")),
         _file_name(F.col("path")).alias("file_name"),
         (F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("last")).alias("offset"),
     )
-    text = F.col("line_text")
     return placed.join(broadcast_if_small(offsets), ["path", "split"]).select(
         "delivered_on",
         "file_name",
         (F.col("place") + F.col("offset")).alias("line_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        _without_return(F.col("line_text")),
         F.col("place").alias("line_id"),
     )
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The numbered lines of all files under ``landing``.
+def delivery_dates(spark: SparkSession, landing: str) -> list[date | None]:
+    """The deliveries under ``landing``, newest first. No file is opened."""
+    files = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    dates = files.select(_delivery(F.col("path"))).distinct().collect()
+    return sorted((row.delivered_on for row in dates), key=lambda day: day or date.min, reverse=True)
+
+
+def scan_lines(
+    spark: SparkSession, landing: str, deliveries: Collection[date | None] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """The lines under ``landing``, read in place. The files of other than the given ``deliveries`` stay unopened.
 
-    The files are read once and staged, so every later step sees the same lines even if the folder changes.
+    A large file is read in splits by many tasks, and ``line_no`` is null beyond its first split. With
+    ``multi_line``, a line break within quotes belongs to its field; one task then holds a whole file.
     """
+    text = spark.read.options(**_TEXT_OPTIONS).text(landing, wholetext=multi_line)
+    if deliveries is not None:
+        delivered_on = _delivery(F.col("_metadata.file_path"))
+        text = text.where(delivered_on.isin(*deliveries) | (delivered_on.isNull() & F.lit(None in deliveries)))
+    if multi_line:
+        records = F.posexplode(csv_dialect.split_records(F.col("line_text"))).alias("place", "line_text")
+        lines = _located(text).select("path", records).withColumn("line_no", F.col("place") + 1)
+    else:
+        placed = _located(text).withColumn("place", _place_in_split(F.xxhash64("path", "split")))
+        lines = placed.withColumn("line_no", F.when(F.col("split") == 0, F.col("place")))
+    path = F.col("path")
+    located = [_delivery(path), _file_name(path).alias("file_name"), "line_no"]
+    return lines.select(*located, _without_return(lines.line_text))
+
+
+def read_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """As :func:`scan_lines`, but staged, so that every line has its number and a ``line_id`` for a quarantine."""
     return _numbered(written(_placed(_located(spark.read.options(**_TEXT_OPTIONS).text(landing)))))
 
 
@@ -97,27 +155,32 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return _numbered(_placed(batch))
 
 
-def stream_raw_lines(spark: SparkSession, landing: str) -> DataFrame:
+def stream_raw_lines(spark: SparkSession, landing: str, batch_bytes: int | None = None) -> DataFrame:
     """The lines of the files that arrive under ``landing``."""
-    return _located(spark.readStream.schema("value string").options(**_TEXT_OPTIONS).text(landing))
+    return _located(arriving_files(spark, "value string", batch_bytes).options(**_TEXT_OPTIONS).text(landing))
 
 
-def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str, deliveries: Collection[date | None] | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read fields by position into the transaction columns. A malformed record fails any action on them."""
-    complaint = F.format_string("%s, line %d: %s", "file_name", "line_no", "reason")
+    place = F.coalesce(F.concat(F.lit("line "), "line_no"), F.left("line_text", F.lit(80)))
+    complaint = F.format_string(f"{MALFORMED}%s, %s: %s", "file_name", place, "reason")
     readable = F.when(F.col("status") == "malformed", F.raise_error(complaint)).otherwise(True)
-    return parse_records(read_lines(spark, path)).where(readable).select(*TRANSACTIONS.columns)
+    return parse_records(scan_lines(spark, path, deliveries, multi_line)).where(readable).select(*TRANSACTIONS.columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read any headed CSV files with the names and types that Spark infers. Nothing is validated.
 
-    Times stay on the wall clock. ``multi_line`` allows line breaks in quoted fields; one task then reads a file.
+    Times stay on the wall clock, and a column called ``timestamp`` is renamed to ``tx_timestamp``. ``multi_line``
+    allows line breaks in quoted fields; one task then reads a file.
     """
     options = {"header": True, "escape": '"', "multiLine": multi_line}
     inferred = spark.read.csv(path, inferSchema=True, **options).schema
     types = [TimestampNTZType() if field.dataType == TimestampType() else field.dataType for field in inferred]
-    return spark.read.csv(path, StructType(list(map(StructField, inferred.names, types))), **options)
+    rows = spark.read.csv(path, StructType(list(map(StructField, inferred.names, types))), **options)
+    return rows.withColumnRenamed("timestamp", "tx_timestamp")
 
 
 def restore_deliveries(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -135,12 +198,24 @@ def restore_deliveries(lines: DataFrame, landing: str, lines_per_part: int = LIN
     files.write.mode("append").partitionBy(*part).text(landing, lineSep="\r\n")
 
 
-def write_csv(transactions: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed UTF-8 files in the dialect that the loaders read."""
+def write_csv(transactions: DataFrame, path: str, time_name: str = "tx_timestamp") -> None:
+    """Overwrite ``path`` with headed UTF-8 files in the dialect that the loaders read.
+
+    The files are kept small, so that they can be read in parallel even if their records span lines.
+    """
     texts = transactions.select(*[csv_dialect.format_value(field).alias(field.name) for field in TRANSACTIONS.fields])
-    overwriting(texts, path).format("csv").options(**_EXPORT_OPTIONS).save()
+    writer = overwriting(texts.withColumnRenamed("tx_timestamp", time_name), path)
+    writer.format("csv").options(**_EXPORT_OPTIONS, maxRecordsPerFile=LINES_PER_PART).save()
+
+
+def has_line_breaks(transactions: DataFrame) -> bool:
+    """Whether an export of these rows has to be read with ``multi_line``."""
+    texts = F.concat_ws("", *[field.name for field in TRANSACTIONS.fields if field.type == "string"])
+    return not transactions.where(texts.contains("\n") | texts.contains("\r")).isEmpty()
 
 
-def csv_records(transactions: DataFrame) -> DataFrame:
-    """Each transaction's id with the ``record_text`` that :func:`write_csv` puts into the files."""
-    return transactions.select("transaction_id", csv_dialect.format_record(TRANSACTIONS.fields).alias("record_text"))
+def exported_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record_text`` of an export as it stands in the files, with its ``transaction_id``."""
+    records = scan_lines(spark, path, multi_line=True).where(is_record())
+    first_field = csv_dialect.unquote(F.get(csv_dialect.split_fields(records.line_text), 0))
+    return records.select(F.coalesce(first_field, F.lit("")), "line_text").toDF("transaction_id", "record_text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # How the files and folders that Spark leaves in an output folder begin.
 _SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
@@ -24,6 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether it holds a file or subfolder of this name."""
+        return self._files.exists(self._to_path(self._path, name))
+
     def read(self, name: str) -> str:
         """The text of one of its files."""
         stream = self._files.open(self._to_path(self._path, name))
@@ -49,3 +54,9 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     if foreign := [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_SPARK_OUTPUT)]:
         raise FileExistsError(f"{path} is not an earlier output, since it holds {foreign[0]}")
     return rows.write.mode("overwrite").option("path", path)
+
+
+def arriving_files(spark: SparkSession, ddl: str, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of files as they arrive. ``batch_bytes`` cuts a backlog into micro-batches, the oldest files first."""
+    reader = spark.readStream.schema(ddl)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

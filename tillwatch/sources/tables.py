@@ -4,6 +4,8 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, so
 loses them. Here every write goes to a new folder, and a small version file, written last, lists the folders
 that now make up the table. Nothing is deleted, so running readers are never disturbed. A table takes one
 writer at a time.
+
+An upsert only writes its own rows, as *changes*. Reading applies them, and compacting folds them in.
 """
 
 from __future__ import annotations
@@ -18,20 +20,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.constraints import conform
-from tillwatch.operators.versions import upsert
-from tillwatch.runtime import cached, small_table
+from tillwatch.runtime import small_table
 from tillwatch.schemas import TableSpec
 from tillwatch.sources.folders import Folder
 
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 
+# Of the rows with one key the highest version wins, and then the latest. A row without a version beats all before it.
+_APPLY_CHANGES = """
+SELECT {columns} FROM {{rows}} LEFT ANTI JOIN {{changes}} USING ({key})
+UNION ALL
+SELECT {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _commit >= _reset DESC, {version} DESC, _commit DESC) _rank
+    FROM (
+        SELECT *, max(if({version} IS NULL, _commit, 0)) OVER (PARTITION BY {key}) _reset
+        FROM (
+            SELECT {columns}, 0 _commit, false _removed FROM {{rows}} LEFT SEMI JOIN {{changes}} USING ({key})
+            UNION ALL
+            SELECT {columns}, _commit, _removed FROM {{changes}}
+        )
+    )
+) WHERE _rank = 1 AND NOT _removed
+"""
+
+# The folders of each partition.
+_Folders = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     partition_by: Sequence[str]
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
+    changes: _Folders = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
     def partition(self) -> Column:
@@ -43,13 +65,26 @@ def _new_folder() -> str:
     return f"data-{uuid.uuid4().hex}"
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _updated(held: _Folders, dropped: Collection[str] = (), added: Mapping[str, str] | None = None) -> _Folders:
+    kept = {name: folders for name, folders in held.items() if name not in dropped}
+    return kept | {name: [*kept.get(name, []), folder] for name, folder in (added or {}).items()}
+
+
 class Table:
-    """The table ``spec.name`` in the folder ``root``. A partition is named by its values, joined with ``_``."""
+    """The table ``spec.name`` in the folder ``root``. A partition is named by its values, joined with ``_``.
+
+    With a ``namespace``, every write also points the catalog's view ``<namespace>.<name>`` at the new version.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, namespace: str | None = None):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self.namespace = namespace
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -59,7 +94,9 @@ class Table:
         """Create the table, empty, if it is missing. It keeps the partitioning that it is created with."""
         current = self._current()
         if current.number == 0:
-            self._commit(current, {}, None)
+            self._commit(current, {}, {})
+        else:
+            self._register(current)
 
     def progress(self) -> dict[str, Any]:
         """What jobs have recorded along with their writes, such as the batches they have applied."""
@@ -67,7 +104,8 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._current().folders)
+        current = self._current()
+        return {*current.folders, *current.changes}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
@@ -75,12 +113,13 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions. Later writes do not change the result."""
-        folders = self._current().folders
-        names = folders if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in sorted(names) for folder in folders.get(name, [])]
-        if not paths:
-            return small_table(self.spark, [], self.spec.ddl)
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        current = self._current()
+        paths, changes = (self._paths(held, partitions) for held in (current.folders, current.changes))
+        rows = self._scan(paths, self.spec.ddl) if paths else small_table(self.spark, [], self.spec.ddl)
+        if not changes:
+            return rows
+        changed = self._scan(changes, f"{self.spec.ddl}, _commit int, _removed boolean")
+        return self.spark.sql(self._apply_changes(), rows=rows, changes=changed)
 
     def lookup(self, column: str, value: Any) -> DataFrame:
         """The rows with a value of the column behind the first partition expression. Other partitions stay unread."""
@@ -97,45 +136,82 @@ class Table:
         Rows that belong in other partitions are added to these.
         """
         current = self._current()
-        dropped = current.folders if partitions is None else partitions
-        folders = {name: list(held) for name, held in current.folders.items() if name not in dropped}
-        for name, folder in self._write(conform(rows, self.spec), current).items():
-            folders.setdefault(name, []).append(folder)
-        self._commit(current, folders, progress)
+        dropped = {*current.folders, *current.changes} if partitions is None else partitions
+        folders = _updated(current.folders, dropped, self._write(conform(rows, self.spec), current))
+        self._commit(current, folders, _updated(current.changes, dropped), progress)
 
     def put(self, partition: str, rows: DataFrame) -> None:
         """Make ``rows`` the named partition. As they all go to one folder, they need no shuffle."""
         current = self._current()
-        self._commit(current, current.folders | {partition: [self._write_flat(conform(rows, self.spec))]}, None)
+        folders = current.folders | {partition: [self._write_flat(conform(rows, self.spec))]}
+        self._commit(current, folders, _updated(current.changes, [partition]))
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without reading or rewriting the stored ones."""
         self.replace(rows, partitions=(), progress=progress)
 
-    def upsert(self, rows: DataFrame, version: str | None = None) -> None:
-        """Replace or add rows by the table's key, rewriting only the partitions in which they belong.
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, progress: Mapping[str, Any] | None = None
+    ) -> None:
+        """Replace or add ``rows`` by the table's key, and drop the keys in ``removed``, without reading anything.
 
-        The key must decide the partition. See :func:`tillwatch.operators.versions.upsert` for ``version``.
+        A key must occur only once, and must decide the partition. If the table has a ``version`` column, a row
+        does not replace one of a higher version; a null on either side does not hold it back.
         """
-        if not self.partitions():
-            self.replace(rows)
+        current = self._current()
+        if not current.folders and not current.changes:
+            self.replace(rows, progress=progress)
             return
-        with cached(conform(rows, self.spec)) as incoming:
-            touched = self.partitions_of(incoming)
-            if touched:
-                self.replace(upsert(self.read(touched), incoming, self.spec.key, version), touched)
+        changes = conform(rows, self.spec).withColumn("_removed", F.lit(False))
+        if removed is not None:
+            changes = changes.union(conform(removed, self.spec).withColumn("_removed", F.lit(True)))
+        added = self._write(changes.withColumn("_commit", F.lit(current.number + 1)), current)
+        self._commit(current, current.folders, _updated(current.changes, added=added), progress)
+
+    def revise(self, before: DataFrame, after: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        """Turn some stored rows, ``before``, into ``after``, writing only where the two differ."""
+        self.upsert(
+            conform(after, self.spec).subtract(conform(before, self.spec)),
+            before.join(after, list(self.spec.key), "left_anti"),
+            progress,
+        )
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        if scattered := [name for name, held in self._current().folders.items() if len(held) > 1]:
+        """Rewrite the partitions that have changes, or that appends have spread over several folders."""
+        current = self._current()
+        if scattered := {*current.changes, *(name for name, held in current.folders.items() if len(held) > 1)}:
             self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def unused_folders(self) -> list[str]:
         """Data folders of which the current version uses nothing. They may be expired while no job is running."""
-        used = {folder.split("/")[0] for held in self._current().folders.values() for folder in held}
+        current = self._current()
+        used = {path.split("/")[0] for held in (current.folders, current.changes) for path in self._paths(held)}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
+    @staticmethod
+    def _paths(held: _Folders, partitions: Collection[str] | None = None) -> list[str]:
+        return [path for name in sorted(held if partitions is None else partitions) for path in held.get(name, [])]
+
+    def _scan(self, paths: Sequence[str], ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*[f"{self.path}/{path}" for path in paths])
+
+    def _apply_changes(self) -> str:
+        version = self.spec.version or "int(NULL)"
+        columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.key)
+        return _APPLY_CHANGES.format(columns=columns, key=key, version=version)
+
+    def _register(self, version: _Version) -> None:
+        def files(held: _Folders) -> str:
+            return f"parquet.`{self.path}/{{{','.join(self._paths(held))}}}`"
+
+        if self.namespace:
+            nulls = ", ".join(f"CAST(NULL AS {column.type}) {column.name}" for column in self.spec.fields)
+            rows = files(version.folders) if version.folders else f"(SELECT {nulls} WHERE false)"
+            query = self._apply_changes() if version.changes else "SELECT * FROM {rows}"
+            definition = query.format(rows=rows, changes=files(version.changes))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{self.spec.name} AS {definition}")
+
     def _write_flat(self, rows: DataFrame) -> str:
         folder = _new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
@@ -158,10 +234,21 @@ class Table:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> _Version:
-        versions = self._versions()
-        names = [name for name in versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(versions.read(names[-1]))) if names else _Version(0, self.spec.partition_by)
-
-    def _commit(self, current: _Version, folders: dict[str, list[str]], progress: Mapping[str, Any] | None) -> None:
-        version = _Version(current.number + 1, current.partition_by, folders, {**current.progress, **(progress or {})})
-        self._versions().publish(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        # Versions are numbered without gaps, so growing and then shrinking steps find the last without a listing.
+        versions, number, step = self._versions(), 0, 1
+        while step:
+            if versions.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number == 0:
+            return _Version(0, self.spec.partition_by)
+        return _Version(**json.loads(versions.read(_version_file(number))))
+
+    def _commit(
+        self, current: _Version, folders: _Folders, changes: _Folders, progress: Mapping[str, Any] | None = None
+    ) -> None:
+        recorded = {**current.progress, **(progress or {})}
+        version = _Version(current.number + 1, current.partition_by, folders, changes, recorded)
+        self._versions().publish(_version_file(version.number), json.dumps(asdict(version)))
+        self._register(version)

@@ -18,28 +18,34 @@ class Warehouse:
     """The tables under ``root``.
 
     Alerts are stored twice: by date, and in ``card_buckets`` hash buckets of the card with sorted files. The
-    number of buckets is fixed when that table is created. Each is divided by month, so that an upsert leaves
+    number of buckets is fixed when that table is created. Each is divided by month, so that compacting leaves
     the old alerts of a store that is never cleared alone.
+
+    With a ``namespace``, each table is also a view of that name in Spark's catalog, which every write keeps
+    current. Any session on that catalog can then query it in plain SQL.
     """
 
-    def __init__(self, spark: SparkSession, root: str, card_buckets: int = CARD_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, card_buckets: int = CARD_BUCKETS, namespace: str | None = None):
         self.spark = spark
         self.root = root
+        self.namespace = namespace
+        if namespace:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {{folder}}", folder=f"{root}/_catalog")
         bucket, month = f"pmod(xxhash64(card_id), {card_buckets})", "trunc(alert_date, 'month')"
         by_card = replace(ALERTS_BY_CARD, partition_by=(bucket, month))
         self.transactions = self.table(TRANSACTIONS)
-        self.alerts_by_card = Table(spark, f"{root}/{ALERT_NAMESPACE}", by_card)
-        self.alerts_by_day = Table(spark, f"{root}/{ALERT_NAMESPACE}", ALERTS_BY_DAY)
+        self.alerts_by_card = Table(spark, f"{root}/{ALERT_NAMESPACE}", by_card, namespace)
+        self.alerts_by_day = Table(spark, f"{root}/{ALERT_NAMESPACE}", ALERTS_BY_DAY, namespace)
         self.alert_tables = [self.alerts_by_card, self.alerts_by_day]
         self.marts = {aggregate: self.table(spec) for aggregate, spec in MARTS.items()}
         self.tables = [self.transactions, *self.alert_tables, *self.marts.values()]
 
     def table(self, spec: TableSpec) -> Table:
         """A table of this warehouse."""
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self.root, spec, self.namespace)
 
     def ensure_tables(self) -> None:
-        """Create the alert namespace and every table that is missing."""
+        """Create every table that is missing, and enter all of them in the catalog's namespace, if there is one."""
         for table in self.tables:
             table.create()
 

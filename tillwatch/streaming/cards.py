@@ -10,11 +10,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import as_wall_clock, epoch_micros, slot_number
+from tillwatch.functions.clock import as_wall_clock, epoch_micros, slot_number, wall_clock
 from tillwatch.operators.bursts import number_bursts, spans_by_slot
 from tillwatch.operators.cards import HOP_WINDOW, country_hops
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.versions import newest
+from tillwatch.runtime import checkpoint
 from tillwatch.schemas import AMOUNT, TableSpec, fields
 from tillwatch.streaming.base import (
     PAYMENT_KEY,
@@ -51,7 +52,7 @@ CARD_SESSIONS = TableSpec(
         any_fraud="boolean",
         max_amount=AMOUNT,
     ),
-    key=("card_id", "session_start"),
+    key=("card_id", "session_end"),
     partition_by=("to_date(session_end)",),
 )
 _LOCATED_PAYMENT = fields(card_id="string", tx_timestamp="timestamp_ntz", transaction_id="string", country="string")
@@ -96,7 +97,8 @@ class CardSessions(StreamJob):
     """Group each card's timely messages into sessions with no gap over 30 minutes.
 
     Spark's own session windows show a session only after it has closed. Here each micro-batch is chained with
-    the stored sessions that it can reach, so open ones are visible, and a late message can join two.
+    the stored sessions that it can reach, so open ones are visible, and a late message can join two. Only the
+    sessions that change are written.
     """
 
     name = "card_sessions"
@@ -111,7 +113,10 @@ class CardSessions(StreamJob):
             return
         earliest = batch.agg(F.min("tx_timestamp")).first()[0] - SESSION_GAP
         reachable = [day for day in table.partitions() if day >= earliest.date().isoformat()]
-        stored = table.read(reachable).withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
+        cards = broadcast_if_small(batch.select("card_id").distinct())
+        stored = table.read(reachable).where(F.col("session_end") >= wall_clock(earliest))
+        stored = checkpoint(stored.join(cards, "card_id", "left_semi"))
+        spans = stored.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
         arrived = spans_by_slot(
             batch,
             "tx_timestamp",
@@ -121,7 +126,7 @@ class CardSessions(StreamJob):
             F.max("amount").alias("max_amount"),
         )
         sessions = (
-            number_bursts(stored.unionByName(arrived), SESSION_GAP)
+            number_bursts(spans.unionByName(arrived), SESSION_GAP)
             .groupBy("card_id", "burst_no")
             .agg(
                 F.min("span_start").alias("session_start"),
@@ -131,7 +136,7 @@ class CardSessions(StreamJob):
                 F.max("max_amount").alias("max_amount"),
             )
         )
-        table.replace(sessions, reachable, {"batch_id": batch_id})
+        table.revise(stored, checkpoint(sessions), {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
         return self.table(CARD_SESSIONS).read()
@@ -168,12 +173,13 @@ class CountryHops(StreamJob):
 
         place = ["card_id", "slot"]
         dates, affected = payments.partitions_of(batch), _slots_around(batch, 0, 1)
-        logged = _with_slot(payments.read(_dates_around(dates, -1, 0, 1)))
+        first, last = batch.agg(F.min("tx_timestamp"), F.max("tx_timestamp")).first()
+        near = F.col("tx_timestamp").between(wall_clock(first - 2 * HOP_WINDOW), wall_clock(last + 2 * HOP_WINDOW))
+        logged = _with_slot(payments.read(_dates_around(dates, -1, 0, 1)).where(near))
         context = newest(logged.join(_slots_around(batch, -1, 0, 1), place, "left_semi"), PAYMENT_KEY)
         derived = _with_slot(country_hops(context)).join(affected, place, "left_semi")
-        rewritten = _dates_around(dates, 0, 1)
-        untouched = _with_slot(hops.read(rewritten)).join(affected, place, "left_anti")
-        hops.replace(untouched.unionByName(derived), rewritten)
+        stored = _with_slot(hops.read(_dates_around(dates, 0, 1)).where(near)).join(affected, place, "left_semi")
+        hops.revise(checkpoint(stored), checkpoint(derived))
 
     def result(self) -> DataFrame:
         return self.table(COUNTRY_HOPS).read()

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import wall_clock
 from tillwatch.runtime import scratch_folder
 from tillwatch.sources.csv_files import restore_deliveries, stream_raw_lines
+from tillwatch.sources.folders import arriving_files
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.streaming.base import StreamJob
 
-REPLAY_PERIODS = 2
+# Spark drops rows behind a watermark only from the third micro-batch on, so a shorter replay would prove little.
+REPLAY_PERIODS = 3
 
 
-def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
+def feed_stream(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
     """The feed messages that arrive in ``inbox``."""
-    return spark.readStream.schema(SCHEMAS["transaction_feed"]).parquet(inbox)
+    return arriving_files(spark, SCHEMAS["transaction_feed"], batch_bytes).parquet(inbox)
 
 
-def score_stream(spark: SparkSession, inbox: str) -> DataFrame:
+def score_stream(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
     """The risk scores that arrive in ``inbox``."""
-    return spark.readStream.schema(SCHEMAS["risk_scores"]).parquet(inbox)
+    return arriving_files(spark, SCHEMAS["risk_scores"], batch_bytes).parquet(inbox)
 
 
 def _periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:

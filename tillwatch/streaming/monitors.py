@@ -7,13 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import as_wall_clock
 from tillwatch.jobs.incremental import IncrementalMart
 from tillwatch.operators.constraints import is_valid
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.marts import MEASURES, fraud_rate
+from tillwatch.runtime import checkpoint
 from tillwatch.schemas import PERCENTAGE, TableSpec, fields
-from tillwatch.streaming.base import MAX_DELAY, StreamJob, first_sightings, is_late, timely_messages
+from tillwatch.streaming.base import MAX_DELAY, StreamJob, append_once, first_sightings, is_late, timely_messages
 
 HOURLY_FRAUD_RATE = TableSpec(
     "hourly_fraud_rate",
@@ -28,18 +28,18 @@ HOURLY_FRAUD_RATE = TableSpec(
     partition_by=("to_date(window_start)",),
 )
 LIVE_COUNTRY_MART = TableSpec("mart_live_fraud_by_country", fields(country="string", **MEASURES), key=("country",))
+_QUALITY_COUNTS = ["message_count", "invalid_count", "late_count", "unseen_count"]
 FEED_QUALITY = TableSpec(
     "feed_quality",
-    fields(
-        received_date="date",
-        message_count="bigint",
-        invalid_count="bigint",
-        late_count="bigint",
-        unseen_count="bigint",
-        amount_shift="double",
-    ),
+    fields(received_date="date", **dict.fromkeys(_QUALITY_COUNTS, "bigint"), log_amount_sum="double"),
     key=("received_date",),
 )
+COUNTED_MESSAGES = TableSpec(
+    "feed_quality_messages",
+    fields(message_id="bigint", received_date="date"),
+    key=("message_id",),
+    partition_by=("received_date",),
+)
 
 
 class HourlyFraudRate(StreamJob):
@@ -98,10 +98,10 @@ class DriftMonitor(StreamJob):
     """Per day of receipt, count invalid and late messages and values that the history never had.
 
     ``amount_shift`` tells by how many of the history's deviations the mean of ``ln(1 + amount)`` has moved.
+    Messages may come in any order: the ids that have been counted are stored by day, and not behind a watermark.
     """
 
     name = "drift_monitor"
-    output_mode = "update"
 
     def __init__(self, history: DataFrame, root: str):
         super().__init__(history.sparkSession, root)
@@ -117,27 +117,29 @@ class DriftMonitor(StreamJob):
         for name, values in self.known_values.items():
             feed = feed.join(values, name, "left")
         valid = F.col("valid")
-        findings = {
-            "invalid": ~valid,
-            "late": valid & is_late(),
-            "unseen": valid & (F.col("known_country").isNull() | F.col("known_category").isNull()),
-            "size": F.when(valid, F.log1p("amount")),
-        }
-        judged = feed.withColumn("valid", is_valid()).withColumns(findings)
-        # Copies of a message share its time of receipt, so its id is remembered only while that is recent.
-        messages = first_sightings(judged.select("message_id", "received_at", *findings), "received_at")
-        return messages.groupBy(F.window("event_time", "1 day")).agg(
-            F.count("*").alias("message_count"),
-            *[F.count_if(name).alias(f"{name}_count") for name in ("invalid", "late", "unseen")],
-            F.avg("size").alias("mean"),
+        unseen = F.col("known_country").isNull() | F.col("known_category").isNull()
+        counted = zip(_QUALITY_COUNTS, [F.lit(True), ~valid, valid & is_late(), valid & unseen])
+        return feed.withColumn("valid", is_valid()).select(
+            "message_id",
+            F.to_date("received_at").alias("received_date"),
+            *[condition.cast("bigint").alias(name) for name, condition in counted],
+            F.when(valid, F.log1p("amount")).alias("log_amount_sum"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        figures = {
-            "received_date": F.to_date(as_wall_clock("window.start")),
-            "amount_shift": (F.col("mean") - self.mean) / self.deviation,
-        }
-        self.table(FEED_QUALITY).upsert(batch.withColumns(figures))
+        quality, counted = self.table(FEED_QUALITY), self.table(COUNTED_MESSAGES)
+        # Copies of a message share its day, and the range of the ids lets the scan skip most of that day.
+        in_range = F.col("message_id").between(*batch.agg(F.min("message_id"), F.max("message_id")).first())
+        known = counted.read(counted.partitions_of(batch)).where(in_range)
+        new = checkpoint(batch.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti"))
+        # The sums go first: a batch that is repeated after a stop between the writes finds the same ids new.
+        if batch_id > quality.progress().get("batch_id", -1):
+            days = quality.read().unionByName(new.drop("message_id")).groupBy("received_date")
+            sums = days.agg(*[F.sum(name).alias(name) for name in FEED_QUALITY.columns[1:]])
+            quality.replace(sums, progress={"batch_id": batch_id})
+        append_once(counted, new, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table(FEED_QUALITY).read()
+        mean = F.try_divide("log_amount_sum", F.col("message_count") - F.col("invalid_count"))
+        shift = ((mean - self.mean) / self.deviation).alias("amount_shift")
+        return self.table(FEED_QUALITY).read().select("received_date", *_QUALITY_COUNTS, shift)

@@ -67,7 +67,7 @@ class FraudAlerts(StreamJob):
         upsert_feed_alerts(batch, self.warehouse.alert_tables)
 
     def result(self) -> DataFrame:
-        return read_alert_tables(self.warehouse)
+        return read_alert_tables(self.warehouse.alert_tables)
 
 
 class ModelScoring(StreamJob):
