@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.brute_force import KneserNey
 from tests.llm.texts import odd_documents, table_rows, with_clashing_columns
@@ -50,6 +51,18 @@ def test_a_model_in_a_remote_store_is_fetched_to_the_executors(documents, tmp_pa
     _assert_scores(score_documents(documents(rows), model).collect(), rows, KneserNey([text for _, text in rows], 2))
 
 
+def test_tasks_that_die_after_writing_their_shard_count_nothing_twice(documents, tmp_path, monkeypatch):
+    def dying(*arguments, write=kneser_ney.write_shard):
+        write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(kneser_ney, "write_shard", dying)
+    rows = _sentences(1, 30)
+    model = train_language_model(documents(rows), str(tmp_path), shard_tokens=300)
+    _assert_scores(score_documents(documents(rows), model).collect(), rows, KneserNey([text for _, text in rows], 3))
+
+
 def test_a_model_of_no_documents_knows_nothing(documents, tmp_path):
     model = train_language_model(documents([]), str(tmp_path))
     assert score_documents(documents([]), model).isEmpty()

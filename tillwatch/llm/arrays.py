@@ -98,10 +98,12 @@ def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``size`` bytes of ``text``. A text is never cut, so a slice can be longer."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of ``column``. A value is never cut, so a slice can be longer."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1, dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1, dtype=np.int64)
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
 

@@ -7,23 +7,24 @@ shard by a hash of all its words, so no frequent word or context is a hot key.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillwatch.llm.arrays import run_bounds
+from tillwatch.llm.arrays import run_bounds, slices
 from tillwatch.llm.hash_arrays import keys_of, shards_of
 
 BLOCKS = "shard int, block binary, statistics array<long>"
 # A task cuts its counts into at most this many blocks. More shards are reached by way of relaying tasks.
 FAN_OUT = 256
 
+_RELAYED_AT_ONCE = 2**22
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary(), "statistics": pa.list_(pa.int64())})
 
 
@@ -67,10 +68,9 @@ class Exchange(NamedTuple):
 
     def _strides(self) -> list[int]:
         """For each leg of the way, how many neighbouring shards' counts still travel together."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.shards:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        legs = next(legs for legs in count(1) if self.fan_out**legs >= self.shards)
+        width = next(width for width in count(1) if width**legs >= self.shards)
+        return [width**leg for leg in reversed(range(legs))]
 
     def send(self, tally: Tally, leg: int = 0) -> Iterator[pa.RecordBatch]:
         """Add up equal rows, and cut them into blocks."""
@@ -91,9 +91,11 @@ class Exchange(NamedTuple):
 
         compressor, rows = zstandard.ZstdCompressor(level=1), []
         for start, stop in pairwise(run_bounds(target).tolist()):
-            block = _pack([column[start:stop] for column in columns], compressor)
             lowest = int(target[start]) * stride
-            rows.append({"shard": lowest + zlib.crc32(block) % min(stride, self.shards - lowest), "block": block})
+            # The relay depends on the task alone, so that a repeated task sends the same counts the same way.
+            relay = TaskContext.get().partitionId() % min(stride, self.shards - lowest)
+            block = _pack([column[start:stop] for column in columns], compressor)
+            rows.append({"shard": lowest + relay, "block": block})
         yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
 
     def receive(self, batches: Iterable[pa.RecordBatch], words: int) -> tuple[Tally, np.ndarray | int]:
@@ -115,9 +117,9 @@ class Exchange(NamedTuple):
         for leg in range(1, len(self._strides())):
 
             def relay(batches: Iterator[pa.RecordBatch], leg: int = leg) -> Iterator[pa.RecordBatch]:
-                held = list(batches)
-                yield from (batch.filter(batch["block"].is_null()) for batch in held)
-                yield from self.send(self.receive(held, words)[0], leg)
+                for piece in slices(batches, _RELAYED_AT_ONCE, "block"):
+                    yield piece.filter(piece["block"].is_null())
+                    yield from self.send(self.receive([piece], words)[0], leg)
 
             blocks = blocks.repartitionById(self.shards, "shard").mapInArrow(relay, BLOCKS)
         return blocks.repartitionById(self.shards, "shard")
