@@ -36,6 +36,7 @@ from tillwatch.llm.arrays import (
 from tillwatch.llm.corpus import KEY, keyed_texts, merged_spans, stored, with_decisions
 from tillwatch.llm.suffix_array import repeated_starts
 from tillwatch.operators.joins import lookup_join, salted_join
+from tillwatch.runtime import session_setting
 
 REPEAT_BYTES = 200
 CROWDED_SEGMENTS = 1000
@@ -45,6 +46,8 @@ _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**17
 _COMPARED_AT_ONCE = 2**23
 
+_RETRY_ON_CHANGE = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
+
 _SEGMENTS = "key_id long, key_hash long, start long, anchor long, copies long, text binary"
 _SPANS = "key_id long, key_hash long, start long, stop long"
 
@@ -125,7 +128,7 @@ def _suspects(texts: DataFrame, length: int, k: int) -> DataFrame:
     schema = "key_id long, key_hash long, start long, size long, anchor long, settled boolean, first boolean"
     # Of an anchor's occurrences in one slice only the first has to meet the other slices', so none is a hot key.
     route = F.when(F.col("first"), F.col("anchor")).otherwise(F.xxhash64(*KEY, "start", F.spark_partition_id()))
-    return (
+    places = (
         texts.mapInArrow(list_anchors, schema)
         .withColumn("route", route)
         .withColumn("met", F.count("*").over(Window.partitionBy("route")) > 1)
@@ -133,6 +136,9 @@ def _suspects(texts: DataFrame, length: int, k: int) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "size", "anchor")).alias("places"))
     )
+    # A repeated task may get its rows in another order and route them otherwise. Spark then redoes all receivers.
+    with session_setting(texts.sparkSession, _RETRY_ON_CHANGE, "true"):
+        return stored(places)
 
 
 def _cut_out(
@@ -214,7 +220,7 @@ def repeated_spans(
         raise ValueError("a window must have at least two bytes")
     texts = keyed_texts(documents).drop("doc_id")
     k, *longer_k = sorted({-(-length // 3), length - length // 16, length})
-    suspect = salted_join(texts, stored(_suspects(texts, length, k)), KEY).withColumn("copies", F.lit(1).cast("long"))
+    suspect = salted_join(texts, _suspects(texts, length, k), KEY).withColumn("copies", F.lit(1).cast("long"))
     segments = stored(suspect.mapInArrow(_cut_at_places, _SEGMENTS))
     return stored(merged_spans(_spans_in(segments, length, longer_k, crowded_segments), KEY))
 
