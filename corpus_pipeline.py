@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus tables that
 :mod:`tillwatch.llm.queries` describes. All but the last return the columns that they were given.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm.corpus import stored
@@ -15,6 +19,7 @@ from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.queries import read_table, wanted_labels, word_encoder
 from tillwatch.llm.repeats import remove_repeats
+from tillwatch.runtime import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
