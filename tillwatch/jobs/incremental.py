@@ -1,7 +1,8 @@
 """Marts that follow the feed without being recomputed.
 
 A mart of sums takes in a new version of a transaction by adding it and withdrawing the version before.
-The history is never rewritten: versions from the feed are kept in a ledger beside the mart.
+The history is never rewritten: versions from the feed are kept in a ledger beside the mart, and the
+versions before them are looked up in a narrow copy of the history that is sorted by id.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ class IncrementalMart:
         self.ledger_steps = ledger_steps
         self.table = Table(history.sparkSession, root, spec)
         self.ledger = Table(history.sparkSession, root, ledger_of(spec))
+        by_id = TableSpec(f"{spec.name}_history", fields(transaction_id="string", **_FACTS))
+        self.history_by_id = Table(history.sparkSession, root, by_id)
 
     def read(self) -> DataFrame:
         """The stored mart with its fraud rate."""
@@ -59,8 +62,10 @@ class IncrementalMart:
 
     def build(self) -> None:
         """Build the mart from the history, unless that has been done."""
+        if not self.history_by_id.exists():
+            self.history_by_id.replace(self.history.orderBy("transaction_id"))
         if not self.table.exists():
-            self.table.replace(self._totals(with_measures(self.history)), progress={"steps": 0})
+            self.table.replace(self._totals(with_measures(self.history_by_id.read())), progress={"steps": 0})
 
     def apply(self, messages: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Take in feed messages, in any order, rewriting only the partitions of the mart that they affect.
@@ -70,7 +75,7 @@ class IncrementalMart:
         """
         self.build()
         step = self.table.progress()["steps"]
-        known = self._versions_before(step).unionByName(self.history, allowMissingColumns=True)
+        known = self._versions_before(step).unionByName(self.history_by_id.read(), allowMissingColumns=True)
         changes = checkpoint(superseded_versions(known, _facts(latest_versions(messages), "message_id")))
 
         added = changes.select("transaction_id", "new.*")

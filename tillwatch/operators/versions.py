@@ -6,7 +6,9 @@ A feed message carries a whole transaction. Of two messages on one transaction,
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from tillwatch.operators.joins import lookup_join, sized_for_join
 from tillwatch.runtime import checkpoint
 from tillwatch.schemas import AMOUNT, TRANSACTIONS
 
+# So many ids are named to a scan one by one, in lists of the length up to which Parquet checks each value.
+_NAMED_IDS, _IDS_PER_LIST = 250, 10
+
 
 def valid_messages(feed: DataFrame) -> DataFrame:
     """The messages that keep every transaction constraint, with the amount in its stored type."""
@@ -50,12 +55,14 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
 def _with_ids_of(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The stored rows of the transactions in ``versions``.
 
-    They are few among many. The range of their ids lets the scan skip files, and the ids themselves drop the
-    other rows before any shuffle.
+    They are few among many, and mostly recent. The lowest ids are named and the others given as a range, so that
+    the scan can skip files even if some old transactions are corrected. The ids drop the rest before any shuffle.
     """
-    ids = sized_for_join(versions.select("transaction_id"))
-    lowest, highest = versions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    return stored.where(F.col("transaction_id").between(lowest, highest)).join(ids, "transaction_id", "left_semi")
+    ids, stored_id = versions.select("transaction_id"), F.col("transaction_id")
+    lowest = [row.transaction_id for row in ids.orderBy("transaction_id").take(_NAMED_IDS)]
+    named = [stored_id.isin(lowest[at : at + _IDS_PER_LIST]) for at in range(0, len(lowest), _IDS_PER_LIST)]
+    beyond = stored_id > lowest[-1] if len(lowest) == _NAMED_IDS else F.lit(False)
+    return stored.where(reduce(operator.or_, named, beyond)).join(sized_for_join(ids), "transaction_id", "left_semi")
 
 
 def superseded_versions(known: DataFrame, versions: DataFrame) -> DataFrame:
