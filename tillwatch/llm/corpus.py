@@ -59,6 +59,7 @@ def merged_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     # With starts and stops sorted apart, a gap lies wherever a stop comes before the start of the next rank.
     starts = F.filter("all_starts", lambda start, i: F.coalesce(start > F.get("all_stops", i - 1), F.lit(True)))
     stops = F.filter("all_stops", lambda stop, i: F.coalesce(stop < F.get("all_starts", i + 1), F.lit(True)))
-    ends = [F.sort_array(F.collect_list(name)).alias(f"all_{name}s") for name in ("start", "stop")]
+    distinct = F.collect_set(F.struct("start", "stop"))
+    ends = [F.sort_array(distinct[name]).alias(f"all_{name}s") for name in ("start", "stop")]
     gathered = spans.groupBy(*keys).agg(*ends, *aggregates)
     return gathered.withColumns({"starts": starts, "stops": stops}).drop("all_starts", "all_stops")
