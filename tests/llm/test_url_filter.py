@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
-from tests.llm.texts import bag, with_clashing_columns
-from tillwatch.llm.queries import URL_RULES
+from tests.llm.texts import bag, table_rows, with_clashing_columns
+from tillwatch.llm.queries import URL_RULES, url_verdicts
 from tillwatch.llm.url_filter import host_links, judge_urls, propagate
 from tillwatch.runtime import small_table
 
@@ -83,3 +84,18 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_they_are_trusted(spa
 def test_empty_tables(spark):
     assert judge_urls(_pages(spark, []), _rules(spark)).isEmpty()
     assert judge_urls(_pages(spark, [(1, "http://a.net/es/", "")]), _rules(spark, [])).first().verdict == "allow"
+
+
+def test_the_query_judges_every_page(spark, small_dir):
+    judged = {row.page_id: row for row in url_verdicts(spark, small_dir).collect()}
+    for page_id, url in table_rows(small_dir, "pages", "page_id", "url"):
+        _, host, path, *_ = urlsplit(url)
+        fitting = {
+            domain + prefix: verdict
+            for verdict, domain, prefix in URL_RULES
+            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
+        }
+        row, rule = judged.pop(page_id), max(fitting, key=len, default=None)
+        by_links = "block" if row.distrust - row.trust > 0.5 else "allow"
+        assert row[1:5] == (host.lower(), path, rule, fitting.get(rule, by_links))
+    assert not judged
