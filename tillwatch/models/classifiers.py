@@ -38,12 +38,12 @@ class TrainingSet:
     def of(cls, train: DataFrame | TrainingSet, max_values: int = MAX_VOCABULARY) -> TrainingSet:
         """Store rows from :func:`~tillwatch.models.features.model_input` once. Both classes must occur.
 
-        MLlib seeds a bootstrap per partition. The rows are dealt and sorted by id, so that a model does not
-        depend on how they happened to be laid out.
+        MLlib seeds a bootstrap per partition. The rows are dealt by id over at least all cores, and sorted, so
+        that a model does not depend on the order in which they came.
         """
         if isinstance(train, TrainingSet):
             return train
-        tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
         dealt = train.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
         rows = checkpoint(dealt.select(*INPUTS, "label"))
         counts = class_counts(rows)
