@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import interval
-from tillwatch.operators.joins import join_strategy, lookup_join
+from tillwatch.operators.joins import join_strategy, lookup_join, salted_join
 from tillwatch.operators.overview import fraud_only
 from tillwatch.runtime import checkpoint, written
 from tillwatch.schemas import AMOUNT_SUM
@@ -36,7 +36,8 @@ EXPOSURE_WINDOW = timedelta(days=7)
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    named = salted_join(rows, names, [column], "left")
+    return written(named.withColumn(column, F.coalesce("_leader", column)).drop("_leader"))
 
 
 def _local_leaders(arcs: DataFrame, seed: int) -> DataFrame:
@@ -71,6 +72,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     Each pass deals the neighbourhoods evenly to tasks, cutting those of hubs, and merges every node into the one
     with the lowest hash that a task connects it to. That shrinks the graph by at least a constant factor whatever
     its shape (randomised contraction; Bögeholz, Brand and Todor, 2020), and a star to one edge per task.
+    Once no more than ``task_edges`` are left, one task finishes them.
     """
     a, b = F.col("a"), F.col("b")
     both_ways = F.array(F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other")))
@@ -79,7 +81,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     remaining = edges.count()
     for seed in count():
         tasks = max(math.ceil(remaining / task_edges), 1)
-        arcs = edges.select(F.inline(both_ways)).repartitionByRange(tasks, "node", "other")
+        arcs = edges.select(F.inline(both_ways))
+        arcs = arcs.coalesce(1) if tasks == 1 else arcs.repartitionByRange(tasks, "node", "other")
         leaders = written(_local_leaders(arcs, seed).groupBy("node").agg(F.min_by("leader", "draw").alias("leader")))
         merges.append(leaders)
         if tasks == 1:
