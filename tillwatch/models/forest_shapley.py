@@ -161,7 +161,8 @@ def _worth(cells: pd.DataFrame, leaves: pd.DataFrame) -> dict[tuple[int, ...], n
 def _contributions(cells: pd.DataFrame, leaves: pd.DataFrame) -> pd.DataFrame:
     """What some leaves add to the Shapley value of each player, in each of some cells."""
     result = np.zeros((len(PLAYERS), len(cells)))
-    for present, value in _worth(cells, leaves).items() if len(cells) and len(leaves) else ():
+    worth = _worth(cells, leaves) if len(cells) and len(leaves) else {}
+    for present, value in worth.items():
         for player, is_present in enumerate(present):
             orderings = len(PLAYERS) * comb(len(PLAYERS) - 1, sum(present) - is_present)
             result[player] += (value if is_present else -value) / orderings
@@ -188,13 +189,10 @@ def explain_forest(
     cells = cells.withColumns({name: F.col("cell")[place] for place, name in enumerate(INPUTS)})
     blocks, chunks = max(ceil(cells.count() / block_cells), 1), max(ceil(leaf_count / chunk_leaves), 1)
 
-    def tasks(block: Column, chunk: Column, table: DataFrame) -> DataFrame:
-        dealt = table.withColumn("block", block).withColumn("chunk", chunk)
-        return dealt.withColumn("task", (F.col("block") * chunks + F.col("chunk")).cast("int"))
-
-    by_block = tasks(F.floor((F.col("row_no") - 1) / block_cells), _each_of(chunks), cells)
-    by_chunk = tasks(_each_of(blocks), F.pmod(F.xxhash64("leaf_no"), F.lit(chunks)), leaves)
-    first, second = (side.repartition(blocks * chunks, "task").groupBy("task") for side in (by_block, by_chunk))
+    by_block = cells.withColumn("block", ((F.col("row_no") - 1) / block_cells).cast("int"))
+    by_chunk = leaves.withColumn("chunk", F.pmod(F.hash("leaf_no"), F.lit(chunks)))
+    sides = by_block.withColumn("chunk", _each_of(chunks)), by_chunk.withColumn("block", _each_of(blocks))
+    first, second = (side.repartition(blocks * chunks, "block", "chunk").groupBy("block", "chunk") for side in sides)
     schema = ", ".join(["cell array<int>", *(f"{name} double" for name in _OUTPUTS)])
     parts = first.cogroup(second).applyInPandas(_contributions, schema)
     explained = parts.groupBy("cell").agg(*[F.sum(name).alias(name) for name in _OUTPUTS])
