@@ -108,10 +108,12 @@ def slices(
             yield batch.slice(start, stop - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """As :func:`slices`, for rows sorted by ``key``: rows with the same key stay in one slice."""
     held: list[pa.RecordBatch] = []
-    for piece in slices(batches, size):
+    for piece in slices(batches, size, column):
         last_group = run_bounds(piece[key].to_numpy())[-2]
         if last_group or (held and held[-1][key][-1] != piece[key][0]):
             yield pa.concat_batches([*held, piece.slice(0, last_group)])

@@ -38,7 +38,7 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.corpus import KEY, keyed_texts, stored, with_decisions, without
 from tillwatch.llm.minhash import BAND_HASHES, SIGNATURE_TYPE, SequentialTest, bands_needed, shingle_sets, signatures
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, salted_join
 from tillwatch.operators.networks import connected_components
 
 # A block holds about this many shingles, and a node counts as at least a 256th of it.
@@ -84,9 +84,9 @@ def _sketch(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _prune(test: SequentialTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of each tile that are in a surviving pair, with their ``seat`` and the seats of their partners."""
-    for piece in whole_groups(batches, "tile", _SIGNATURES_AT_ONCE):
+    for piece in whole_groups(batches, "tile", _SIGNATURES_AT_ONCE, "signature"):
         tile, side, band, component = numbers(piece, "tile", "side", "band", "component")
-        signed = from_binary(piece["text"], SIGNATURE_TYPE)[0].reshape(len(piece), -1)
+        signed = from_binary(piece["signature"], SIGNATURE_TYPE)[0].reshape(len(piece), -1)
         tiles, sides, rows = run_bounds(tile), run_bounds(tile, side), np.arange(len(piece))
         seats = rows - tiles[owners(tiles)]
         first = np.where(side == _BOTH, rows + 1, sides[owners(sides) + 1])
@@ -136,14 +136,15 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _linked_components(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame | None:
     """Compare within ``tiles``, and give each ``component`` that gains a link its new ``leader``."""
     test = SequentialTest(rule.percent / 100, rule.bands * BAND_HASHES, rule.miss_probability)
-    signed = tiles.join(nodes.select("node", *KEY, F.col("signature").alias("text")), "node")
+    signed = salted_join(stored(tiles), nodes.select("node", *KEY, "signature"), ["node"])
     schema = "tile long, key_id long, key_hash long, component long, seat long, partners array<long>"
     in_order = signed.repartition("tile").sortWithinPartitions("tile", "side", "node")
     survivors = stored(in_order.mapInArrow(partial(_prune, test), schema))
     if survivors.isEmpty():
         return None
-    with_texts = survivors.join(_texts_of(survivors, texts), KEY).repartition("tile")
-    links = stored(with_texts.sortWithinPartitions("tile", "seat").mapInArrow(partial(_confirm, rule), "a long, b long"))
+    with_texts = salted_join(survivors, _texts_of(survivors, texts), KEY).repartition("tile")
+    seated = with_texts.sortWithinPartitions("tile", "seat")
+    links = stored(seated.mapInArrow(partial(_confirm, rule), "a long, b long"))
     return None if links.isEmpty() else stored(connected_components(links).withColumnRenamed("node", "component"))
 
 
@@ -159,7 +160,10 @@ def _block(blocks: Column) -> Column:
 
 
 def _followers(nodes: DataFrame, rule: Similarity, block_shingles: int) -> DataFrame:
-    """Every bucket's members but for its ``hub``, the one of the lowest id, and the ``blocks`` that they fill."""
+    """Every bucket's members but for its ``hub``, the one of the lowest id, and the ``blocks`` to deal them into.
+
+    A hub may lead a bucket in every band, so each bucket is allowed only that share of a block.
+    """
     width = BAND_HASHES * SIGNATURE_TYPE.itemsize
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(rule.bands)]
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
@@ -168,7 +172,7 @@ def _followers(nodes: DataFrame, rule: Similarity, block_shingles: int) -> DataF
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min_by("node", "key_id").alias("hub"), F.sum("weight").alias("weight"))
         .where(F.col("size") > 1)
-        .select("bucket", "hub", F.ceil(F.col("weight") / block_shingles).alias("blocks"))
+        .select("bucket", "hub", F.ceil(F.col("weight") * rule.bands / block_shingles).alias("blocks"))
     )
     return stored(lookup_join(members.drop("key_id"), stored(shared), ["bucket"]).where(F.col("node") != F.col("hub")))
 
@@ -212,7 +216,8 @@ def _loners(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: Simila
             yield piece.select(["node", "component"]).append_column("shingles", to_lists(hashes.view(np.int64), bounds))
 
     involved = stored(members.select("node", "component").distinct().join(nodes.drop("signature"), "node"))
-    sets = involved.join(_texts_of(involved, texts), KEY).mapInArrow(shingle, "node long, component long, shingles array<long>")
+    with_texts = involved.join(_texts_of(involved, texts), KEY)
+    sets = with_texts.mapInArrow(shingle, "node long, component long, shingles array<long>")
     uses = stored(sets).select("node", "component", F.explode("shingles").alias("shingle"))
     spread = uses.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared")).where("shared")
     shared = lookup_join(uses, spread.select("shingle"), ["shingle"], "left_semi").groupBy("node").count()
@@ -270,9 +275,9 @@ def near_duplicate_groups(
     alone = nodes.select(*same_set, F.col("node").alias("component"), itself.alias("lowest"))
     placed = _merged(_merged(alone, by_hubs), by_blocks)
     heads = placed.groupBy("component").agg(F.min("lowest").alias("head"))
-    by_set = lookup_join(placed, heads, ["component"]).select(*same_set, "head")
+    by_set = salted_join(placed, heads, ["component"]).select(*same_set, "head")
     head = F.coalesce("head", itself)
-    return lookup_join(sketches.drop("signature"), by_set, same_set, "left").select(
+    return salted_join(sketches.drop("signature"), by_set, same_set, "left").select(
         "doc_id",
         *KEY,
         "n_shingles",
