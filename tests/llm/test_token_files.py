@@ -7,6 +7,7 @@ from itertools import accumulate, chain
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.texts import (
     bag,
@@ -18,7 +19,7 @@ from tests.llm.texts import (
     whole_text_ids,
     with_clashing_columns,
 )
-from tillwatch.llm import tokenizing
+from tillwatch.llm import token_files, tokenizing
 from tillwatch.llm.queries import END_ID, token_file_index, word_encoder
 from tillwatch.llm.token_files import TokenFile, index_token_files, write_token_files
 from tillwatch.llm.tokenizing import TextEncoder
@@ -36,6 +37,7 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(spark, name, by_words):
     texts = noise + [text for _, text in odd_documents()]
     encoder = TextEncoder(spark, tokenizer_path(name), END_ID)
     assert encoder.by_words == by_words
+    assert _encoded(encoder, noise[:200]) == whole_text_ids(noise[:200], name)
     assert _encoded(encoder, texts) == _encoded(encoder, texts) == whole_text_ids(texts, name)
 
 
@@ -84,6 +86,18 @@ def test_any_sequence_is_read_without_a_copy(documents, encoder, tmp_path):
     assert joined("doc_ids") == [5]
 
 
+def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, documents, encoder, tmp_path, monkeypatch):
+    def dying(*arguments, batches=token_files._batches):
+        yield from batches(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(token_files, "_batches", dying)
+    manifest = write_token_files(documents([(n, "a") for n in range(50)]), str(tmp_path), encoder)
+    assert len(list(tmp_path.glob("*.arrows"))) == 2 * manifest.count()
+    assert bag(index_token_files(spark, str(tmp_path)), "doc_id", "start") == Counter((n, 2 * n) for n in range(50))
+
+
 def test_an_empty_table_gives_no_files_and_a_used_folder_is_refused(spark, documents, encoder, tmp_path):
     assert write_token_files(documents([]), str(tmp_path), encoder).isEmpty()
     assert index_token_files(spark, str(tmp_path)).isEmpty()

@@ -25,6 +25,8 @@ _SLOT_BITS = 22
 _MOST_WORDS = 2**_SLOT_BITS * 5 // 8
 _MOST_IDS = 2**24
 _WORDS_AT_ONCE = 2**18
+_WORDS_PER_CALL = 64
+_MARK = b" \x00 "
 
 
 def _encode_all(tokenizer: Tokenizer, texts: list[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +36,15 @@ def _encode_all(tokenizer: Tokenizer, texts: list[bytes], dtype: np.dtype) -> tu
     return np.fromiter(chain.from_iterable(ids), dtype), np.fromiter(map(len, ids), np.int64)
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_all`, but many words go in as one text, with a mark after each, unless they hold its id."""
+    runs = [_MARK.join(words[at : at + _WORDS_PER_CALL]) + _MARK for at in range(0, len(words), _WORDS_PER_CALL)]
+    ids, counts = _encode_all(tokenizer, [_MARK, *runs], dtype)
+    if counts[0] != 1 or len(marks := np.flatnonzero(ids == ids[0])) != len(words) + 1:
+        return _encode_all(tokenizer, words, dtype)
+    return np.delete(ids, marks), np.diff(marks) - 1
+
+
 class _WordCache:
     """The ids of the words met so far, in a hash table with linear probing that is emptied when it is full."""
 
@@ -67,7 +78,7 @@ class _WordCache:
         new_slots, first = np.unique(slots[unknown], return_index=True)
         new = unknown[first]
         words = [data[start : start + size] for start, size in zip(starts[new].tolist(), sizes[new].tolist())]
-        ids, counts = _encode_all(self._tokenizer, words, self._ids.dtype)
+        ids, counts = _encode_words(self._tokenizer, words, self._ids.dtype)
         bounds = self._filled + bounds_of(counts)
         if bounds[-1] > len(self._ids):
             self._ids = np.resize(self._ids, bounds[-1])
