@@ -42,8 +42,14 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and free the shuffle files that led to them at once."""
-    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Write ``rows`` to the shared folder, and free the shuffle files that led to them at once.
+
+    Tasks work on small slices, so Python is sent small batches. Large ones would tie up memory outside the heap.
+    """
+    with (
+        session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
+    ):
         return written(rows)
 
 
