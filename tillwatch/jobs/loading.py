@@ -49,7 +49,8 @@ def reload_transactions(transactions: DataFrame, target: Table | DatabaseTable)
 
 
 def _accepts(lines: DataFrame, name: date | str) -> bool:
-    verdict = delivery_report(lines).first()
+    # The verdict needs neither date nor file, which would otherwise be taken from the path of every line.
+    verdict = delivery_report(lines.withColumns({"delivered_on": F.lit(""), "file_name": F.lit("")})).first()
     if verdict:
         log.info(
             "Delivery %s is %s: %d records, %d malformed, %d invalid, %d repeated ids",
