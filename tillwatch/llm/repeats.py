@@ -39,7 +39,8 @@ from tillwatch.operators.joins import lookup_join, salted_join
 from tillwatch.runtime import session_setting
 
 REPEAT_BYTES = 200
-CROWDED_SEGMENTS = 1000
+# So many segments are a megabyte or two, which a task sorts far more cheaply than they can be cut again.
+CROWDED_SEGMENTS = 4096
 
 _MOST_WINDOWS = 512
 _HASHED_AT_ONCE = 2**15
@@ -199,7 +200,9 @@ def _spans_in(segments: DataFrame, length: int, longer_k: Sequence[int], crowded
     if longer_k and not (crowded := stored(crowded)).isEmpty():
         finer = _cut_again(lookup_join(distinct, crowded, ["key_id"], "left_semi"), length, longer_k[0])
         spans = _sort_suffixes(lookup_join(distinct, crowded, ["key_id"], "left_anti"), length)
-        spans = spans.unionByName(_spans_in(finer, length, longer_k[1:], crowded_segments))
+        # Unmerged, the many small spans of a segment would each be copied to all of its places.
+        runs = merged_spans(_spans_in(finer, length, longer_k[1:], crowded_segments), KEY)
+        spans = spans.union(runs.select(*KEY, F.inline(F.arrays_zip("starts", "stops"))))
     else:
         spans = _sort_suffixes(distinct, length)
 
