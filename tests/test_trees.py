@@ -70,6 +70,17 @@ def test_scores_are_the_forest_s_probabilities(forest, rows):
     assert_same_rows(_scores(forest, rows), one_by_one.collect())
 
 
+def test_groves_make_one_forest_of_different_trees_that_can_be_saved(rows, tmp_path):
+    trees = 2 * classifiers.GROVE_TREES + 3
+    model = classifiers.random_forest(rows, trees=trees, depth=4)
+    forest = model.stages[-1]
+    shapes = {tree.toDebugString.partition("\n")[2] for tree in forest.trees}
+    assert forest.getNumTrees == len(forest.trees) == trees and len(shapes) > 0.9 * trees
+    assert forest.featureImportances.toArray().sum() == pytest.approx(1)
+    model.save(str(tmp_path / "model"))
+    assert_same_rows(_scores(PipelineModel.load(str(tmp_path / "model")), rows), _scores(model, rows))
+
+
 @pytest.mark.parametrize("learner", [partial(classifiers.random_forest, trees=30), classifiers.gradient_boosting])
 def test_trees_tell_107_from_108_beside_an_outlier(frame, learner):
     amounts = [85 + n % 25 for n in range(4000)] + [0, 12_500]
