@@ -40,6 +40,13 @@ def test_junk_and_words_that_the_target_never_uses_go_and_odd_rows_stay(spark, d
     assert bag(kept) == Counter((*row, *CLASHING_NAMES) for row in odd + [row for row in rows if row[0] % 10 > 2])
 
 
+def test_unlabelled_forms_of_a_rejected_word_go_by_their_stem(spark, documents):
+    # A made-up word that stands for abuse, with another ending in every document.
+    rows = [(doc_id, prose(doc_id, 60) + (f" grumph{doc_id}" if doc_id % 10 == 0 else "")) for doc_id in range(600)]
+    kept = select_documents(documents(rows), _labels(spark, [(doc_id, doc_id % 10 > 0) for doc_id in range(300)]))
+    assert bag(kept) == Counter(row for row in rows if row[0] % 10)
+
+
 def test_the_draw_has_k_rows_follows_the_weights_and_ignores_partitioning(spark):
     keys = spark.range(40_000).select(F.col("id").alias("key_id"), F.lit(0).alias("key_hash"))
     weights = keys.withColumn("log_weight", F.col("key_id") % 2 * math.log(3))

@@ -1,9 +1,9 @@
 """Selecting documents that resemble a target by importance resampling (DSIR; Xie et al., 2023).
 
-Two generative models, bags of hashed words and word pairs, are counted: one over the target documents and one
-over the whole raw corpus. A document's importance weight is the ratio of its probabilities under the two. Adding
-Gumbel noise to the log weights and keeping the top k draws k documents without replacement, in proportion to
-their weights.
+Two generative models, bags of hashed words, word stems and word pairs, are counted: one over the target documents
+and one over the whole raw corpus. A document's importance weight is the ratio of its probabilities under the two.
+Adding Gumbel noise to the log weights and keeping the top k draws k documents without replacement, in proportion
+to their weights.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import GOLDEN, mix, owners, reduce_lists, run_bounds, slices
+from tillwatch.llm.arrays import GOLDEN, from_binary, mix, owners, reduce_lists, run_bounds, slices
 from tillwatch.llm.corpus import KEY, keyed_texts, stored, without
-from tillwatch.llm.words import PUNCTUATION_APART, Words, split_words
+from tillwatch.llm.words import PUNCTUATION_APART, find_words, hash_strings
 from tillwatch.operators.ordered import number_rows
 
 MAX_LABELS = 500_000
@@ -28,31 +28,41 @@ PASSAGE_WORDS = 128
 # Unless the caller sets k, as many documents are drawn as have at least this log weight.
 PLAUSIBLE_LOG_WEIGHT = -15.0
 
+# The stem of a word is its first bytes. It carries what the labels say of some forms of a word over to the others.
+STEM_BYTES = 6
+
+# Words, stems and pairs each have a range of buckets, in that order.
 _BUCKET_BITS = 20
-_BUCKETS = 2 << _BUCKET_BITS
+_BUCKETS = 3 << _BUCKET_BITS
 _SECTIONS = 128
 _COUNTS = "section int, counts binary"
 
 # The target model starts from the raw one with the weight of this many occurrences per bucket.
 _PRIOR_COUNT = 20.0
-# A word is *foreign* to the target if nearly all labelled documents that have it are rejected. These are the prior
-# odds of that, the share of exceptions that it allows, as from other words in its bucket, and its least log ratio.
+# A word or stem is *foreign* to the target if nearly all labelled documents that have it are rejected. These are the
+# prior odds of that, the share of exceptions that it allows, as from others in its bucket, and its least log ratio.
 _FOREIGN_ODDS = 1e-4
 _EXCEPTIONS = 0.01
 _LEAST_LOG_RATIO = -60.0
 
 
-def _buckets(words: Words) -> np.ndarray:
-    """Two rows with a bucket per word: that of the word, and that of the pair which it ends.
+def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Three rows with a bucket per word: for it, its stem and the pair which it ends; and the bounds of the texts.
 
-    All pairs of two equal words share one bucket, so that stuttering shows whatever word is repeated.
+    All pairs of two equal words share one bucket, so that stuttering shows whatever word is repeated. So do the
+    stems of all words that are no longer than a stem, since these would otherwise count twice.
     """
-    before = np.roll(words.hashes, 1)
-    before[words.bounds[:-1][words.counts > 0]] = 0
-    pairs = mix(before * GOLDEN + words.hashes) * (before != words.hashes)
-    buckets = (np.stack([words.hashes, pairs]) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-    buckets[1] += 1 << _BUCKET_BITS
-    return buckets
+    flat, text_bounds = from_binary(texts)
+    data = flat.tobytes().lower()
+    starts, sizes = find_words(data, text_bounds, PUNCTUATION_APART)
+    bounds = np.searchsorted(starts, text_bounds)
+    words = hash_strings(data, starts, sizes)
+    stems = hash_strings(data, starts, np.minimum(sizes, STEM_BYTES)) * (sizes > STEM_BYTES)
+    before = np.roll(words, 1)
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    pairs = mix(before * GOLDEN + words) * (before != words)
+    buckets = (np.stack([words, stems, pairs]) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+    return buckets + (np.arange(3)[:, None] << _BUCKET_BITS), bounds
 
 
 def _sections(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -69,14 +79,14 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket: its occurrences in all texts and in the target, and the rejected documents that have it."""
+    """Per bucket, its occurrences in all texts and in the target; per word and stem, the rejected texts with it."""
     counts = np.zeros((3, _BUCKETS), np.int64)
     for piece in slices(batches):
-        words = split_words(piece["text"], PUNCTUATION_APART)
-        buckets, document = _buckets(words), owners(words.bounds)
+        buckets, bounds = _buckets(piece["text"])
+        document = owners(bounds)
         label = piece["label"].to_numpy()[document]
         wanted, rejected = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-        uses = np.sort(buckets[:, rejected] + document[rejected] * _BUCKETS, axis=None)
+        uses = np.sort(buckets[:2, rejected] + document[rejected] * _BUCKETS, axis=None)
         np.add.at(counts[0], buckets.ravel(), 1)
         np.add.at(counts[1], buckets.take(wanted, axis=1).ravel(), 1)
         np.add.at(counts[2], uses[run_bounds(uses)[:-1]] % _BUCKETS, 1)
@@ -93,7 +103,7 @@ def _log_ratios(raw: np.ndarray, target: np.ndarray, rejected: np.ndarray, rejec
         return np.zeros(_BUCKETS, np.float32)
     ratios = np.log((target + _PRIOR_COUNT) / (raw * (target.sum() / raw.sum()) + _PRIOR_COUNT))
     if rejected_share:
-        words = slice(1 << _BUCKET_BITS)
+        words = slice(2 << _BUCKET_BITS)
         evidence = rejected[words] * math.log((1 - _EXCEPTIONS) / rejected_share)
         evidence += target[words] * math.log(min(_EXCEPTIONS / (1 - rejected_share), 1))
         ratios[words] -= np.logaddexp(0, math.log(_FOREIGN_ODDS) + evidence)
@@ -101,7 +111,7 @@ def _log_ratios(raw: np.ndarray, target: np.ndarray, rejected: np.ndarray, rejec
 
 
 def fit_log_ratios(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> np.ndarray:
-    """The log importance ratio of each bucket of n-grams, 8 MB in all, from one pass over all ``documents``.
+    """The log importance ratio of each bucket of n-grams, 12 MB in all, from one pass over all ``documents``.
 
     ``labels`` has ``doc_id`` and the boolean ``wanted``, which is true for the target. Of more than ``max_labels``
     labelled ids, a sample of at most that size is used. A null label is none, and an id with both labels is not
@@ -127,11 +137,11 @@ def importance_weights(documents: DataFrame, log_ratios: np.ndarray, passage_wor
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            words = split_words(piece["text"], PUNCTUATION_APART)
-            sums = reduce_lists(np.add, shared.value[_buckets(words)].sum(axis=0, dtype=float), words.bounds)
-            weights = pa.array(sums * passage_words / np.maximum(words.counts, passage_words))
+            buckets, bounds = _buckets(piece["text"])
+            sums, counts = reduce_lists(np.add, shared.value[buckets].sum(axis=0, dtype=float), bounds), np.diff(bounds)
+            weights = pa.array(sums * passage_words / np.maximum(counts, passage_words))
             keys = piece.drop_columns("text")
-            yield keys.append_column("n_words", pa.array(words.counts)).append_column("log_weight", weights)
+            yield keys.append_column("n_words", pa.array(counts)).append_column("log_weight", weights)
 
     schema = "doc_id long, key_id long, key_hash long, n_words long, log_weight double"
     return keyed_texts(documents).mapInArrow(weigh, schema)
