@@ -157,3 +157,28 @@ def test_a_dominant_country_among_200_is_explained_in_even_blocks(spark, frame,
     explained = explain_forest(model, rows, block_cells=300, chunk_leaves=100)
     assert_same_rows(explained.select("transaction_id", "score").collect(), _scores(model, rows))
     assert len(model.stages[0].feature_names()) > 200 and oversized.value == 0
+
+
+def test_a_forest_is_the_same_however_few_cells_fit_into_a_task(forest, rows):
+    def nodes(model):
+        return model.stages[-1].nodes().orderBy("tree", "id").collect()
+
+    assert nodes(small_forest(rows, task_cells=60)) == nodes(forest)
+
+
+def test_many_cells_and_leaves_are_explained_without_copying_the_leaves(spark, frame, monkeypatch):
+    payments = [
+        transaction(n, f"2025-03-0{n % 7 + 1} {n % 23:02d}:00", str(n % 61), country=f"Q{n % 5}", is_fraud=n % 11 == 0)
+        for n in range(20_000)
+    ]
+    rows = model_input(frame(payments))
+    model = classifiers.random_forest(rows, trees=3)
+    calls, contributions = spark.sparkContext.accumulator(0), forest_shapley._contributions
+
+    def counted(cells, leaves):
+        calls.add(1)
+        return contributions(cells, leaves)
+
+    monkeypatch.setattr(forest_shapley, "_contributions", counted)
+    explained = dict(explain_forest(model, rows).select("transaction_id", "score").collect())
+    assert explained == pytest.approx(dict(_scores(model, rows)), abs=1e-12) and calls.value == 1

@@ -2,39 +2,29 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.features import INPUTS, MAX_VOCABULARY, FeatureEncoder, feature_pipeline
+from tillwatch.models.forest import MAX_DEPTH, TASK_CELLS, grow_forest
 from tillwatch.models.sampling import SEED, class_counts, class_weight
 from tillwatch.operators.ordered import top_rows
-from tillwatch.runtime import checkpoint, concurrently, small_table
+from tillwatch.runtime import checkpoint, small_table
 
 # The logistic regression stops after this many iterations, or when its loss changes by less than this share.
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-6
 
 FOREST_TREES = 200
-# The greatest depth that MLlib allows.
-FOREST_DEPTH = 30
-# A forest grows in groves of at most this many trees, and so many groves grow side by side.
+FOREST_DEPTH = MAX_DEPTH
+# A task draws the bootstraps of one grove of at most this many trees.
 GROVE_TREES = 25
-_GROVES_AT_ONCE = 8
-# MLlib adds the number of a partition to the seed, so the seeds of groves lie further apart than any such number.
-_SEED_STRIDE = 2**31 + 11
 
-# MLlib splits a feature at no more than this many of its quantiles.
+# A tree splits a feature at no more than this many of its quantiles.
 TREE_BINS = 64
 
 
@@ -82,50 +72,20 @@ def logistic_regression(train: DataFrame | TrainingSet, c: float = 1.0, toleranc
     return prepared.fit(regression)
 
 
-def _one_forest(
-    spark: SparkSession, groves: Sequence[RandomForestClassificationModel]
-) -> RandomForestClassificationModel:
-    """The trees of all ``groves`` as one MLlib model. Only its JVM class can be made from trees."""
-    classes, first = spark._jvm.org.apache.spark.ml.classification, groves[0]
-    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
-    array = spark.sparkContext._gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
-    for place, tree in enumerate(trees):
-        array[place] = tree
-    joined = classes.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
-    joined.set(joined.getParam("numTrees"), len(trees))
-    return RandomForestClassificationModel(joined)
-
-
 def random_forest(
     train: DataFrame | TrainingSet,
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
     bins: int = TREE_BINS,
     seed: int = SEED,
+    task_cells: int = TASK_CELLS,
 ) -> PipelineModel:
-    """Fit a random forest. Each tree draws its bootstrap from all rows.
-
-    MLlib sends all unfinished trees with every task of every level, from a single thread. Trees are independent,
-    so they grow in groves that share the tasks among them, and a task is sent only the trees of its own grove.
-    """
+    """Fit a random forest. Each tree draws its bootstrap from all rows. ``task_cells`` does not change the trees."""
     if trees < 1:
         raise ValueError("a forest needs at least one tree")
-    prepared, groves = TrainingSet.of(train), math.ceil(trees / GROVE_TREES)
-    spark, at_once = prepared.rows.sparkSession, min(groves, _GROVES_AT_ONCE)
-    examples = prepared.examples().coalesce(math.ceil(prepared.rows.rdd.getNumPartitions() / at_once))
-
-    def grow(grove: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            numTrees=len(range(grove, trees, groves)),
-            maxDepth=depth,
-            maxBins=bins,
-            seed=seed + grove * _SEED_STRIDE,
-            weightCol="weight",
-            # Remembering the node that each example has reached saves walking down all trees for every level.
-            cacheNodeIds=True,
-        ).fit(examples)
-
-    return PipelineModel([prepared.encoder, _one_forest(spark, concurrently(spark, grow, range(groves), at_once))])
+    prepared = TrainingSet.of(train)
+    forest = grow_forest(prepared.rows, prepared.encoder, trees, depth, bins, seed, GROVE_TREES, task_cells)
+    return PipelineModel([prepared.encoder, forest])
 
 
 def gradient_boosting(

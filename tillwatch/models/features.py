@@ -100,6 +100,11 @@ def z_score(value: Column, spread: Spread) -> Column:
     return (value - F.lit(spread.mean).cast("double")) / spread.scale
 
 
+def required(value: Column, name: str) -> Column:
+    """The value of an input that a model cannot do without. A null fails the job."""
+    return F.coalesce(value, F.raise_error(F.lit(f"the model input {name} is null")))
+
+
 def one_hot(train: DataFrame, rows: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Add ``<column>_vector``, with one 0/1 element per training value. An unseen value gives all zeros."""
     vocabularies = fit_vocabularies(train, columns).items()

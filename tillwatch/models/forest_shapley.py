@@ -8,30 +8,40 @@ rows (the path-dependent game of Lundberg and others, 2020).
 Payments that no split of the forest tells apart are one *cell*. Contributions add up over trees, so Spark deals
 the cells into blocks and the leaves into chunks, both of even and bounded size, explains each block by each
 chunk, and sums the results. Neither the table nor the forest has to fit into a task.
+
+A leaf admits ranges of numbers, and all categories but a few. A task therefore notes only where the ranges begin
+and end and which categories are exceptions, and finds the worth of all cells by running sums.
 """
 
 from __future__ import annotations
 
 import sys
-from itertools import product, starmap
-from math import ceil, comb
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import product
+from math import ceil, comb, prod
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import CATEGORICAL, INPUTS, NUMERIC, FeatureEncoder
-from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.ordered import number_rows
+from tillwatch.models.cells import sum_over_chunks, with_cell
+from tillwatch.models.features import CATEGORICAL, NUMERIC, FeatureEncoder
 from tillwatch.runtime import scratch_folder, written
 
 PLAYERS = ("country", "category", "amount", "hour", "day_of_week")
 
-BLOCK_CELLS = 2**14
-CHUNK_LEAVES = 2**15
+BLOCK_CELLS = 2**19
+CHUNK_LEAVES = 2**17
+
+_LEAVES_AT_ONCE = 2**12
+_REMEMBERED_GRIDS = 2**9
+# In place of a category: that its player is absent, and that it is one which no split names.
+_ABSENT, _USUAL = -2, -1
 
 _FEATURES_OF = {"amount": ["amount", "log_amount"], "hour": ["hour", "is_night"], "day_of_week": ["day_of_week"]}
 _PLAYER_OF = {feature: player for player, features in _FEATURES_OF.items() for feature in features}
@@ -85,7 +95,8 @@ def _leaves(nodes: DataFrame, encoder: FeatureEncoder, thresholds: dict[str, lis
         while pending:
             node, box = pending.pop()
             if node.leftChild < 0:
-                leaves.append({"score": node.fraud_weight and node.fraud_weight / node.weight / trees, **box})
+                if node.fraud_weight:
+                    leaves.append({"score": node.fraud_weight / node.weight / trees, **box})
                 continue
             name, place = features[node.feature]
             if place is None:
@@ -100,73 +111,94 @@ def _leaves(nodes: DataFrame, encoder: FeatureEncoder, thresholds: dict[str, lis
         return pd.DataFrame(leaves)
 
     schema = ", ".join(["score double", *(f"{name} {_SQL_TYPES[type(value)]}" for name, value in _ROOT.items())])
-    leaves = nodes.groupBy("treeID").applyInPandas(walk, schema).where(F.col("score") > 0)
+    leaves = nodes.groupBy("treeID").applyInPandas(walk, schema)
     return written(leaves.withColumn("leaf_no", F.monotonically_increasing_id()))
 
 
-def _cell(encoder: FeatureEncoder, thresholds: dict[str, list[float]]) -> Column:
-    """A row's categories, and the *rank* of each number: how many of the thresholds on it lie below."""
-
-    def rank(name: str, value: Column) -> Column:
-        return F.size(F.filter(F.lit(thresholds[name]).cast("array<double>"), lambda limit: limit < value))
-
-    return F.array(*encoder.places().values(), *starmap(rank, encoder.z_scores().items()))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+class _Axis(NamedTuple):
+    """A numeric player along one axis of a grid. Position 0 is for its absence, the others for its values.
 
+    How far it lets a payment through to a leaf changes by ``steps`` at the positions ``at``, a column per leaf.
+    """
 
-def _admits(leaves: pd.DataFrame, name: str, places: np.ndarray) -> dict[int, np.ndarray]:
-    """For each of these values of a categorical input, the leaves that admit it."""
-    only, excluded = leaves[f"only_{name}"].to_numpy(), leaves[f"excluded_{name}"].explode().dropna().astype(int)
-    admitted = {place: (only == place) | (only < 0) for place in places}
-    for place, flags in admitted.items():
-        flags[excluded.index[excluded == place]] = False
-    return admitted
-
+    size: int
+    of_cell: np.ndarray
+    at: np.ndarray
+    steps: np.ndarray
 
-def _reach(leaves: pd.DataFrame, player: str, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How far a numeric player lets a payment through to each leaf, and which column of that table each cell uses.
 
-    Column 0 is for the absent player; the others are for its distinct values among ``cells``.
-    """
-    values, column_of_cell = np.unique(cells[_FEATURES_OF[player]].to_numpy(), axis=0, return_inverse=True)
+def _axis(leaves: pd.DataFrame, player: str, cells: pd.DataFrame) -> _Axis:
+    by_value = cells.groupby(_FEATURES_OF[player])
+    values = by_value.size().index.to_frame()
     inside = np.ones((len(leaves), len(values)), bool)
-    for name, value in zip(_FEATURES_OF[player], values.T):
+    for name, value in zip(_FEATURES_OF[player], values.to_numpy().T):
         inside &= (leaves[[f"above_{name}"]].to_numpy() < value) & (value <= leaves[[f"up_to_{name}"]].to_numpy())
-    return np.column_stack([leaves[f"cover_{player}"], inside]), column_of_cell.ravel() + 1
-
-
-def _worth(cells: pd.DataFrame, leaves: pd.DataFrame) -> dict[tuple[int, ...], np.ndarray]:
-    """For each set of players, given as one flag per player, its worth in each cell."""
-    tables, columns = zip(*[_reach(leaves, player, cells) for player in _FEATURES_OF])
-    admitted = {name: _admits(leaves, name, cells[name].unique()) for name in CATEGORICAL}
-    worth = {present: np.empty(len(cells)) for present in product((0, 1), repeat=len(PLAYERS))}
-    for known in product((0, 1), repeat=len(CATEGORICAL)):
-        for places, rows in (cells[list(CATEGORICAL)] * known).groupby(list(CATEGORICAL)).indices.items():
-            share = leaves["score"].to_numpy()
-            for name, is_known, place in zip(CATEGORICAL, known, places):
-                share = share * (admitted[name][place] if is_known else leaves[f"cover_{name}"].to_numpy())
-            reached = np.flatnonzero(share)
-            used = [np.union1d(0, column[rows]) for column in columns]
-            amounts, hours, days = (table[reached][:, some] for table, some in zip(tables, used))
-            grid = np.stack([amounts.T @ (hours * (share[reached] * day)[:, None]) for day in days.T], axis=-1)
-            at = [np.searchsorted(some, column[rows]) for some, column in zip(used, columns)]
-            for present in product((0, 1), repeat=len(at)):
-                worth[known + present][rows] = grid[tuple(index * flag for index, flag in zip(at, present))]
-    return worth
+    leaf, position = np.nonzero(np.diff(inside, prepend=False))
+    turn = np.arange(len(leaf)) - np.searchsorted(leaf, leaf) + 1
+    at, steps = (np.zeros((turn.max(initial=0) + 1, len(leaves)), kind) for kind in (int, float))
+    at[turn, leaf], steps[turn, leaf] = position + 1, np.where(inside[leaf, position], 1, -1)
+    steps[0] = leaves[f"cover_{player}"]
+    return _Axis(len(values) + 1, by_value.ngroup().to_numpy() + 1, at, steps)
+
+
+def _passes(leaves: pd.DataFrame, name: str) -> dict[int, pd.Series]:
+    """How far a categorical player lets a payment through to each leaf; for a category, less what is usual."""
+    only, excluded = leaves[f"only_{name}"], leaves[f"excluded_{name}"]
+    barred = excluded[only < 0].explode().dropna().astype(int)
+    exceptions = pd.concat([only[only >= 0].to_frame("place").assign(by=1.0), barred.to_frame("place").assign(by=-1.0)])
+    by_place = {place: some["by"].sort_index() for place, some in exceptions.groupby("place")}
+    return {_ABSENT: leaves[f"cover_{name}"], _USUAL: pd.Series(1.0, leaves.index[only < 0]), **by_place}
+
+
+def _grid(axes: Sequence[_Axis], leaf_numbers: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """What the ``shares`` of some leaves add up to, at each combination of positions on the ``axes``."""
+    shape = [axis.size for axis in axes]
+    grid = np.zeros(shape)
+    for first in range(0, len(shares), _LEAVES_AT_ONCE):
+        some, steps = (values[first : first + _LEAVES_AT_ONCE] for values in (leaf_numbers, shares))
+        at = np.zeros(len(some), int)
+        for axis in axes:
+            at = at[..., None, :] * axis.size + axis.at.take(some, 1)
+            steps = steps[..., None, :] * axis.steps.take(some, 1)
+        grid += np.bincount(at.ravel(), steps.ravel(), prod(shape)).reshape(shape)
+    for number in range(len(axes)):
+        present = np.moveaxis(grid, number, 0)[1:]
+        present[:] = present.cumsum(0)
+    return grid
+
+
+def _worth(cells: pd.DataFrame, leaves: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the cells of each pair of categories, their numbers and the worth of every set of players in each."""
+    axes, scores = [_axis(leaves, player, cells) for player in _FEATURES_OF], leaves["score"].to_numpy()
+    passes = [_passes(leaves, name) for name in CATEGORICAL]
+
+    @lru_cache(_REMEMBERED_GRIDS)
+    def grid(*places: int) -> np.ndarray | float:
+        if any(place not in through for place, through in zip(places, passes)):
+            return 0.0
+        first, second = passes[0][places[0]].align(passes[1][places[1]], "inner")
+        reached = first.index.to_numpy()
+        return _grid(axes, reached, scores[reached] * first.to_numpy() * second.to_numpy())
+
+    for places, rows in cells.groupby(list(CATEGORICAL)).indices.items():
+        positions, worth = [(np.zeros_like(rows), axis.of_cell[rows]) for axis in axes], []
+        for terms in product(*[([_ABSENT], [_USUAL, place]) for place in places]):
+            total = sum(grid(*pair) for pair in product(*terms))
+            worth += [total[position] for position in product(*positions)]
+        yield rows, np.array(worth)
 
 
 def _contributions(cells: pd.DataFrame, leaves: pd.DataFrame) -> pd.DataFrame:
     """What some leaves add to the Shapley value of each player, in each of some cells."""
-    result = np.zeros((len(PLAYERS), len(cells)))
-    worth = _worth(cells, leaves) if len(cells) and len(leaves) else {}
-    for present, value in worth.items():
-        for player, is_present in enumerate(present):
-            orderings = len(PLAYERS) * comb(len(PLAYERS) - 1, sum(present) - is_present)
-            result[player] += (value if is_present else -value) / orderings
-    return cells[["cell"]].assign(**dict(zip(_OUTPUTS, result)))
+    count = len(PLAYERS)
+    shares = [
+        [(1 if is_present else -1) / (count * comb(count - 1, sum(present) - is_present)) for is_present in present]
+        for present in product((0, 1), repeat=count)
+    ]
+    result = np.zeros((len(cells), count))
+    for rows, worth in _worth(cells, leaves) if len(cells) and len(leaves) else ():
+        result[rows] = worth.T @ shares
+    return cells[["row_no"]].assign(**dict(zip(_OUTPUTS, result.T)))
 
 
 def explain_forest(
@@ -183,21 +215,10 @@ def explain_forest(
     expected = F.expr(" * ".join(["score", *(f"cover_{player}" for player in PLAYERS)]))
     leaf_count, base_value = leaves.agg(F.count("*"), F.coalesce(F.sum(expected), F.lit(0.0))).first()
 
-    located = rows.withColumn("cell", _cell(encoder, thresholds))
-    # In the order of their categories, the cells of a block share most of their work.
-    cells = written(number_rows(located.select("cell").distinct(), ["cell"]))
-    cells = cells.withColumns({name: F.col("cell")[place] for place, name in enumerate(INPUTS)})
-    blocks, chunks = max(ceil(cells.count() / block_cells), 1), max(ceil(leaf_count / chunk_leaves), 1)
-
-    by_block = cells.withColumn("block", ((F.col("row_no") - 1) / block_cells).cast("int"))
+    chunks = max(ceil(leaf_count / chunk_leaves), 1)
     by_chunk = leaves.withColumn("chunk", F.pmod(F.hash("leaf_no"), F.lit(chunks)))
-    sides = by_block.withColumn("chunk", _each_of(chunks)), by_chunk.withColumn("block", _each_of(blocks))
-    first, second = (side.repartition(blocks * chunks, "block", "chunk").groupBy("block", "chunk") for side in sides)
-    schema = ", ".join(["cell array<int>", *(f"{name} double" for name in _OUTPUTS)])
-    parts = first.cogroup(second).applyInPandas(_contributions, schema)
-    explained = parts.groupBy("cell").agg(*[F.sum(name).alias(name) for name in _OUTPUTS])
+    located = with_cell(rows, encoder, thresholds)
+    explained = sum_over_chunks(located, by_chunk, chunks, _contributions, _OUTPUTS, block_cells)
 
     score = F.least(F.greatest(sum(map(F.col, _OUTPUTS), base_value), F.lit(0.0)), F.lit(1.0))
-    return lookup_join(located, explained, ["cell"]).select(
-        "transaction_id", score.alias("score"), F.lit(base_value).alias("base_value"), *_OUTPUTS
-    )
+    return explained.select("transaction_id", score.alias("score"), F.lit(base_value).alias("base_value"), *_OUTPUTS)

@@ -1,4 +1,4 @@
-"""Fraud probabilities from a fitted model, in one pass over the rows and without a shuffle."""
+"""Fraud probabilities from a fitted model."""
 
 from __future__ import annotations
 
