@@ -182,3 +182,15 @@ def test_many_cells_and_leaves_are_explained_without_copying_the_leaves(spark, f
     monkeypatch.setattr(forest_shapley, "_contributions", counted)
     explained = dict(explain_forest(model, rows).select("transaction_id", "score").collect())
     assert explained == pytest.approx(dict(_scores(model, rows)), abs=1e-12) and calls.value == 1
+
+
+def _refuse(*_):
+    raise AssertionError("this step does not scale")
+
+
+def test_a_forest_is_backtested_without_a_vector_per_training_row(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "_fit", _refuse)
+    monkeypatch.setattr(classifiers, "checkpoint", _refuse)
+    history = card_transactions(spark, odd_dir)
+    scored = validation.backtest(history, date(2025, 4, 7), small_forest)
+    assert values(scored, "transaction_id") == values(history.where("tx_timestamp >= '2025-04-07'"), "transaction_id")

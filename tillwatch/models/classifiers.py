@@ -9,11 +9,11 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import INPUTS, MAX_VOCABULARY, FeatureEncoder, feature_pipeline
+from tillwatch.models.features import INPUTS, MAX_VOCABULARY, FeatureEncoder, feature_pipeline, fit_scaling
 from tillwatch.models.forest import MAX_DEPTH, TASK_CELLS, grow_forest
 from tillwatch.models.sampling import SEED, class_counts, class_weight
 from tillwatch.operators.ordered import top_rows
-from tillwatch.runtime import checkpoint, small_table
+from tillwatch.runtime import checkpoint, small_table, written
 
 # The logistic regression stops after this many iterations, or when its loss changes by less than this share.
 MAX_ITERATIONS = 1000
@@ -38,29 +38,33 @@ class TrainingSet:
 
     @classmethod
     def of(cls, train: DataFrame | TrainingSet, max_values: int = MAX_VOCABULARY) -> TrainingSet:
-        """Store rows from :func:`~tillwatch.models.features.model_input` once. Both classes must occur.
-
-        MLlib seeds a bootstrap per partition. The rows are dealt by id over at least all cores, and sorted, so
-        that a model does not depend on the order in which they came.
-        """
+        """Store rows from :func:`~tillwatch.models.features.model_input` once. Both classes must occur."""
         if isinstance(train, TrainingSet):
             return train
-        tasks = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
-        dealt = train.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
-        rows = checkpoint(dealt.select(*INPUTS, "label"))
+        return cls.over(written(train.select("transaction_id", *INPUTS, "label")), max_values)
+
+    @classmethod
+    def over(cls, stored: DataFrame, max_values: int = MAX_VOCABULARY) -> TrainingSet:
+        """As :meth:`of`, without a copy, for rows that are read from a stored table."""
+        rows = stored.select("transaction_id", *INPUTS, "label")
         counts = class_counts(rows)
         if not all(counts.values()):
             raise ValueError(f"training needs both classes, but has {counts[1]} frauds and {counts[0]} other rows")
         weighted = rows.withColumn("weight", class_weight(counts))
         return cls(feature_pipeline(rows, max_values), weighted, sum(counts.values()))
 
-    def examples(self) -> DataFrame:
-        """The ``features``, ``label`` and ``weight`` of each row."""
-        return self.encoder.transform(self.rows).select("features", "label", "weight")
-
     def fit(self, classifier: Estimator) -> PipelineModel:
-        """Fit an MLlib classifier on one example per row, and put the preprocessing in front of it."""
-        return PipelineModel([self.encoder, classifier.setWeightCol("weight").fit(self.examples())])
+        """Fit an MLlib classifier on one example per row, and put the preprocessing in front of it.
+
+        MLlib seeds its samples per partition. The rows are dealt by id over at least all cores, sorted, and scaled
+        in that order, so that a model does not depend on the order in which they came.
+        """
+        tasks = max(self.rows.sparkSession.sparkContext.defaultParallelism, self.rows.rdd.getNumPartitions())
+        dealt = self.rows.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
+        rows = checkpoint(dealt.drop("transaction_id"))
+        encoder = FeatureEncoder(self.encoder.vocabularies(), fit_scaling(rows))
+        examples = encoder.transform(rows).select("features", "label", "weight")
+        return PipelineModel([encoder, classifier.setWeightCol("weight").fit(examples)])
 
 
 def logistic_regression(train: DataFrame | TrainingSet, c: float = 1.0, tolerance: float = TOLERANCE) -> PipelineModel:
