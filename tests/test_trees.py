@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -19,6 +20,7 @@ from tillwatch.models.features import model_input
 from tillwatch.models.forest_shapley import PLAYERS, explain_forest
 from tillwatch.models.sampling import balanced_weights
 from tillwatch.models.scoring import score_transactions
+from tillwatch.models.splitting import Splitter
 from tillwatch.plans.models import queries
 from tillwatch.sources.inputs import card_transactions
 
@@ -194,3 +196,20 @@ def test_a_forest_is_backtested_without_a_vector_per_training_row(spark, odd_dir
     history = card_transactions(spark, odd_dir)
     scored = validation.backtest(history, date(2025, 4, 7), small_forest)
     assert values(scored, "transaction_id") == values(history.where("tx_timestamp >= '2025-04-07'"), "transaction_id")
+
+
+def test_importances_from_the_table_of_nodes_are_those_of_mllib(forest, tmp_path):
+    forest.save(str(tmp_path / "model"))
+    grown, loaded = forest.stages[-1], PipelineModel.load(str(tmp_path / "model")).stages[-1]
+    assert grown.nodes().count() == loaded.totalNumNodes
+    assert grown.featureImportances.toArray() == pytest.approx(loaded.featureImportances.toArray(), abs=1e-12)
+
+
+def test_a_node_is_split_by_the_greatest_decrease_in_weighted_impurity():
+    def impurity(others, frauds):
+        return 2 * (0.5 * others) * (3 * frauds) / (0.5 * others + 3 * frauds)
+
+    cells = np.array([[0] * 6, [0] * 6, [0, 0, 1, 1, 2, 2], [0, 1] * 3])
+    root = Splitter([1, 1, 3], [0.5, 3], depth=1, seed=42).grow(0, 1, cells, np.array([9, 1, 8, 2, 1, 6])).iloc[0]
+    assert (root["split"], root["right_others"], root["right_frauds"]) == (4, 1, 6)
+    assert root["gain"] == pytest.approx((impurity(18, 9) - impurity(17, 3) - impurity(1, 6)) / 36)
