@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from tests.building import transaction
 from tests.comparing import assert_same_rows, local, mean_precision_at_frauds, pairwise_auc, records, values
 from tests.exact_models import shapley_by_orderings
+from tillwatch.jobs.training import train_and_compare
 from tillwatch.models import classifiers, forest_shapley, validation
 from tillwatch.models.features import model_input
 from tillwatch.models.forest_shapley import PLAYERS, explain_forest
@@ -213,3 +214,10 @@ def test_a_node_is_split_by_the_greatest_decrease_in_weighted_impurity():
     root = Splitter([1, 1, 3], [0.5, 3], depth=1, seed=42).grow(0, 1, cells, np.array([9, 1, 8, 2, 1, 6])).iloc[0]
     assert (root["split"], root["right_others"], root["right_frauds"]) == (4, 1, 6)
     assert root["gain"] == pytest.approx((impurity(18, 9) - impurity(17, 3) - impurity(1, 6)) / 36)
+
+
+def test_a_comparison_trains_on_the_stored_split_without_another_copy(spark, odd_dir, tmp_path, monkeypatch):
+    for copying in ("checkpoint", "written"):
+        monkeypatch.setattr(classifiers, copying, _refuse)
+    comparison = train_and_compare(card_transactions(spark, odd_dir), str(tmp_path / "evaluation"), forest_depth=3)
+    assert values(comparison.metrics, "model") == ["logistic_regression", "random_forest"]

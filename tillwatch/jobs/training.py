@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.analysis import write_analyses
-from tillwatch.models.classifiers import FOREST_DEPTH, logistic_regression, random_forest, top_feature_importances
+from tillwatch.models.classifiers import (
+    FOREST_DEPTH,
+    TrainingSet,
+    logistic_regression,
+    random_forest,
+    top_feature_importances,
+)
 from tillwatch.models.features import model_input
 from tillwatch.models.sampling import split_summary, stratified_split
 from tillwatch.models.scoring import score_transactions
@@ -43,7 +49,7 @@ def train_and_compare(transactions: DataFrame, output: str, forest_depth: int =
         "logistic_regression": logistic_regression,
         "random_forest": partial(random_forest, depth=forest_depth),
     }
-    comparison = compare_models(split.where(~is_test), split.where(is_test), learners)
+    comparison = compare_models(TrainingSet.over(split.where(~is_test)), split.where(is_test), learners)
 
     importances = top_feature_importances(transactions.sparkSession, comparison.models["random_forest"])
     evaluations = {
