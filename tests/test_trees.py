@@ -9,8 +9,9 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.building import transaction
 from tests.comparing import assert_same_rows, local, mean_precision_at_frauds, pairwise_auc, records, values
@@ -221,3 +222,17 @@ def test_a_comparison_trains_on_the_stored_split_without_another_copy(spark, odd
         monkeypatch.setattr(classifiers, copying, _refuse)
     comparison = train_and_compare(card_transactions(spark, odd_dir), str(tmp_path / "evaluation"), forest_depth=3)
     assert values(comparison.metrics, "model") == ["logistic_regression", "random_forest"]
+
+
+def test_boosting_takes_more_tasks_for_more_rows(spark, frame, monkeypatch):
+    sizes, count = [], 300 * spark.sparkContext.defaultParallelism
+
+    def measured(boosting, examples, fit=GBTClassifier._fit):
+        sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(boosting, examples)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", measured)
+    monkeypatch.setattr(classifiers, "TASK_ROWS", 100)
+    payments = [transaction(n, amount=str(n % 50), is_fraud=n % 50 > 40) for n in range(count)]
+    classifiers.gradient_boosting(model_input(frame(payments)), trees=1, depth=1)
+    assert sum(sizes) == count and max(sizes) < 150

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -27,6 +28,9 @@ GROVE_TREES = 25
 # A tree splits a feature at no more than this many of its quantiles.
 TREE_BINS = 64
 
+# MLlib holds about half a kilobyte per row, so one of its tasks gets no more than about this many rows.
+TASK_ROWS = 2**18
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -59,7 +63,7 @@ class TrainingSet:
         MLlib seeds its samples per partition. The rows are dealt by id over at least all cores, sorted, and scaled
         in that order, so that a model does not depend on the order in which they came.
         """
-        tasks = max(self.rows.sparkSession.sparkContext.defaultParallelism, self.rows.rdd.getNumPartitions())
+        tasks = max(self.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.row_count / TASK_ROWS))
         dealt = self.rows.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
         rows = checkpoint(dealt.drop("transaction_id"))
         encoder = FeatureEncoder(self.encoder.vocabularies(), fit_scaling(rows))
