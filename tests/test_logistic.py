@@ -10,11 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from tests.building import SIX_PAYMENTS, transaction
 from tests.comparing import local, pairwise_auc
 from tests.exact_models import ExactLogistic, design_matrix
-from tillwatch.models import classifiers, validation
+from tillwatch.models import classifiers, newton, validation
 from tillwatch.models.features import MAX_VOCABULARY, fit_vocabularies, model_input
 from tillwatch.models.linear_shapley import explain_logistic
 from tillwatch.models.sampling import stratified_folds
 from tillwatch.models.scoring import logistic_score
+from tillwatch.operators.metrics import roc_auc
 from tillwatch.operators.versions import latest_versions, valid_messages
 from tillwatch.plans.models import queries
 from tillwatch.plans.streams.queries import stream_model_scoring
@@ -124,3 +125,35 @@ def test_each_week_is_scored_by_the_optimum_on_the_frauds_reported_before_it(spa
         assert (week.tx_timestamp - cutoff).dt.days.between(0, 6).all()
         assert {*zip(week.training_rows, week.known_frauds)} == {(len(train), train.is_fraud.sum())}
         assert np.abs(week.score - ExactLogistic(train).scores(week)).mean() < 0.001
+
+
+def test_a_fit_takes_few_passes_and_fewer_from_a_model_nearby(history, monkeypatch):
+    passes, log_loss = [], newton._log_loss
+    monkeypatch.setattr(newton, "_log_loss", lambda *arguments: passes.append(1) or log_loss(*arguments))
+    prepared = classifiers.TrainingSet.of(model_input(history))
+    first = classifiers.logistic_regression(prepared)
+    from_zero = len(passes)
+    second = classifiers.logistic_regression(prepared, 2.0, near=first).stages[-1]
+    assert len(passes) - from_zero < from_zero <= 12
+    assert [*second.coefficients, second.intercept] == pytest.approx(ExactLogistic(local(history), 2).optimum, abs=1e-4)
+
+
+def test_a_fit_that_starts_on_a_summary_ends_at_the_minimum_of_all_rows(history, exact, monkeypatch):
+    monkeypatch.setattr(newton, "SUMMARY_FROM_ROWS", 1)
+    found = classifiers.logistic_regression(model_input(history)).stages[-1]
+    assert [*found.coefficients, found.intercept] == pytest.approx(exact.optimum, abs=1e-4)
+
+
+def test_tying_the_scores_between_frauds_keeps_the_roc_auc(spark):
+    scored = spark.range(3000).selectExpr("id % 2 AS part", "int(id % 97 = 0) AS label", "id % 701 / 700 AS score")
+    tied = validation._tied_between_frauds(scored, ["part"], 40)
+    expected = {part: pairwise_auc(rows.label, rows.score) for part, rows in local(scored).groupby("part")}
+    assert dict(roc_auc(tied, ["part"]).select("part", "roc_auc").collect()) == pytest.approx(expected, abs=1e-12)
+    assert tied.distinct().count() * 2 < scored.distinct().count()
+
+
+def test_too_many_features_for_newton_s_method_reach_the_minimum_too(history, exact, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_FEATURES", 3)
+    found = classifiers.logistic_regression(model_input(history)).stages[-1]
+    assert found.hasSummary
+    assert exact.objective(np.append(found.coefficients, found.intercept)) <= exact.objective(exact.optimum) * 1.0002

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models import newton
 from tillwatch.models.features import INPUTS, MAX_VOCABULARY, FeatureEncoder, feature_pipeline, fit_scaling
 from tillwatch.models.forest import MAX_DEPTH, TASK_CELLS, grow_forest
 from tillwatch.models.sampling import SEED, class_counts, class_weight
@@ -71,13 +74,28 @@ class TrainingSet:
         return PipelineModel([encoder, classifier.setWeightCol("weight").fit(examples)])
 
 
-def logistic_regression(train: DataFrame | TrainingSet, c: float = 1.0, tolerance: float = TOLERANCE) -> PipelineModel:
-    """Minimise ``c`` times the weighted log loss plus half the squared coefficients; the intercept is free."""
+def logistic_regression(
+    train: DataFrame | TrainingSet, c: float = 1.0, tolerance: float = TOLERANCE, near: PipelineModel | None = None
+) -> PipelineModel:
+    """Minimise ``c`` times the weighted log loss plus half the squared coefficients; the intercept is free.
+
+    The search is shorter if it starts from a model of the same features that is ``near`` the minimum. With too
+    many features for Newton's method, MLlib's L-BFGS searches instead.
+    """
+    if c <= 0:
+        raise ValueError("c must be positive")
     prepared = TrainingSet.of(train)
     # MLlib averages the loss over the total weight, which for balanced weights is the number of rows.
     penalty = 1 / (c * prepared.row_count)
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance)
-    return prepared.fit(regression)
+    if len(prepared.encoder.feature_names()) > newton.MAX_FEATURES:
+        return prepared.fit(regression)
+    start = np.append(near.stages[-1].coefficients, near.stages[-1].intercept) if near else None
+    *slopes, intercept = newton.minimise_log_loss(prepared.rows, prepared.encoder, c, start, tolerance, MAX_ITERATIONS)
+    # Only the JVM class of the model can be made from coefficients.
+    java_class = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    fitted = regression._new_java_obj(java_class, regression.uid, Vectors.dense(slopes), float(intercept))
+    return PipelineModel([prepared.encoder, regression._copyValues(LogisticRegressionModel(fitted))])
 
 
 def random_forest(
