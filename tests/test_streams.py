@@ -184,3 +184,13 @@ def test_predicted_frauds_become_alerts_with_their_scores(spark, warehouse, fram
     assert [row["transaction_id"] for row in flagged] == ["TX-00002", "TX-00003", "TX-00004"]
     for table in warehouse.alert_tables:
         assert values(table.read(), "fraud_score", "transaction_id") == pytest.approx([row["score"] for row in flagged])
+
+
+def test_the_join_keeps_its_state_off_the_heap_and_leaves_the_session_as_it_was(spark, tmp_path):
+    job = scoring.ScoreJoin(spark, str(tmp_path / "root"), "incumbent")
+    feed, scores = _deliver(tmp_path / "feed", MESSAGES[:5]), _deliver(tmp_path / "scores", [], "risk_scores")
+    query = job.start(feed_stream(spark, feed), score_stream(spark, scores))
+    query.awaitTermination()
+    operators = query.lastProgress["stateOperators"]
+    assert operators and all("rocksdbSstFileSize" in operator["customMetrics"] for operator in operators)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 
 import pyarrow as pa
@@ -23,6 +24,15 @@ MAX_DELAY = timedelta(hours=24)
 # A payment is one event however often it is sent; a correction of its card or time makes another.
 PAYMENT_KEY = ("card_id", "tx_timestamp", "transaction_id")
 
+# Spark's default store keeps all state on the heap, where a backlog leaves the tasks collecting garbage. RocksDB
+# keeps it on disk; a join opens several stores per task, so each buffers little. A session's own choice holds.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+}
+
 
 def is_late() -> Column:
     """Whether a message was received more than :data:`MAX_DELAY` after its payment."""
@@ -105,8 +115,12 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{self.name}")
+        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
         # A batch without input could only release state, which the next batch with input does as well.
-        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        with ExitStack() as changed:
+            for name, value in settings.items():
+                changed.enter_context(session_setting(self.spark, name, value))
             return writer.foreachBatch(self._on_batch).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
