@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, values
-from tillwatch.operators.joins import BROADCAST_SETTING, broadcast_if_small, lookup_join
+from tillwatch.operators.joins import BROADCAST_SETTING, broadcast_if_small, join_by_part, lookup_join
 from tillwatch.runtime import session_setting
 
 ROWS = 8000
@@ -42,3 +42,13 @@ def test_the_rows_of_a_hot_key_are_joined_by_several_tasks(skewed, lookup):
     joined = lookup_join(skewed, lookup, ["key"], "left_semi").withColumn("task", F.spark_partition_id())
     loads = values(joined.where("key = 0").groupBy("task").count(), "count")
     assert sum(loads) == ROWS / 2 and max(loads) <= ROWS / 4
+
+
+def test_only_the_parts_with_a_large_lookup_are_shuffled(spark):
+    part = F.when(F.col("id") >= 10, F.col("id") % 4)
+    rows = spark.range(ROWS, numPartitions=2).withColumn("part", part)
+    found = rows.where("part = 3 OR id < 30").withColumn("found", F.col("id") * 2)
+    with session_setting(spark, BROADCAST_SETTING, "5000"):
+        joined = join_by_part(rows, found, ["id"], "part", "left").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in joined) == sorted(rows.join(found, ["id", "part"], "left").collect())
+    assert len({row.task for row in joined if row.part != 3}) == 2 < len({row.task for row in joined if row.part == 3})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import sized_for_join
+from tillwatch.operators.joins import join_by_part
 from tillwatch.operators.versions import invalid_messages, latest_versions, transaction_changes
 from tillwatch.reporting import report
 from tillwatch.runtime import checkpoint
@@ -25,7 +25,8 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Only the dates on which a stored row changes are rewritten. Everything takes effect at once, so an
     interrupted merge leaves the table as it was. The table does not remember message numbers: merge parts of
-    a feed in the order in which they arrived. Returns the ids that were ``inserted`` or ``updated``.
+    a feed in the order in which they arrived. Returns the ids that were ``inserted`` or ``updated``, each with
+    the ``tx_date`` that it now has.
     """
     table = warehouse.transactions
     warehouse.table(FEED_QUARANTINE).upsert(invalid_messages(feed))
@@ -33,7 +34,16 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     changes = checkpoint(transaction_changes(table.read(), latest_versions(feed)))
     outdated = changes.where(F.col("outcome") == "updated")
     dates = table.partitions_of(outdated.select(F.col("stored_timestamp").alias("tx_timestamp")))
-    kept = table.read(dates).join(sized_for_join(outdated.select("transaction_id")), "transaction_id", "left_anti")
-    table.replace(kept.unionByName(changes.select(*TRANSACTIONS.columns)), dates)
+    table.exchange(outdated.select("transaction_id"), changes.select(*TRANSACTIONS.columns), dates)
     report("Transactions merged", changes.groupBy("outcome").count().orderBy("outcome"))
-    return changes.select("transaction_id", "outcome")
+    return changes.select("transaction_id", "outcome", F.to_date("tx_timestamp").alias("tx_date"))
+
+
+def with_outcomes(merged: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add to each merged transaction its ``outcome`` from :func:`merge_feed`, or else ``unchanged``.
+
+    The dates with few changes, as most of a history has, are not shuffled.
+    """
+    dated = merged.withColumn("tx_date", F.to_date("tx_timestamp"))
+    joined = join_by_part(dated, outcomes, ["transaction_id"], "tx_date", "left")
+    return joined.drop("tx_date").fillna({"outcome": "unchanged"})

@@ -7,6 +7,7 @@ spares the large table that shuffle whenever the side is small enough to broadca
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,23 @@ _SALT = "_salt"
 _MOST_HOT_KEYS = 1_000
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    texts = F.concat_ws("", *[rows[name].cast("string") for name in variable])
+    return F.octet_length(texts) + 8 * (len(rows.columns) + 1)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_strategy(rows: DataFrame) -> str:
     """The hint for a stored join side: ``broadcast`` up to ``spark.tillwatch.broadcastBytes``, ``merge`` beyond.
 
     A row counts as a word per column, plus the text of the columns of variable size.
     """
-    variable = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
-    texts = F.concat_ws("", *[rows[name].cast("string") for name in variable])
-    size = rows.agg(F.sum(F.octet_length(texts) + 8 * (len(rows.columns) + 1))).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return "broadcast" if size <= limit else "merge"
+    size = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+    return "broadcast" if size <= _broadcast_limit(rows) else "merge"
 
 
 def sized_for_join(rows: DataFrame) -> DataFrame:
@@ -42,6 +50,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return sized_for_join(checkpoint(rows))
 
 
+def join_by_part(rows: DataFrame, lookup: DataFrame, on: Sequence[str], part: str, how: str = "inner") -> DataFrame:
+    """Join two stored sides by ``on`` and by ``part``, a column of few values such as a date.
+
+    The parts in which ``lookup`` is smallest are broadcast, as many as fit the limit together, so only the ``rows``
+    of the other parts are shuffled. ``how`` is an inner, left, semi or anti join.
+    """
+    sizes = sorted(lookup.groupBy(part).agg(F.sum(_row_bytes(lookup))).collect(), key=lambda size: size[1])
+    limit, totals = _broadcast_limit(rows), accumulate(size for _, size in sizes)
+    crowded = F.col(part).isin([value for (value, _), total in zip(sizes, totals) if total > limit]).eqNullSafe(True)
+    few, many = (
+        rows.where(own).join(lookup.where(own).hint(strategy), [*on, part], how)
+        for own, strategy in ((~crowded, "broadcast"), (crowded, "merge"))
+    )
+    return few.union(many)
+
+
 def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
     """The values that hold more rows than one of ``tasks`` should get, from a frequent-items sketch."""
     sketch = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS))

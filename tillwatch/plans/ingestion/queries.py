@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import loading
 from tillwatch.jobs.full_run import run_batch
-from tillwatch.jobs.merging import merge_feed
+from tillwatch.jobs.merging import merge_feed, with_outcomes
 from tillwatch.operators import constraints, deliveries, overview, versions
-from tillwatch.operators.joins import sized_for_join
 from tillwatch.plans.staging import empty_warehouse, landed_deliveries, warehouse_with_alerts
 from tillwatch.runtime import scratch_folder
 from tillwatch.schemas import TRANSACTIONS
@@ -84,8 +83,8 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the feed has been merged into it, with what happened to each row."""
     warehouse = empty_warehouse(spark)
     warehouse.transactions.replace(card_transactions(spark, data_dir))
-    outcomes = sized_for_join(merge_feed(transaction_feed(spark, data_dir), warehouse))
-    return warehouse.transactions.read().join(outcomes, "transaction_id", "left").fillna({"outcome": "unchanged"})
+    outcomes = merge_feed(transaction_feed(spark, data_dir), warehouse)
+    return with_outcomes(warehouse.transactions.read(), outcomes)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

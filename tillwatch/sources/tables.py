@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.constraints import conform
+from tillwatch.operators.joins import join_strategy
 from tillwatch.runtime import small_table
 from tillwatch.schemas import TableSpec
 from tillwatch.sources.folders import Folder
@@ -129,17 +130,35 @@ class Table:
         return self.read(partitions).where(F.col(column) == F.lit(value))
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        progress: Mapping[str, Any] | None = None,
+        in_place: DataFrame | None = None,
     ) -> None:
         """Swap the stored rows, or only those of some partitions, for ``rows``, and record ``progress``.
 
-        Rows that belong in other partitions are added to these.
+        Rows that belong in other partitions are added to these. Rows that are already laid out by partition can
+        be given as ``in_place``, and are written along without a shuffle.
         """
         current = self._current()
         dropped = {*current.folders, *current.changes} if partitions is None else partitions
-        folders = _updated(current.folders, dropped, self._write(conform(rows, self.spec), current))
+        folders = _updated(current.folders, dropped, self._write(conform(rows, self.spec), current, in_place))
         self._commit(current, folders, _updated(current.changes, dropped), progress)
 
+    def exchange(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Drop the stored ``keys`` from some partitions and add ``rows`` to the table, all at once.
+
+        The rows that stay are already laid out by partition. They are shuffled only if there are too many keys to
+        broadcast.
+        """
+        current, strategy, rows = self._current(), join_strategy(keys), conform(rows, self.spec)
+        kept = self.read(partitions).join(keys.hint(strategy), list(self.spec.key), "left_anti")
+        if strategy != "broadcast" or current.changes:
+            self.replace(kept.unionByName(rows), partitions)
+        else:
+            self.replace(rows, partitions, in_place=kept)
+
     def put(self, partition: str, rows: DataFrame) -> None:
         """Make ``rows`` the named partition. As they all go to one folder, they need no shuffle."""
         current = self._current()
@@ -217,13 +236,15 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _write(self, rows: DataFrame, current: _Version) -> dict[str, str]:
+    def _write(self, rows: DataFrame, current: _Version, in_place: DataFrame | None = None) -> dict[str, str]:
         if not current.partition_by:
-            return {_UNPARTITIONED: self._write_flat(rows)}
+            return {_UNPARTITIONED: self._write_flat(rows if in_place is None else rows.unionByName(in_place))}
         folder = _new_folder()
         path = f"{self.path}/{folder}"
         # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
         balanced = rows.select("*", current.partition()).hint("rebalance", _PARTITION)
+        if in_place is not None:
+            balanced = balanced.unionByName(in_place.select("*", current.partition()))
         laid_out = balanced.sortWithinPartitions(_PARTITION, *(self.spec.sort_by or self.spec.key))
         laid_out.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
