@@ -157,3 +157,15 @@ def test_too_many_features_for_newton_s_method_reach_the_minimum_too(history, ex
     found = classifiers.logistic_regression(model_input(history)).stages[-1]
     assert found.hasSummary
     assert exact.objective(np.append(found.coefficients, found.intercept)) <= exact.objective(exact.optimum) * 1.0002
+
+
+def test_all_folds_train_on_one_stored_table(history, monkeypatch):
+    files, fit = set(), validation.logistic_regression
+
+    def noting_files(prepared, *arguments, **options):
+        files.add(frozenset(prepared.rows.inputFiles()))
+        return fit(prepared, *arguments, **options)
+
+    monkeypatch.setattr(validation, "logistic_regression", noting_files)
+    assert validation.cross_validate(model_input(history), folds=2).count() == history.count()
+    assert len(files) == 1 and all(files)

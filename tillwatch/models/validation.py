@@ -102,14 +102,13 @@ def compare_models(train: DataFrame | TrainingSet, test: DataFrame, learners: Ma
     return Comparison(models, scored, metrics)
 
 
-def _held_out_scores(rows: DataFrame, folds: int, c_values: Sequence[float]) -> DataFrame:
-    """Each row's score by the logistic regression that did not see its fold, once per ``c_value``."""
-    spark = rows.sparkSession
-    folded = stratified_folds(rows, folds)
+def _held_out_scores(folded: DataFrame, folds: int, c_values: Sequence[float]) -> DataFrame:
+    """Each stored row's score by the logistic regression that did not see its fold, once per ``c_value``."""
+    spark = folded.sparkSession
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold_no") == fold
-        prepared = TrainingSet.of(folded.where(~held_out))
+        prepared = TrainingSet.over(folded.where(~held_out))
         model, scores = None, []
         for c in c_values:
             model = logistic_regression(prepared, c, near=model)
@@ -122,7 +121,8 @@ def _held_out_scores(rows: DataFrame, folds: int, c_values: Sequence[float]) ->
 
 def cross_validate(rows: DataFrame, folds: int = 5) -> DataFrame:
     """Score every row with the logistic regression that did not see its fold, beside that fold's ROC AUC."""
-    scored = written(_held_out_scores(rows, folds, [1.0]).drop("c_value"))
+    folded = written(stratified_folds(rows, folds))
+    scored = written(_held_out_scores(folded, folds, [1.0]).drop("c_value"))
     fold_aucs = roc_auc(scored, ["fold_no"]).select("fold_no", F.col("roc_auc").alias("fold_auc"))
     return scored.join(F.broadcast(fold_aucs), "fold_no").select(*scored.columns, "fold_auc")
 
@@ -146,7 +146,8 @@ def grid_search(rows: DataFrame, c_values: Sequence[float] = C_VALUES, folds: in
     counts = class_counts(rows)
     if min(counts.values()) < folds:
         raise ValueError(f"each class needs at least {folds} rows, so that every fold has both")
-    scored, by = _held_out_scores(rows, folds, c_values), ["c_value", "fold_no"]
+    folded = written(stratified_folds(rows, folds))
+    scored, by = _held_out_scores(folded, folds, c_values), ["c_value", "fold_no"]
     measured = roc_auc(_tied_between_frauds(scored, by, counts[1] // folds), by).orderBy("fold_no").collect()
     aucs = {float(c): [trial.roc_auc for trial in measured if trial.c_value == c] for c in c_values}
     ranking = sorted(aucs, key=lambda c: (-fmean(aucs[c]), c))
@@ -155,4 +156,5 @@ def grid_search(rows: DataFrame, c_values: Sequence[float] = C_VALUES, folds: in
         for rank, c in enumerate(ranking, start=1)
     ]
     schema = "c_value double, fold_aucs array<double>, mean_auc double, rows_scored bigint, rank_no int"
-    return GridSearch(small_table(rows.sparkSession, lines, schema), ranking[0], logistic_regression(rows, ranking[0]))
+    best = logistic_regression(TrainingSet.over(folded), ranking[0])
+    return GridSearch(small_table(rows.sparkSession, lines, schema), ranking[0], best)
