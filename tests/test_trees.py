@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
+from contextlib import suppress
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -224,6 +227,47 @@ def test_a_comparison_trains_on_the_stored_split_without_another_copy(spark, odd
     assert values(comparison.metrics, "model") == ["logistic_regression", "random_forest"]
 
 
+def test_importances_are_found_without_a_copy_of_the_history(spark, odd_dir, monkeypatch):
+    for copying in ("checkpoint", "written"):
+        monkeypatch.setattr(classifiers, copying, _refuse)
+    assert values(queries.top_feature_importances(spark, odd_dir), "rank_no") == list(range(1, 16))
+
+
+def test_more_trees_take_no_more_room_for_shuffles_and_are_the_same_trees(spark, frame, tmp_path, monkeypatch):
+    payments = [
+        transaction(n, f"2025-03-0{n % 7 + 1} {n % 23:02d}:00", str(n % 61), country=f"Q{n % 5}", is_fraud=n % 11 == 0)
+        for n in range(20_000)
+    ]
+    prepared, few = classifiers.TrainingSet.of(model_input(frame(payments))), 8 * spark.sparkContext.defaultParallelism
+
+    def shuffle_files():
+        sizes = {}
+        for folder in os.environ["SPARK_LOCAL_DIRS"].split(","):
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[path.name] = path.stat().st_size
+        return sizes
+
+    def grown(trees):
+        earlier = spark.sparkContext.range(1, numSlices=1).map(lambda _: shuffle_files()).first()
+        log = tmp_path / str(trees)
+
+        def measured(splitter, *branch, grow=Splitter.grow):
+            with log.open("a") as lines:
+                lines.write(f"{sum(size for name, size in shuffle_files().items() if name not in earlier)}\n")
+            return grow(splitter, *branch)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Splitter, "grow", measured)
+            model = classifiers.random_forest(prepared, trees=trees, depth=2, task_cells=len(payments))
+        return model, max(map(int, log.read_text().split()))
+
+    (_, room_for_few), (in_waves, room_for_many) = grown(few), grown(4 * few + 1)
+    assert 0 < room_for_many < 1.5 * room_for_few
+    at_once = classifiers.random_forest(prepared, trees=4 * few + 1, depth=2)
+    assert sorted(in_waves.stages[-1].nodes().collect()) == sorted(at_once.stages[-1].nodes().collect())
+
+
 def test_boosting_takes_more_tasks_for_more_rows(spark, frame, monkeypatch):
     sizes, count = [], 300 * spark.sparkContext.defaultParallelism
 

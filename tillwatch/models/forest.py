@@ -3,7 +3,8 @@
 It follows MLlib's rules, but MLlib keeps a draw and a node number per row and tree, and the whole forest in one
 process. Here Spark counts the rows of each cell, and a tree draws its bootstrap of the rows from those counts.
 Nodes with many cells are split from sums over all blocks of cells. The cells of every other node are shuffled to
-one task, which grows the branch below it.
+one task, which grows the branch below it. That takes a copy of the cells per tree, so the trees grow in *waves* of
+a few tasks per core, and only one wave's copies are on disk at a time.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tillwatch.models.cells import Thresholds, fit_thresholds, in_blocks, sum_over_chunks, with_cell
 from tillwatch.models.features import INPUTS, NUMERIC, FeatureEncoder
 from tillwatch.models.splitting import LEAF, Splitter
-from tillwatch.runtime import scratch_folder, small_table, written
+from tillwatch.runtime import scratch_folder, short_lived_shuffles, small_table, written
 
 # A task grows a branch from, or scores, at most this many cells at a time.
 TASK_CELLS = 2**19
@@ -40,6 +41,7 @@ MAX_DEPTH = 30
 _BLOCK_CELLS = 2**15
 _CHUNK_NODES = 2**20
 _BRANCHES_PER_TASK = 4
+_WAVE_TASKS_PER_CORE = 2
 # Votes are multiples of this, so that their sum is exact in any order and equal scores stay equal.
 _VOTE_STEP = 2.0**-44
 
@@ -73,6 +75,13 @@ def _pack_block(cells: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(cells["block"].iloc[0], *map(_packed, arrays))])
 
 
+def _with_groves(blocks: DataFrame, cell_count: int, trees: range, grove_trees: int) -> DataFrame:
+    """Each block once per ``grove`` of the ``trees``, dealt over at least all cores."""
+    groves = [list(trees[first : first + grove_trees]) for first in range(0, len(trees), grove_trees)]
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(len(groves) * cell_count / TASK_CELLS))
+    return blocks.withColumn("grove", F.explode(F.lit(groves))).repartition(tasks)
+
+
 def _reaching(
     blocks: DataFrame,
     splitter: Splitter,
@@ -120,6 +129,34 @@ def _split_large_nodes(blocks: DataFrame, splitter: Splitter, crowns: Sequence[_
     return small_table(blocks.sparkSession, examined, _EXAMINED)
 
 
+def _grow_in_waves(
+    blocks: DataFrame, cell_count: int, splitter: Splitter, trees: range, grove_trees: int, task_cells: int
+) -> DataFrame:
+    """Grow the crowns of all ``trees`` together, then their branches wave by wave; return the stored nodes."""
+    spark, crowns = blocks.sparkSession, [{1: _LARGE if cell_count > task_cells else _SMALL} for _ in trees]
+    upper = _split_large_nodes(_with_groves(blocks, cell_count, trees, grove_trees), splitter, crowns, task_cells)
+
+    def grow(key: tuple[int, int, int], parts: pd.DataFrame) -> pd.DataFrame:
+        arrays = (np.concatenate([_unpacked(part) for part in parts[name]], -1) for name in ("cells", "counts"))
+        return splitter.grow(*key[1:], *arrays)
+
+    load = cell_count / (task_cells * _BRANCHES_PER_TASK)
+    trees_per_task, tasks_per_tree = max(math.floor(1 / load), 1), math.ceil(load)
+    wave_tasks = _WAVE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    wave_trees = math.ceil(wave_tasks * trees_per_task / tasks_per_tree)
+    # A wave waits for its slowest task. Left to hash the trees, Spark would give some tasks many and others none.
+    task = F.col("tree") * tasks_per_tree + F.pmod(F.hash("node"), F.lit(tasks_per_tree))
+    folder = scratch_folder(spark, "nodes")
+    for first in range(0, len(trees), wave_trees):
+        wave = trees[first : first + wave_trees]
+        copies, tasks = _with_groves(blocks, cell_count, wave, grove_trees), min(len(wave), wave_tasks) * tasks_per_tree
+        branches = _reaching(copies, splitter, crowns, _SMALL, lambda *arrays: arrays).withColumn("task", task)
+        lower = branches.repartitionById(tasks, "task").groupBy("task", "tree", "node").applyInPandas(grow, _EXAMINED)
+        by_tree = lower.union(upper.where(F.col("tree").between(wave[0], wave[-1]))).groupBy("tree")
+        by_tree.applyInPandas(lambda tree: splitter.finish(tree), _NODES).write.parquet(folder, "append")
+    return spark.read.schema(_NODES).parquet(folder)
+
+
 def grow_forest(
     train: DataFrame,
     encoder: FeatureEncoder,
@@ -133,27 +170,17 @@ def grow_forest(
     """Grow a forest with balanced class weights on stored rows of both classes."""
     if not 0 <= depth <= MAX_DEPTH or bins < 2:
         raise ValueError(f"a tree needs a depth from 0 to {MAX_DEPTH}, and at least two bins")
-    cores, thresholds = train.sparkSession.sparkContext.defaultParallelism, fit_thresholds(train, encoder, bins)
-    cells = in_blocks(with_cell(train, encoder, thresholds).groupBy("_cell", "label").count(), _BLOCK_CELLS)
-    cell_count, rows, frauds = cells.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-    packed = cells.drop("_cell").groupBy("block").applyInPandas(_pack_block, "block int, cells binary, counts binary")
-    groves = [list(range(first, trees)[:grove_trees]) for first in range(0, trees, grove_trees)]
-    copies = written(packed).withColumn("grove", F.explode(F.lit(groves)))
-    blocks = copies.repartition(max(cores, math.ceil(len(groves) * cell_count / TASK_CELLS)))
-
-    sizes = [len(values) + 1 for values in (*encoder.vocabularies().values(), *map(thresholds.get, NUMERIC))]
-    splitter = Splitter(sizes, [rows / 2 / (rows - frauds), rows / 2 / frauds], depth, seed)
-    crowns = [{1: _LARGE if cell_count > task_cells else _SMALL} for _ in range(trees)]
-    upper = _split_large_nodes(blocks, splitter, crowns, task_cells)
-
-    def grow(key: tuple[int, int], parts: pd.DataFrame) -> pd.DataFrame:
-        arrays = (np.concatenate([_unpacked(part) for part in parts[name]], -1) for name in ("cells", "counts"))
-        return splitter.grow(*key, *arrays)
-
-    tasks = max(min(2 * cores, trees), math.ceil(trees * cell_count / TASK_CELLS / _BRANCHES_PER_TASK))
-    branches = _reaching(blocks, splitter, crowns, _SMALL, lambda *arrays: arrays).repartition(tasks, "tree", "node")
-    examined = branches.groupBy("tree", "node").applyInPandas(grow, _EXAMINED).union(upper)
-    nodes = written(examined.groupBy("tree").applyInPandas(lambda tree: splitter.finish(tree), _NODES))
+    with short_lived_shuffles(train.sparkSession):
+        thresholds = fit_thresholds(train, encoder, bins)
+        cells = in_blocks(with_cell(train, encoder, thresholds).groupBy("_cell", "label").count(), _BLOCK_CELLS)
+        totals = cells.agg(F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label")))
+        cell_count, rows, frauds = totals.first()
+        by_block = cells.drop("_cell").groupBy("block")
+        blocks = written(by_block.applyInPandas(_pack_block, "block int, cells binary, counts binary"))
+
+        sizes = [len(values) + 1 for values in (*encoder.vocabularies().values(), *map(thresholds.get, NUMERIC))]
+        splitter = Splitter(sizes, [rows / 2 / (rows - frauds), rows / 2 / frauds], depth, seed)
+        nodes = _grow_in_waves(blocks, cell_count, splitter, range(trees), grove_trees, task_cells)
     return Forest(nodes, trees, encoder, thresholds, splitter)
 
 

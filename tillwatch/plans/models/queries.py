@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,11 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_input(card_transactions(spark, data_dir))
 
 
+def _forest(history: DataFrame) -> PipelineModel:
+    """A random forest on rows of the history, which is a stored table and so needs no copy."""
+    return classifiers.random_forest(classifiers.TrainingSet.over(history))
+
+
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of a logistic regression and a random forest, each beside its model's quality."""
     comparison = training.train_and_compare(card_transactions(spark, data_dir), scratch_folder(spark, "evaluation"))
@@ -42,7 +48,7 @@ def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_backtest(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """The last week, scored by a random forest that was trained on the weeks before."""
-    return validation.backtest(card_transactions(spark, data_dir), test_from, classifiers.random_forest)
+    return validation.backtest(card_transactions(spark, data_dir), test_from, _forest)
 
 
 def gradient_boosting_backtest(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
@@ -57,7 +63,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that the random forest relies on most."""
-    return classifiers.top_feature_importances(spark, classifiers.random_forest(_history(spark, data_dir)))
+    return classifiers.top_feature_importances(spark, _forest(_history(spark, data_dir)))
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def logistic_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score of the random forest as exact Shapley contributions of its inputs."""
     history = _history(spark, data_dir)
-    return explain_forest(classifiers.random_forest(history), history)
+    return explain_forest(_forest(history), history)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:

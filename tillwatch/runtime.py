@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -116,6 +116,14 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
                 spark.conf.set(name, before)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark drops an action's shuffle files when it ends, not at some later garbage collection.
+
+    This holds for the whole session. A DataFrame that is run a second time has to shuffle again.
+    """
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[_Item], _Result], items: Iterable[_Item], workers: int = 6
 ) -> list[_Result]:
